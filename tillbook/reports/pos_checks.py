@@ -1,0 +1,85 @@
+"""Faults in the POS data itself: bad totals, keys that clash and counters that skip."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions import pos
+from tillbook.functions.dates import sale_day
+from tillbook.functions.money import TOLERANCE, line_tax, total
+from tillbook.functions.text import first_label, folded, has_text
+from tillbook.operators.ordered import max_before
+
+
+def validate_totals(pos_lines: DataFrame) -> DataFrame:
+    """Uploads whose ticket totals, from which sales tax is taken, don't match their own lines."""
+    lines = pos_lines.where(pos.is_sale() | pos.is_refund()).select(
+        *pos.POS_LINE_ID, "amount", "amount_ex_tax", "net_amount", "grand_amount"
+    )
+    net, grand = F.max("net_amount"), F.max("grand_amount")
+    problem = first_label(
+        (F.bool_or(F.isnull("net_amount") | F.isnull("grand_amount")), "missing_total"),
+        ((F.min("net_amount") != net) | (F.min("grand_amount") != grand), "varying_total"),
+        (F.abs(net - total("amount")) > TOLERANCE, "net_mismatch"),
+        (F.abs(grand - net - total(line_tax())) > TOLERANCE, "tax_mismatch"),
+    )
+    return (
+        lines.distinct()
+        .groupBy("transaction_id")
+        .agg(
+            problem.alias("problem"),
+            total("amount").alias("line_total"),
+            total(line_tax()).alias("line_tax"),
+            net.alias("net_amount"),
+            grand.alias("grand_amount"),
+        )
+        .where(F.isnotnull("problem"))
+    )
+
+
+def key_collisions(pos_lines: DataFrame) -> DataFrame:
+    """Keys that several tickets share, because a key lacks separators or leaves out the store."""
+    ticket = ["store", "drawer", "seq"]
+    keys = {
+        "txn_key": F.upper(pos.pos_key()),
+        "backfill_key": F.concat_ws("|", "drawer", "seq"),
+        "tender_key": F.concat_ws("|", "drawer", "day", "seq"),
+    }
+    return (
+        pos_lines.where(has_text("store"))
+        .select("store", F.upper("drawer").alias("drawer"), "seq", sale_day().alias("day"))
+        .distinct()
+        .withColumns(keys)
+        .unpivot(ticket, list(keys), "key_kind", "key_value")
+        .groupBy("key_kind", "key_value")
+        .agg(F.collect_set(F.struct(*ticket)).alias("sharing"))
+        .where(F.array_size("sharing") > 1)
+        .select(
+            "key_kind",
+            "key_value",
+            F.array_size("sharing").cast("bigint").alias("tickets"),
+            F.array_join(F.sort_array(F.array_distinct("sharing.store")), ",").alias("stores"),
+        )
+    )
+
+
+def sequence_gaps(pos_lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Runs of counter values that a till must have used but that neither table has."""
+    till = ["store", "drawer"]
+    known = (
+        pos_lines.select(*till, "seq")
+        .union(ledger.select(*till, "seq"))
+        .where(has_text("store"))
+        .withColumn("drawer", folded("drawer"))
+        .distinct()
+    )
+    previous = F.col("previous")
+    return (
+        max_before(known, till, ["seq"], "seq", "previous")
+        .select(
+            *till,
+            (previous + 1).alias("gap_start"),
+            (F.col("seq") - 1).alias("gap_end"),
+            (F.col("seq") - 1 - previous).alias("missing"),
+        )
+        .where(F.col("missing") > 0)
+    )
