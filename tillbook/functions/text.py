@@ -29,7 +29,9 @@ def or_empty(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """True unless the text is null, empty or all white space. Never null."""
-    return F.isnotnull(text) & (trimmed(text) != "")
+    text = as_column(text)
+    starts_visibly = text >= "!"
+    return text.isNotNull() & (starts_visibly | (trimmed(text) != ""))
 
 
 def as_integer(text: Column | str) -> Column:

@@ -161,18 +161,21 @@ def judge(allocated: DataFrame, *header: str, **aggregates: Column) -> DataFrame
     )
 
 
-def line_verdicts(allocated: DataFrame, settings: Settings) -> DataFrame:
-    """Add what its transaction's outcome means for each allocated line.
+def first_gap() -> Column:
+    """Aggregate: the place of a transaction's first unmapped line and a `text` on what it lacks."""
+    text = _missing_mapping("drawer", "duty_type").alias("text")
+    return first_line(text, where=F.col("rule") == "unmapped")
+
+
+def line_verdicts(allocated: DataFrame, outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """Add what the `outcome` and the `gap` of its transaction mean for each allocated line.
 
     `saved_warehouse` is an automatic choice to keep for a retry; choosing stops at the first
     unmapped line. `mark` is the doc_num of a line that can't be posted. A missing mapping marks
     the whole transaction and a lack of stock only the short lines. Marked goods are `quarantined`
     with a `message`; levies and services are not, so that they never block an invoice.
     """
-    gap = first_line(
-        _missing_mapping("drawer", "duty_type").alias("text"), where=F.col("rule") == "unmapped"
-    )
-    refused = judge(allocated, gap=gap).where(F.col("outcome") != "ready")
+    refused = outcomes.where(F.col("outcome") != "ready").select("txn_key", "outcome", "gap")
     outcome = F.col("outcome")
     before_gap = F.isnull("gap") | (F.struct(*LINE_ORDER) < F.col("gap").dropFields("text"))
     unmapped = outcome.isin("header_unmapped", "item_unmapped")

@@ -101,14 +101,6 @@ def unfinished_transactions(
     )
 
 
-def stamp_unposted(ledger: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Write each accepted transaction's doc_num and doc_entry on its unposted lines."""
-    ids = accepted.select("txn_key", F.struct("doc_num", "doc_entry").alias("ids"))
-    stamp = F.when(is_unposted(), F.col("ids"))
-    stamped = {name: F.coalesce(stamp[name], name) for name in ("doc_num", "doc_entry")}
-    return lookup(ledger, ids, ["txn_key"]).withColumns(stamped).drop("ids")
-
-
 def double_postings(erp_responses: DataFrame) -> DataFrame:
     """Every document after the first that the ERP made for one request, with the one to keep."""
     received = ["received_at", "response_id"]

@@ -66,7 +66,7 @@ def apply_changes(
     renamed = {name: f"_new_{name}" for name in changes.columns if name not in keys}
     effective = changes.dropna(how="all", subset=list(renamed)).withColumnsRenamed(renamed)
     return (
-        table.join(effective, list(keys), "left")
+        lookup(table, effective, keys)
         .withColumns({name: F.coalesce(new, name) for name, new in renamed.items()})
         .drop(*renamed.values())
     )

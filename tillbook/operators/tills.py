@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import sale_day
-from tillbook.functions.text import as_column, folded, has_text, integer_or_zero, trimmed
+from tillbook.functions.text import as_column, has_text, integer_or_zero, trimmed
 from tillbook.operators.keyed import lookup
 
 TILL_KEY = ["drawer", "store_no", "duty_type"]
@@ -51,12 +51,17 @@ def warehouse_lists(store_map: DataFrame) -> DataFrame:
 
     Priority is the order of the codes as stored, before they are trimmed.
     """
+    spellings = F.transform(F.sort_array(F.collect_set("warehouse")), trimmed)
+    first_spellings = F.transform(
+        F.array_distinct("codes"),
+        lambda code: F.element_at("spellings", F.array_position("codes", code).cast("int")),
+    )
     return (
         _with_folded_key(store_map)
-        .groupBy(*TILL_KEY, folded("warehouse"))
-        .agg(F.min("warehouse").alias("stored"))
         .groupBy(*TILL_KEY)
-        .agg(F.transform(F.sort_array(F.collect_list("stored")), trimmed).alias("warehouses"))
+        .agg(spellings.alias("spellings"))
+        .withColumn("codes", F.transform("spellings", lambda spelling: F.upper(spelling)))
+        .select(*TILL_KEY, first_spellings.alias("warehouses"))
     )
 
 

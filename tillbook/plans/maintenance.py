@@ -9,7 +9,7 @@ from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import or_empty
 from tillbook.operators import repairs
 from tillbook.operators.keyed import apply_changes, except_keys, only_keys
-from tillbook.plans.runs import changed_ledger, finish, tally
+from tillbook.plans.runs import changed_ledger, finish, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources import schemas
 from tillbook.sources.books import Books
@@ -127,6 +127,7 @@ def upgrade_legacy_ledger(books: Books, settings: Settings) -> DataFrame:
         tally("unfilled", upgraded.where(or_empty(F.col(name).cast("string")) == ""), F.lit(name))
         for name in repaired
     ]
+    tallies.append(zeros(books.spark, {"unfilled": list(repaired)}))
     finish(books, "upgrade_legacy_ledger", settings, tallies, replace={"legacy_ledger": upgraded})
     return books["legacy_ledger"]
 

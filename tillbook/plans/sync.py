@@ -9,7 +9,7 @@ from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import first_label
 from tillbook.operators import allocation, documents, ingest, outbox, quarantine
 from tillbook.operators.keyed import apply_changes, except_keys, with_new_ids
-from tillbook.plans.runs import counters, finish, queued, tally, zeros
+from tillbook.plans.runs import change_unposted, counters, finish, queued, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources import erp
 from tillbook.sources.books import Books
@@ -23,6 +23,11 @@ SYNC_COUNTERS = {
     "documents": allocation.OUTCOMES,
 }
 
+# Ledger columns that neither a document nor a quarantine row shows.
+_NOT_POSTED = ["doc_num", "seq", "return_ticket", "return_drawer", "tax_code"]
+# A line verdict as a change to the ledger.
+_MARKS = ["ledger_id", "mark AS doc_num", "entry_mark AS doc_entry"]
+
 
 class SyncPlan(NamedTuple):
     """A sync run that has been worked out but not committed.
@@ -31,6 +36,7 @@ class SyncPlan(NamedTuple):
         ledger: The live ledger with the new lines and the warehouses that the recheck found.
         errors: The quarantine without the released transactions.
         allocated: The pending lines of that state, each with its warehouse.
+        outcomes: Their transactions, each with its outcome and totals.
         tallies: The run's counter increments.
         idle: True if there is no store map, in which case all of the above is empty.
     """
@@ -38,6 +44,7 @@ class SyncPlan(NamedTuple):
     ledger: DataFrame
     errors: DataFrame
     allocated: DataFrame
+    outcomes: DataFrame
     tallies: list[DataFrame]
     idle: bool
 
@@ -64,16 +71,17 @@ def plan_sync(books: Books, settings: Settings) -> SyncPlan:
     ledger = apply_changes(ledger, _saved_warehouses(rechecked))
     errors = except_keys(errors, restocked.union(retryable), ["txn_key"])
 
-    pending = materialize(allocation.pending_lines(ledger, errors))
+    pending = materialize(allocation.pending_lines(ledger, errors).drop(*_NOT_POSTED))
     allocated = materialize(allocation.allocate(pending, store_map, stock, settings))
+    outcomes = materialize(documents.document_totals(allocated, settings))
     tallies = [
         zeros(books.spark, SYNC_COUNTERS),
         _ingest_tally(pos_lines, screened, settings),
         _recheck_tally(rechecked),
         tally("retry", except_keys(retryable, restocked, ["txn_key"]), F.lit("released")),
-        tally("documents", allocation.judge(allocated), "outcome"),
+        tally("documents", outcomes, "outcome"),
     ]
-    return SyncPlan(ledger, errors, allocated, tallies, idle)
+    return SyncPlan(ledger, errors, allocated, outcomes, tallies, idle)
 
 
 def sync_sales(books: Books, settings: Settings) -> DataFrame:
@@ -84,7 +92,7 @@ def sync_sales(books: Books, settings: Settings) -> DataFrame:
     """
     plan = plan_sync(books, settings)
     if not plan.idle:
-        verdicts = allocation.line_verdicts(plan.allocated, settings)
+        verdicts = allocation.line_verdicts(plan.allocated, plan.outcomes, settings)
         changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
         errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
         finish(
@@ -92,10 +100,10 @@ def sync_sales(books: Books, settings: Settings) -> DataFrame:
             "sync_sales",
             settings,
             plan.tallies,
-            replace={"sales_ledger": apply_changes(plan.ledger, changes), "delivery_errors": errors},
+            replace={"sales_ledger": change_unposted(plan.ledger, changes), "delivery_errors": errors},
             append={"outbox": queued(books, _requests(plan.allocated, settings), settings)},
         )
-    return documents.document_totals(plan.allocated, settings)
+    return plan.outcomes.drop("gap")
 
 
 def preview_sync(books: Books, settings: Settings) -> DataFrame:
@@ -158,7 +166,7 @@ def save_warehouses(books: Books, settings: Settings) -> DataFrame:
         "save_warehouses",
         settings,
         [tally("warehouses", choices, F.lit("saved"))],
-        replace={"sales_ledger": apply_changes(ledger, choices)},
+        replace={"sales_ledger": change_unposted(ledger, choices)},
     )
     unposted = ledger.where(is_unposted()).select("ledger_id", "txn_key", "warehouse")
     return apply_changes(
@@ -171,7 +179,7 @@ def route_errors(books: Books, settings: Settings) -> DataFrame:
     marked = materialize(_verdicts(books, settings).where(F.isnotnull("mark")))
     errors = quarantine.upsert_errors(books["delivery_errors"], marked.where("quarantined"), settings)
     tables = {
-        "sales_ledger": apply_changes(books["sales_ledger"], marked.selectExpr(*_MARKS)),
+        "sales_ledger": change_unposted(books["sales_ledger"], marked.selectExpr(*_MARKS)),
         "delivery_errors": errors,
     }
     finish(books, "route_errors", settings, [tally("marks", marked, "outcome")], replace=tables)
@@ -200,9 +208,6 @@ def write_outbox(books: Books, settings: Settings) -> DataFrame:
     return outbox.sent_documents(books["outbox"])
 
 
-_MARKS = ["ledger_id", "mark AS doc_num", "entry_mark AS doc_entry"]
-
-
 def _stock(books: Books) -> DataFrame:
     return erp.stock_availability(books["erp_stock"]).select("sku", "warehouse", "available")
 
@@ -219,11 +224,13 @@ def _recheck(
 ) -> DataFrame:
     short_lines = quarantine.stock_error_lines(errors, ledger)
     rechecked = quarantine.recheck_lines(short_lines, store_map, stock, settings)
-    return quarantine.release_restocked(materialize(rechecked))
+    return materialize(quarantine.release_restocked(materialize(rechecked)))
 
 
 def _verdicts(books: Books, settings: Settings) -> DataFrame:
-    return allocation.line_verdicts(materialize(allocate_pending(books, settings)), settings)
+    allocated = materialize(allocate_pending(books, settings).drop(*_NOT_POSTED))
+    outcomes = allocation.judge(allocated, gap=allocation.first_gap())
+    return allocation.line_verdicts(allocated, outcomes, settings)
 
 
 def _requests(allocated: DataFrame, settings: Settings) -> DataFrame:

@@ -1,8 +1,8 @@
 """Every job and report as a function of (spark, data_dir) that returns one DataFrame.
 
-`data_dir` holds the source tables as `<table>.parquet` and is never written to. A job runs in full,
-but commits to a new scratch folder, so these functions answer "what would a run do?". To keep the
-changes, call the job in `tillbook.plans` with books that have a state folder.
+`data_dir` is a folder of source tables or a state folder, and is never written to. A job runs in
+full but commits to a new scratch folder, so these functions answer "what would a run do?". To keep
+the changes, call the job in `tillbook.plans` with books that have a state folder.
 
 Beside each function whose result can be stated exactly lies a `.sql` file that states it; see
 `tillbook.queries.statements`.

@@ -12,13 +12,13 @@ from tillbook.settings import Settings
 from tillbook.sources.books import Books
 from tillbook.sources.scratch import side_by_side
 from tillbook.streaming import replies, sales
-from tillbook.streaming.feeds import Feed, replay
+from tillbook.streaming.feeds import replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
     """Stream the POS lines into the ledger, and return the lines that were appended."""
     books = Books(spark, data_dir)
-    sales.ingest_lines(books, _lines(books), settings).awaitTermination()
+    sales.ingest_lines(books, replay(books, "pos_lines", POS_LINE_ID), settings).awaitTermination()
     return books.added("sales_ledger").select(
         *LINE_KEY,
         "company_id",
@@ -37,7 +37,7 @@ def stream_load_payments(
 ) -> DataFrame:
     """Stream the tenders into the payments, and return what each transaction gained."""
     books = Books(spark, data_dir)
-    sales.load_payments(books, _tenders(books), settings).awaitTermination()
+    sales.load_payments(books, replay(books, "pos_tenders"), settings).awaitTermination()
     return (
         books.added("store_payments")
         .groupBy("txn_key")
@@ -54,14 +54,16 @@ def stream_store_day_totals(
 ) -> DataFrame:
     """Stream the POS lines into live totals per store, day and type, and return the totals."""
     books = Books(spark, data_dir)
-    sales.total_store_days(books, _lines(books), settings).awaitTermination()
+    sales.total_store_days(books, replay(books, "pos_lines"), settings).awaitTermination()
     return books["store_day_totals"]
 
 
 def stream_tender_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the streams of tickets and tenders, and return what each ticket was paid."""
     books = Books(spark, data_dir)
-    feeds = side_by_side(spark, lambda: _lines(books), lambda: _tenders(books))
+    feeds = side_by_side(
+        spark, lambda: replay(books, "pos_lines"), lambda: replay(books, "pos_tenders")
+    )
     sales.pair_tenders(books, *feeds).awaitTermination()
     return (
         sales.paired_tenders(books)
@@ -73,7 +75,7 @@ def stream_tender_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ERP's replies, and return the state of every request."""
     books = Books(spark, data_dir)
-    replies.track_requests(books, _replies(books)).awaitTermination()
+    replies.track_requests(books, replay(books, "erp_responses")).awaitTermination()
     return books["request_states"]
 
 
@@ -82,17 +84,5 @@ def stream_day_close(
 ) -> DataFrame:
     """Stream the ERP's replies, announce the account-days they complete, and return all of them."""
     books = Books(spark, data_dir)
-    replies.announce_closed_days(books, _replies(books), settings).awaitTermination()
+    replies.announce_closed_days(books, replay(books, "erp_responses"), settings).awaitTermination()
     return replies.day_progress(replies.awaited_transactions(books, settings), books["acceptances"])
-
-
-def _lines(books: Books) -> Feed:
-    return replay(books, "pos_lines", POS_LINE_ID)
-
-
-def _tenders(books: Books) -> Feed:
-    return replay(books, "pos_tenders", ["business_date", "transaction_id", "amount"])
-
-
-def _replies(books: Books) -> Feed:
-    return replay(books, "erp_responses", ["response_id"])

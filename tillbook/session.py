@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins rely on adaptive execution to split hot keys and to broadcast sides it measured as small.
 SESSION_CONFIG = {
+    # Joins rely on adaptive execution to split hot keys and to broadcast what it finds small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has dozens of stages, and streams and loops repeat theirs; compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

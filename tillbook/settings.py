@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
+from tillbook.functions.ledger import ERROR_TAGS
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -37,6 +39,8 @@ class Settings:
             raise ValueError("days_back must be at least 1")
         if self.batch_size is not None and self.batch_size < 1:
             raise ValueError("batch_size must be at least 1")
+        if not set(self.retry_classes) <= ERROR_TAGS.keys():
+            raise ValueError(f"retry_classes must be among {', '.join(ERROR_TAGS)}")
 
     @property
     def run_date(self) -> date:

@@ -6,6 +6,7 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources import files, schemas
 from tillbook.sources.scratch import scratch_folder, side_by_side
@@ -23,18 +24,17 @@ class Books:
     current folders of every table. Until then readers see the previous state, so a job that
     stops halfway has changed nothing. No file is ever overwritten or deleted.
 
-    Without a `state_dir`, changes go to a scratch folder: a trial run on the source tables.
-    One job at a time may change a state folder.
+    Without a `state_dir`, changes go to a scratch folder: a trial run. `source_dir` may itself be
+    a state folder, to start from its latest state. One job at a time may change a state folder.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str | None = None):
         self.spark = spark
-        self.source_dir = source_dir
         self._state_dir = state_dir
-        self._state = {"version": 0, "tables": {}, "batches": {}}
-        versions = files.list_names(spark, f"{state_dir}/versions") if state_dir else []
-        if versions:
-            self._state = json.loads(files.read_text(spark, f"{state_dir}/versions/{versions[-1]}"))
+        start = _latest_state(spark, source_dir) or {"source": str(source_dir), "tables": {}}
+        own = _latest_state(spark, state_dir) if state_dir else {}
+        self.source_dir = start["source"]
+        self._state = {**start, "version": 0, "batches": {}, **own}
 
     @property
     def state_dir(self) -> str:
@@ -48,8 +48,9 @@ class Books:
         return self._read(table, self.folders(table))
 
     def added(self, table: str) -> DataFrame:
-        """The part of a table that jobs have written, without what is still read from the source."""
-        return self._read(table, [path for path in self.folders(table) if path != self._source(table)])
+        """The part of a table that jobs have written, without what is still read at the source."""
+        written = [folder for folder in self.folders(table) if folder != self._source(table)]
+        return self._read(table, written)
 
     def ledger_tables(self) -> list[str]:
         """The tables that hold ledger lines: the live one, and the archive once there is one."""
@@ -57,8 +58,8 @@ class Books:
 
     def ledger(self) -> DataFrame:
         """Every ledger line, live or archived."""
-        live = self["sales_ledger"]
-        return live.unionByName(self["ledger_archive"]) if self.folders("ledger_archive") else live
+        folders = [folder for table in self.ledger_tables() for folder in self.folders(table)]
+        return self._read("sales_ledger", folders)
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files are."""
@@ -81,20 +82,22 @@ class Books:
     ) -> None:
         """Replace some tables and append to others, together or not at all.
 
-        `batches` notes, in the same step, which batch of a stream the change came from.
+        `batches` notes, in the same step, which batch of a stream the change came from. Raises
+        FileExistsError, and changes nothing, if another job has committed in the meantime.
         """
         replace, append = replace or {}, append or {}
         if replace.keys() & append.keys():
             raise ValueError("a commit either replaces a table or appends to it")
         changed = {**replace, **append}
         run = uuid4().hex
-        written = {table: f"{self.state_dir}/{table}/run={run}" for table in changed}
+        written = {table: f"{self.state_dir}/{table}/{run}" for table in changed}
         side_by_side(
             self.spark,
             *(partial(_write, rows, table, written[table]) for table, rows in changed.items()),
         )
         state = {
             "version": self._state["version"] + 1,
+            "source": self.source_dir,
             "tables": {
                 **self._state["tables"],
                 **{table: [written[table]] for table in replace},
@@ -113,10 +116,18 @@ class Books:
         if not folders:
             return schemas.empty(self.spark, table)
         reader = self.spark.read.schema(schemas.ddl(table))
-        if table == "outbox":
-            reader = reader.options(basePath=f"{self.state_dir}/outbox", **OUTBOX_OPTIONS)
-            return reader.json(folders).drop("run")
-        return reader.parquet(*folders)
+        if table != "outbox":
+            return reader.parquet(*folders)
+        endpoint = F.regexp_extract("_metadata.file_path", r"/endpoint=(\w+)/[^/]+$", 1)
+        requests = reader.options(**OUTBOX_OPTIONS, recursiveFileLookup=True).json(folders)
+        return requests.withColumn("endpoint", endpoint)
+
+
+def _latest_state(spark: SparkSession, folder: str) -> dict:
+    versions = files.list_names(spark, f"{folder}/versions")
+    if not versions:
+        return {}
+    return json.loads(files.read_text(spark, f"{folder}/versions/{versions[-1]}"))
 
 
 def _write(rows: DataFrame, table: str, folder: str) -> None:

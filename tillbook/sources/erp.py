@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT, array_total, or_zero
-from tillbook.functions.text import or_empty
+from tillbook.functions.text import as_column, or_empty, trimmed
 
 # The parts of the ERP's payloads that are read, under the ERP's own field names.
 STOCK_BODY = f"""
@@ -34,7 +34,9 @@ def with_body_fields(rows: DataFrame, schema: str, body: Column | str = "body")
     Spark would otherwise keep what it read before the damage. Unpacking through a generator
     also stops the optimizer from repeating the parse in each filter on the new columns.
     """
-    parsed = F.from_json(body, f"{schema}, _unreadable string", _STRICT_JSON)
+    body = as_column(body)
+    ends_as_object = body.endswith("}") | trimmed(body).endswith("}")
+    parsed = F.from_json(F.when(ends_as_object, body), f"{schema}, _unreadable string", _STRICT_JSON)
     unpacked = rows.select("*", F.inline(F.array(parsed)))
     fields = unpacked.columns[len(rows.columns) : -1]
     readable = F.isnull("_unreadable")
@@ -44,8 +46,11 @@ def with_body_fields(rows: DataFrame, schema: str, body: Column | str = "body")
 
 
 def stock_availability(erp_stock: DataFrame) -> DataFrame:
-    """One row per sku and upper-cased warehouse. Of a repeated warehouse the first entry counts."""
-    entries = with_body_fields(erp_stock, STOCK_BODY).select(
+    """One row per sku and upper-cased warehouse. Of a repeated warehouse the first entry counts.
+
+    The one shuffle moves bodies, not entries, so that it also spreads the work of parsing.
+    """
+    entries = with_body_fields(erp_stock.repartition("sku"), STOCK_BODY).select(
         "sku", F.posexplode("ItemWarehouseInfoCollection").alias("position", "entry")
     )
     return (
@@ -111,9 +116,8 @@ def read_replies(erp_responses: DataFrame) -> DataFrame:
     """
     status_ok = F.col("http_status").between(200, 299)
     body = F.col("body")
-    closed_body = F.when(body.rlike(r"\}\s*\z"), body)
-    replies = with_body_fields(erp_responses, SUCCESS_BODY, F.when(status_ok, closed_body))
-    replies = with_body_fields(replies, FAILURE_BODY, F.when(~status_ok, closed_body))
+    replies = with_body_fields(erp_responses, SUCCESS_BODY, F.when(status_ok, body))
+    replies = with_body_fields(replies, FAILURE_BODY, F.when(~status_ok, body))
     succeeded = F.isnotnull("DocEntry") & F.isnotnull("DocNum")
     refusal = or_empty(F.coalesce("error.message.value", body))
     return replies.withColumns(

@@ -2,18 +2,19 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers treat as hidden."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     names = (status.getPath().getName() for status in system.listStatus(target))
@@ -22,7 +23,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     stream = system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -32,8 +33,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises FileExistsError if it is taken."""
-    system, target = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/_{uuid4().hex}")
+    system, target = resolve(spark, f"{folder}/{name}")
+    _, draft = resolve(spark, f"{folder}/_{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -45,10 +46,11 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, which is the order in which a file stream reads."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     system.setTimes(target, epoch_millis, -1)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves `path`, and the path as it takes it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,14 +1,20 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources import files
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path under `spark.checkpoint.dir`.
@@ -33,14 +39,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     `spark` moves the result to another session: a stream's own has no adaptive execution.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` created inside the block, and only those."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, path = files.resolve(spark, folder)
+            system.delete(path, True)
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's stragglers don't idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 

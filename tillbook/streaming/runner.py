@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources.books import Books, Tables
+from tillbook.sources.scratch import scratch_scope
 
 # State never expires, so it is kept on the executors' disks instead of in their heaps.
 STATE_STORE_CONFIG = {
@@ -59,7 +60,8 @@ def commit_batches(
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= books.last_batch(name):
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(books.spark):
             books.commit(*change(batch, batch_id), batches={name: batch_id})
 
     return start(stream.writeStream.outputMode("update").foreachBatch(commit), books, name, every)
