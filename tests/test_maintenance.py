@@ -25,7 +25,7 @@ def by_id(frame, key="ledger_id"):
         (maintenance.repair_duty_type, "duty_type"),
     ],
 )
-def test_a_repair_stores_what_it_reports_and_a_second_changes_nothing(spark, messy_dir, job, column):
+def test_a_repair_stores_what_it_reports_and_only_once(spark, messy_dir, job, column):
     books = Books(spark, messy_dir)
     before = by_id(books.ledger())
     reported = before | by_id(job(books, SETTINGS))
@@ -38,7 +38,12 @@ def test_a_repair_stores_what_it_reports_and_a_second_changes_nothing(spark, mes
 def test_migrations_read_a_bare_df_as_duty_paid_and_fall_back_on_the_type(make_books):
     books = make_books(
         pos_lines=[{"item_duty": "DF"}, {"seq": 4}, {"seq": 4, "store": "2", "item_duty": None}],
-        legacy_ledger=[{}, {"seq": 2, "trans_type": "DP"}, {"seq": 3, "trans_type": None}, {"seq": 4}],
+        legacy_ledger=[
+            {},
+            {"seq": 2, "trans_type": "DP"},
+            {"seq": 3, "trans_type": None},
+            {"seq": 4},
+        ],
     )
     upgraded = maintenance.upgrade_legacy_ledger(books, SETTINGS)
     assert rows(upgraded, "seq", "duty_type") == [(1, "DP"), (2, "DP"), (3, "DF"), (4, None)]
@@ -71,7 +76,8 @@ def test_setup_adds_columns_creates_missing_tables_and_keeps_the_rest(spark, tmp
         ledgers = maintenance.evolve_tables(books, SETTINGS)
         assert rows(ledgers, "source", "ticket_no", "sales_tax") == [("sales_ledger", "", None)]
         assert "sales_tax" in spark.read.parquet(*books.folders("sales_ledger")).columns
-        sizes = [books[table].count() for table in ("store_payments", "tender_map", "daily_invoices")]
+        tables = ("store_payments", "tender_map", "daily_invoices")
+        sizes = [books[table].count() for table in tables]
         assert sizes == [1, 0, 0]
 
 

@@ -24,17 +24,22 @@ def plan_of(frame, capsys):
 
 
 def skewed(dice, size):
-    return [(dice.choice([0, *dice.sample(range(40), 2)]), dice.randrange(50), n) for n in range(size)]
+    """Rows of (key, time, number), a third of them with key 0."""
+    keys = [dice.choice([0, *dice.sample(range(40), 2)]) for _ in range(size)]
+    return [(key, dice.randrange(50), number) for number, key in enumerate(keys)]
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configured, capsys):
+def test_a_hot_key_is_split_in_every_join_between_two_aggregations(spark, configured, capsys):
     lines = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
     firsts = lines.groupBy("key").agg(F.min("value").alias("first"))
-    spreads = keyed.lookup(lines, firsts, ["key"]).groupBy("key")
-    result = spreads.agg(F.count_if(F.col("value") > F.col("first")).alias("later")).where("later > 0")
+    wanted = keyed.except_keys(lines, spark.range(1, 9).toDF("key"), ["key"])
+    spreads = keyed.lookup(wanted, firsts, ["key"]).groupBy("key")
+    later = F.count_if(F.col("value") > F.col("first")).alias("later")
+    result = spreads.agg(later).where("later > 0")
     with configured(LARGE_TABLES):
         assert result.collect() == [(0, 29_999)]
-    assert "skew=true" in plan_of(result, capsys)
+    plan = plan_of(result, capsys)
+    assert "(skew=true) LeftAnti" in plan and "(skew=true) LeftOuter" in plan
 
 
 def test_null_keys_match_nothing(spark):

@@ -31,7 +31,7 @@ REPLIES = [
     (0, None, ""),
 ]
 # Texts made up to break a CSV reader.
-AWKWARD = [None, "", " ", '"', '""', 'a,"b"', "\\", '\\"', "\n", "a\r\nb\r", "#", "null", "\\N", "限"]
+AWKWARD = [None, "", " ", '"', '""', 'a,"限"', "\\", '\\"', "\n", "a\r\nb\r", "#", "null", "\\N"]
 
 
 def test_only_a_whole_reply_with_both_ids_is_a_success(make_books):

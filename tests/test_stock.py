@@ -105,12 +105,13 @@ def test_contention_groups_equal_merging_sets_one_by_one(request, spark, many_pa
         shelves = {(line["sku"], w.upper()) for line in goods for w in line["options"]}
         linked = [group for group in groups if group[1] & shelves]
         groups = [group for group in groups if not group[1] & shelves]
-        groups.append(({key}.union(*(g[0] for g in linked)), shelves.union(*(g[1] for g in linked))))
+        keys = {key}.union(*(group[0] for group in linked))
+        groups.append((keys, shelves.union(*(group[1] for group in linked))))
     expected = [(key, min(keys), len(keys)) for keys, _ in groups for key in keys]
     assert rows(posting.stock_contention_groups(spark, data_dir)) == sorted(expected)
 
 
-def test_transfers_go_to_whole_transactions_and_to_the_day_that_is_cheapest_to_free(spark, tmp_path):
+def test_transfers_serve_whole_transactions_and_the_cheapest_day_first(spark, tmp_path):
     other_day = NOON + timedelta(days=1)
     short = [
         {"txn_key": "crowded 1", "qty": 2},
@@ -141,7 +142,8 @@ def test_transfers_take_only_what_is_there_and_bring_only_what_is_lacking(spark,
         given[move.sku, move.from_warehouse] += move.quantity
         received[move.sku, move.to_warehouse] += move.quantity
     level = levels(sample_dir)
-    lacking = {(r["sku"], r["warehouse"]): r["shortfall"] for r in stated(sample_dir, "stock_shortfall")}
+    shortfalls = stated(sample_dir, "stock_shortfall")
+    lacking = {(row["sku"], row["warehouse"]): row["shortfall"] for row in shortfalls}
     assert plan and not given.keys() & received.keys()
     assert all(units <= level[shelf] for shelf, units in given.items())
     assert all(units <= lacking[shelf] for shelf, units in received.items())

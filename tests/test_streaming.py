@@ -74,7 +74,8 @@ def test_late_lines_correct_their_own_day(make_books, arrive):
     books = make_books()
     old = {"transaction_id": 2, "item_line_id": 1, "sold_at": WEEKS_AGO}
     stop_after_commit(sales.total_store_days, books, arrive("pos_lines", {}, old), SETTINGS)
-    feed = arrive("pos_lines", old, {**old, "item_line_id": 2, "item_action": "RETURN", "amount": -4})
+    refund = {**old, "item_line_id": 2, "item_action": "RETURN", "amount": -4}
+    feed = arrive("pos_lines", old, refund)
     books = resume(sales.total_store_days, books, feed, SETTINGS)
     assert rows(books["store_day_totals"], "business_date", "line_count", "sold", "returned") == [
         (WEEKS_AGO.date(), 2, 10, 4),
@@ -98,7 +99,8 @@ def test_a_late_success_overturns_a_failure(make_books, arrive):
     assert rows(books["request_states"], "state", "error") == [("failed", "no")]
     feed = arrive("erp_responses", refused("no"), accepted(7, received_at=WEEKS_AGO))
     books = resume(replies.track_requests, books, feed)
-    assert rows(books["request_states"]) == [("document", "1T1", 2, 1, "posted", WEEKS_AGO, 7, None)]
+    (state,) = rows(books["request_states"])
+    assert state == ("document", "1T1", 2, 1, "posted", WEEKS_AGO, 7, None)
 
 
 def test_a_day_is_announced_once_by_the_batch_that_completes_it(make_books, arrive):

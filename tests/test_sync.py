@@ -164,7 +164,8 @@ def test_a_sale_is_short_then_restocked_then_refused_then_posted(make_books):
 
 
 def test_without_a_store_map_a_sync_does_nothing(make_books):
-    books = make_books(pos_lines=[{}], sales_ledger=[{}], delivery_errors=[{"message": "[ERP Error]"}])
+    errors = [{"message": "[ERP Error]"}]
+    books = make_books(pos_lines=[{}], sales_ledger=[{}], delivery_errors=errors)
     assert sync.sync_sales(books, SETTINGS).isEmpty()
     assert files.list_names(books.spark, books.state_dir) == []
     assert rows(sync.preview_sync(books, SETTINGS), "total") == [(0,)] * 12

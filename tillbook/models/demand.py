@@ -59,8 +59,9 @@ def _weekday_shares(history: DataFrame, start: date) -> Column:
         .groupBy(F.weekday("business_date").alias("weekday"))
         .agg(_weighted_units(start).alias("volume"), F.sum(_weight(start)).alias("days"))
     )
-    means = F.collect_list(F.struct("weekday", F.try_divide(F.col("volume").cast("double"), "days")))
-    shares = F.transform_values("means", lambda _, mean: F.try_divide(mean, "volume"))
+    mean = F.try_divide(F.col("volume").cast("double"), "days")
+    means = F.collect_list(F.struct("weekday", mean))
+    shares = F.transform_values("means", lambda _, units: F.try_divide(units, "volume"))
     totals = weekdays.agg(F.map_from_entries(means).alias("means"), F.sum("volume").alias("volume"))
     return totals.select(shares).scalar()
 

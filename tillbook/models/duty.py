@@ -29,16 +29,13 @@ def predict_item_duty(pos_lines: DataFrame, settings: Settings) -> DataFrame:
     """
     described = materialize(_count_lines(pos_lines, settings))
     articles = materialize(_label_articles(described))
-    words = described.select("sku", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("clue"))
-    words = lookup(words.where(F.col("clue") != "").distinct(), articles.drop("clue"), ["sku"])
-    clues = words.withColumn("is_word", F.lit(True)).unionByName(
-        articles.withColumn("is_word", F.lit(False))
-    )
+    clues = _clues(described, articles)
     seen = clues.groupBy("is_word", "clue").agg(
         F.sum("df").alias("clue_df"), F.sum("dp").alias("clue_dp")
     )
     chain = articles.select(F.struct(F.sum("df").alias("df"), F.sum("dp").alias("dp"))).scalar()
-    prior = (_others("chain.df", "df") + 1) / (_others("chain.df", "df") + _others("chain.dp", "dp") + 2)
+    other_df, other_dp = _others("chain.df", "df"), _others("chain.dp", "dp")
+    prior = (other_df + 1) / (other_df + other_dp + 2)
     prior_odds = F.log(F.col("prior") / (1 - F.col("prior")))
     clue_odds = F.log(
         (_others("clue_df", "df") + PRIOR_ARTICLES * F.col("prior"))
@@ -90,5 +87,14 @@ def _label_articles(described: DataFrame) -> DataFrame:
     )
 
 
+def _clues(described: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each article once with the clue of its trade and once with each word that describes it."""
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)")))
+    words = described.select("sku", word.alias("clue"), F.lit(True).alias("is_word")).distinct()
+    return lookup(words, articles.drop("clue"), ["sku"]).unionByName(
+        articles.withColumn("is_word", F.lit(False))
+    )
+
+
 def _others(count: str, own: str) -> Column:
     return F.col(count) - F.col(own)

@@ -36,7 +36,8 @@ def posting_failure_risk(ledger: DataFrame, start: date) -> DataFrame:
     hazards, means = _fit(causes.where(is_past & F.isnotnull("failed")))
     scored = lookup(lookup(causes.where(~is_past), hazards, CAUSE), means, ["kind"])
     hazard = or_zero(F.sum(F.coalesce("hazard", "mean")))
-    return scored.groupBy("txn_key", "business_date", "failed").agg((-F.expm1(-hazard)).alias("risk"))
+    risk = -F.expm1(-hazard)
+    return scored.groupBy("txn_key", "business_date", "failed").agg(risk.alias("risk"))
 
 
 def _causes(ledger: DataFrame) -> DataFrame:
@@ -46,26 +47,28 @@ def _causes(ledger: DataFrame) -> DataFrame:
         "till": F.xxhash64("store", F.upper("drawer"), F.upper(line_duty())),
         "store": F.xxhash64("store"),
     }
-    return ledger.select("txn_key", *(cause.alias(kind) for kind, cause in kinds.items())).unpivot(
-        "txn_key", list(kinds), *CAUSE
-    ).distinct()
+    lines = ledger.select("txn_key", *(cause.alias(kind) for kind, cause in kinds.items()))
+    return lines.unpivot("txn_key", list(kinds), *CAUSE).distinct()
 
 
 def _fit(tried: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `hazard` of each cause that was seen, and the `mean` of each kind for unseen ones."""
     exposure = tried.groupBy(*CAUSE).agg(F.count("*").alias("exposure"))
     failures = tried.where("failed").select("txn_key", *CAUSE)
+    mean = or_zero(F.sum("blame")).cast("double") / F.sum("exposure")
+    blame = or_zero("blame").cast("double") + PRIOR_TRANSACTIONS * F.col("mean")
+    hazard = (blame / (F.col("exposure") + PRIOR_TRANSACTIONS)).cast(HAZARD)
     suspects = failures.withColumn("hazard", F.lit(1).cast(HAZARD))
     for _ in range(BLAME_PASSES):
-        totals = suspects.groupBy("txn_key").agg(F.sum("hazard").alias("all_hazards"))
-        share = F.try_divide(F.col("hazard").cast("double"), "all_hazards").cast(HAZARD)
-        blame = lookup(suspects, totals, ["txn_key"]).groupBy(*CAUSE).agg(F.sum(share).alias("blame"))
-        records = materialize(exposure.join(blame, CAUSE, "left").withColumn("blame", or_zero("blame")))
-        mean = F.sum("blame").cast("double") / F.sum("exposure")
+        records = materialize(exposure.join(_share_blame(suspects), CAUSE, "left"))
         means = records.groupBy("kind").agg(mean.cast(HAZARD).alias("mean"))
-        hazard = (F.col("blame").cast("double") + PRIOR_TRANSACTIONS * F.col("mean")) / (
-            F.col("exposure") + PRIOR_TRANSACTIONS
-        )
-        hazards = lookup(records, means, ["kind"]).select(*CAUSE, hazard.cast(HAZARD).alias("hazard"))
+        hazards = lookup(records, means, ["kind"]).select(*CAUSE, hazard.alias("hazard"))
         suspects = lookup(failures, hazards, CAUSE)
     return hazards, means
+
+
+def _share_blame(suspects: DataFrame) -> DataFrame:
+    """Each cause's `blame`, when every failure is split among its causes by their hazards."""
+    totals = suspects.groupBy("txn_key").agg(F.sum("hazard").alias("all_hazards"))
+    share = F.try_divide(F.col("hazard").cast("double"), "all_hazards").cast(HAZARD)
+    return lookup(suspects, totals, ["txn_key"]).groupBy(*CAUSE).agg(F.sum(share).alias("blame"))

@@ -56,7 +56,8 @@ def day_answers(erp_responses: DataFrame, *kinds: str) -> DataFrame:
 
 def answered_lines(ledger: DataFrame, erp_responses: DataFrame) -> DataFrame:
     """Unposted lines whose transaction has an answer, with the ids and the `message` it gives."""
-    lines = lookup(ledger.where(is_unposted()), document_answers(erp_responses), ["txn_key"], "inner")
+    unposted = ledger.where(is_unposted())
+    lines = lookup(unposted, document_answers(erp_responses), ["txn_key"], "inner")
     return lines.withColumns(
         {
             "succeeded": F.col("answer.succeeded"),

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             "a", "b", F.xxhash64("a", seed).alias("a_rank"), F.xxhash64("b", seed).alias("b_rank")
         )
         local = ranked.mapInPandas(
-            partial(_merge_chunks, chunk_edges=chunk_edges), "node string, rank bigint, lowest string"
+            partial(_merge_chunks, chunk_edges=chunk_edges),
+            "node string, rank bigint, lowest string",
         )
         lowest = F.min(F.struct("rank", "lowest"))["lowest"]
         merge = materialize(local.groupBy("node").agg(lowest.alias("component")))

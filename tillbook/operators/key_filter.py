@@ -31,10 +31,16 @@ def build_filter(ledger: DataFrame) -> DataFrame:
 def probe_filter(pos_lines: DataFrame, key_filter: DataFrame, settings: Settings) -> DataFrame:
     """For each eligible line key, whether it may be in the ledger. False is certain."""
     word_count = key_filter.select("word_count").limit(1).scalar()
-    keys = ingest.eligible_lines(pos_lines, settings).withColumns(ingest.load_key())
-    probes = keys.select(*LINE_KEY).distinct().select("*", _word_no(word_count), _mask().alias("mask"))
     maybe_seen = or_zero("bits").bitwiseAND(F.col("mask")) == F.col("mask")
-    return probes.join(key_filter, "word_no", "left").select(*LINE_KEY, maybe_seen.alias("maybe_seen"))
+    return (
+        ingest.eligible_lines(pos_lines, settings)
+        .withColumns(ingest.load_key())
+        .select(*LINE_KEY)
+        .distinct()
+        .select("*", _word_no(word_count), _mask().alias("mask"))
+        .join(key_filter, "word_no", "left")
+        .select(*LINE_KEY, maybe_seen.alias("maybe_seen"))
+    )
 
 
 def _word_no(word_count: Column) -> Column:

@@ -19,19 +19,20 @@ ROW_IN_TASK_MASK = (1 << 33) - 1
 def lookup(rows: DataFrame, table: DataFrame, keys: JoinKeys, how: str = "left") -> DataFrame:
     """Add to `rows` the other columns of `table`. Null keys match nothing.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle of their own. That is not so when `table` was just aggregated on the key, or when the
-    result is aggregated on it next. Null-safe equality hashes differently from grouping, so here
-    the join always gets its own shuffles, unless Spark finds `table` small enough to broadcast.
+    Adaptive execution splits a hot key only in a join that shares its shuffles with no other
+    step, such as an aggregation on the same key just before or after it. Null-safe equality hashes
+    differently from grouping, so this join always gets shuffles of its own, unless Spark finds
+    `table` small enough to broadcast. Semi and anti joins rule out nulls in a way that hashes
+    differently again, since one often comes just before a lookup on the same key.
     """
     probes = {key: key for key in keys}
     if isinstance(keys, Mapping):
         probes = {key: f"_probe_{key}" for key in keys}
         rows = rows.withColumns({probes[key]: value for key, value in keys.items()})
     found = {key: f"_found_{key}" for key in keys}
-    condition = " AND ".join(
-        f"{probes[key]} <=> {found[key]} AND {found[key]} IS NOT NULL" for key in keys
-    )
+    not_null = "{0} = {1}" if how in ("left_semi", "left_anti") else "{1} IS NOT NULL"
+    match = "{0} <=> {1} AND " + not_null
+    condition = " AND ".join(match.format(probes[key], found[key]) for key in keys)
     joined = rows.join(table.withColumnsRenamed(found), F.expr(condition), how)
     return joined.drop(*found.values(), *(probe for key, probe in probes.items() if probe != key))
 

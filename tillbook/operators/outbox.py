@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import run_time
-from tillbook.functions.ledger import DAY_KEY, LINE_ORDER, duty_label, first_line
+from tillbook.functions.ledger import LINE_ORDER, duty_label, first_line
 from tillbook.functions.money import AMOUNT, TOTAL, array_total, or_zero
 from tillbook.functions.text import as_column, first_label
 from tillbook.operators import answers, invoices, payments
@@ -241,7 +241,7 @@ def _header_fields(day: str, settings: Settings) -> dict[str, Column | str]:
         "DocDueDate": date,
         "U_Type": "duty_label",
         "NumAtCard": "reference",
-        "Comments": F.lit(f"Booked from till data by the run of {settings.run_at:%Y-%m-%d %H:%M:%S}"),
+        "Comments": F.lit(f"Booked from till data at {settings.run_at:%Y-%m-%d %H:%M:%S}"),
     }
 
 

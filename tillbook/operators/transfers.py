@@ -49,7 +49,8 @@ def plan_transfers(
     Each row is a `quantity` of a sku to move. `transactions` counts the freed transactions that
     wait for the receiving shelf, and `days` those of their account-days that leave quarantine.
     """
-    demand = tills.with_day_key(_open_demand(errors, ledger, store_map, settings), store_map, "left")
+    demand = _open_demand(errors, ledger, store_map, settings)
+    demand = tills.with_day_key(demand, store_map, "left")
     duties = store_map.groupBy(folded("warehouse").alias("target")).agg(
         F.min(F.upper("duty_type")).alias("duty")
     )
@@ -63,7 +64,10 @@ def plan_transfers(
     served = materialize(_serve(_claims(demand, blockers, stock, duties, donors)))
     receivers = (
         served.groupBy(*POOL, "target")
-        .agg((F.sum("units") - F.max("available")).alias("units"), F.count("*").alias("transactions"))
+        .agg(
+            (F.sum("units") - F.max("available")).alias("units"),
+            F.count("*").alias("transactions"),
+        )
         .where(F.col("units") > 0)
         .join(_freed_days(served, blockers), SHELF, "left")
     )
@@ -121,7 +125,8 @@ def _serve(claims: DataFrame) -> DataFrame:
     queued = sum_before(possible, SHELF, order[:2], "units", "ahead")
     already_moved = F.when(F.col("ahead") > 0, _beyond_shelf(F.col("ahead")))
     moving = _beyond_shelf(F.col("ahead") + F.col("units")) - or_zero(already_moved)
-    pooled = sum_before(queued.withColumn("moving", moving.cast(TOTAL)), POOL, order, "moving", "gone")
+    queued = queued.withColumn("moving", moving.cast(TOTAL))
+    pooled = sum_before(queued, POOL, order, "moving", "gone")
     starved = (F.col("moving") > 0) & (F.col("gone") + F.col("moving") > F.col("supply"))
     return except_keys(possible, pooled.where(starved), ["txn_key"]).drop("rank", "supply")
 

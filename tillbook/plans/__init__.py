@@ -1 +1 @@
-"""Jobs. Each reads the books, chains operators, commits once and returns a report of what it did."""
+"""Jobs. Each reads the books, chains operators, commits once and reports what it did."""

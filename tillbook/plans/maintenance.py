@@ -122,7 +122,7 @@ def upgrade_legacy_ledger(books: Books, settings: Settings) -> DataFrame:
         upgraded = apply_changes(upgraded, lines.select("ledger_id", column))
     upgraded, expected = side_by_side(books.spark, partial(materialize, upgraded), legacy.count)
     if upgraded.count() != expected:
-        raise RuntimeError("the upgrade would change the number of ledger lines; nothing was stored")
+        raise RuntimeError("the upgrade would change the ledger's row count; nothing was stored")
     tallies = [
         tally("unfilled", upgraded.where(or_empty(F.col(name).cast("string")) == ""), F.lit(name))
         for name in repaired

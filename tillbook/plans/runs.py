@@ -15,7 +15,9 @@ from tillbook.settings import Settings
 from tillbook.sources.books import Books, Tables
 
 
-def tally(stage: str, rows: DataFrame, outcome: Column | str, weight: str | None = None) -> DataFrame:
+def tally(
+    stage: str, rows: DataFrame, outcome: Column | str, weight: str | None = None
+) -> DataFrame:
     """One counter increment per row: 1, or the row's `weight`, under its `outcome`."""
     return rows.select(
         F.lit(stage).alias("stage"),

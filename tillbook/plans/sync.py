@@ -94,13 +94,14 @@ def sync_sales(books: Books, settings: Settings) -> DataFrame:
     if not plan.idle:
         verdicts = allocation.line_verdicts(plan.allocated, plan.outcomes, settings)
         changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
+        ledger = change_unposted(plan.ledger, changes)
         errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
         finish(
             books,
             "sync_sales",
             settings,
             plan.tallies,
-            replace={"sales_ledger": change_unposted(plan.ledger, changes), "delivery_errors": errors},
+            replace={"sales_ledger": ledger, "delivery_errors": errors},
             append={"outbox": queued(books, _requests(plan.allocated, settings), settings)},
         )
     return plan.outcomes.drop("gap")
@@ -177,7 +178,8 @@ def save_warehouses(books: Books, settings: Settings) -> DataFrame:
 def route_errors(books: Books, settings: Settings) -> DataFrame:
     """Mark and quarantine the lines that can't be posted; returns the marked lines."""
     marked = materialize(_verdicts(books, settings).where(F.isnotnull("mark")))
-    errors = quarantine.upsert_errors(books["delivery_errors"], marked.where("quarantined"), settings)
+    failed = marked.where("quarantined")
+    errors = quarantine.upsert_errors(books["delivery_errors"], failed, settings)
     tables = {
         "sales_ledger": change_unposted(books["sales_ledger"], marked.selectExpr(*_MARKS)),
         "delivery_errors": errors,

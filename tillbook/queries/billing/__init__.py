@@ -18,7 +18,9 @@ def invoice_days(spark: SparkSession, data_dir: str, settings: Settings = QUARTE
     return invoicing.invoice_days(Books(spark, data_dir), settings)
 
 
-def load_payments(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def load_payments(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Load the window's new tenders into the payments and return them."""
     added = invoicing.load_payments(Books(spark, data_dir), settings)
     return added.select("txn_key", "company_id", *schemas.TABLES["pos_tenders"])
@@ -57,7 +59,9 @@ def invoice_groups(
     return invoices.invoice_groups(invoices.base_documents(candidates))
 
 
-def invoice_gates(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def invoice_gates(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Whether each of the invoice groups is clear, or what holds it back."""
     books = Books(spark, data_dir)
     lines = _window_lines(books, settings)
@@ -132,8 +136,10 @@ def unpaid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.unpaid_invoices(Books(spark, data_dir)["daily_invoices"])
 
 
-def settle_unpaid(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
-    """Queue the payments of unpaid invoices; one row per invoice, paid or with the reason why not."""
+def settle_unpaid(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Queue the payments of unpaid invoices; one row per invoice, ready or with its obstacle."""
     return invoicing.settle_unpaid(Books(spark, data_dir), settings).drop("entries")
 
 

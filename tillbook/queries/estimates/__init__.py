@@ -32,7 +32,9 @@ def ticket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.ticket_value_quantiles(Books(spark, data_dir).ledger())
 
 
-def frequent_skus(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def frequent_skus(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """The articles that cause most stock checks."""
     return summaries.frequent_skus(Books(spark, data_dir)["pos_lines"], FREQUENT_ONE_IN, settings)
 

@@ -15,7 +15,9 @@ from tillbook.streaming import replies, sales
 from tillbook.streaming.feeds import replay
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Stream the POS lines into the ledger, and return the lines that were appended."""
     books = Books(spark, data_dir)
     sales.ingest_lines(books, replay(books, "pos_lines", POS_LINE_ID), settings).awaitTermination()

@@ -18,7 +18,7 @@ _LINE = [*pos.POS_LINE_ID, "store", "drawer", "seq", "line_no", "sold_at", "tran
 def eligible_pos_lines(
     spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
 ) -> DataFrame:
-    """The POS rows that count as trade, each with its item duty and whether the duty rule bars it."""
+    """The POS rows that count as trade, with their item duty and whether that bars them."""
     return ingest.eligible_lines(Books(spark, data_dir)["pos_lines"], settings).select(
         *_LINE,
         "qty",

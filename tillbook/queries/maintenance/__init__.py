@@ -10,7 +10,9 @@ from tillbook.settings import Settings
 from tillbook.sources.books import Books
 
 
-def evolve_tables(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def evolve_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Store the old and the current ledger in the current layout, and return both as one table."""
     return maintenance.evolve_tables(Books(spark, data_dir), settings).select(
         "source",

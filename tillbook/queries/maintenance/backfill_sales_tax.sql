@@ -2,5 +2,6 @@ SELECT ledger_id, CAST(CASE taxes WHEN 0 THEN 0 WHEN 1 THEN tax END AS DECIMAL(1
        CASE taxes WHEN 0 THEN 'fallback' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS status
 FROM (SELECT ledger_id, min(ticket_tax) AS tax, count(DISTINCT ticket_tax) AS taxes
       FROM sales_ledger l
-      LEFT JOIN ${pos_rows} p ON p.seq = l.seq AND upper(rtrim(p.drawer, ' ')) = upper(rtrim(l.drawer, ' '))
+      LEFT JOIN (SELECT DISTINCT drawer, seq, ticket_tax FROM ${pos_rows}) p
+        ON p.seq = l.seq AND upper(rtrim(p.drawer, ' ')) = upper(rtrim(l.drawer, ' '))
       WHERE sales_tax IS NULL GROUP BY ALL)

@@ -3,5 +3,6 @@ SELECT ledger_id, CASE WHEN spellings = 1 THEN lowest ELSE ticket_no END AS tick
 FROM (SELECT ledger_id, ticket_no, min(site || p.drawer || ticket) AS lowest,
              count(DISTINCT upper(site || p.drawer || ticket)) AS spellings
       FROM sales_ledger l
-      LEFT JOIN pos_lines p ON p.seq = l.seq AND upper(p.drawer) = upper(trim(l.drawer, E' \t\r\n'))
+      LEFT JOIN (SELECT DISTINCT site, drawer, seq, ticket FROM pos_lines) p
+        ON p.seq = l.seq AND upper(p.drawer) = upper(trim(l.drawer, E' \t\r\n'))
       WHERE coalesce(ticket_no, '') = '' GROUP BY ALL)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ledger import LINE_KEY
 from tillbook.functions.pos import is_fee
-from tillbook.operators import allocation, documents, running_stock, scheduling, transfers
+from tillbook.operators import allocation, contention, documents, running_stock, transfers
 from tillbook.plans import recording, sync
 from tillbook.queries import QUARTER_END
 from tillbook.queries.loading import BATCH_LINES
@@ -29,7 +29,9 @@ def stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return erp.stock_availability(Books(spark, data_dir)["erp_stock"])
 
 
-def pending_lines(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def pending_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """The ledger lines that the next sync will try to post, as it will read them."""
     return sync.pending_lines(Books(spark, data_dir)).select(
         "ledger_id",
@@ -120,7 +122,9 @@ def route_errors(spark: SparkSession, data_dir: str, settings: Settings = QUARTE
     return sync.route_errors(Books(spark, data_dir), settings)
 
 
-def recheck_stock(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def recheck_stock(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Release what was short and now fits; one row per line that was tested."""
     return sync.recheck_stock(Books(spark, data_dir), settings)
 
@@ -147,7 +151,9 @@ def record_document_results(
     return recording.record_document_results(Books(spark, data_dir), settings)
 
 
-def upsert_errors(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def upsert_errors(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Update the quarantine from the ERP's answers, and return it."""
     return recording.upsert_errors(Books(spark, data_dir), settings).select(
         *LINE_KEY, "store", "sold_at", "sku", "qty", "list_price", "amount", "message", "change"
@@ -164,14 +170,14 @@ def backlog_batches(
 ) -> DataFrame:
     """The posting batch of each pending transaction."""
     pending = sync.pending_lines(Books(spark, data_dir))
-    return scheduling.backlog_batches(pending, settings.batch_size or BATCH_LINES)
+    return contention.backlog_batches(pending, settings.batch_size or BATCH_LINES)
 
 
 def stock_drawdown(
     spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
 ) -> DataFrame:
     """Which ready deliveries must wait because earlier ones would use up their stock."""
-    return scheduling.stock_drawdown(sync.allocate_pending(Books(spark, data_dir), settings))
+    return contention.stock_drawdown(sync.allocate_pending(Books(spark, data_dir), settings))
 
 
 def sequential_stock_allocation(
@@ -189,7 +195,7 @@ def stock_contention_groups(
 ) -> DataFrame:
     """Groups of pending transactions that can be posted side by side."""
     books = Books(spark, data_dir)
-    return scheduling.contention_groups(sync.pending_lines(books), books["store_map"], settings)
+    return contention.contention_groups(sync.pending_lines(books), books["store_map"], settings)
 
 
 def stock_shortfall(

@@ -51,7 +51,9 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.audit_sample(Books(spark, data_dir).ledger(), SAMPLE_PER_STRATUM)
 
 
-def error_backlog(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def error_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """How much sits in quarantine per store, error class and age."""
     return backlog.error_backlog(Books(spark, data_dir)["delivery_errors"], settings)
 
@@ -77,7 +79,11 @@ def stranded_documents(
     """Open deliveries and returns that will never be invoiced."""
     books = Books(spark, data_dir)
     return backlog.stranded_documents(
-        books.ledger(), books["erp_documents"], books["store_map"], books["daily_invoices"], settings
+        books.ledger(),
+        books["erp_documents"],
+        books["store_map"],
+        books["daily_invoices"],
+        settings,
     )
 
 
@@ -148,7 +154,9 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos_checks.sequence_gaps(books["pos_lines"], books.ledger())
 
 
-def match_returns(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+def match_returns(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
     """Each returned line against the sale that its receipt names."""
     books = Books(spark, data_dir)
     return returns.match_returns(books.ledger(), books["pos_lines"], settings)

@@ -1,6 +1,8 @@
 WITH RECURSIVE lines AS MATERIALIZED ${eligible_rows},
 uploads AS (
-    FROM lines QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no, item_line_id) = 1),
+    SELECT *, row_number() OVER (ORDER BY sold_at, transaction_id) AS turn
+    FROM (FROM lines
+          QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no, item_line_id) = 1)),
 receipts AS (
     FROM lines WHERE is_refund AND return_drawer IS NOT NULL AND return_ticket IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no, item_line_id) = 1),
@@ -8,11 +10,8 @@ parents AS MATERIALIZED (
     SELECT u.transaction_id, p.transaction_id AS parent_id
     FROM uploads u
     JOIN receipts r USING (transaction_id)
-    JOIN uploads p ON p.store = u.store AND upper(p.drawer) = upper(r.return_drawer)
-     AND p.ticket::VARCHAR = r.return_ticket
-     AND (p.sold_at, p.transaction_id) < (u.sold_at, u.transaction_id)
-    QUALIFY row_number() OVER (
-        PARTITION BY u.transaction_id ORDER BY p.sold_at DESC, p.transaction_id DESC) = 1),
+    ASOF JOIN uploads p ON p.store = u.store AND upper(p.drawer) = upper(r.return_drawer)
+     AND p.ticket::VARCHAR = r.return_ticket AND u.turn > p.turn),
 walk(transaction_id, reached, steps) AS (
     SELECT DISTINCT transaction_id, transaction_id, 0 FROM lines WHERE is_refund
     UNION ALL

@@ -1,11 +1,12 @@
 WITH sales AS MATERIALIZED (SELECT DISTINCT * FROM ${eligible_rows} WHERE NOT is_refund),
+receipts AS (
+    SELECT store, upper(drawer) AS drawer, ticket, sold_at, max(transaction_id) AS transaction_id
+    FROM sales GROUP BY ALL),
 traced AS (
     SELECT r.*, s.transaction_id AS origin_id
-    FROM ${ledger_lines} r
-    LEFT JOIN sales s ON s.store = r.store AND upper(s.drawer) = upper(r.return_drawer)
-     AND s.ticket::VARCHAR = nullif(r.return_ticket, '-1') AND s.sold_at <= r.sold_at
-    WHERE r.is_return
-    QUALIFY row_number() OVER (PARTITION BY ledger_id ORDER BY s.sold_at DESC, s.transaction_id DESC) = 1),
+    FROM (FROM ${ledger_lines} WHERE is_return) r
+    ASOF LEFT JOIN receipts s ON s.store = r.store AND s.drawer = upper(r.return_drawer)
+     AND s.ticket::VARCHAR = nullif(r.return_ticket, '-1') AND r.sold_at >= s.sold_at),
 bought AS (SELECT transaction_id AS origin_id, sku, sum(abs(qty)) AS units FROM sales GROUP BY ALL)
 SELECT ledger_id, origin_id,
        CAST(CASE WHEN origin_id IS NOT NULL THEN coalesce(units, 0) END AS DECIMAL(28, 4)) AS sold_qty,

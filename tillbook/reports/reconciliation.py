@@ -47,12 +47,15 @@ def pos_against_ledger(pos_lines: DataFrame, ledger: DataFrame, settings: Settin
     ]
     return (
         uploaded.join(loaded, key, "full")
-        .select(*key, status.alias("status"), *sides, F.col("posted").eqNullSafe(True).alias("posted"))
+        .select(*key, status.alias("status"), *sides, "posted")
+        .fillna({"posted": False})
         .where(F.isnotnull("status"))
     )
 
 
-def ledger_against_erp(ledger: DataFrame, erp_documents: DataFrame, settings: Settings) -> DataFrame:
+def ledger_against_erp(
+    ledger: DataFrame, erp_documents: DataFrame, settings: Settings
+) -> DataFrame:
     """Every document that either side knows, compared by presence, line count and sales tax."""
     booked = (
         ledger.where(is_invoiceable())

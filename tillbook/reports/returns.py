@@ -97,7 +97,7 @@ def exchange_chains(pos_lines: DataFrame, settings: Settings) -> DataFrame:
     )
     links = materialize(
         latest_before(referring, _with_receipt(uploads), RECEIPT, UPLOAD_ORDER, "parent")
-        .select(F.col("transaction_id").alias("node"), F.col("parent.transaction_id").alias("parent"))
+        .selectExpr("transaction_id AS node", "parent.transaction_id AS parent")
         .dropna()
     )
     chains = links.join(follow_to_roots(links), "node").withColumnRenamed("node", "transaction_id")

@@ -78,7 +78,8 @@ def top_skus_per_store(ledger: DataFrame, size: int, settings: Settings) -> Data
         .where(is_goods(settings))
         .groupBy("store", "sku")
         .agg(
-            total(F.abs("amount") * sign).alias("revenue"), total(F.abs("qty") * sign).alias("units")
+            total(F.abs("amount") * sign).alias("revenue"),
+            total(F.abs("qty") * sign).alias("units"),
         )
         .select("store", F.row_number().over(best_first).alias("rank"), "sku", "revenue", "units")
         .where(F.col("rank") <= size)
@@ -101,7 +102,9 @@ def warehouse_movements(ledger: DataFrame, settings: Settings) -> DataFrame:
     days = (
         lookup(posted.where(is_goods(settings)), returns, document)
         .groupBy(
-            "sku", folded(or_empty("warehouse")).alias("warehouse"), sale_day().alias("business_date")
+            "sku",
+            folded(or_empty("warehouse")).alias("warehouse"),
+            sale_day().alias("business_date"),
         )
         .agg(
             total(F.abs("qty"), where=F.isnull("incoming")).alias("issued"),
@@ -129,7 +132,8 @@ def till_cash_up(pos_tenders: DataFrame, tender_map: DataFrame) -> DataFrame:
         total("amount", where=change).alias("change_given"),
         total("amount").alias("net"),
     )
-    so_far = Window.partitionBy("site", "drawer", "currency", "payment_type").orderBy("business_date")
+    pocket = Window.partitionBy("site", "drawer", "currency", "payment_type")
+    so_far = pocket.orderBy("business_date")
     return days.withColumn("running_net", F.sum("net").over(so_far).cast(TOTAL))
 
 
@@ -143,7 +147,8 @@ def audit_sample(ledger: DataFrame, size: int) -> DataFrame:
         ledger.where(is_posted())
         .groupBy("txn_key")
         .agg(first_line("store", "is_return").alias("first"), total("amount").alias("amount"))
-        .select("txn_key", "first.store", document_kind("first.is_return").alias("doc_kind"), "amount")
+        .withColumn("doc_kind", document_kind("first.is_return"))
+        .select("txn_key", "first.store", "doc_kind", "amount")
     )
     by_lot = Window.partitionBy(*stratum).orderBy(F.sha2("txn_key", 256))
     drawn = transactions.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= size)

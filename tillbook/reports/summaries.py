@@ -67,16 +67,19 @@ def frequent_skus(pos_lines: DataFrame, one_in: int, settings: Settings) -> Data
     A first pass keeps twice `one_in` counters per task, which can't lose such an article. A second
     counts just those candidates, so neither memory nor shuffle grows with the range of articles.
     """
-    sold = eligible_lines(pos_lines, settings).where(pos.is_sale()).select(folded("sku").alias("sku"))
+    sales = eligible_lines(pos_lines, settings).where(pos.is_sale())
+    sold = sales.select(folded("sku").alias("sku"))
     candidates = sold.stat.freqItems(["sku"], 1 / (2 * one_in))
-    shortlist = candidates.select(F.explode("sku_freqItems").alias("sku"), F.lit(True).alias("listed"))
+    shortlist = candidates.select(F.explode("sku_freqItems").alias("candidate"))
+    # The shortlist, and so the counts, have no more rows than there were counters.
     counts = (
-        sold.join(F.broadcast(shortlist), "sku", "left")
-        .groupBy(F.when(F.col("listed"), F.col("sku")).alias("sku"))
+        sold.join(F.broadcast(shortlist), F.col("sku") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("sku"))
         .agg(F.count("*").alias("line_count"))
     )
+    listed = F.collect_list(F.struct("sku", "line_count"))
     return (
-        counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("line_count").alias("total_lines"))
+        counts.agg(listed.alias("counts"), F.sum("line_count").alias("total_lines"))
         .select(F.inline("counts"), "total_lines")
         .where(F.isnotnull("sku") & (F.col("line_count") * one_in >= F.col("total_lines")))
     )

@@ -36,7 +36,8 @@ def with_body_fields(rows: DataFrame, schema: str, body: Column | str = "body")
     """
     body = as_column(body)
     ends_as_object = body.endswith("}") | trimmed(body).endswith("}")
-    parsed = F.from_json(F.when(ends_as_object, body), f"{schema}, _unreadable string", _STRICT_JSON)
+    whole = F.when(ends_as_object, body)
+    parsed = F.from_json(whole, f"{schema}, _unreadable string", _STRICT_JSON)
     unpacked = rows.select("*", F.inline(F.array(parsed)))
     fields = unpacked.columns[len(rows.columns) : -1]
     readable = F.isnull("_unreadable")

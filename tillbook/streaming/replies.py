@@ -58,7 +58,8 @@ def announce_closed_days(
 
     def change(batch: DataFrame, batch_id: int) -> Change:
         known = only_keys(books["acceptances"].unionByName(batch), awaited, ["txn_key"])
-        accepted = materialize(known.groupBy("txn_key").agg(F.min("accepted_at").alias("accepted_at")))
+        earliest = F.min("accepted_at").alias("accepted_at")
+        accepted = materialize(known.groupBy("txn_key").agg(earliest))
         complete = day_progress(awaited, accepted).where("complete")
         news = complete.join(books["closed_days"], DAY_KEY, "left_anti")
         return Change(
