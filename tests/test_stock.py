@@ -96,6 +96,27 @@ def test_running_stock_equals_posting_one_at_a_time(request, spark, tables, bloc
     assert rows(found) == sorted(post_one_at_a_time(data_dir))
 
 
+def test_a_transaction_larger_than_a_block_is_still_all_or_nothing(make_books):
+    books = make_books(
+        store_map=[{"warehouse": "W"}],
+        erp_stock=[stock(W=20)],
+        sales_ledger=[
+            *({"txn_key": "1 short", "line_no": n, "qty": 21 if n == 29 else 1} for n in range(30)),
+            *({"txn_key": "2 overdraws", "line_no": n} for n in range(30)),
+            {"txn_key": "3 too late"},
+        ],
+    )
+    snapshot = erp.stock_availability(books["erp_stock"])
+    found = running_stock.allocate_in_order(
+        sync.pending_lines(books), books["store_map"], snapshot, SETTINGS, block_rows=8
+    )
+    assert rows(found, "txn_key", "outcome", "warehouses") == [
+        ("1 short", "no_stock", None),
+        ("2 overdraws", "ready", ",".join("W" * 30)),
+        ("3 too late", "no_stock", None),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_contention_groups_equal_merging_sets_one_by_one(request, spark, many_partitions, tables):
     data_dir = request.getfixturevalue(tables)

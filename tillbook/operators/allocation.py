@@ -161,6 +161,11 @@ def judge(allocated: DataFrame, *header: str, **aggregates: Column) -> DataFrame
     )
 
 
+def ready_lines(allocated: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The lines of the transactions whose `outcome` is ready."""
+    return lookup(allocated, outcomes.where(F.col("outcome") != "ready"), ["txn_key"], "left_anti")
+
+
 def first_gap() -> Column:
     """Aggregate: the place of a transaction's first unmapped line and a `text` on what it lacks."""
     text = _missing_mapping("drawer", "duty_type").alias("text")

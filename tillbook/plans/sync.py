@@ -96,13 +96,14 @@ def sync_sales(books: Books, settings: Settings) -> DataFrame:
         changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
         ledger = change_unposted(plan.ledger, changes)
         errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
+        requests = _requests(allocation.ready_lines(plan.allocated, plan.outcomes), settings)
         finish(
             books,
             "sync_sales",
             settings,
             plan.tallies,
             replace={"sales_ledger": ledger, "delivery_errors": errors},
-            append={"outbox": queued(books, _requests(plan.allocated, settings), settings)},
+            append={"outbox": queued(books, requests, settings)},
         )
     return plan.outcomes.drop("gap")
 
@@ -198,14 +199,14 @@ def route_errors(books: Books, settings: Settings) -> DataFrame:
 
 def build_documents(books: Books, settings: Settings) -> DataFrame:
     """Store the nested document of each ready transaction, for review, and return that table."""
-    built = documents.build_documents(allocate_pending(books, settings), settings)
+    built = documents.build_documents(_ready_lines(books, settings), settings)
     books.commit(replace={"sales_documents": built})
     return books["sales_documents"]
 
 
 def write_outbox(books: Books, settings: Settings) -> DataFrame:
     """Queue a request for each ready transaction; returns the outbox's deliveries and returns."""
-    requests = _requests(allocate_pending(books, settings), settings)
+    requests = _requests(_ready_lines(books, settings), settings)
     books.commit(append={"outbox": queued(books, requests, settings)})
     return outbox.sent_documents(books["outbox"])
 
@@ -235,8 +236,13 @@ def _verdicts(books: Books, settings: Settings) -> DataFrame:
     return allocation.line_verdicts(allocated, outcomes, settings)
 
 
-def _requests(allocated: DataFrame, settings: Settings) -> DataFrame:
-    return outbox.document_requests(documents.build_documents(allocated, settings), settings)
+def _ready_lines(books: Books, settings: Settings) -> DataFrame:
+    allocated = materialize(allocate_pending(books, settings).drop(*_NOT_POSTED, "description"))
+    return allocation.ready_lines(allocated, allocation.judge(allocated))
+
+
+def _requests(ready: DataFrame, settings: Settings) -> DataFrame:
+    return outbox.document_requests(documents.build_documents(ready, settings), settings)
 
 
 def _saved_warehouses(lines: DataFrame) -> DataFrame:

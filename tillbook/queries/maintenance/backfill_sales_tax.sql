@@ -1,7 +1,10 @@
-SELECT ledger_id, CAST(CASE taxes WHEN 0 THEN 0 WHEN 1 THEN tax END AS DECIMAL(18, 4)) AS sales_tax,
-       CASE taxes WHEN 0 THEN 'fallback' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS status
-FROM (SELECT ledger_id, min(ticket_tax) AS tax, count(DISTINCT ticket_tax) AS taxes
-      FROM sales_ledger l
-      LEFT JOIN (SELECT DISTINCT drawer, seq, ticket_tax FROM ${pos_rows}) p
-        ON p.seq = l.seq AND upper(rtrim(p.drawer, ' ')) = upper(rtrim(l.drawer, ' '))
-      WHERE sales_tax IS NULL GROUP BY ALL)
+WITH tickets AS (
+    SELECT upper(rtrim(drawer, ' ')) AS drawer, seq, min(ticket_tax) AS tax,
+           count(DISTINCT ticket_tax) AS taxes
+    FROM ${pos_rows} GROUP BY ALL)
+SELECT ledger_id,
+       CAST(CASE WHEN taxes IS NULL THEN 0 WHEN taxes = 1 THEN tax END AS DECIMAL(18, 4)) AS sales_tax,
+       CASE WHEN taxes = 1 THEN 'matched' WHEN taxes > 1 THEN 'ambiguous' ELSE 'fallback' END AS status
+FROM sales_ledger l
+LEFT JOIN tickets t ON t.seq = l.seq AND t.drawer = upper(rtrim(l.drawer, ' '))
+WHERE l.sales_tax IS NULL

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources import files
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_local_root_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -27,7 +29,8 @@ def scratch_folder(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_root().name
+        with _local_root_lock:
+            root = _local_root().name
     return f"{root.rstrip('/')}/tillbook-{context.applicationId}/{uuid4().hex}"
 
 
