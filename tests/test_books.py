@@ -1,5 +1,6 @@
 """Stored state changes all or nothing, and scratch space stays where executors can reach it."""
 
+from os.path import relpath
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -51,6 +52,14 @@ def test_a_trial_on_a_state_folder_sees_it_and_leaves_it_alone(spark, make_books
     assert reopened(books)["sales_ledger"].count() == 2
 
 
+def test_folders_are_remembered_in_full_even_if_given_relative(spark, make_books, tmp_path):
+    source = make_books(sales_ledger=[{}]).source_dir.removeprefix("file:")
+    books = Books(spark, relpath(source), relpath(tmp_path))
+    books.commit(append={"sales_ledger": books["sales_ledger"]})
+    given, added = Books(spark, str(tmp_path)).folders("sales_ledger")
+    assert given.startswith(f"file:{source}/") and added.startswith(f"file:{tmp_path}/")
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.tables import rows, write_table, write_tables
+from tests.tables import accepted, rows, write_table, write_tables
 from tillbook import Books
 from tillbook.cli import main
 from tillbook.sources import extracts
@@ -22,6 +22,20 @@ def test_a_job_changes_the_state_and_a_report_reads_it(spark, tmp_path, folders,
     assert rows(spark.read.parquet(f"{tmp_path}/report")) == [("DF", "DF", 1)]
 
 
+def test_a_sender_is_not_handed_what_the_erp_has_accepted(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        store_map=[{"warehouse": "W1"}],
+        sales_ledger=[{"txn_key": key, "sku": "SVC"} for key in ("accepted", "waiting")],
+        erp_responses=[accepted(1, txn_key="accepted")],
+    )
+    books = ["--source", source, "--state", f"{tmp_path}/state"]
+    main(["sync", *books])
+    main(["outbox", "--output", f"{tmp_path}/to_send", *books])
+    to_send = spark.read.json(f"{tmp_path}/to_send")
+    assert rows(to_send, "endpoint", "txn_key") == [("DeliveryNotes", "waiting")]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, folders):
     (tmp_path / "feeds/pos_lines").mkdir(parents=True)
     write_table(tmp_path / "feeds/pos_lines/0.parquet", "pos_lines", [{"seq": 5}])

@@ -90,7 +90,8 @@ def test_the_key_filter_takes_under_four_bytes_a_line(spark, data_root):
     books = Books(spark, str(data_root / "sf0.1"))
     books.commit({"ledger_key_filter": key_filter.build_filter(books.ledger())})
     (folder,) = books.folders("ledger_key_filter")
-    assert sum(file.stat().st_size for file in Path(folder).iterdir()) < 4 * books.ledger().count()
+    size = sum(file.stat().st_size for file in Path(folder.removeprefix("file:")).iterdir())
+    assert size < 4 * books.ledger().count()
 
 
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark, sample_dir):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import run_time
 from tillbook.functions.ledger import ERROR_TAGS
+from tillbook.operators import outbox
 from tillbook.plans import close, invoicing, maintenance, recording, sync
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
@@ -84,9 +85,16 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
     for job in args.jobs:
         JOBS[job](books, settings)
     log = books["run_log"].where(F.col("run_at") == run_time(settings))
+    log = log.where(F.col("job").isin(args.jobs))
     log.orderBy("job", "stage", "outcome").show(200, truncate=False)
 
 
+def _outbox(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+    books = Books(spark, args.source, args.state)
+    requests = outbox.unanswered(books["outbox"], books["erp_responses"])
+    requests.write.partitionBy("endpoint").json(args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     query = all_queries()[args.name]
     result = query(spark, args.source, **_settings_for(query, settings))
@@ -163,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run jobs by name, one after another")
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
 
+    unsent = command("outbox", _outbox, "export the requests that still await an answer")
+    unsent.add_argument("--output", required=True, help="new folder, with a subfolder per endpoint")
+
     closing = command("close", _close, "post, invoice and pay through a gateway to the ERP")
     closing.add_argument("--gateway", required=True, metavar="MODULE:FUNCTION")
 

@@ -17,15 +17,7 @@ from tillbook.sources.scratch import materialize, side_by_side
 
 LEDGERS = ("legacy_ledger", "sales_ledger")
 # The tables that a new installation starts without.
-STATE_TABLES = (
-    "sales_ledger",
-    "delivery_errors",
-    "store_payments",
-    "tender_map",
-    "daily_invoices",
-    "erp_documents",
-    "erp_responses",
-)
+STATE_TABLES = ("sales_ledger", "delivery_errors", "store_payments", "tender_map", "daily_invoices")
 
 
 def evolve_tables(books: Books, settings: Settings) -> DataFrame:

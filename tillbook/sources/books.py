@@ -30,11 +30,11 @@ class Books:
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str | None = None):
         self.spark = spark
-        self._state_dir = state_dir
-        start = _latest_state(spark, source_dir) or {"source": str(source_dir), "tables": {}}
+        self._state_dir = files.qualified(spark, state_dir) if state_dir else None
+        start = _latest_state(spark, source_dir)
         own = _latest_state(spark, state_dir) if state_dir else {}
-        self.source_dir = start["source"]
-        self._state = {**start, "version": 0, "batches": {}, **own}
+        self.source_dir = start.get("source") or files.qualified(spark, source_dir)
+        self._state = own or {"version": 0, "tables": start.get("tables", {}), "batches": {}}
 
     @property
     def state_dir(self) -> str:
