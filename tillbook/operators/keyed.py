@@ -73,6 +73,16 @@ def apply_changes(
     )
 
 
+def apply_changes_within(
+    table: DataFrame, part: Column, changes: DataFrame, keys: Sequence[str] = ("ledger_id",)
+) -> DataFrame:
+    """Apply `changes` to the rows that meet `part`, which is never null. The rest isn't shuffled.
+
+    When written, the two parts also land in separate files, which later scans can tell apart.
+    """
+    return table.where(~part).unionByName(apply_changes(table.where(part), changes, keys))
+
+
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`table` with `rows`, which are unique per key, in place of those with the same key."""
     return table.join(rows, list(keys), "left_anti").unionByName(rows)

@@ -2,17 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import or_empty
 from tillbook.operators import repairs
-from tillbook.operators.keyed import apply_changes, except_keys, only_keys
-from tillbook.plans.runs import changed_ledger, finish, tally, zeros
+from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, only_keys
+from tillbook.plans.runs import finish, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources import schemas
-from tillbook.sources.books import Books
+from tillbook.sources.books import Books, Tables
 from tillbook.sources.scratch import materialize, side_by_side
 
 LEDGERS = ("legacy_ledger", "sales_ledger")
@@ -42,7 +42,7 @@ def backfill_doc_entry(books: Books, settings: Settings) -> DataFrame:
     """Recover missing entry ids from document numbers; counts numbers and returns lines."""
     lines = materialize(repairs.backfill_doc_entry(books.ledger(), books["erp_documents"]))
     numbers = tally("numbers", lines.select("doc_num", "status").distinct(), "status")
-    ledger = changed_ledger(books, lines.select("ledger_id", "doc_entry"))
+    ledger = _changed_ledger(books, lines.select("ledger_id", "doc_entry"))
     finish(books, "backfill_doc_entry", settings, [numbers], replace=ledger)
     return lines
 
@@ -50,19 +50,19 @@ def backfill_doc_entry(books: Books, settings: Settings) -> DataFrame:
 def backfill_ticket_no(books: Books, settings: Settings) -> DataFrame:
     """Fill missing ticket numbers from the POS; returns the lines that lacked one."""
     lines = repairs.backfill_ticket_no(books.ledger(), books["pos_lines"])
-    return _store_column(books, "backfill_ticket_no", settings, lines, "ticket_no")
+    return _fill_column(books, "backfill_ticket_no", settings, lines, "ticket_no")
 
 
 def backfill_duty_type(books: Books, settings: Settings) -> DataFrame:
     """Fill missing item duties, adding the column if need be; returns the lines that lacked one."""
     lines = repairs.backfill_duty_type(books.ledger(), books["pos_lines"])
-    return _store_column(books, "backfill_duty_type", settings, lines, "duty_type")
+    return _fill_column(books, "backfill_duty_type", settings, lines, "duty_type")
 
 
 def backfill_sales_tax(books: Books, settings: Settings) -> DataFrame:
     """Fill missing taxes, adding the column if need be; returns the lines that lacked one."""
     lines = repairs.backfill_sales_tax(books.ledger(), books["pos_lines"])
-    return _store_column(books, "backfill_sales_tax", settings, lines, "sales_tax")
+    return _fill_column(books, "backfill_sales_tax", settings, lines, "sales_tax")
 
 
 def repair_duty_type(books: Books, settings: Settings) -> DataFrame:
@@ -73,7 +73,8 @@ def repair_duty_type(books: Books, settings: Settings) -> DataFrame:
     spread = repairs.duty_distribution(apply_changes(ledger, corrections))
     pair = F.format_string("%s item in %s transaction", "duty_type", "trans_type")
     tallies = [tally("lines", lines, "status"), tally("distribution", spread, pair, "line_count")]
-    finish(books, "repair_duty_type", settings, tallies, replace=changed_ledger(books, corrections))
+    tables = _changed_ledger(books, corrections)
+    finish(books, "repair_duty_type", settings, tallies, replace=tables)
     return lines
 
 
@@ -115,10 +116,7 @@ def upgrade_legacy_ledger(books: Books, settings: Settings) -> DataFrame:
     upgraded, expected = side_by_side(books.spark, partial(materialize, upgraded), legacy.count)
     if upgraded.count() != expected:
         raise RuntimeError("the upgrade would change the ledger's row count; nothing was stored")
-    tallies = [
-        tally("unfilled", upgraded.where(or_empty(F.col(name).cast("string")) == ""), F.lit(name))
-        for name in repaired
-    ]
+    tallies = [tally("unfilled", upgraded.where(_lacks(name)), F.lit(name)) for name in repaired]
     tallies.append(zeros(books.spark, {"unfilled": list(repaired)}))
     finish(books, "upgrade_legacy_ledger", settings, tallies, replace={"legacy_ledger": upgraded})
     return books["legacy_ledger"]
@@ -146,10 +144,22 @@ def archive_ledger(books: Books, settings: Settings) -> DataFrame:
     return finished
 
 
-def _store_column(
+def _fill_column(
     books: Books, job: str, settings: Settings, lines: DataFrame, column: str
 ) -> DataFrame:
     lines = materialize(lines)
-    ledger = changed_ledger(books, lines.select("ledger_id", column))
+    found = lines.select("ledger_id", column)
+    ledger = {
+        table: apply_changes_within(books[table], _lacks(column), found)
+        for table in books.ledger_tables()
+    }
     finish(books, job, settings, [tally("lines", lines, "status")], replace=ledger)
     return lines
+
+
+def _changed_ledger(books: Books, changes: DataFrame) -> Tables:
+    return {table: apply_changes(books[table], changes) for table in books.ledger_tables()}
+
+
+def _lacks(column: str) -> Column:
+    return or_empty(F.col(column).cast("string")) == ""

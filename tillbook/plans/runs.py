@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import run_time
-from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import as_column
 from tillbook.operators import outbox
-from tillbook.operators.keyed import apply_changes
 from tillbook.settings import Settings
 from tillbook.sources.books import Books, Tables
 
@@ -57,17 +55,3 @@ def queued(books: Books, requests: DataFrame, settings: Settings) -> DataFrame:
     """The rows to append to the outbox so that it holds each of `requests` once."""
     replies = books["erp_responses"] if books.folders("outbox") else None
     return outbox.enqueue(requests, books["outbox"], replies, settings)
-
-
-def change_unposted(ledger: DataFrame, changes: DataFrame, key: str = "ledger_id") -> DataFrame:
-    """The ledger with `changes` applied to its unposted lines. The others pass without a shuffle.
-
-    The two parts also end up in separate files, so later scans for unposted lines skip most.
-    """
-    changed = apply_changes(ledger.where(is_unposted()), changes, [key])
-    return ledger.where(~is_unposted()).unionByName(changed)
-
-
-def changed_ledger(books: Books, changes: DataFrame) -> Tables:
-    """The ledger's tables, archive included, with `changes` applied by ledger_id."""
-    return {table: apply_changes(books[table], changes) for table in books.ledger_tables()}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import first_label
 from tillbook.operators import allocation, documents, ingest, outbox, quarantine
-from tillbook.operators.keyed import apply_changes, except_keys, with_new_ids
-from tillbook.plans.runs import change_unposted, counters, finish, queued, tally, zeros
+from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, with_new_ids
+from tillbook.plans.runs import counters, finish, queued, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources import erp
 from tillbook.sources.books import Books
@@ -33,7 +33,8 @@ class SyncPlan(NamedTuple):
     """A sync run that has been worked out but not committed.
 
     Attributes:
-        ledger: The live ledger with the new lines and the warehouses that the recheck found.
+        unposted: The unposted ledger lines, new ones included, after the stock recheck.
+        settled: The other lines of the live ledger.
         errors: The quarantine without the released transactions.
         allocated: The pending lines of that state, each with its warehouse.
         outcomes: Their transactions, each with its outcome and totals.
@@ -41,7 +42,8 @@ class SyncPlan(NamedTuple):
         idle: True if there is no store map, in which case all of the above is empty.
     """
 
-    ledger: DataFrame
+    unposted: DataFrame
+    settled: DataFrame
     errors: DataFrame
     allocated: DataFrame
     outcomes: DataFrame
@@ -68,10 +70,10 @@ def plan_sync(books: Books, settings: Settings) -> SyncPlan:
     rechecked = _recheck(errors, ledger, store_map, stock, settings)
     restocked = rechecked.where("released").select("txn_key")
     retryable = quarantine.retryable_transactions(errors, settings)
-    ledger = apply_changes(ledger, _saved_warehouses(rechecked))
+    unposted, settled = _save_rechecked(ledger, rechecked)
     errors = except_keys(errors, restocked.union(retryable), ["txn_key"])
 
-    pending = materialize(allocation.pending_lines(ledger, errors).drop(*_NOT_POSTED))
+    pending = materialize(allocation.pending_lines(unposted, errors).drop(*_NOT_POSTED))
     allocated = materialize(allocation.allocate(pending, store_map, stock, settings))
     outcomes = materialize(documents.document_totals(allocated, settings))
     tallies = [
@@ -81,7 +83,7 @@ def plan_sync(books: Books, settings: Settings) -> SyncPlan:
         tally("retry", except_keys(retryable, restocked, ["txn_key"]), F.lit("released")),
         tally("documents", outcomes, "outcome"),
     ]
-    return SyncPlan(ledger, errors, allocated, outcomes, tallies, idle)
+    return SyncPlan(unposted, settled, errors, allocated, outcomes, tallies, idle)
 
 
 def sync_sales(books: Books, settings: Settings) -> DataFrame:
@@ -94,7 +96,7 @@ def sync_sales(books: Books, settings: Settings) -> DataFrame:
     if not plan.idle:
         verdicts = allocation.line_verdicts(plan.allocated, plan.outcomes, settings)
         changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
-        ledger = change_unposted(plan.ledger, changes)
+        ledger = plan.settled.unionByName(apply_changes(plan.unposted, changes))
         errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
         requests = _requests(allocation.ready_lines(plan.allocated, plan.outcomes), settings)
         finish(
@@ -127,12 +129,13 @@ def recheck_stock(books: Books, settings: Settings) -> DataFrame:
     """Release the transactions whose short lines all fit now; returns the lines checked."""
     ledger, errors = books["sales_ledger"], books["delivery_errors"]
     rechecked = _recheck(errors, ledger, books["store_map"], _stock(books), settings)
+    unposted, settled = _save_rechecked(ledger, rechecked)
     tables = {
-        "sales_ledger": apply_changes(ledger, _saved_warehouses(rechecked)),
+        "sales_ledger": settled.unionByName(unposted),
         "delivery_errors": except_keys(errors, rechecked.where("released"), ["txn_key"]),
     }
     finish(books, "recheck_stock", settings, [_recheck_tally(rechecked)], replace=tables)
-    return rechecked
+    return rechecked.drop("doc_num")
 
 
 def release_posting_errors(books: Books, settings: Settings) -> DataFrame:
@@ -162,13 +165,13 @@ def allocate_pending(books: Books, settings: Settings) -> DataFrame:
 def save_warehouses(books: Books, settings: Settings) -> DataFrame:
     """Store automatic warehouse choices; returns each unposted line's warehouse afterwards."""
     ledger = books["sales_ledger"]
-    choices = materialize(_saved_warehouses(_verdicts(books, settings)).dropna())
+    choices = materialize(_saved_warehouses(_verdicts(books, settings)))
     finish(
         books,
         "save_warehouses",
         settings,
         [tally("warehouses", choices, F.lit("saved"))],
-        replace={"sales_ledger": change_unposted(ledger, choices)},
+        replace={"sales_ledger": apply_changes_within(ledger, is_unposted(), choices)},
     )
     unposted = ledger.where(is_unposted()).select("ledger_id", "txn_key", "warehouse")
     return apply_changes(
@@ -181,10 +184,8 @@ def route_errors(books: Books, settings: Settings) -> DataFrame:
     marked = materialize(_verdicts(books, settings).where(F.isnotnull("mark")))
     failed = marked.where("quarantined")
     errors = quarantine.upsert_errors(books["delivery_errors"], failed, settings)
-    tables = {
-        "sales_ledger": change_unposted(books["sales_ledger"], marked.selectExpr(*_MARKS)),
-        "delivery_errors": errors,
-    }
+    ledger = apply_changes_within(books["sales_ledger"], is_unposted(), marked.selectExpr(*_MARKS))
+    tables = {"sales_ledger": ledger, "delivery_errors": errors}
     finish(books, "route_errors", settings, [tally("marks", marked, "outcome")], replace=tables)
     return marked.select(
         "ledger_id",
@@ -230,6 +231,18 @@ def _recheck(
     return materialize(quarantine.release_restocked(materialize(rechecked)))
 
 
+def _save_rechecked(ledger: DataFrame, rechecked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unposted and the other ledger lines, with the warehouses that the recheck found.
+
+    A posted line has an error only after a crash. Stored apart, those few changes are small
+    enough for Spark to broadcast, so that the bulk of the ledger is not shuffled for them.
+    """
+    usual = _saved_warehouses(rechecked.where(is_unposted()))
+    rare = materialize(_saved_warehouses(rechecked.where(~is_unposted())))
+    unposted, settled = ledger.where(is_unposted()), ledger.where(~is_unposted())
+    return apply_changes(unposted, usual), apply_changes(settled, rare)
+
+
 def _verdicts(books: Books, settings: Settings) -> DataFrame:
     allocated = materialize(allocate_pending(books, settings).drop(*_NOT_POSTED))
     outcomes = allocation.judge(allocated, gap=allocation.first_gap())
@@ -246,7 +259,7 @@ def _requests(ready: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _saved_warehouses(lines: DataFrame) -> DataFrame:
-    return lines.select("ledger_id", F.col("saved_warehouse").alias("warehouse"))
+    return lines.select("ledger_id", F.col("saved_warehouse").alias("warehouse")).dropna()
 
 
 def _ingest_tally(pos_lines: DataFrame, screened: DataFrame, settings: Settings) -> DataFrame:
