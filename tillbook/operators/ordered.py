@@ -74,6 +74,7 @@ def _scan(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = [*keys, "_slice"]
+    # This window sees one row per slice of a group, so it is small even without any keys.
     carried = (
         sliced.groupBy(*piece)
         .agg(aggregate(value).alias(value))
