@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import answers
 from tillbook.queries import QUARTER_END
-from tillbook.reports import backlog, pos_checks, reconciliation, returns, sales
+from tillbook.reports import backlog, pos_quality, reconciliation, returns, sales
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
 
@@ -140,18 +140,18 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_pos_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POS tickets whose totals don't match their lines."""
-    return pos_checks.validate_totals(Books(spark, data_dir)["pos_lines"])
+    return pos_quality.validate_totals(Books(spark, data_dir)["pos_lines"])
 
 
 def transaction_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that can't tell two tickets apart."""
-    return pos_checks.key_collisions(Books(spark, data_dir)["pos_lines"])
+    return pos_quality.key_collisions(Books(spark, data_dir)["pos_lines"])
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of transaction numbers that are missing on each till."""
     books = Books(spark, data_dir)
-    return pos_checks.sequence_gaps(books["pos_lines"], books.ledger())
+    return pos_quality.sequence_gaps(books["pos_lines"], books.ledger())
 
 
 def match_returns(
