@@ -6,6 +6,7 @@ whole documents, so training alternates between finding each document's worst wi
 learning from those.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,17 +29,19 @@ from tillbook.llm.words import (
     runs,
 )
 
-NGRAM_WIDTHS = (3, 4, 5)
+NGRAM_WIDTHS = (4, 5, 6)
 _WINDOWS_PER_BATCH = 512
 _SPELLING_BYTES_PER_BATCH = 1 << 16
 # Keeps the sum of a word's twenty or so n-gram vectors at the size of one vector.
 _NGRAM_SCALE = 0.25
+_STANDARD_ERRORS = 3.5
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """Windows have `window_words` words and start every `stride_words`. The network is fitted on
-    a `sample` of the labelled documents, in `passes` of `steps_per_pass` batches.
+    a `sample` of the labelled documents, in `passes` of `steps_per_pass` batches. After the first
+    pass, it takes a clean text to be labelled toxic with the probability `label_noise`.
     """
 
     window_words: int = 32
@@ -47,11 +50,12 @@ class ToxicitySettings:
     dimensions: int = 8
     hidden: int = 8
     sample: SampleBound = SampleBound()
-    passes: int = 4
+    passes: int = 3
     steps_per_pass: int = 80
     batch_windows: int = 64
     network_rate: float = 0.01
-    embedding_rate: float = 1.0
+    embedding_rate: float = 0.3
+    label_noise: float = 0.25
     seed: int = 0
 
 
@@ -129,14 +133,15 @@ def fit_toxicity(
     optimiser = Adam(weights, settings.network_rate)
     quarter = settings.batch_windows // 4
     targets = np.repeat(np.float32([1, 1, 0, 0]), quarter)
+    noise = 0.0
     for done in range(settings.passes):
         if done:
-            logits = model.logits(words.spellings, windows)
+            logits, noise = model.logits(words.spellings, windows), settings.label_noise
         worst = offsets[:-1] + [own.argmax() for own in runs(logits, offsets)]
         pools = (worst[labels == 1], worst[labels == 1], worst[labels == 0], clean_windows)
         for _ in range(settings.steps_per_pass):
             batch = np.concatenate([random.choice(pool, quarter) for pool in pools])
-            _learn(model, optimiser, words.spellings, windows[batch], targets)
+            _learn(model, optimiser, words.spellings, windows[batch], targets, noise)
     return model
 
 
@@ -151,6 +156,12 @@ class _Features:
         pooled = run_sums(embeddings.take(self.ngrams, axis=0).sum(axis=0), self.offsets)
         return np.hstack([embeddings.take(self.wholes, axis=0), _NGRAM_SCALE * pooled])
 
+    def counts(self, uses: np.ndarray, buckets: int) -> np.ndarray:
+        """How often each bucket occurs if the spellings have these numbers of uses."""
+        by_character = np.repeat(uses, np.diff(self.offsets))
+        ngrams = sum(np.bincount(own, by_character, buckets) for own in self.ngrams)
+        return np.bincount(self.wholes, uses, buckets) + ngrams
+
     def move(self, embeddings: np.ndarray, changes: np.ndarray) -> None:
         """Spread a gradient step on the `vectors` over the embeddings that they are made of."""
         whole, pooled = np.split(changes, 2, axis=1)
@@ -166,13 +177,19 @@ def _learn(
     spellings: pa.StringArray,
     windows: np.ndarray,
     targets: np.ndarray,
+    noise: float,
 ) -> None:
-    """Take one step against the cross-entropy of these windows."""
+    """Take one step against the cross-entropy of these windows.
+
+    With `noise`, a toxic label is believed only as far as the window bears it out.
+    """
     used = np.unique(windows[windows < len(spellings)])
     codes = np.searchsorted(used, windows.T)
     features = _Features(spellings.take(used), len(model.embeddings))
     vectors = _with_padding(model.embeddings, features.vectors(model.embeddings))
     reading = Reading(model.weights, vectors[codes])
+    if noise:
+        targets = targets * sigmoid(reading.logits - math.log(noise))
     d_weights, d_inputs = reading.gradients((sigmoid(reading.logits) - targets) / len(targets))
     optimiser.step(d_weights)
     d_vectors = np.zeros_like(vectors)
@@ -181,18 +198,22 @@ def _learn(
 
 
 def _evidence(words: Words, labels: np.ndarray, buckets: int) -> np.ndarray:
-    """How much likelier a toxic text is to have each bucket than a clean one, as a logarithm.
+    """How much more toxic texts use each bucket than clean ones, as a cautious logarithm.
 
-    Rare buckets are shrunk towards no evidence, so that a text's own oddities count for little.
+    A text counts each of its words once, and several standard errors are taken off, so that its
+    own oddities count for nothing.
     """
-    texts_with = np.zeros((2, buckets))
+    uses = np.zeros((2, len(words.spellings)))
     for codes, label in zip(runs(words.codes, words.offsets), labels):
-        features = _Features(words.spellings.take(np.unique(codes)), buckets)
-        texts_with[label, np.concatenate([features.wholes, features.ngrams.ravel()])] += 1
-    clean, toxic = np.bincount(labels)
-    evidence = np.log((texts_with[1] + 1) / (texts_with[0] * max(toxic / clean, 0.5) + 2))
-    evidence[0] = 0
-    return np.maximum(evidence, 0)
+        uses[label, codes] += 1
+    clean, toxic = counts = np.zeros((2, buckets))
+    for part in slices(words.spellings, _SPELLING_BYTES_PER_BATCH):
+        features = _Features(words.spellings[part], buckets)
+        counts += [features.counts(own, buckets) for own in uses[:, part]]
+    clean_total, toxic_total = uses.sum(axis=1) + 1
+    log_ratio = np.log((toxic + 0.5) / toxic_total) - np.log((clean + 1) / clean_total)
+    standard_error = np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 4))
+    return np.maximum(log_ratio - _STANDARD_ERRORS * standard_error, 0) * (np.arange(buckets) > 0)
 
 
 def _plain_words(texts: pa.StringArray) -> Words:
