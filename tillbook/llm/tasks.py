@@ -26,12 +26,14 @@ def map_texts(
     """
     new = StructType.fromDDL(added)
     kept = docs.drop(*new.names)
-    return scan_texts(
-        kept,
-        lambda rows, texts: [*rows.columns, *compute(texts)],
-        StructType([*kept.schema.toNullable(), *new]),
-        column,
+    # Spark can't hand a column to Python under a name that needs quoting.
+    names = [column if name.lower() == column else f"_{i}" for i, name in enumerate(kept.columns)]
+    plain = kept.toDF(*names)
+    schema = StructType([*plain.schema.toNullable(), *new])
+    extended = scan_texts(
+        plain, lambda rows, texts: [*rows.columns, *compute(texts)], schema, column
     )
+    return extended.toDF(*kept.columns, *new.names)
 
 
 def scan_texts(
