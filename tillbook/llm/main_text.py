@@ -1,23 +1,28 @@
 """Extracting a web page's article by the distribution of its text over lines.
 
-Stripping the markup leaves a line per block, with blank lines where the layout passes from one
-container to another. Summed over a sliding window of lines, the amount of unlinked text surges
-where an article is and dives to nothing where it ends. The text between these points is kept.
+Stripping the markup leaves a line per block, and blank lines where the layout passes from one box
+to another. Summed over a sliding window of lines, the amount of unlinked text surges where an
+article is and dives to nothing where it ends. The text between these points is kept.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.llm.markup import CONTAINERS, HEADINGS, Element, Line, text_lines
+from tillbook.llm.markup import HEADINGS, Element, Line, text_lines
 from tillbook.llm.tasks import map_texts
 
-# How many times its length a run of lines counts when it is marked as an article, or has the
-# page's headline. So a short article wins against a longer text beside it.
+# How many times its length a stretch of lines counts when it is marked as an article, or has the
+# page's headline. So a short article wins against a longer notice or comment beside it.
 _ARTICLE_WEIGHT = 8
-_HEADLINE_WEIGHT = 4
+_HEADLINE_WEIGHT = 10
+# A line with more than this share of its text in links is part of a menu, if others like it adjoin.
+_MENU_SHARE = 0.7
+
+_BLANK = Line("", 0, "", Element(""), None)
 
 
 @dataclass(frozen=True)
@@ -47,90 +52,110 @@ def extract_articles(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Dat
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article's blocks in page order, with all white space as single spaces.
 
-    If the text surges several times, the heaviest surge is the article. It extends over the surges
-    that are laid out as further parts of it, and over a headline just before it.
+    If the text surges several times, the heaviest surge is the article. A picture or an advert can
+    make it dive in mid-article, so it runs from the first to the last line that is laid out as a
+    part of it, and takes in what leads up to that.
     """
-    lines = _with_blank_lines(text_lines(html))
+    lines = list(_spaced(text_lines(html), blocks.window_lines))
     surges = _surges(lines, blocks)
     if not surges:
         return ""
-    home = _container(lines[max(surges, key=lambda run: _weight(lines, run, blocks)).start])
-    inside = {home: True, None: False}
-    parts = [run for run in surges if _continues(home, _container(lines[run.start]), inside)]
-    start, stop = parts[0].start, parts[-1].stop
-    while start and (not (line := lines[start - 1]) or _leads(line, home, inside)):
-        start -= 1
-    while stop < len(lines) and (not lines[stop] or _is_inside(_container(lines[stop]), inside)):
-        stop += 1
-    return " ".join(line.text for line in lines[start:stop] if line)
-
-
-def _with_blank_lines(lines: list[Line]) -> list[Line | None]:
-    """Put a blank line, None, between containers, and blank the lists of links."""
-    spaced = []
-    for _, own in groupby(lines, _container):
-        spaced.append(None)
-        for is_link, run in groupby(own, lambda line: line.linked > 0.8 * len(line.text)):
+    heaviest = max(surges, key=surges.get)
+    layout = _Layout(max((lines[index] for index in heaviest), key=_length))
+    parts = [index for index, line in enumerate(lines) if _length(line) and layout.has(line)]
+    kept = lines[_lead_in(lines, parts[0]) : parts[-1] + 1]
+    return " ".join(line.text for line in kept if line.text)
+
+
+def _spaced(lines: list[Line], gap: int) -> Iterator[Line]:
+    """Blank the menus, and put `gap` blank lines between the page's boxes."""
+    for _, own in groupby(lines, lambda line: (line.box, line.box.is_page and line.wrapper)):
+        for is_linked, run in groupby(own, lambda line: line.linked > _MENU_SHARE * len(line.text)):
             run = list(run)
-            spaced += [None] if is_link and len(run) > 1 else run
-    return spaced
+            yield from [_BLANK] * len(run) if is_linked and len(run) > 1 else run
+        yield from [_BLANK] * gap
 
 
-def _surges(lines: list[Line | None], blocks: LineBlocks) -> list[range]:
-    """The runs of lines, each from one dive to the next, in which the window's sum surges."""
-    lengths = [_length(line) for line in lines]
-    before = [0, *accumulate(lengths)]
-    peaks = {}
-    for has_text, run in groupby(range(len(lines)), lambda index: lines[index] is not None):
+def _surges(lines: list[Line], blocks: LineBlocks) -> dict[range, int]:
+    """The stretches of lines from dive to dive in which the window's sum surges, and their weight."""
+    before, width = [0, *accumulate(map(_length, lines))], blocks.window_lines
+    sums = [total - before[max(end - width, 0)] for end, total in enumerate(before)][1:]
+    peaks, weights = {}, {}
+    for has_text, run in groupby(range(len(lines)), lambda index: sums[index] > 0):
         if has_text:
-            start, *rest = run
-            run = range(start, start + len(rest) + 1)
-            peaks[run] = max(before[min(i + blocks.window_lines, run.stop)] - before[i] for i in run)
+            indices = list(run)
+            stretch = range(indices[0], indices[-1] + 1)
+            emphasis = _emphasis(lines, stretch)
+            peaks[stretch] = emphasis * max(sums[index] for index in stretch)
+            weights[stretch] = emphasis * (before[stretch.stop] - before[stretch.start])
     level = min(blocks.surge_characters, blocks.surge_share * max(peaks.values(), default=0))
-    return [run for run, peak in peaks.items() if peak and peak >= level]
-
-
-def _length(line: Line | None) -> int:
-    """The characters that a line adds to the distribution. A row of links adds none."""
-    if line is None or line.linked > 0.5 * len(line.text) and not line.element.article:
-        return 0
-    return max(len(line.text) - line.linked, 0) * (_ARTICLE_WEIGHT if line.element.article else 1)
-
-
-def _weight(lines: list[Line | None], run: range, blocks: LineBlocks) -> int:
-    near = lines[max(run.start - blocks.window_lines + 1, 0) : run.stop]
-    has_headline = any(line and line.element.name == "h1" for line in near)
-    return sum(_length(lines[index]) for index in run) * (_HEADLINE_WEIGHT if has_headline else 1)
-
-
-def _container(line: Line) -> Element:
-    """The article that a line is in, or else the nearest container that holds several blocks."""
-    element = line.element
-    holds_blocks = element.name in CONTAINERS and element.has_blocks
-    return element.article or (element if holds_blocks else element.box)
-
-
-def _continues(home: Element, other: Element, inside: dict[Element | None, bool]) -> bool:
-    """Whether a container lies in the article's, or is the same kind of section beside it."""
-    alike = (other.box, other.name, other.style) == (home.box, home.name, home.style)
-    is_section = home.name == "section" or bool(home.style) and not home.article
-    return alike and is_section or _is_inside(other, inside)
-
-
-def _leads(line: Line, home: Element, inside: dict[Element | None, bool]) -> bool:
-    is_headline = line.element.name in HEADINGS and not line.linked and not home.article
-    return is_headline or _is_inside(_container(line), inside)
-
-
-def _is_inside(container: Element, known: dict[Element | None, bool]) -> bool:
-    """Whether a container is part of the one that `known` starts out with, and no further article.
-
-    Answers are added to `known`, which keeps deeply nested pages linear.
-    """
-    path = []
-    while container not in known and container.article is not container:
-        path.append(container)
-        container = container.box
-    answer = known.get(container, False)
-    known.update(dict.fromkeys(path, answer))
-    return answer
+    return {stretch: weight for stretch, weight in weights.items() if peaks[stretch] >= level}
+
+
+def _length(line: Line) -> int:
+    """What a line adds to the distribution. Outside an article, links add nothing."""
+    if line.box.is_article:
+        return len(line.text)
+    return 0 if line.linked > _MENU_SHARE * len(line.text) else len(line.text) - line.linked
+
+
+def _emphasis(lines: list[Line], stretch: range) -> int:
+    headed = lines[_heading_before(lines, stretch.start) : stretch.stop]
+    has_headline = any(line.name == "h1" and _length(line) for line in headed)
+    is_marked = lines[stretch.start].box.is_article
+    return (_HEADLINE_WEIGHT if has_headline else 1) * (_ARTICLE_WEIGHT if is_marked else 1)
+
+
+def _lead_in(lines: list[Line], start: int) -> int:
+    """Go back from `start` over the paragraphs of the boxes around it, as far as a heading."""
+    for index in reversed(range(start)):
+        line, first = lines[index], lines[start]
+        if first.name == "h1" or first.box.is_article:
+            return start
+        if line.text:
+            surrounds = line.box in (first.box, first.box.box) and not line.box.is_page
+            if not (surrounds and line.name == "p" and line.wrapper is None and _length(line)):
+                break
+            start = index
+    return _heading_before(lines, start)
+
+
+def _heading_before(lines: list[Line], start: int) -> int:
+    """The index of the last text before `start` if that is a heading, or else `start`."""
+    earlier = next((index for index in reversed(range(start)) if lines[index].text), start)
+    return earlier if lines[earlier].name in HEADINGS and not lines[earlier].linked else start
+
+
+class _Layout:
+    """Tells which lines are laid out as parts of the same text as the article's longest line."""
+
+    def __init__(self, core: Line):
+        self._core = core
+        self._boxes = {core.box: not core.box.is_page, None: False}
+
+    def has(self, line: Line) -> bool:
+        """Beside plain paragraphs, a line in a wrapper of its own kind is something else."""
+        core = self._core
+        if line.box is not core.box:
+            return not core.box.is_article and self._has_box(line.box)
+        if core.box.is_page:
+            return line.wrapper == core.wrapper
+        return not line.wrapper or core.wrapper is not None
+
+    def _has_box(self, box: Element) -> bool:
+        """A box must be like the article's and beside it, or be a plain subdivision of such a one.
+
+        Answers are remembered, which keeps deeply nested pages linear.
+        """
+        home, path = self._core.box, []
+        while box not in self._boxes:
+            is_section = box.name == "section"
+            if (box.box, box.name, box.style) == (home.box, home.name, home.style):
+                self._boxes[box] = is_section or bool(box.style)
+            elif box.is_article or box.style and not is_section:
+                self._boxes[box] = False
+            else:
+                path.append(box)
+                box = box.box
+        self._boxes.update(dict.fromkeys(path, self._boxes[box]))
+        return self._boxes[box]

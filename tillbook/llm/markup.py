@@ -19,12 +19,13 @@ FURNITURE = frozenset("nav menu header footer aside dialog fieldset".split())
 WIDGETS = frozenset("button label select datalist template svg canvas object video audio".split())
 
 # Words by which the class, id or role of an element gives it away as page furniture.
-FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead banner footer contentinfo copyright sidebar aside complementary widget related
-    recommended share sharing social cookie cookies consent gdpr notice alert popup modal dialog
-    ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe
-    signup login search comment comments reply replies""".split()
+HEADER_NAMES = frozenset("header masthead banner topbar nav navbar navigation".split())
+FURNITURE_NAMES = HEADER_NAMES | frozenset(
+    """menu menubar breadcrumb breadcrumbs pagination pager toolbar footer contentinfo copyright
+    sidebar aside complementary widget related recommended share sharing social
+    cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login
+    search ad ads advert adverts advertisement advertising sponsor sponsored promo
+    comment comments reply replies""".split()
 )
 
 _BLOCKS = PARAGRAPHS | CONTAINERS | FURNITURE
@@ -36,6 +37,8 @@ _TAG = re.compile(
 _RAW_TEXT_END = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in RAW_TEXT}
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" says what lies beside the content, not what the element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Opening one of these ends an element of the same kind that is still open.
@@ -46,8 +49,9 @@ _SELF_ENDING = frozenset("p li dt dd td th a".split())
 class Element:
     """An element, with what the elements around it mean for its text.
 
-    `box` is the nearest container around it and `article` the nearest article, itself included.
-    `furniture` is the nearest element that is marked as no part of the content.
+    `style` is its class, id and role. `box` is the nearest container around it, `article` the
+    nearest article and `furniture` the nearest element that is marked as no part of the content;
+    the last two may be the element itself. `lines` counts the lines in it, up to two.
     """
 
     name: str
@@ -57,16 +61,32 @@ class Element:
     article: "Element | None" = None
     furniture: "Element | None" = None
     in_link: bool = False
-    has_blocks: bool = False
     wraps_content: bool = False
+    lines: int = 0
+
+    @property
+    def is_article(self) -> bool:
+        """Whether the markup says that this element is an article."""
+        return self.article is self
+
+    @property
+    def is_page(self) -> bool:
+        """Whether this element holds the whole page."""
+        return self.name in ("html", "body")
 
 
 class Line(NamedTuple):
-    """The text of one block, how many of its characters are links, and the block's element."""
+    """The text of one block, how many of its characters are links, and the block's name.
+
+    `box` is the article that it is in, or else the nearest container that holds other lines too.
+    `wrapper` is the style of the outermost container that holds only this line, if there is one.
+    """
 
     text: str
     linked: int
-    element: Element
+    name: str
+    box: Element
+    wrapper: str | None
 
 
 def text_lines(html: str) -> list[Line]:
@@ -76,7 +96,7 @@ def text_lines(html: str) -> list[Line]:
 
 class _Stripper:
     def __init__(self) -> None:
-        self.top = self.block = Element("html", has_blocks=True)
+        self.top = self.block = Element("html")
         self.blocks: list[Element] = []
         self.open = Counter()
         self.pieces: list[tuple[str, Element]] = []
@@ -101,7 +121,12 @@ class _Stripper:
                 self._open(name, attributes)
         self.pieces.append((html[position:], self.top))
         self._end_line()
-        return [line for pieces, block in self.lines if (line := _line(pieces, block)).text]
+        texts = [(*_text(pieces), block) for pieces, block in self.lines]
+        for text, _, block in texts:
+            while text and block and block.lines < 2:
+                block.lines += 1
+                block = block.box
+        return [Line(text, n, block.name, *_placement(block)) for text, n, block in texts if text]
 
     def _end_line(self) -> None:
         if self.pieces:
@@ -120,12 +145,11 @@ class _Stripper:
         element.in_link = name == "a" and "href" in attributes.lower() or parent.in_link
         if _is_furniture(element, attributes):
             element.furniture = element
-        elif name == "article" or "articleBody" in attributes:
+        if name == "article" or "articleBody" in attributes:
             element.article = element
-        elif name in ("main", "h1"):
-            _clear_wrappers(element)
+        if name in ("main", "h1"):
+            _clear_wrappers(element, bool(element.article or self.open["main"]))
         if name in _BLOCKS:
-            self.block.has_blocks = True
             self.blocks.append(self.block)
             self.block = element
         self.open[name] += 1
@@ -145,36 +169,48 @@ class _Stripper:
 def _is_furniture(element: Element, attributes: str) -> bool:
     if element.name in FURNITURE or element.name in WIDGETS or element.name == "form":
         return True
-    if not attributes or element.name in ("html", "body", "main"):
+    if not attributes or element.is_page or element.name in ("main", "h1"):
         return False
     if _HIDDEN_STYLE.search(attributes):
         return True
     if "hidden" in attributes and "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split():
         return True
-    names = map(str.lower, _NAME_PART.findall(element.style))
-    return element.name in _BLOCKS and not FURNITURE_NAMES.isdisjoint(names)
+    return element.name in _BLOCKS and not FURNITURE_NAMES.isdisjoint(_names(element))
 
 
-def _clear_wrappers(element: Element) -> None:
-    """Whatever wraps the main element or an article's headline is no furniture, whatever its name.
+def _names(element: Element) -> set[str]:
+    return {element.name, *map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", element.style)))}
 
-    Pages do wrap everything in a form, or in a class such as `with-sidebar`. Of a header, though,
-    only the headline itself belongs to the article.
+
+def _clear_wrappers(element: Element, in_content: bool) -> None:
+    """What wraps the main element or a headline is no furniture, though pages may name it so.
+
+    The exception is a header. If it is `in_content`, its headline belongs to the article.
     """
-    certain = element.name == "main" or element.article is not None
     while (wrapper := element.furniture) and not wrapper.wraps_content:
-        is_header = wrapper.name == "header" or "header" in wrapper.style.lower()
-        if wrapper.name in ("nav", "aside", "footer") or not (certain or wrapper.name == "form"):
+        is_header = element.name == "h1" and not HEADER_NAMES.isdisjoint(_names(wrapper))
+        if wrapper is element or wrapper.name in ("aside", "footer") or is_header and not in_content:
             return
-        wrapper.wraps_content = not (is_header and wrapper.article)
+        wrapper.wraps_content = not is_header
         element.furniture = wrapper.parent.furniture
 
 
-def _line(pieces: list[tuple[str, Element]], block: Element) -> Line:
+def _text(pieces: list[tuple[str, Element]]) -> tuple[str, int]:
+    """The visible text of a block, and how many of its characters are links."""
     shown = [
         (unescape(text), element.in_link)
         for text, element in pieces
         if not element.furniture or element.furniture.wraps_content
     ]
     linked = sum(len(text.strip()) for text, in_link in shown if in_link)
-    return Line(" ".join("".join(text for text, _ in shown).split()), linked, block)
+    return " ".join("".join(text for text, _ in shown).split()), linked
+
+
+def _placement(block: Element) -> tuple[Element, str | None]:
+    """The `box` and the `wrapper` of a block's line."""
+    if block.article:
+        return block.article, None
+    box, wrapper = block if block.name in CONTAINERS else block.box, None
+    while box.lines < 2 and not box.is_page:
+        box, wrapper = box.box, box.style
+    return box, wrapper
