@@ -4,6 +4,7 @@
 """
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,6 +117,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, model), in_fold(*QUALITY_FOLD), GOOD_FROM)
 
 
+def statement(query: Callable[..., DataFrame]) -> str:
+    """DuckDB SQL over the same tables that states what a query returns, for those that have one."""
+    return Path(__file__).with_name(f"{query.__name__}.sql").read_text("utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
