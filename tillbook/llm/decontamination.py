@@ -2,7 +2,8 @@
 
 Windows of both sides' templates are hashed and joined. A document's windows first pass a Bloom
 filter of the benchmark's, so few are shuffled. The filter has a largest size; a benchmark that
-outgrows it lets more windows through to the join, and the result stays the same.
+outgrows it lets more windows through to the join, and the result stays the same. Documents are
+never paired with each other, and adaptive execution splits a window that very many of them have.
 """
 
 from dataclasses import dataclass

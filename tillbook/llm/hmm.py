@@ -49,9 +49,8 @@ class HiddenMarkov:
             np.multiply(rest, self.emissions.take(seen, axis=1), out=ahead[:, live])
             followed[live] = True
         seen = np.concatenate(segments.steps)
-        emitted = [
-            np.bincount(seen, state, self.emissions.shape[1]) for state in np.hstack(beliefs)
-        ]
+        width = self.emissions.shape[1]
+        emitted = [np.bincount(seen, np.concatenate(state), width) for state in zip(*beliefs)]
         started = beliefs[0] @ segments.is_first
         return np.column_stack([started, moves * self.transitions, np.stack(emitted)])
 

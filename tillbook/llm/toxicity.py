@@ -32,8 +32,10 @@ from tillbook.llm.words import (
 NGRAM_WIDTHS = (4, 5, 6)
 _WINDOWS_PER_BATCH = 512
 _SPELLING_BYTES_PER_BATCH = 1 << 16
-# Keeps the sum of a word's twenty or so n-gram vectors at the size of one vector.
+# Keeps the sum of a word's twenty or so n-gram vectors at the size of one vector. A word with
+# more characters than a long one is scaled down further.
 _NGRAM_SCALE = 0.25
+_LONG_WORD = 20
 _STANDARD_ERRORS = 3.5
 
 
@@ -151,10 +153,12 @@ class _Features:
     def __init__(self, spellings: pa.StringArray, buckets: int):
         self.wholes = bucket_of(hash_strings(spellings), buckets)
         self.ngrams, self.offsets = character_ngrams(spellings, NGRAM_WIDTHS, buckets)
+        excess = np.maximum(np.diff(self.offsets) / _LONG_WORD, 1)
+        self.scales = (_NGRAM_SCALE / excess).astype(np.float32)[:, None]
 
     def vectors(self, embeddings: np.ndarray) -> np.ndarray:
-        pooled = run_sums(embeddings.take(self.ngrams, axis=0).sum(axis=0), self.offsets)
-        return np.hstack([embeddings.take(self.wholes, axis=0), _NGRAM_SCALE * pooled])
+        pooled = run_sums(sum(embeddings.take(own, axis=0) for own in self.ngrams), self.offsets)
+        return np.hstack([embeddings.take(self.wholes, axis=0), self.scales * pooled])
 
     def counts(self, uses: np.ndarray, buckets: int) -> np.ndarray:
         """How often each bucket occurs if the spellings have these numbers of uses."""
@@ -166,7 +170,7 @@ class _Features:
         """Spread a gradient step on the `vectors` over the embeddings that they are made of."""
         whole, pooled = np.split(changes, 2, axis=1)
         np.add.at(embeddings, self.wholes, whole)
-        by_character = np.repeat(_NGRAM_SCALE * pooled, np.diff(self.offsets), axis=0)
+        by_character = np.repeat(self.scales * pooled, np.diff(self.offsets), axis=0)
         for buckets in self.ngrams:
             np.add.at(embeddings, buckets[buckets > 0], by_character[buckets > 0])
 
