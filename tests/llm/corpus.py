@@ -31,7 +31,7 @@ def ascii_lower(text):
 
 
 def odd_rows(long_words=30_000):
-    """Rows of (doc_id, text, source) with nulls, blanks, repeats, odd spaces and a very long text."""
+    """Rows of (doc_id, text, source) with nulls, blanks, repeats and very long texts."""
     dice = Random(0)
     repeated = (9004, prose(dice, 30), "a")
     return [
@@ -60,7 +60,7 @@ def arrow_table(name, rows):
 
 
 def write_corpus(folder, **tables):
-    """Write every table in up to three files, those that are not named empty. Returns the folder."""
+    """Write every table in up to three files, those not named empty, and return the folder."""
     for name in SCHEMAS:
         table = arrow_table(name, tables.get(name, []))
         (folder / f"{name}.parquet").mkdir()

@@ -88,7 +88,8 @@ def test_quality_is_told_on_held_out_texts(spark, make_corpus):
 
 
 def test_a_quality_score_does_not_depend_on_neighbouring_texts(make_table):
-    model = fit_quality(pa.array(["ba de ki", "ba ba ba"]), np.array([1, 0]), QualitySettings(steps=9))
+    texts, labels = pa.array(["ba de ki", "ba ba ba"]), np.array([1, 0])
+    model = fit_quality(texts, labels, QualitySettings(steps=9))
     scored = score_quality(make_table([(n, "ba de ba") for n in range(7)]), model)
     assert len(set(rows(scored, "score"))) == 1
 

@@ -45,7 +45,7 @@ def test_items_are_found_however_full_the_filter_is(make_table, monkeypatch, fil
         (" ".join(map(str, range(40))), None),
     ]
     dice = Random(2)
-    docs = [(n, f"{prose(dice, 50)} {text} {prose(dice, 9)}") for n, (text, _) in enumerate(planted)]
+    docs = list(enumerate(f"{prose(dice, 50)} {text} {prose(dice, 9)}" for text, _ in planted))
     flagged = flag_contaminated(make_table(docs + odd_rows(2000)), make_table(ITEMS, "benchmark"))
     found = rows(flagged, "doc_id", "contaminated", "item_id", "reparameterised")
     assert len(found) == len(docs + odd_rows(1))

@@ -33,7 +33,8 @@ PAGES = {
     "bare": f"<div><div>{ROW}</div><div>{BODY}</div><div><p>{OTHER}</p><p>{OTHER}</p></div></div>",
     "flat": f'<body><div>{ROW}</div><div class="k">{OTHER}</div>{BODY}<div>{OTHER}</div></body>',
     "one column": f"""<div id="w"><div class="a"><ul>{LINKS}</ul></div><div class="b">{OTHER}</div>
-        {BODY}<div class="c"><p>{OTHER}</p><p>{OTHER}</p></div><div class="d">{OTHER}</div></div>""",
+        {BODY}<div class="c"><p>{OTHER}</p><p>{OTHER}</p></div>
+        <div class="d">{OTHER}</div></div>""",
     "soup": f"""<div class="a">{OTHER}</div><div class="b"><h1>Title</h1><div class="c">{ONE}</div>
         <div class="d"><p>Short.</p></div><div class="e">{TWO}</div><div class="f">End.</div></div>
         <div class="g">{LONG}</div>""",
@@ -43,8 +44,9 @@ PAGES = {
         <div>{OTHER}</div>""",
     "paragraphs as divs": f"""<div>{OTHER}</div><div><div>Title</div><div>{ONE}</div>
         <div>Short.</div><div>{TWO}</div><div>End.</div></div><div>{OTHER}</div>""",
-    "interrupted": f"""<div class="head"><h1>Title</h1></div><div class="part"><p>{ONE}<p>Short.</div>
-        <div class="ad"><p>{OTHER}</p></div><div class="part"><p>{TWO}<p>End.</div>""",
+    "interrupted": f"""<div class="head"><h1>Title</h1></div>
+        <div class="part"><p>{ONE}<p>Short.</div><div class="ad"><p>{OTHER}</p></div>
+        <div class="part"><p>{TWO}<p>End.</div>""",
     "in a form": f'<form><div class="with-sidebar"><main>{BODY}</main></div><button>Go</button>',
     "in a wrapper": f'<div class="page has-sidebar"><div>{BODY}</div><aside>{LONG}</aside></div>',
     "article with a header": f"""<article><header><h1>Title</h1><p>By Kim</p></header>

@@ -93,8 +93,8 @@ def score_corpus(
 
 def count_words(docs: DataFrame, settings: LanguageModelSettings) -> Vocabulary:
     """Count every word of `docs`. Only totals by ending and the held words are collected."""
-    partial_counts = scan_texts(docs.select("text"), _count_slice, "word string, ending int, n long")
-    counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("count")))
+    by_slice = scan_texts(docs.select("text"), _count_slice, "word string, ending int, n long")
+    counts = materialize(by_slice.groupBy("word", "ending").agg(F.sum("n").alias("count")))
     level = F.length(F.bin("count"))
     totals = (
         counts.groupBy("ending", level.alias("level"))

@@ -77,7 +77,7 @@ def _spaced(lines: list[Line], gap: int) -> Iterator[Line]:
 
 
 def _surges(lines: list[Line], blocks: LineBlocks) -> dict[range, int]:
-    """The stretches of lines from dive to dive in which the window's sum surges, and their weight."""
+    """The weight of each stretch of lines, from dive to dive, in which the window's sum surges."""
     before, width = [0, *accumulate(map(_length, lines))], blocks.window_lines
     sums = [total - before[max(end - width, 0)] for end, total in enumerate(before)][1:]
     peaks, weights = {}, {}

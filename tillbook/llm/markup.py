@@ -189,7 +189,9 @@ def _clear_wrappers(element: Element, in_content: bool) -> None:
     """
     while (wrapper := element.furniture) and not wrapper.wraps_content:
         is_header = element.name == "h1" and not HEADER_NAMES.isdisjoint(_names(wrapper))
-        if wrapper is element or wrapper.name in ("aside", "footer") or is_header and not in_content:
+        if wrapper is element or wrapper.name in ("aside", "footer"):
+            return
+        if is_header and not in_content:
             return
         wrapper.wraps_content = not is_header
         element.furniture = wrapper.parent.furniture

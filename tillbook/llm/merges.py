@@ -62,7 +62,8 @@ class MergeList:
         """The tokens of each non-empty run of the bytes `data`, and each run's offset into them."""
         tokens, lengths = self.byte_tokens[data], np.diff(offsets)
         is_short = lengths <= SHORT_PIECE_BYTES
-        self._merge_together(tokens, np.flatnonzero(np.repeat(is_short, lengths)), lengths[is_short])
+        places = np.flatnonzero(np.repeat(is_short, lengths))
+        self._merge_together(tokens, places, lengths[is_short])
         for start, stop in zip(offsets[:-1][~is_short], offsets[1:][~is_short]):
             tokens[start:stop] = self._merge_by_heap(tokens[start:stop])
         left = tokens != _MERGED_AWAY

@@ -65,7 +65,7 @@ def sketch_columns(similarity: Similarity, texts: pa.StringArray) -> Columns:
 
 
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
-    """A row of `bins` values per sorted set. Two rows agree about as often as their sets overlap."""
+    """A row of `bins` values per sorted set. Rows agree about as often as their sets overlap."""
     hashes = np.concatenate(sets)
     cells = np.repeat(np.arange(len(sets)) * bins, list(map(len, sets)))
     cells += (((hashes >> 32) * np.uint64(bins)) >> 32).view(np.int64)

@@ -81,7 +81,7 @@ class StreamEncoder:
         return np.cumsum(self._lengths.take(ids), dtype=np.int64)
 
     def feed(self, block: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
-        """Take the next bytes, and the offsets in them at which texts end. Returns the final ids."""
+        """Take the next bytes and the offsets in them at which texts end; return what is final."""
         data = np.concatenate([self._data, block])
         breaks = np.concatenate([self._breaks, np.zeros(len(block), bool)])
         breaks[len(self._data) + text_ends] = True
