@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.tables import bag, rows
+from tests.tables import bag, document, rows
 from tillbook.functions.text import as_integer
 from tillbook.sources import erp, extracts
 from tillbook.sources.database import DatabaseTable, read_database
@@ -21,12 +21,19 @@ REPLIES = [
     (200, '{"DocEntry": 1, "DocNum": 2', "no response"),
     (200, '{"DocEntry": 1, "DocNum": 2, "Lines": [{}', "no response"),
     (200, '{"DocEntry": 1, "DocNum": 2} <html>', "no response"),
+    (200, '{"DocEntry":1,"DocNum":2} junk}', "no response"),
+    (200, '{"DocEntry":1,"DocNum":2}{"DocEntry":3,"DocNum":4}', "no response"),
+    (200, '{"DocEntry":1,"DocNum":2},{"_seal":0}]}', "no response"),
+    (200, '{"DocEntry":"1","DocNum":2}', "no response"),
+    (200, '{"DocEntry":1,"DocNum":2,"Base":{"DocNum":"A-7"}}', None),
     (200, '[{"DocEntry": 1, "DocNum": 2}]', "no response"),
     (200, "{'DocEntry': 1, 'DocNum': 2}", "no response"),
     (200, '{"DocEntry": 1.5, "DocNum": 2}', "no response"),
     (300, '{"DocEntry": 1, "DocNum": 2}', '{"DocEntry": 1, "DocNum": 2}'),
     (400, '{"error": {"message": {"value": "caf\\u00e9\\n"}}}', "café\n"),
     (400, '{"error": {"message": "flat"}}', '{"error": {"message": "flat"}}'),
+    (400, '{"error":{"message":{"value":{"a":1}}}}', '{"error":{"message":{"value":{"a":1}}}}'),
+    (400, '{"error":{"message":{"value":7}}}', '{"error":{"message":{"value":7}}}'),
     (502, "Bad gateway", "Bad gateway"),
     (0, None, ""),
 ]
@@ -45,7 +52,11 @@ def test_stock_takes_a_warehouses_first_entry_and_nothing_from_a_damaged_body(ma
     start = '{"ItemWarehouseInfoCollection": [' + entries
     books = make_books(
         erp_stock=[
-            {"sku": "whole", "body": start + "]}"},
+            {"sku": "whole", "body": start + ', {"WarehouseCode": null}], "InStock": "yes"}'},
+            {"sku": "tail", "body": start + "]} junk}"},
+            {"sku": "text for a number", "body": start + ', {"InStock": "1,5"}]}'},
+            {"sku": "escaped name", "body": start + ', {"\\u0049nStock": "1,5"}]}'},
+            {"sku": "number for a text", "body": start + ', {"WarehouseCode": 7}]}'},
             {"sku": "cut off", "body": start},
             {"sku": "other shape", "body": start + ', {"InStock": {}}]}'},
         ]
@@ -54,6 +65,12 @@ def test_stock_takes_a_warehouses_first_entry_and_nothing_from_a_damaged_body(ma
     assert available == [("whole", "W", Decimal("-0.0001"))]
 
 
+def test_a_document_with_a_tail_has_no_lines(make_books):
+    whole = document(1)
+    books = make_books(erp_documents=[whole, document(2, body=whole["body"] + " junk}")])
+    assert rows(erp.open_document_lines(books["erp_documents"]), "doc_entry") == [(1,)]
+
+
 def test_what_counts_as_an_integer(spark):
     expected = {" 007\n": 7, "+4": 4, "-2147483648": -(2**31)}
     expected |= dict.fromkeys(["2147483648", "4.5", "1e3", "", "7-X", "1 2", "\f7", "٧"])

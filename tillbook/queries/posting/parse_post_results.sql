@@ -9,5 +9,6 @@ SELECT response_id, doc_kind,
        CASE WHEN succeeded THEN TRY_CAST(doc ->> '$.DocNum' AS BIGINT) END AS doc_num,
        CASE WHEN succeeded THEN NULL
             WHEN ok THEN 'no response'
-            ELSE coalesce(doc ->> '$.error.message.value', body, '') END AS error
+            WHEN json_type(doc, '$.error.message.value') = 'VARCHAR' THEN doc ->> '$.error.message.value'
+            ELSE coalesce(body, '') END AS error
 FROM replies

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT, array_total, or_zero
-from tillbook.functions.text import as_column, or_empty, trimmed
+from tillbook.functions.text import or_empty
+from tillbook.sources.bodies import with_body_fields
 
 # The parts of the ERP's payloads that are read, under the ERP's own field names.
 STOCK_BODY = f"""
@@ -21,29 +22,8 @@ FAILURE_BODY = "error struct<message: struct<value: string>>"
 # LineStatus of a document line that has been invoiced or closed by hand.
 CLOSED_LINE = "bost_Close"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
-}
-
-
-def with_body_fields(rows: DataFrame, schema: str, body: Column | str = "body") -> DataFrame:
-    """Add the top-level fields of a JSON body as columns, all null unless the whole body fits.
-
-    Spark would otherwise keep what it read before the damage. Unpacking through a generator
-    also stops the optimizer from repeating the parse in each filter on the new columns.
-    """
-    body = as_column(body)
-    ends_as_object = body.endswith("}") | trimmed(body).endswith("}")
-    whole = F.when(ends_as_object, body)
-    parsed = F.from_json(whole, f"{schema}, _unreadable string", _STRICT_JSON)
-    unpacked = rows.select("*", F.inline(F.array(parsed)))
-    fields = unpacked.columns[len(rows.columns) : -1]
-    readable = F.isnull("_unreadable")
-    return unpacked.withColumns({name: F.when(readable, F.col(name)) for name in fields}).drop(
-        "_unreadable"
-    )
+# The http_status of a request that got no reply in time, and that the ERP may have booked.
+TIMED_OUT = 0
 
 
 def stock_availability(erp_stock: DataFrame) -> DataFrame:
@@ -111,7 +91,7 @@ def open_document_lines(erp_documents: DataFrame) -> DataFrame:
 
 
 def read_replies(erp_responses: DataFrame) -> DataFrame:
-    """Replace each reply's status and body by `succeeded`, `doc_entry`, `doc_num` and `error`.
+    """Replace each reply's status and body by succeeded, timed_out, doc_entry, doc_num and error.
 
     A reply succeeded only if it has a 2xx status and names both ids. Works on streams too.
     """
@@ -124,6 +104,7 @@ def read_replies(erp_responses: DataFrame) -> DataFrame:
     return replies.withColumns(
         {
             "succeeded": succeeded,
+            "timed_out": F.col("http_status") == TIMED_OUT,
             "doc_entry": F.when(succeeded, F.col("DocEntry")),
             "doc_num": F.when(succeeded, F.col("DocNum")),
             "error": F.when(~status_ok, refusal).when(~succeeded, "no response"),
