@@ -7,6 +7,7 @@ import pytest
 from tests.tables import SETTINGS, bag, logged, rows, write_table
 from tillbook import Books
 from tillbook.plans import maintenance, sync
+from tillbook.queries.maintenance import ledger_key_sample
 
 
 def by_id(frame, key="ledger_id"):
@@ -58,7 +59,9 @@ def test_rekeying_reaches_errors_and_payments_but_not_orphans(make_books):
         delivery_errors=[{"txn_key": "S1T1", "message": "x"}],
         store_payments=[{"txn_key": "S1T1"}, {"txn_key": "S9T9"}],
     )
+    assert rows(ledger_key_sample(books.spark, books.source_dir), "txn_key") == [("S1T1",)] * 2
     maintenance.rekey_transactions(books, SETTINGS)
+    assert rows(ledger_key_sample(books.spark, books.state_dir), "txn_key") == [("1T1",)] * 2
     assert rows(books.ledger(), "txn_key") == [("1T1",)] * 2
     assert rows(books["delivery_errors"], "txn_key") == [("1T1",)]
     assert rows(books["store_payments"], "txn_key") == [("1T1",), ("S9T9",)]

@@ -76,8 +76,8 @@ def rekey_transactions(
 
 
 def ledger_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ledger lines' keys, as re-keying leaves them, next to their parts."""
-    return repairs.key_sample(repairs.rekey_ledger(Books(spark, data_dir).ledger()))
+    """The first ledger lines' stored keys next to their parts, to check a re-keying."""
+    return repairs.key_sample(Books(spark, data_dir).ledger())
 
 
 def upgrade_legacy_ledger(

@@ -1,2 +1,2 @@
-SELECT ledger_id, store || drawer || seq AS txn_key, store, drawer, seq
+SELECT ledger_id, txn_key, store, drawer, seq
 FROM sales_ledger ORDER BY ledger_id LIMIT 5
