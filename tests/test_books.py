@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import SETTINGS, reopened, rows
 from tillbook import Books, Settings
+from tillbook.sources import books as books_module
 from tillbook.sources.scratch import materialize, scratch_folder, scratch_scope, side_by_side
 
 
@@ -60,6 +61,24 @@ def test_folders_are_remembered_in_full_even_if_given_relative(spark, make_books
     assert given.startswith(f"file:{source}/") and added.startswith(f"file:{tmp_path}/")
 
 
+def test_many_appends_leave_few_folders(spark, make_books, monkeypatch):
+    monkeypatch.setattr(books_module, "MERGED_APPENDS", 2)
+    books, folders = make_books(erp_stock=[{"sku": "0"}]), []
+    for number in range(1, 6):
+        books.commit(append={"erp_stock": spark.sql(f"SELECT '{number}' sku, '' body")})
+        folders.append(len(books.folders("erp_stock")))
+    assert folders == [2, 2, 3, 2, 3]
+    assert rows(books["erp_stock"], "sku") == [(str(number),) for number in range(6)]
+
+
+def test_a_note_about_a_table_lapses_when_the_table_changes(make_books):
+    books = make_books()
+    books.commit(notes={"erp_stock.rows": 0, "other": 1})
+    assert reopened(books).note("erp_stock.rows") == 0
+    books.commit({"erp_stock": books["erp_stock"]})
+    assert [books.note(name) for name in ("erp_stock.rows", "other")] == [None, 1]
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

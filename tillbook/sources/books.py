@@ -12,9 +12,19 @@ from tillbook.sources import files, schemas
 from tillbook.sources.scratch import scratch_folder, side_by_side
 
 Tables = Mapping[str, DataFrame]
+Notes = Mapping[str, int | None]
 
 # The outbox is JSON, so that a sender needs no Spark. A busy day's invoice is one long string.
 OUTBOX_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
+# Tables that only grow are written in the order of the column that routine jobs bound, so that
+# scans skip the history.
+HISTORY_ORDER = {
+    "ledger_archive": "sold_at",
+    "store_payments": "business_date",
+    "erp_documents": "doc_entry",
+}
+# So many appends become one folder, so many of those another, and so on. Streams append often.
+MERGED_APPENDS = 16
 
 
 class Books:
@@ -34,7 +44,8 @@ class Books:
         start = _latest_state(spark, source_dir)
         own = _latest_state(spark, state_dir) if state_dir else {}
         self.source_dir = start.get("source") or files.qualified(spark, source_dir)
-        self._state = own or {"version": 0, "tables": start.get("tables", {}), "batches": {}}
+        blank = {"tables": {}, "appends": {}, "notes": {}}
+        self._state = blank | (own or start | {"version": 0, "batches": {}})
 
     @property
     def state_dir(self) -> str:
@@ -74,35 +85,48 @@ class Books:
         """The number of the stream's last committed batch, -1 before the first."""
         return self._state["batches"].get(stream, -1)
 
+    def note(self, name: str) -> int | None:
+        """A number that an earlier commit noted, if it still stands."""
+        return self._state["notes"].get(name)
+
     def commit(
         self,
         replace: Tables | None = None,
         append: Tables | None = None,
+        notes: Notes | None = None,
         batches: Mapping[str, int] | None = None,
     ) -> None:
         """Replace some tables and append to others, together or not at all.
 
-        `batches` notes, in the same step, which batch of a stream the change came from. Raises
+        `notes` are stored in the same step; one named "table.something" lapses when that table next
+        changes. `batches` says which batch of a stream the change came from. Raises
         FileExistsError, and changes nothing, if another job has committed in the meantime.
         """
         replace, append = replace or {}, append or {}
         if replace.keys() & append.keys():
             raise ValueError("a commit either replaces a table or appends to it")
-        changed = {**replace, **append}
+        changed, kept = dict(replace), {table: [] for table in replace}
+        appends = self._state["appends"] | dict.fromkeys(replace, 0)
+        for table, rows in append.items():
+            appends[table] = appends.get(table, 0) + 1
+            folders = self.folders(table)
+            kept[table] = folders[: len(folders) - _folders_to_merge(appends[table])]
+            if merged := folders[len(kept[table]) :]:
+                rows = self._read(table, merged).unionByName(schemas.conform(rows, table))
+            changed[table] = rows
         run = uuid4().hex
         written = {table: f"{self.state_dir}/{table}/{run}" for table in changed}
         side_by_side(
             self.spark,
             *(partial(_write, rows, table, written[table]) for table, rows in changed.items()),
         )
+        standing = {k: v for k, v in self._state["notes"].items() if k.split(".")[0] not in changed}
         state = {
             "version": self._state["version"] + 1,
             "source": self.source_dir,
-            "tables": {
-                **self._state["tables"],
-                **{table: [written[table]] for table in replace},
-                **{table: [*self.folders(table), written[table]] for table in append},
-            },
+            "tables": self._state["tables"] | {t: [*kept[t], written[t]] for t in changed},
+            "appends": appends,
+            "notes": {**standing, **(notes or {})},
             "batches": {**self._state["batches"], **(batches or {})},
         }
         name = f"{state['version']:012}.json"
@@ -130,8 +154,17 @@ def _latest_state(spark: SparkSession, folder: str) -> dict:
     return json.loads(files.read_text(spark, f"{folder}/versions/{versions[-1]}"))
 
 
+def _folders_to_merge(appends: int) -> int:
+    """How many of a table's newest folders are written again together with this append."""
+    quotient, remainder = divmod(appends, MERGED_APPENDS)
+    return 0 if remainder else MERGED_APPENDS - 1 + _folders_to_merge(quotient)
+
+
 def _write(rows: DataFrame, table: str, folder: str) -> None:
-    writer = schemas.conform(rows, table).write
+    rows = schemas.conform(rows, table)
+    if table in HISTORY_ORDER:
+        rows = rows.sortWithinPartitions(HISTORY_ORDER[table])
+    writer = rows.write
     if table == "outbox":
         writer.options(**OUTBOX_OPTIONS).partitionBy("endpoint").json(folder)
     else:
