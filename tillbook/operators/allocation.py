@@ -133,18 +133,26 @@ def allocate(
     All lines see the same snapshot and use none of it up. A line under the stock rule that fits
     nowhere gets the rule no_stock.
     """
-    checked = F.col("rule") == "stock"
     lines = assign_rules(pending, store_map, settings)
-    return (
-        first_fit(lines, stock, F.when(checked, F.col("options")), "qty")
-        .withColumns(
-            {
-                "chosen": F.when(checked, F.col("fit")).otherwise(F.get("options", 0)),
-                "rule": F.when(checked & F.isnull("fit"), "no_stock").otherwise(F.col("rule")),
-            }
-        )
-        .drop("fit")
-    )
+    checked = F.when(F.col("rule") == "stock", F.col("options"))
+    return _choose(first_fit(lines, stock, checked, "qty"))
+
+
+def snapshot_fits(ruled: DataFrame, stock: DataFrame) -> DataFrame:
+    """The ledger_id and `fit` of each line that `assign_rules` put under the stock rule."""
+    checked = ruled.where(F.col("rule") == "stock").select("ledger_id", "sku", "qty", "options")
+    return first_fit(checked, stock, F.col("options"), "qty").select("ledger_id", "fit")
+
+
+def with_fits(ruled: DataFrame, fits: DataFrame) -> DataFrame:
+    """What `allocate` gives, from `fits` that were found apart so as not to move wide lines."""
+    return _choose(lookup(ruled, fits, ["ledger_id"]))
+
+
+def chosen_warehouses() -> Column:
+    """Aggregate: the warehouses of a transaction's allocated lines in order, joined by commas."""
+    lines = F.collect_list(F.struct("sold_at", "line_no", "ledger_id", "chosen"))
+    return F.array_join(F.sort_array(lines)["chosen"], ",")
 
 
 def judge(allocated: DataFrame, *header: str, **aggregates: Column) -> DataFrame:
@@ -204,6 +212,16 @@ def line_verdicts(allocated: DataFrame, outcomes: DataFrame, settings: Settings)
     )
 
 
+def _choose(lines: DataFrame) -> DataFrame:
+    checked = F.col("rule") == "stock"
+    return lines.withColumns(
+        {
+            "chosen": F.when(checked, F.col("fit")).otherwise(F.get("options", 0)),
+            "rule": F.when(checked & F.isnull("fit"), "no_stock").otherwise(F.col("rule")),
+        }
+    ).drop("fit")
+
+
 def _missing_mapping(drawer: str, duty: str) -> Column:
     return F.format_string(
         "The store map lacks drawer %s, store %d, duty %s", drawer, "store_no", duty

@@ -88,13 +88,18 @@ def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.join(rows, list(keys), "left_anti").unionByName(rows)
 
 
-def with_new_ids(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
-    """Give each row an id above all those in `taken`. Ids are unique but not consecutive.
+def highest_id(table: DataFrame, column: str) -> DataFrame:
+    """One row with the table's highest id, 0 if it is empty."""
+    return table.select(F.coalesce(F.max(column), F.lit(0)))
+
+
+def with_new_ids(rows: DataFrame, column: str, taken: DataFrame | int) -> DataFrame:
+    """Give each row an id above `taken`, or all those in it. Ids are unique but not consecutive.
 
     Each task counts in its own lane, so numbering needs no shuffle. The result is stored,
     because computing it again could deal the ids differently.
     """
-    highest = taken.select(F.coalesce(F.max(column), F.lit(0))).scalar()
+    highest = F.lit(taken) if isinstance(taken, int) else highest_id(taken, column).scalar()
     row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
-    new_id = highest + 1 + row_in_task * ID_LANES + F.spark_partition_id()
+    new_id = row_in_task * ID_LANES + F.spark_partition_id() + highest + 1
     return materialize(rows.coalesce(ID_LANES).withColumn(column, new_id))

@@ -54,6 +54,14 @@ def latest_before(
     return scanned.where(~F.col("_is_event")).drop("_event", "_is_event")
 
 
+def even_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add `name`: the number of the row's slice when all rows are cut evenly by `order`.
+
+    The cuts come from a sample, so they may differ each time the result is computed.
+    """
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -63,16 +71,14 @@ def _scan(
 ) -> DataFrame:
     """Aggregate each row's predecessors in two parts: `_within` its slice and `_carried` into it.
 
-    Slice borders come from a sample, so the slices are stored for both parts to see the same.
+    The slices are stored for both parts to see the same.
     """
 
     def preceding(partition: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*by)
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = materialize(even_slices(rows, [*keys, *order], "_slice"))
     piece = [*keys, "_slice"]
     # This window sees one row per slice of a group, so it is small even without any keys.
     carried = (
