@@ -7,6 +7,7 @@ from tillbook.functions import pos
 from tillbook.functions.dates import sale_day
 from tillbook.functions.money import TOLERANCE, line_tax, total
 from tillbook.functions.text import first_label, folded, has_text
+from tillbook.operators.keyed import lookup
 from tillbook.operators.ordered import max_before
 
 
@@ -44,15 +45,19 @@ def key_collisions(pos_lines: DataFrame) -> DataFrame:
         "backfill_key": F.concat_ws("|", "drawer", "seq"),
         "tender_key": F.concat_ws("|", "drawer", "day", "seq"),
     }
-    return (
+    keyed = (
         pos_lines.where(has_text("store"))
         .select("store", F.upper("drawer").alias("drawer"), "seq", sale_day().alias("day"))
         .distinct()
         .withColumns(keys)
         .unpivot(ticket, list(keys), "key_kind", "key_value")
-        .groupBy("key_kind", "key_value")
-        .agg(F.collect_set(F.struct(*ticket)).alias("sharing"))
-        .where(F.array_size("sharing") > 1)
+    )
+    key, owner = ["key_kind", "key_value"], F.struct(*ticket)
+    shared = keyed.groupBy(*key).agg((F.min(owner) != F.max(owner)).alias("shared")).where("shared")
+    return (
+        lookup(keyed, shared, key, "inner")
+        .groupBy(*key)
+        .agg(F.collect_set(owner).alias("sharing"))
         .select(
             "key_kind",
             "key_value",
