@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample installations of each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +61,17 @@ def make_books(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture
+def add_rows(make_books):
+    """Append rows to source tables of some books, as the tills and the ERP would."""
+
+    def add(books, **tables):
+        arrived = make_books(**tables)
+        books.commit(append={table: arrived[table] for table in tables})
+
+    return add
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings and puts them back."""

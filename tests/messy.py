@@ -80,6 +80,9 @@ def messy_tables(seed, tickets=260):
             for kind, entry in dice.some(product(["delivery", "return"], range(1, 200)), 0.95)
         ],
         "erp_responses": replies + dice.some(replies, 0.1),
+        "erp_next_replies": [
+            _reply(dice, line, None) | {"attempt": dice.mostly(1, 2)} for line in ledger * 2
+        ],
     }
 
 

@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import duckdb
@@ -62,9 +63,15 @@ DEFAULTS = {
     "line_type": "TenderMerch",
     "is_change": False,
     "doc_kind": "delivery",
+    "attempt": 1,
 }
 LEDGER_DEFAULTS = {"return_ticket": "-1", "return_drawer": "0"}
-NUMBERED = ("ledger_id", "item_line_id", "payment_id", "invoice_id", "response_id")
+NUMBERED = ("ledger_id", "item_line_id", "payment_id", "invoice_id", "response_id", "reply_id")
+
+
+def hours_later(hours):
+    """The settings of a run that many hours after the usual one."""
+    return replace(SETTINGS, run_at=SETTINGS.run_at + timedelta(hours=hours))
 
 
 def write_table(path, table, rows):

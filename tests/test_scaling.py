@@ -1,12 +1,15 @@
 """The building blocks stay exact and spread out when one key holds a third of the rows."""
 
+import json
 from collections import Counter
+from datetime import datetime
 from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.tables import rows
-from tillbook.operators import graphs, keyed, ordered
+from tests.tables import SETTINGS, document, rows
+from tillbook.operators import graphs, invoices, keyed, ordered, outbox, payments
+from tillbook.plans import invoicing
 from tillbook.queries import billing, posting
 
 LARGE_TABLES = {
@@ -101,8 +104,31 @@ def test_the_invoicing_window_and_the_columns_reach_the_scan(spark, sample_dir,
     assert "description" not in plan
 
 
+def test_the_owing_days_and_the_needed_entries_reach_the_scans(spark, make_books, capsys):
+    books = make_books(daily_invoices=[{}])
+    taken = payments.taken_on_days_of(books["store_payments"], books["daily_invoices"])
+    assert "EqualTo(business_date,2025-03-20)" in plan_of(taken, capsys)
+    needed = spark.range(70, 73).selectExpr("'return' AS base_kind", "id AS doc_entry")
+    plan = plan_of(invoices.with_bodies(needed, books["erp_documents"]), capsys)
+    assert "GreaterThanOrEqual(doc_entry,70), LessThanOrEqual(doc_entry,72)" in plan
+
+
+def test_a_day_of_midnight_sales_is_rendered_in_several_pieces(make_books, many_partitions):
+    midnight, entries = datetime(2025, 3, 20), range(100, 160)
+    books = make_books(
+        store_map=[{"warehouse": "W1"}],
+        sales_ledger=[dict(txn_key=n, sold_at=midnight, doc_num=n, doc_entry=n) for n in entries],
+        erp_documents=[document(n) for n in entries],
+    )
+    documents = invoicing.draft_invoices(books, SETTINGS).documents
+    sizes = rows(outbox.rendered_pieces(documents), "line_count")
+    assert len(sizes) == 8 and max(sizes) <= (10,)
+    body = json.loads(outbox.invoice_requests(documents, SETTINGS).first().body)
+    assert [line["BaseEntry"] for line in body["DocumentLines"]] == list(entries)
+
+
 def test_allocation_scans_only_unposted_lines_and_stays_in_the_jvm(spark, sample_dir, capsys):
     plan = plan_of(posting.transaction_outcomes(spark, sample_dir), capsys)
     assert "Or(IsNull(doc_num),EqualTo(doc_num,-1))" in plan
     assert "description" not in plan and "Python" not in plan
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(parts") == 1

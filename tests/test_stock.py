@@ -9,7 +9,7 @@ import pytest
 
 from tests.tables import NOON, SETTINGS, rows, stated, stock, write_tables
 from tillbook import Books
-from tillbook.operators import running_stock
+from tillbook.operators import allocation, running_stock
 from tillbook.plans import sync
 from tillbook.queries import posting
 from tillbook.sources import erp
@@ -42,6 +42,34 @@ def scarce_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def chain_dir(tmp_path_factory):
+    """Each sale needs the last unit of two articles, and shares one with the next store's sale."""
+    ledger = [
+        {"txn_key": f"k{n:02}", "store": 1 + n // 3, "line_no": line, "sku": f"S{n + line}"}
+        for n in range(15)
+        for line in (0, 1)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("chain"),
+        sales_ledger=ledger,
+        store_map=[{"store_no": n, "warehouse": "Z"} for n in range(1, 6)],
+        erp_stock=[stock(f"S{n}", Z=1) for n in range(16)],
+    )
+
+
+@pytest.fixture(scope="module")
+def hot_depot_dir(tmp_path_factory):
+    """Twelve stores sell one article from one depot, which runs out halfway."""
+    ledger = [{"txn_key": f"k{n:03}", "store": 1 + n % 12} for n in range(300)]
+    return write_tables(
+        tmp_path_factory.mktemp("hot_depot"),
+        sales_ledger=ledger,
+        store_map=[{"store_no": n, "warehouse": "Z"} for n in range(1, 13)],
+        erp_stock=[stock(Z=150)],
+    )
+
+
 def backlog(data_dir):
     """The pending transactions in posting order, each line with the warehouses it may use."""
     lists = defaultdict(list)
@@ -84,7 +112,13 @@ def post_one_at_a_time(data_dir):
 
 @pytest.mark.parametrize(
     ("tables", "block_rows"),
-    [("sample_dir", running_stock.BLOCK_ROWS), ("messy_dir", 40), ("scarce_dir", 40)],
+    [
+        ("sample_dir", running_stock.BLOCK_ROWS),
+        ("messy_dir", 40),
+        ("scarce_dir", 40),
+        ("chain_dir", 40),
+        ("hot_depot_dir", 10),
+    ],
 )
 def test_running_stock_equals_posting_one_at_a_time(request, spark, tables, block_rows):
     data_dir = request.getfixturevalue(tables)
@@ -96,12 +130,28 @@ def test_running_stock_equals_posting_one_at_a_time(request, spark, tables, bloc
     assert rows(found) == sorted(post_one_at_a_time(data_dir))
 
 
+def test_only_lines_on_contested_shelves_are_played(make_books):
+    books = make_books(
+        store_map=[{"warehouse": "W1"}, {"warehouse": "W2"}],
+        erp_stock=[stock("plenty", W1=3), stock("elsewhere", W2=3), stock("scarce", W1=2)],
+        sales_ledger=[
+            {"txn_key": f"{sku} {n}", "sku": sku}
+            for sku in ("plenty", "elsewhere", "scarce", "nowhere")
+            for n in range(3)
+        ],
+    )
+    ruled = allocation.assign_rules(sync.pending_lines(books), books["store_map"], SETTINGS)
+    options = running_stock.graded_options(ruled, sync.read_stock(books))
+    assert rows(running_stock.contested_options(options), "sku", "shelf") == [("scarce", "W1")] * 3
+
+
 def test_a_transaction_larger_than_a_block_is_still_all_or_nothing(make_books):
     books = make_books(
         store_map=[{"warehouse": "W"}],
         erp_stock=[stock(W=20)],
         sales_ledger=[
             *({"txn_key": "1 short", "line_no": n, "qty": 21 if n == 29 else 1} for n in range(30)),
+            {"txn_key": "4 comes back", "is_return": True},
             *({"txn_key": "2 overdraws", "line_no": n} for n in range(30)),
             {"txn_key": "3 too late"},
         ],
@@ -114,6 +164,7 @@ def test_a_transaction_larger_than_a_block_is_still_all_or_nothing(make_books):
         ("1 short", "no_stock", None),
         ("2 overdraws", "ready", ",".join("W" * 30)),
         ("3 too late", "no_stock", None),
+        ("4 comes back", "ready", "W"),
     ]
 
 

@@ -6,10 +6,21 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.tables import DAY, NOON, SETTINGS, accepted, refused, reopened, rows, write_table
+from tests.tables import (
+    DAY,
+    NOON,
+    SETTINGS,
+    accepted,
+    hours_later,
+    refused,
+    reopened,
+    rows,
+    write_table,
+)
 from tillbook import Books
 from tillbook.streaming import replies, sales
 from tillbook.streaming.feeds import Feed, replay
+from tillbook.streaming.runner import LiveTable
 
 TILL = [{"warehouse": "W1"}]
 WEEKS_AGO = NOON - timedelta(weeks=3)
@@ -70,6 +81,24 @@ def test_a_transactions_tenders_all_load_once_across_restarts(make_books, arrive
     assert rows(books["store_payments"], "amount") == [(1,), (5,), (10,)]
 
 
+def test_tenders_wait_for_their_day_to_end_and_for_their_ticket(make_books, add_rows, arrive):
+    today = {"business_date": SETTINGS.run_date, "amount": 1}
+    books = make_books(
+        pos_lines=[{}, {"transaction_id": 2, "seq": 2}], sales_ledger=[{"sold_at": SETTINGS.run_at}]
+    )
+    feed = arrive("pos_tenders", today, {"transaction_id": 2, "amount": 2})
+    books = resume(sales.load_payments, books, feed, SETTINGS)
+    assert books["store_payments"].isEmpty()
+
+    add_rows(books, sales_ledger=[{"ledger_id": 2, "txn_key": "late", "seq": 2}])
+    arrive("pos_tenders", today)
+    past_midnight = iter([SETTINGS.run_at, hours_later(24).run_at]).__next__
+    books = resume(sales.load_payments, books, feed, SETTINGS, None, past_midnight)
+    loaded = [(1, hours_later(24).run_at), (2, SETTINGS.run_at)]
+    assert rows(books["store_payments"], "amount", "created_at") == loaded
+    assert books["early_tenders"].isEmpty() and books["unmatched_tenders"].isEmpty()
+
+
 def test_late_lines_correct_their_own_day(make_books, arrive):
     books = make_books()
     old = {"transaction_id": 2, "item_line_id": 1, "sold_at": WEEKS_AGO}
@@ -77,7 +106,9 @@ def test_late_lines_correct_their_own_day(make_books, arrive):
     refund = {**old, "item_line_id": 2, "item_action": "RETURN", "amount": -4}
     feed = arrive("pos_lines", old, refund)
     books = resume(sales.total_store_days, books, feed, SETTINGS)
-    assert rows(books["store_day_totals"], "business_date", "line_count", "sold", "returned") == [
+    assert rows(books["store_day_totals"], "batch_id") == [(0,), (0,), (1,)]
+    totals = sales.STORE_DAY_TOTALS.read(books)
+    assert rows(totals, "business_date", "line_count", "sold", "returned") == [
         (WEEKS_AGO.date(), 2, 10, 4),
         (DAY, 1, 10, 0),
     ]
@@ -94,12 +125,30 @@ def test_a_pair_is_written_once_whichever_side_comes_first(make_books, arrive):
     assert rows(pairs, "transaction_id", "business_date") == [(1, DAY + timedelta(1)), (2, DAY)]
 
 
+def test_one_uploads_many_tenders_spread_over_state_partitions(make_books, arrive):
+    tenders = arrive("pos_tenders", *({"amount": amount} for amount in range(80)))
+    books = resume(sales.pair_tenders, make_books(), arrive("pos_lines", {}), tenders)
+    pairs = sales.paired_tenders(books)
+    per_task = [size for (size,) in rows(pairs.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(per_task) == 80 and max(per_task) < 50
+
+
+def test_a_live_table_drops_superseded_rows_now_and_then(spark, make_books):
+    books, table = make_books(), LiveTable("store_day_totals", ["store"], compact_every=3)
+    blank, stored = books[table.name].drop("batch_id"), []
+    for batch_id in range(4):
+        batch = spark.sql(f"SELECT 'a' store, {batch_id} line_count").unionByName(blank, True)
+        books.commit(*table.change(books, batch, batch_id))
+        stored.append(books[table.name].count())
+    assert stored == [1, 2, 1, 2] and rows(table.read(books), "line_count") == [(3,)]
+
+
 def test_a_late_success_overturns_a_failure(make_books, arrive):
     books = resume(replies.track_requests, make_books(), arrive("erp_responses", refused("no")))
-    assert rows(books["request_states"], "state", "error") == [("failed", "no")]
+    assert rows(replies.REQUEST_STATES.read(books), "state", "error") == [("failed", "no")]
     feed = arrive("erp_responses", refused("no"), accepted(7, received_at=WEEKS_AGO))
     books = resume(replies.track_requests, books, feed)
-    (state,) = rows(books["request_states"])
+    (state,) = rows(replies.REQUEST_STATES.read(books))
     assert state == ("document", "1T1", 2, 1, "posted", WEEKS_AGO, 7, None)
 
 

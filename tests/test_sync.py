@@ -7,7 +7,17 @@ from decimal import Decimal
 
 import pytest
 
-from tests.tables import NOON, SETTINGS, accepted, logged, refused, reopened, rows, stock
+from tests.tables import (
+    NOON,
+    SETTINGS,
+    accepted,
+    hours_later,
+    logged,
+    refused,
+    reopened,
+    rows,
+    stock,
+)
 from tillbook.operators import documents
 from tillbook.plans import recording, sync
 from tillbook.sources import files
@@ -16,10 +26,6 @@ TILL = [{"warehouse": "W1"}, {"warehouse": "W2"}]
 STATE = ("sales_ledger", "delivery_errors", "outbox")
 
 
-def hours_later(hours):
-    return replace(SETTINGS, run_at=SETTINGS.run_at + timedelta(hours=hours))
-
-
 def test_ingest_loads_each_new_line_once_and_counts_the_rest(make_books):
     ticket = {"store": "01", "ticket": 9, "grand_amount": "12.5", "net_amount": 10}
     books = make_books(
@@ -163,6 +169,85 @@ def test_a_sale_is_short_then_restocked_then_refused_then_posted(make_books):
     assert books["delivery_errors"].isEmpty()
 
 
+def test_a_second_sync_writes_no_finished_line_again(spark, make_books):
+    def last_written(table):
+        return rows(spark.read.parquet(books.folders(table)[-1]), "txn_key")
+
+    books = make_books(
+        store_map=TILL,
+        sales_ledger=[
+            {"txn_key": "posted", "doc_num": 7},
+            {"txn_key": "stale error", "doc_num": 8},
+            {"txn_key": "waiting", "sku": "SVC"},
+        ],
+        delivery_errors=[{"txn_key": "stale error", "message": "x"}],
+    )
+    sync.sync_sales(books, SETTINGS)
+    assert last_written("ledger_archive") == [("posted",)]
+    sync.sync_sales(books, hours_later(1))
+    assert last_written("ledger_archive") == []
+    assert last_written("sales_ledger") == [("stale error",), ("waiting",)]
+    assert books.ledger().count() == 3
+
+
+def test_with_running_stock_the_last_unit_goes_out_once(make_books):
+    lines = [{"seq": n, "transaction_id": n, "sold_at": NOON + timedelta(n)} for n in range(1, 6)]
+    lines[3]["item_action"] = "RETURN"
+    books = make_books(store_map=TILL, erp_stock=[stock(W1=1, W2=1)], pos_lines=lines)
+    report = sync.sync_running_stock(books, SETTINGS)
+    assert report.columns[4:7] == ["outcome", "warehouses", "line_count"]
+    assert rows(report, "txn_key", "outcome", "warehouses", "goods_total") == [
+        ("1T1", "ready", "W1", 10),
+        ("1T2", "ready", "W2", 10),
+        ("1T3", "no_stock", None, None),
+        ("1T4", "ready", "W1", 10),
+        ("1T5", "ready", "W1", 10),
+    ]
+    stored = rows(books.ledger(), "seq", "doc_num", "warehouse")
+    assert stored[:3] == [(1, None, "W1"), (2, None, "W2"), (3, -1, None)]
+    assert rows(books["delivery_errors"], "txn_key") == [("1T3",)]
+    bodies = dict(rows(books["outbox"], "txn_key", "body"))
+    assert len(bodies) == 4 and '"WarehouseCode":"W2"' in bodies["1T2"]
+
+    sync.sync_running_stock(books, hours_later(1))
+    assert books["outbox"].count() == 4, "a unit that is already on its way was promised again"
+
+
+def test_the_stages_alone_store_what_they_report(make_books):
+    def fresh_books():
+        return make_books(
+            store_map=TILL,
+            erp_stock=[stock(W2=1)],
+            sales_ledger=[
+                {"txn_key": "short"},
+                {"txn_key": "short", "line_no": 2, "qty": 5},
+                {"txn_key": "levy", "sku": "FEE"},
+                {"txn_key": "posted", "doc_num": 7, "doc_entry": 8},
+                {"txn_key": "refused", "doc_num": -1, "qty": 2},
+                {"txn_key": "accepted", "doc_num": -1},
+            ],
+            delivery_errors=[{"txn_key": key, "message": "old"} for key in ("refused", "accepted")],
+            erp_responses=[refused("no", txn_key="refused"), accepted(9, txn_key="accepted")],
+        )
+
+    books = fresh_books()
+    before = rows(books.ledger().drop("warehouse"))
+    sync.save_warehouses(books, SETTINGS)
+    assert rows(books.ledger().drop("warehouse")) == before
+    assert rows(books.ledger().dropna(subset="warehouse"), "ledger_id", "warehouse") == [(1, "W2")]
+
+    books = fresh_books()
+    sync.route_errors(books, SETTINGS)
+    marks = rows(books.ledger(), "ledger_id", "doc_num", "doc_entry")
+    assert marks[:4] == [(1, None, None), (2, -1, None), (3, -2, 0), (4, 7, 8)]
+    recording.upsert_errors(books, SETTINGS)
+    assert rows(books.ledger(), "ledger_id", "doc_num", "doc_entry") == marks
+    assert rows(books["delivery_errors"], "txn_key", "line_no", "qty", "message", "created_at") == [
+        ("refused", 1, 2, "[ERP Error] no", SETTINGS.run_at),
+        ("short", 2, 5, "[Insufficient Inventory] Not enough in any of: W1, W2", SETTINGS.run_at),
+    ]
+
+
 def test_without_a_store_map_a_sync_does_nothing(make_books):
     errors = [{"message": "[ERP Error]"}]
     books = make_books(pos_lines=[{}], sales_ledger=[{}], delivery_errors=errors)

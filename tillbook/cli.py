@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import run_time
 from tillbook.functions.ledger import ERROR_TAGS
-from tillbook.operators import outbox
-from tillbook.plans import close, invoicing, maintenance, recording, sync
+from tillbook.plans import close, exchange, invoicing, late_lines, maintenance, recording, sync
+from tillbook.plans.runs import INHERITED_ID
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
 from tillbook.settings import Settings
@@ -30,6 +30,7 @@ JOBS = {
     job.__name__: job
     for job in (
         sync.sync_sales,
+        sync.sync_running_stock,
         sync.ingest_pos_lines,
         sync.recheck_stock,
         sync.release_posting_errors,
@@ -37,6 +38,7 @@ JOBS = {
         recording.resume_sync,
         invoicing.invoice_days,
         invoicing.load_payments,
+        invoicing.pay_new_invoices,
         invoicing.settle_unpaid,
         recording.record_invoice_results,
         recording.record_payments,
@@ -90,11 +92,15 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 
 def _outbox(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
-    books = Books(spark, args.source, args.state)
-    requests = outbox.unanswered(books["outbox"], books["erp_responses"])
+    requests = exchange.to_send(Books(spark, args.source, args.state), args.worklists_only)
     requests.write.partitionBy("endpoint").json(args.output)
 
 
+def _release(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+    reviewed = spark.createDataFrame([(key,) for key in args.txn_keys], "txn_key string")
+    recording.release_reviewed(Books(spark, args.source, args.state), reviewed)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     query = all_queries()[args.name]
     result = query(spark, args.source, **_settings_for(query, settings))
@@ -113,20 +119,28 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 def _close(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     books = Books(spark, args.source, args.state)
-    started = datetime.now()
-    progress = close.daily_close(
-        books,
-        settings,
-        resolve_name(args.gateway),
-        clock=lambda: settings.run_at + (datetime.now() - started),
-    )
-    progress.groupBy("stage").count().orderBy("stage").show()
+    gateway, clock = _gateway(books, args), settings.running_clock()
+    days = close.daily_close(books, settings, gateway, clock, args.patience)
+    days.groupBy("stage", "waits_for").count().orderBy("stage", "waits_for").show(200)
+
+
+def _late_lines(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    books = Books(spark, args.source, args.state)
+    sent = late_lines.post_late_lines(books, settings, _gateway(books, args))
+    sent.groupBy("outcome").count().orderBy("outcome").show()
+
+
+def _gateway(books: Books, args: argparse.Namespace) -> exchange.Gateway:
+    return resolve_name(args.gateway)(books)
 
 
 def _import_table(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
     source = DatabaseTable(**json.loads(Path(args.connection).read_text(encoding="utf-8")))
     rows = read_database(spark, args.table, source)
-    Books(spark, args.source, args.state).commit(replace={args.table: rows})
+    # All lines of an imported ledger are inherited, whatever was loaded before.
+    notes = {INHERITED_ID: None} if args.table == "sales_ledger" else {}
+    emptied = {"ledger_archive": rows.limit(0)} if args.table == "sales_ledger" else {}
+    Books(spark, args.source, args.state).commit({args.table: rows, **emptied}, notes=notes)
 
 
 def _import_extracts(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
@@ -160,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(jobs=[default])
 
     sync_modes = {
+        "--running-stock": "sync_running_stock",
         "--ingest-only": "ingest_pos_lines",
         "--backfill-entries": "backfill_doc_entry",
         "--backfill-tickets": "backfill_ticket_no",
@@ -173,9 +188,18 @@ def _parser() -> argparse.ArgumentParser:
 
     unsent = command("outbox", _outbox, "export the requests that still await an answer")
     unsent.add_argument("--output", required=True, help="new folder, with a subfolder per endpoint")
+    unsent.add_argument("--worklists-only", action="store_true", help="what a restart found safe")
+
+    release = command("release", _release, "let transactions that are under review be sent")
+    release.add_argument("txn_keys", nargs="+", metavar="TXN_KEY")
 
     closing = command("close", _close, "post, invoice and pay through a gateway to the ERP")
-    closing.add_argument("--gateway", required=True, metavar="MODULE:FUNCTION")
+    about = "how many sendings in a row may get nothing accepted"
+    closing.add_argument("--patience", type=int, default=close.PATIENCE, help=about)
+    late = command("late-lines", _late_lines, "post lines that came after their transaction")
+    for sub in (closing, late):
+        about = "called with the books, it gives the gateway"
+        sub.add_argument("--gateway", required=True, metavar="MODULE:NAME", help=about)
 
     names = sorted(all_queries())
     query = command("query", _query, "get a report, or try a job without keeping its changes")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import DAY_KEY, FAILED, error_message, is_posted, is_unposted
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import first_label
-from tillbook.operators.keyed import first_per, flag_keys, lookup
+from tillbook.operators.keyed import except_keys, first_per, flag_keys, lookup, only_keys
 from tillbook.sources.erp import read_replies
 
 # Kinds that are requested per transaction, and kinds that are requested per day key.
@@ -35,7 +35,8 @@ def request_replies(erp_responses: DataFrame, *kinds: str) -> DataFrame:
 
 def answer() -> Column:
     """Aggregate: a struct of the earliest success, or else of the latest failure."""
-    reply = F.struct("received_at", "response_id", "succeeded", "doc_num", "doc_entry", "error")
+    outcome = ["succeeded", "timed_out", "doc_num", "doc_entry", "error"]
+    reply = F.struct("received_at", "response_id", *outcome)
     return F.coalesce(F.min(F.when(F.col("succeeded"), reply)), F.max(reply))
 
 
@@ -54,10 +55,43 @@ def day_answers(erp_responses: DataFrame, *kinds: str) -> DataFrame:
     return _answers(request_replies(erp_responses, *kinds), [*DAY_KEY, "doc_kind"])
 
 
-def answered_lines(ledger: DataFrame, erp_responses: DataFrame) -> DataFrame:
-    """Unposted lines whose transaction has an answer, with the ids and the `message` it gives."""
-    unposted = ledger.where(is_unposted())
-    lines = lookup(unposted, document_answers(erp_responses), ["txn_key"], "inner")
+def unrecorded(erp_responses: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The replies that are not `used_up`, less those that only report such a document again."""
+    fresh = except_keys(erp_responses, recorded, ["response_id"])
+    document = ["txn_key", "doc_kind", "doc_entry"]
+    echoes = only_keys(request_replies(fresh, *DOCUMENT_KINDS), recorded, document)
+    return except_keys(fresh, echoes, ["response_id"])
+
+
+def used_up(erp_responses: DataFrame, outbox: DataFrame) -> DataFrame:
+    """The replies to deliveries and returns, with their transaction's number of `sendings` so far.
+
+    A transaction may get further documents, so once recorded such a reply must answer nothing else.
+    """
+    sendings = outbox.groupBy("txn_key").agg(F.max("attempt").alias("sendings"))
+    return lookup(request_replies(erp_responses, *DOCUMENT_KINDS), sendings, ["txn_key"])
+
+
+def answered_lines(
+    ledger: DataFrame, erp_responses: DataFrame, outbox: DataFrame, inherited_id: int | None
+) -> DataFrame:
+    """Unposted lines that have an answer, with the ids and the `message` it gives.
+
+    An answer is about the lines that had been sent when it came: those of the outbox's requests,
+    and those up to `inherited_id`, which were in the ledger before any load and may have been sent
+    another way. None means that nothing was ever loaded.
+    """
+    answers = document_answers(erp_responses)
+    lines = lookup(ledger.where(is_unposted()), answers, ["txn_key"], "inner")
+    if inherited_id is not None:
+        sent = (
+            lookup(outbox, answers, ["txn_key"], "inner")
+            .where(F.col("queued_at") <= F.col("answer.received_at"))
+            .groupBy("txn_key")
+            .agg(F.max("last_ledger_id").alias("last_sent"))
+        )
+        was_sent = F.col("ledger_id") <= F.greatest("last_sent", F.lit(inherited_id))
+        lines = lookup(lines, sent, ["txn_key"]).where(was_sent).drop("last_sent")
     return lines.withColumns(
         {
             "succeeded": F.col("answer.succeeded"),
@@ -69,12 +103,13 @@ def answered_lines(ledger: DataFrame, erp_responses: DataFrame) -> DataFrame:
 
 
 def unfinished_transactions(
-    ledger: DataFrame, errors: DataFrame, erp_responses: DataFrame
+    ledger: DataFrame, errors: DataFrame, erp_responses: DataFrame, recorded: DataFrame
 ) -> DataFrame:
     """The `action` that finishes each transaction with unposted lines without posting it twice.
 
     record: the ERP accepted it. hold: it is in quarantine. quarantine: the ERP only refused it.
-    review: part of it is posted though no reply says so. send: nothing is known against it.
+    review: part of it is posted though no reply, not even a `recorded` one, says so. send: nothing
+    is known against it.
     """
     transactions = (
         ledger.groupBy("txn_key")
@@ -89,9 +124,11 @@ def unfinished_transactions(
         (F.col("answer.succeeded"), "record"),
         (F.col("quarantined"), "hold"),
         (F.isnotnull("answer"), "quarantine"),
-        (F.col("partly_posted"), "review"),
+        (F.col("partly_posted") & ~F.col("explained"), "review"),
         otherwise="send",
     )
+    documents = recorded.where(F.isnotnull("doc_entry"))
+    transactions = flag_keys(transactions, documents, ["txn_key"], "explained")
     return flag_keys(transactions, errors, ["txn_key"], "quarantined").select(
         "txn_key",
         "unposted_lines",

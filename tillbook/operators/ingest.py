@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import pos
+from tillbook.functions.ledger import LINE_KEY
 from tillbook.functions.pos import POS_LINE_ID
 from tillbook.functions.text import first_label
 from tillbook.operators import tills
-from tillbook.operators.keyed import except_keys, first_per, flag_keys, lookup
+from tillbook.operators.keyed import except_keys, flag_keys, lookup
 from tillbook.settings import Settings
 from tillbook.sources import schemas
 
@@ -45,35 +46,61 @@ def unseen_lines(pos_lines: DataFrame, ledger: DataFrame, settings: Settings) ->
     return except_keys(eligible_lines(pos_lines, settings), loaded_keys(ledger), load_key())
 
 
-def screen_unseen(
-    unseen: DataFrame, store_map: DataFrame, settings: Settings, order: Sequence[str] = SALE_ORDER
+def screen_history(
+    pos_lines: DataFrame, ledger: DataFrame, store_map: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Give unseen lines a `disposition`: new, excluded or unmapped.
+    """Decide on every line that the POS has ever written; see `_screen` for the result.
 
-    A refused line appears once, however many copies it has. A new line appears once per ledger
-    key, as the first of its uploads by `order`.
+    Nearly all of them are loaded already, so this reads only the columns that decide, and folds
+    the loaded lines into one row as soon as it has counted them. `with_details` fetches the rest.
     """
-    refusal = first_label(*_refusals(settings))
-    screened = _with_company(unseen, store_map).withColumns(
-        {
-            **load_key(),
-            "disposition": F.coalesce(refusal, F.lit("new")),
-            "refused_line": F.when(refusal.isNotNull(), F.struct(*POS_LINE_ID)),
-        }
+    deciding = [*SALE_ORDER, *LINE_KEY, "store", "drawer", "trans_type", "excluded"]
+    offered = _offered(pos_lines, settings).select(*deciding)
+    unseen = F.when(~F.col("loaded"), F.struct(*deciding)).alias("unseen")
+    lines = (
+        flag_keys(offered, loaded_keys(ledger), LINE_KEY, "loaded")
+        .select(*POS_LINE_ID, unseen)
+        .distinct()
+        .groupBy("unseen")
+        .agg(F.count("*").alias("total"))
     )
-    needed = screened.drop("view_type", "raw_line_no", "inventory_location", "txn_category")
-    kept = first_per(needed, ["txn_key", "line_no", "refused_line"], order).drop("refused_line")
-    return kept if settings.batch_size is None else _limit_new(kept, settings.batch_size)
+    screened = _screen(lines.select("unseen.*", "total"), store_map, SALE_ORDER)
+    return screened if settings.batch_size is None else _limit_new(screened, settings.batch_size)
+
+
+def with_details(screened: DataFrame, pos_lines: DataFrame) -> DataFrame:
+    """The POS rows of the new lines among the stored result of `screen_history`.
+
+    Upload ids grow with time, so their range lets the scan skip the history.
+    """
+    new = screened.where(F.col("disposition") == "new").select(*POS_LINE_ID, "company_id")
+    lowest, highest = new.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    recent = pos_lines.where(F.col("transaction_id").between(lowest, highest))
+    return lookup(recent, new, POS_LINE_ID, "inner").dropDuplicates(POS_LINE_ID)
+
+
+def new_arrivals(
+    arrivals: DataFrame, ledger: DataFrame, store_map: DataFrame, settings: Settings
+) -> DataFrame:
+    """The new lines of one batch of a stream; of several uploads, the first to arrive.
+
+    Only those keys of the ledger that the batch has go through a shuffle.
+    """
+    offered = _offered(arrivals, settings)
+    loaded = lookup(loaded_keys(ledger), offered.select(*LINE_KEY), LINE_KEY, "left_semi")
+    unseen = except_keys(offered, loaded, LINE_KEY).withColumn("total", F.lit(1))
+    return _screen(unseen, store_map, POS_LINE_ID).where(F.col("disposition") == "new")
 
 
-def to_ledger_lines(screened: DataFrame) -> DataFrame:
-    """The new ones among screened lines that have been given a ledger_id, in the ledger layout."""
+def to_ledger_lines(new_lines: DataFrame) -> DataFrame:
+    """POS lines with their company_id in the layout of the ledger, still without a ledger_id."""
 
     def original(column: str, default: str) -> Column:
         return F.coalesce(F.when(pos.is_refund(), F.col(column)), F.lit(default))
 
-    lines = screened.where(F.col("disposition") == "new").withColumns(
+    lines = new_lines.withColumns(
         {
+            "ledger_id": F.lit(None),
             "txn_key": pos.pos_key(),
             "void_flag": F.lit(0),
             "is_return": pos.is_refund(),
@@ -90,14 +117,11 @@ def to_ledger_lines(screened: DataFrame) -> DataFrame:
     return schemas.conform(lines, "sales_ledger")
 
 
-def ingest_counts(pos_lines: DataFrame, screened: DataFrame, settings: Settings) -> DataFrame:
-    """Rows of (outcome, total) that add up to the distinct eligible lines per disposition.
-
-    Every eligible line that was not screened is a duplicate, so the ledger is not read again.
-    """
-    offered = eligible_lines(pos_lines, settings).select(*POS_LINE_ID).distinct()
-    return offered.selectExpr("'duplicate' AS outcome", "1L AS total").unionByName(
-        screened.selectExpr("stack(2, disposition, 1L, 'duplicate', -1L) AS (outcome, total)")
+def ingest_counts(screened: DataFrame) -> DataFrame:
+    """Rows of (outcome, total) that add up to the distinct eligible lines per disposition."""
+    repeats = "IF(disposition IN ('new', 'postponed'), total - 1, 0)"
+    return screened.selectExpr(
+        f"stack(2, disposition, total - {repeats}, 'duplicate', {repeats}) AS (outcome, total)"
     )
 
 
@@ -111,7 +135,7 @@ def classify_lines(
     reason = first_label(
         *((~passed, failure) for failure, passed in pos.eligibility_tests(settings).items()),
         (F.col("loaded"), "duplicate"),
-        *_refusals(settings),
+        *_refusals(pos.breaks_duty_rule(settings)),
     )
     lines = (
         checked.withColumns({**load_key(), "reason": reason})
@@ -145,12 +169,36 @@ def oldest_batch(pos_lines: DataFrame, size: int, settings: Settings) -> DataFra
     )
 
 
+def _offered(pos_lines: DataFrame, settings: Settings) -> DataFrame:
+    added = {**load_key(), "excluded": pos.breaks_duty_rule(settings)}
+    return eligible_lines(pos_lines, settings).withColumns(added)
+
+
+def _screen(lines: DataFrame, store_map: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give rows that each stand for a `total` of lines a `disposition`, and add their totals up.
+
+    Each new ledger key keeps a row, its first by `order`. Excluded lines, unmapped lines and
+    duplicates, which come without a key, leave one row each.
+    """
+    disposition = first_label(
+        (F.isnull("txn_key"), "duplicate"), *_refusals(F.col("excluded")), otherwise="new"
+    )
+    mapped = _with_company(lines, store_map)
+    line = F.struct(*mapped.drop("total").columns)
+    return (
+        mapped.withColumn("disposition", disposition)
+        .groupBy("disposition", F.when(F.col("disposition") == "new", F.struct(*LINE_KEY)))
+        .agg(F.min_by(line, F.struct(*order)).alias("first"), F.sum("total").alias("total"))
+        .select("disposition", "total", "first.*")
+    )
+
+
 def _with_company(lines: DataFrame, store_map: DataFrame) -> DataFrame:
     return lookup(lines, tills.accounts(store_map, "company_id"), tills.till_key("trans_type"))
 
 
-def _refusals(settings: Settings) -> list[tuple[Column, str]]:
-    return [(pos.breaks_duty_rule(settings), "excluded"), (F.isnull("company_id"), "unmapped")]
+def _refusals(is_excluded: Column) -> list[tuple[Column, str]]:
+    return [(is_excluded, "excluded"), (F.isnull("company_id"), "unmapped")]
 
 
 def _limit_new(screened: DataFrame, size: int) -> DataFrame:

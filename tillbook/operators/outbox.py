@@ -10,9 +10,10 @@ from tillbook.functions.text import as_column, first_label
 from tillbook.operators import answers, invoices, payments
 from tillbook.operators.answers import REQUEST_KEY
 from tillbook.operators.invoices import GROUP_KEY
-from tillbook.operators.keyed import lookup
+from tillbook.operators.keyed import except_keys, first_per, lookup
+from tillbook.operators.ordered import even_slices
 from tillbook.settings import Settings
-from tillbook.sources import erp
+from tillbook.sources.bodies import with_body_fields
 
 # Where the ERP takes each kind of request.
 ENDPOINTS = {
@@ -61,7 +62,7 @@ def document_requests(documents: DataFrame, settings: Settings) -> DataFrame:
             ),
         ),
     )
-    return documents.select("doc_kind", "txn_key", body.alias("body"))
+    return documents.select("doc_kind", "txn_key", "last_ledger_id", body.alias("body"))
 
 
 def invoice_requests(documents: DataFrame, settings: Settings) -> DataFrame:
@@ -107,6 +108,25 @@ def invoice_requests(documents: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def rendered_pieces(documents: DataFrame) -> DataFrame:
+    """The base lines of drafted documents as JSON text, per group and even slice of line order.
+
+    A request has to end up as one string. This spreads the work of a busy account, so that the
+    last step only joins a few pieces of text.
+    """
+    rendered = F.transform(
+        "open_lines",
+        lambda number: _json(BaseType=invoices.base_type(), BaseEntry="doc_entry", BaseLine=number),
+    )
+    sliced = even_slices(documents.drop("expenses"), [*GROUP_KEY, *LINE_ORDER], "slice")
+    return sliced.groupBy(*GROUP_KEY, "slice").agg(
+        F.array_join(_in_order(F.array_join(rendered, ","), *LINE_ORDER), ",").alias("lines"),
+        F.sum(F.array_size("open_lines")).alias("line_count"),
+        first_line("doc_entry", "branch_id").alias("first"),
+        F.max(F.struct(*LINE_ORDER, "doc_entry")).alias("last"),
+    )
+
+
 def payment_requests(payable: DataFrame) -> DataFrame:
     """Add the doc_kind and the request `body` to planned payments."""
     cash = F.get(payments.entries_of("cash"), 0)
@@ -141,44 +161,59 @@ def payment_requests(payable: DataFrame) -> DataFrame:
     return payable.withColumns({"doc_kind": F.lit("payment"), "body": body})
 
 
-def enqueue(
-    requests: DataFrame, outbox: DataFrame, erp_responses: DataFrame | None, settings: Settings
+def first_attempts(requests: DataFrame, outbox: DataFrame, settings: Settings) -> DataFrame:
+    """The outbox rows for `requests` while nothing has ever been queued."""
+    rows = _as_outbox_rows(requests, outbox).withColumn("attempt", F.lit(1))
+    return _stamped(rows, settings).select(*outbox.columns)
+
+
+def next_attempts(
+    requests: DataFrame,
+    outbox: DataFrame,
+    replies: DataFrame,
+    recorded: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """The outbox rows to append for `requests`, so that none is ever in flight twice.
 
-    A request that is in the outbox already is queued again only if the ERP has refused it since
-    and has never accepted it. Its id depends on nothing but its key and the attempt's number.
-    `erp_responses` may be None while the outbox is empty.
+    A request that the `replies`, which are not yet `recorded`, accept is not queued. One that is in
+    the outbox is queued again only if it has failed since. After a refusal that is a new request.
+    After a timeout it is the old one, id and all, because the ERP may have booked it.
     """
-    rows = requests.unionByName(outbox.limit(0), allowMissingColumns=True)
-    rows = rows.withColumns({**answers.request_key(), "attempt": F.lit(1)})
-    if erp_responses is not None:
-        rows = (
-            rows.join(_history(outbox, erp_responses, settings), REQUEST_KEY, "left")
-            .where(F.isnull("attempts") | F.col("refused"))
-            .withColumn("attempt", or_zero("attempts") + 1)
-        )
-    request_id = F.sha2(F.concat_ws("|", *REQUEST_KEY, F.col("attempt").cast("string")), 256)
-    return rows.withColumns(
-        {"request_id": request_id, "queued_at": run_time(settings), "endpoint": endpoint()}
-    ).select(*outbox.columns)
-
-
-def unanswered(outbox: DataFrame, erp_responses: DataFrame) -> DataFrame:
-    """The outbox rows to send now: never accepted, and without a reply since they were queued."""
-    settled = F.col("answer.succeeded") | (F.col("answer.received_at") >= F.col("queued_at"))
-    rows = outbox.withColumns(answers.request_key())
+    sent = ["request_id", "doc_kind", "last_ledger_id", "body"]
+    last = _latest(outbox).select(*REQUEST_KEY, F.struct(*outbox.columns).alias("last"))
+    earlier = recorded.groupBy("txn_key").agg(F.max("sendings").alias("sendings"))
+    rows = lookup(_as_outbox_rows(requests, outbox), earlier, ["txn_key"])
+    rows = lookup(lookup(rows, last, REQUEST_KEY), answers.request_answers(replies), REQUEST_KEY)
+    answered_at = F.col("answer.received_at")
+    failed = (answered_at >= F.col("last.queued_at")) & (answered_at < run_time(settings))
+    repeated = F.when(F.col("answer.timed_out"), F.col("last"))
+    due = rows.where(~F.col("answer.succeeded").eqNullSafe(True) & (F.isnull("last") | failed))
+    attempt = or_zero(F.greatest("last.attempt", "sendings")) + 1
+    due = due.withColumns({"attempt": attempt} | {n: F.coalesce(repeated[n], n) for n in sent})
+    return _stamped(due, settings).select(*outbox.columns)
+
+
+def open_requests(outbox: DataFrame, replies: DataFrame) -> DataFrame:
+    """The latest row of each request that isn't accepted, and whether that attempt has `failed`."""
+    failed = (F.col("answer.received_at") >= F.col("queued_at")).eqNullSafe(True)
     return (
-        lookup(rows, answers.request_answers(erp_responses), REQUEST_KEY)
-        .where(~settled.eqNullSafe(True))
-        .select(*outbox.columns)
+        lookup(_latest(outbox), answers.request_answers(replies), REQUEST_KEY)
+        .where(~F.col("answer.succeeded").eqNullSafe(True))
+        .select(*outbox.columns, failed.alias("failed"))
     )
 
 
+def without_accepted(outbox: DataFrame, replies: DataFrame) -> DataFrame:
+    """The outbox less every attempt at the requests that `replies` accept."""
+    successes = answers.request_replies(replies).where("succeeded")
+    return except_keys(outbox, successes, answers.request_key())
+
+
 def sent_documents(outbox: DataFrame) -> DataFrame:
-    """The queued deliveries and returns, with counts and totals read from their bodies."""
+    """Each transaction's latest request, with counts and totals read from its body."""
     queued = outbox.where(F.col("endpoint").isin([ENDPOINTS[k] for k in answers.DOCUMENT_KINDS]))
-    return erp.with_body_fields(queued, SENT_DOCUMENT_BODY).select(
+    return with_body_fields(_latest(queued), SENT_DOCUMENT_BODY).select(
         "txn_key",
         "endpoint",
         "request_id",
@@ -190,39 +225,33 @@ def sent_documents(outbox: DataFrame) -> DataFrame:
     )
 
 
-def _history(outbox: DataFrame, erp_responses: DataFrame, settings: Settings) -> DataFrame:
-    """Per queued request: its `attempts`, and whether the last was `refused` before this run."""
-    queued = (
-        outbox.withColumns(answers.request_key())
-        .groupBy(*REQUEST_KEY)
-        .agg(F.max("attempt").alias("attempts"), F.max("queued_at").alias("last_queued"))
-    )
-    answered = answers.request_answers(erp_responses).drop("attempts")
-    refused_at = F.when(~F.col("answer.succeeded"), F.col("answer.received_at"))
-    refused = (refused_at >= F.col("last_queued")) & (refused_at < run_time(settings))
-    return queued.join(answered, REQUEST_KEY, "left").select(
-        *REQUEST_KEY, "attempts", refused.alias("refused")
+def _as_outbox_rows(requests: DataFrame, outbox: DataFrame) -> DataFrame:
+    rows = requests.drop("request_id").unionByName(outbox.limit(0), allowMissingColumns=True)
+    return rows.select(*outbox.columns).withColumns(answers.request_key())
+
+
+def _stamped(rows: DataFrame, settings: Settings) -> DataFrame:
+    """A new request's id depends on nothing but its key and the attempt's number."""
+    new_id = F.sha2(F.concat_ws("|", *REQUEST_KEY, F.col("attempt").cast("string")), 256)
+    return rows.withColumns(
+        {
+            "request_id": F.coalesce("request_id", new_id),
+            "queued_at": run_time(settings),
+            "endpoint": endpoint(),
+        }
     )
 
 
-def _rendered_lines(documents: DataFrame) -> DataFrame:
-    """Per group, its base lines as the inside of a JSON array, with its branch and end entries.
+def _latest(outbox: DataFrame) -> DataFrame:
+    rows = outbox.withColumns({**answers.request_key(), "age": -F.col("attempt")})
+    return first_per(rows, REQUEST_KEY, ["age"]).drop("age")
 
-    A request has to end up as one string. To spread a busy account's work, its lines are rendered
-    per document and sorted per hour; the last step only joins the day's pieces of text.
-    """
-    rendered = F.transform(
-        "open_lines",
-        lambda number: _json(BaseType=invoices.base_type(), BaseEntry="doc_entry", BaseLine=number),
-    )
-    hours = documents.groupBy(*GROUP_KEY, F.hour("sold_at").alias("hour")).agg(
-        F.array_join(_in_order(F.array_join(rendered, ","), *LINE_ORDER), ",").alias("lines"),
-        F.sum(F.array_size("open_lines")).alias("line_count"),
-        first_line("doc_entry", "branch_id").alias("first"),
-        F.max(F.struct(*LINE_ORDER, "doc_entry")).alias("last"),
-    )
-    return hours.groupBy(*GROUP_KEY).agg(
-        F.array_join(_in_order(F.col("lines"), "hour"), ",").alias("lines"),
+
+def _rendered_lines(documents: DataFrame) -> DataFrame:
+    """Per group, its base lines as the inside of a JSON array, with its branch and end entries."""
+    groups = rendered_pieces(documents).groupBy(*GROUP_KEY)
+    return groups.agg(
+        F.array_join(_in_order(F.col("lines"), "slice"), ",").alias("lines"),
         F.sum("line_count").cast("int").alias("line_count"),
         F.min("first")["branch_id"].alias("branch_id"),
         F.min("first")["doc_entry"].alias("first_entry"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import DAY_KEY
 from tillbook.operators import invoices, outbox, payments, register, tenders
 from tillbook.operators.invoices import GROUP_KEY, Drafts
-from tillbook.operators.keyed import with_new_ids
+from tillbook.operators.keyed import except_keys, lookup, upsert, with_new_ids
 from tillbook.plans.runs import finish, queued, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
@@ -17,8 +17,8 @@ def invoice_days(books: Books, settings: Settings, payments_only: bool = False)
     """Load tenders, bill every complete account-day and retry the payments of earlier invoices.
 
     A new invoice's payment is only planned, because it must name the entry id that the ERP has
-    yet to give. It is queued by the first run after that answer is recorded. Returns each group's
-    status, or with `payments_only` just the payments that were loaded.
+    yet to give. It is queued by `pay_new_invoices`, or by the first run after that answer is
+    recorded. Returns each group's status, or with `payments_only` the payments that were loaded.
     """
     if payments_only:
         return load_payments(books, settings)
@@ -27,9 +27,8 @@ def invoice_days(books: Books, settings: Settings, payments_only: bool = False)
         books.spark, lambda: _new_payments(books, settings), lambda: draft_invoices(books, settings)
     )
     billed = drafts.groups.where((F.col("status") == "ready") & (F.col("doc_kind") == "invoice"))
-    owing = register.unpaid_invoices(stored).unionByName(
-        billed.select(*DAY_KEY, "branch_id"), allowMissingColumns=True
-    )
+    unpaid = _unpaid(books)
+    owing = unpaid.unionByName(billed.select(*DAY_KEY, "branch_id"), allowMissingColumns=True)
     all_payments = books["store_payments"].unionByName(added)
     planned, failures = side_by_side(
         books.spark,
@@ -51,7 +50,7 @@ def invoice_days(books: Books, settings: Settings, payments_only: bool = False)
         ],
         replace={
             "daily_invoices": register.merge_results(stored, failures, settings),
-            "planned_payments": payable.where(is_new),
+            "planned_payments": _with_plans(books, payable.where(is_new)),
         },
         append={"store_payments": added, "outbox": queued(books, requests, settings)},
     )
@@ -64,6 +63,44 @@ def invoice_days(books: Books, settings: Settings, payments_only: bool = False)
     return drafts.groups.drop("branch_id").join(first_payments, GROUP_KEY, "left")
 
 
+def pay_new_invoices(books: Books, settings: Settings) -> DataFrame:
+    """Register the invoices that the ERP has just accepted, and queue their first payments.
+
+    Tenders are loaded first. A payment goes out under the branch of its invoice's own group.
+    Returns each of these invoices with its status and, if it is ready, the request's body.
+    """
+    stored = books["daily_invoices"]
+    lines = invoices.window_lines(books.ledger(), books["store_map"], settings)
+    groups = invoices.invoice_groups(
+        invoices.base_documents(invoices.candidate_lines(lines, stored))
+    )
+    answered = register.accepted_invoices(groups, stored, books["erp_responses"])
+    added, accepted = side_by_side(
+        books.spark,
+        lambda: _new_payments(books, settings),
+        lambda: with_new_ids(answered, "invoice_id", stored),
+    )
+    status = F.when(F.isnotnull("payment_doc_num"), "already_paid").otherwise(F.col("status"))
+    planned = _plan_payments(books, accepted, books["store_payments"].unionByName(added))
+    planned = materialize(planned.withColumn("status", status))
+    requests = outbox.payment_requests(planned)
+    payable = payments.payable(requests)
+    finish(
+        books,
+        "pay_new_invoices",
+        settings,
+        [*_load_tallies(added), tally("first_payments", planned, "status")],
+        replace={
+            "daily_invoices": register.merge_results(stored, accepted, settings),
+            "planned_payments": _with_plans(books, payable),
+        },
+        append={"store_payments": added, "outbox": queued(books, payable, settings)},
+    )
+    body = F.when(F.col("status") == "ready", F.col("body")).alias("body")
+    figures = ["doc_num", "doc_entry", "branch_id", "tender_count", "total"]
+    return requests.select(*DAY_KEY, *figures, "status", body)
+
+
 def load_payments(books: Books, settings: Settings) -> DataFrame:
     """Append the window's tenders of transactions that have no payment yet, and return them."""
     added = _new_payments(books, settings)
@@ -97,8 +134,7 @@ def build_invoices(books: Books, settings: Settings) -> DataFrame:
 
 def plan_unpaid(books: Books) -> DataFrame:
     """The payment of each posted invoice that has none. Nothing is changed."""
-    unpaid = register.unpaid_invoices(books["daily_invoices"])
-    return _plan_payments(books, unpaid, books["store_payments"])
+    return _plan_payments(books, _unpaid(books), books["store_payments"])
 
 
 def settle_unpaid(books: Books, settings: Settings) -> DataFrame:
@@ -128,8 +164,23 @@ def _new_payments(books: Books, settings: Settings) -> DataFrame:
     return with_new_ids(tenders.to_payments(matched, settings), "payment_id", stored)
 
 
+def _unpaid(books: Books) -> DataFrame:
+    unpaid = register.unpaid_invoices(books["daily_invoices"])
+    return register.with_planned_branch(unpaid, books["planned_payments"])
+
+
+def _with_plans(books: Books, payable: DataFrame) -> DataFrame:
+    """The planned_payments table with these first payments, and without those that were made."""
+    plans = books["planned_payments"]
+    paid = books["daily_invoices"].where(F.isnotnull("payment_doc_num"))
+    return upsert(except_keys(plans, paid, DAY_KEY), payable.select(*plans.columns), DAY_KEY)
+
+
 def _plan_payments(books: Books, owing: DataFrame, all_payments: DataFrame) -> DataFrame:
-    takings = payments.takings(all_payments, books.ledger(), books["store_map"])
+    """Only the payments of the owing days are read, and only their transactions looked up."""
+    dated = materialize(payments.taken_on_days_of(all_payments, owing))
+    paid_lines = lookup(books.ledger(), dated.select("txn_key"), ["txn_key"], "left_semi")
+    takings = payments.takings(dated, paid_lines, books["store_map"])
     return payments.plan_payments(owing, takings, books["tender_map"])
 
 

@@ -125,8 +125,8 @@ def upgrade_legacy_ledger(books: Books, settings: Settings) -> DataFrame:
 def archive_ledger(books: Books, settings: Settings) -> DataFrame:
     """Move finished transactions from the live ledger to its append-only archive; returns them.
 
-    Routine jobs rewrite only the live ledger, so after this their writes grow with the backlog
-    instead of with history. A transaction is finished if it has no unposted line and no error.
+    Syncs and recordings archive as they go. This does it for a ledger with a long history, in files
+    that each cover a short time. A transaction is finished if it has no unposted line and no error.
     """
     live = books["sales_ledger"]
     unposted, errors = live.where(is_unposted()), books["delivery_errors"]
@@ -138,7 +138,6 @@ def archive_ledger(books: Books, settings: Settings) -> DataFrame:
         settings,
         [tally("lines", finished, F.lit("archived"))],
         replace={"sales_ledger": only_keys(live, unfinished, ["txn_key"])},
-        # Files that each cover a short time let the invoicing window skip all older ones.
         append={"ledger_archive": finished.repartitionByRange("sold_at", "ledger_id")},
     )
     return finished

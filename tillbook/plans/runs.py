@@ -1,4 +1,4 @@
-"""What all jobs share: counters, the commit that logs them, and the outbox."""
+"""What all jobs share: counters, the commit that logs them, the outbox and the archive."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import run_time
+from tillbook.functions.ledger import LINE_KEY, is_unposted
 from tillbook.functions.text import as_column
-from tillbook.operators import outbox
+from tillbook.operators import answers, outbox
+from tillbook.operators.keyed import highest_id, lookup
 from tillbook.settings import Settings
-from tillbook.sources.books import Books, Tables
+from tillbook.sources.books import Books, Notes, Tables
+from tillbook.sources.scratch import materialize
+
+# Notes in the books: the highest ledger_id now, and the highest before the first load.
+HIGHEST_ID = "sales_ledger.highest_id"
+INHERITED_ID = "inherited_ledger_id"
 
 
 def tally(
@@ -45,13 +52,43 @@ def finish(
     tallies: Sequence[DataFrame],
     replace: Tables | None = None,
     append: Tables | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Commit a job's changes together with its counters, which go to the run_log table."""
     log = counters(tallies).withColumns({"job": F.lit(job), "run_at": run_time(settings)})
-    books.commit(replace, {**(append or {}), "run_log": log})
+    books.commit(replace, {**(append or {}), "run_log": log}, notes)
 
 
 def queued(books: Books, requests: DataFrame, settings: Settings) -> DataFrame:
     """The rows to append to the outbox so that it holds each of `requests` once."""
-    replies = books["erp_responses"] if books.folders("outbox") else None
-    return outbox.enqueue(requests, books["outbox"], replies, settings)
+    if not books.folders("outbox"):
+        return outbox.first_attempts(requests, books["outbox"], settings)
+    known = books["outbox"], open_replies(books), books["recorded_replies"]
+    return outbox.next_attempts(requests, *known, settings)
+
+
+def open_replies(books: Books) -> DataFrame:
+    """The rows of erp_responses that no recording has used up."""
+    if not books.folders("recorded_replies"):
+        return books["erp_responses"]
+    return materialize(answers.unrecorded(books["erp_responses"], books["recorded_replies"]))
+
+
+def highest_ledger_id(books: Books) -> int:
+    """The highest id in the ledger. It is scanned only if the last load left no note of it."""
+    return books.note(HIGHEST_ID) or highest_id(books.ledger(), "ledger_id").first()[0]
+
+
+def load_notes(books: Books, highest_before: int) -> Notes:
+    """What a commit that loads ledger lines must note."""
+    return {INHERITED_ID: highest_before} if books.note(INHERITED_ID) is None else {}
+
+
+def settled_lines(ledger: DataFrame, errors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that aren't unposted: those that a stale error keeps live, and the finished ones.
+
+    Routine jobs move the finished ones to the archive, so that no later run writes them again.
+    """
+    settled, keys = ledger.where(~is_unposted()), errors.select(*LINE_KEY)
+    held, finished = (lookup(settled, keys, LINE_KEY, how) for how in ("left_semi", "left_anti"))
+    return held, finished

@@ -8,11 +8,27 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import first_label
 from tillbook.operators import allocation, documents, ingest, outbox, quarantine
-from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, with_new_ids
-from tillbook.plans.runs import counters, finish, queued, tally, zeros
+from tillbook.operators.keyed import (
+    apply_changes,
+    apply_changes_within,
+    except_keys,
+    only_keys,
+    with_new_ids,
+)
+from tillbook.operators.running_stock import running_fits
+from tillbook.plans.runs import (
+    counters,
+    finish,
+    highest_ledger_id,
+    load_notes,
+    queued,
+    settled_lines,
+    tally,
+    zeros,
+)
 from tillbook.settings import Settings
 from tillbook.sources import erp
-from tillbook.sources.books import Books
+from tillbook.sources.books import Books, Notes
 from tillbook.sources.scratch import materialize, side_by_side
 
 INGEST_COUNTERS = {"ingest": ("new", "duplicate", "excluded", "unmapped")}
@@ -29,87 +45,128 @@ _NOT_POSTED = ["doc_num", "seq", "return_ticket", "return_drawer", "tax_code"]
 _MARKS = ["ledger_id", "mark AS doc_num", "entry_mark AS doc_entry"]
 
 
+class Load(NamedTuple):
+    """New ledger lines that are not committed yet, with their counters and notes."""
+
+    lines: DataFrame
+    tally: DataFrame
+    notes: Notes
+
+
 class SyncPlan(NamedTuple):
     """A sync run that has been worked out but not committed.
 
     Attributes:
-        unposted: The unposted ledger lines, new ones included, after the stock recheck.
-        settled: The other lines of the live ledger.
+        ledger: The live ledger, new lines included, after the stock recheck.
+        finished: The lines that leave the live ledger for the archive.
         errors: The quarantine without the released transactions.
         allocated: The pending lines of that state, each with its warehouse.
         outcomes: Their transactions, each with its outcome and totals.
         tallies: The run's counter increments.
-        idle: True if there is no store map, in which case all of the above is empty.
+        notes: What the commit must note.
+        idle: True if there is no store map, in which case all tables above are empty.
     """
 
-    unposted: DataFrame
-    settled: DataFrame
+    ledger: DataFrame
+    finished: DataFrame
     errors: DataFrame
     allocated: DataFrame
     outcomes: DataFrame
     tallies: list[DataFrame]
+    notes: Notes
     idle: bool
 
 
-def plan_sync(books: Books, settings: Settings) -> SyncPlan:
-    """Load, release and allocate, in that order, against one stock snapshot."""
+def plan_load(books: Books, pos_lines: DataFrame, settings: Settings) -> Load:
+    """Find the new ones among `pos_lines` and give them ledger ids."""
+    screening = ingest.screen_history(pos_lines, books.ledger(), books["store_map"], settings)
+    screened, highest = side_by_side(
+        books.spark, lambda: materialize(screening), lambda: highest_ledger_id(books)
+    )
+    lines = ingest.to_ledger_lines(ingest.with_details(screened, pos_lines))
+    return Load(
+        with_new_ids(lines, "ledger_id", highest),
+        tally("ingest", ingest.ingest_counts(screened), "outcome", "total"),
+        load_notes(books, highest),
+    )
+
+
+def plan_sync(books: Books, settings: Settings, running_stock: bool = False) -> SyncPlan:
+    """Load, release and allocate, in that order; see `sync_sales` for `running_stock`."""
     store_map = books["store_map"]
     # Without a store map every pending transaction would be quarantined as unmapped.
     idle = store_map.isEmpty()
-    pos_lines, ledger, errors = (
+    pos_lines, stored, errors = (
         books[table].where(F.lit(not idle))
         for table in ("pos_lines", "sales_ledger", "delivery_errors")
     )
-    screened, stock = side_by_side(
+    load, stock = side_by_side(
         books.spark,
-        lambda: _screen(books, pos_lines, settings),
-        lambda: materialize(_stock(books)),
+        lambda: plan_load(books, pos_lines, settings),
+        lambda: materialize(read_stock(books)),
     )
-    ledger = ledger.unionByName(ingest.to_ledger_lines(screened))
+    held, finished = settled_lines(stored, errors)
+    ledger = stored.unionByName(load.lines)
 
     rechecked = _recheck(errors, ledger, store_map, stock, settings)
     restocked = rechecked.where("released").select("txn_key")
     retryable = quarantine.retryable_transactions(errors, settings)
-    unposted, settled = _save_rechecked(ledger, rechecked)
     errors = except_keys(errors, restocked.union(retryable), ["txn_key"])
-
-    pending = materialize(allocation.pending_lines(unposted, errors).drop(*_NOT_POSTED))
-    allocated = materialize(allocation.allocate(pending, store_map, stock, settings))
-    outcomes = materialize(documents.document_totals(allocated, settings))
+    unposted, saved = ledger.where(is_unposted()), _saved_warehouses(rechecked)
+
+    pending = allocation.pending_lines(apply_changes(unposted, saved), errors).drop(*_NOT_POSTED)
+    ruled = materialize(allocation.assign_rules(pending, store_map, settings))
+    fits = running_fits(ruled, stock) if running_stock else allocation.snapshot_fits(ruled, stock)
+    allocated = materialize(allocation.with_fits(ruled, fits))
+    shown = {"warehouses": allocation.chosen_warehouses()} if running_stock else {}
+    outcomes = documents.document_totals(allocated, settings, **shown)
     tallies = [
         zeros(books.spark, SYNC_COUNTERS),
-        _ingest_tally(pos_lines, screened, settings),
+        load.tally,
         _recheck_tally(rechecked),
         tally("retry", except_keys(retryable, restocked, ["txn_key"]), F.lit("released")),
         tally("documents", outcomes, "outcome"),
     ]
-    return SyncPlan(unposted, settled, errors, allocated, outcomes, tallies, idle)
+    live = apply_changes(held.unionByName(unposted), saved)
+    return SyncPlan(live, finished, errors, allocated, outcomes, tallies, load.notes, idle)
 
 
-def sync_sales(books: Books, settings: Settings) -> DataFrame:
+def sync_sales(books: Books, settings: Settings, running_stock: bool = False) -> DataFrame:
     """Run a whole sync and return each pending transaction's outcome and totals.
 
-    Ledger, quarantine and outbox change in one commit. Nothing is marked posted until the ERP's
-    answers are recorded, and a request that is still unanswered is not queued again.
+    All transactions are judged against the same stock snapshot. With `running_stock`, each sees
+    what the earlier ones took and brought back, and the result also names its warehouses.
+
+    Ledger, archive, quarantine and outbox change in one commit. Nothing is marked posted until the
+    ERP's answers are recorded, and a request that is still unanswered is not queued again. Lines
+    that come after their transaction was sent get a further document, which repeats the ticket's
+    whole sales tax.
     """
-    plan = plan_sync(books, settings)
+    plan = plan_sync(books, settings, running_stock)
     if not plan.idle:
         verdicts = allocation.line_verdicts(plan.allocated, plan.outcomes, settings)
         changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
-        ledger = plan.settled.unionByName(apply_changes(plan.unposted, changes))
         errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
-        requests = _requests(allocation.ready_lines(plan.allocated, plan.outcomes), settings)
+        ledger = apply_changes(plan.ledger, changes)
+        ready = allocation.ready_lines(plan.allocated, plan.outcomes)
+        requests = queued_lines(books, ready, settings)
         finish(
             books,
-            "sync_sales",
+            "sync_running_stock" if running_stock else "sync_sales",
             settings,
             plan.tallies,
             replace={"sales_ledger": ledger, "delivery_errors": errors},
-            append={"outbox": queued(books, requests, settings)},
+            append={"ledger_archive": plan.finished, "outbox": requests},
+            notes=plan.notes,
         )
     return plan.outcomes.drop("gap")
 
 
+def sync_running_stock(books: Books, settings: Settings) -> DataFrame:
+    """Run `sync_sales` so that two stock-checked deliveries never go out for the same last unit."""
+    return sync_sales(books, settings, running_stock=True)
+
+
 def preview_sync(books: Books, settings: Settings) -> DataFrame:
     """The counters that a sync would report now. Nothing is changed."""
     return counters(plan_sync(books, settings).tallies)
@@ -117,21 +174,19 @@ def preview_sync(books: Books, settings: Settings) -> DataFrame:
 
 def ingest_pos_lines(books: Books, settings: Settings) -> DataFrame:
     """Append the new POS lines to the ledger and return them. Needs nothing from the ERP."""
-    pos_lines = books["pos_lines"]
-    screened = _screen(books, pos_lines, settings)
-    new_lines = ingest.to_ledger_lines(screened)
-    tallies = [zeros(books.spark, INGEST_COUNTERS), _ingest_tally(pos_lines, screened, settings)]
-    finish(books, "ingest_pos_lines", settings, tallies, append={"sales_ledger": new_lines})
-    return new_lines
+    load = plan_load(books, books["pos_lines"], settings)
+    tallies = [zeros(books.spark, INGEST_COUNTERS), load.tally]
+    added = {"sales_ledger": load.lines}
+    finish(books, "ingest_pos_lines", settings, tallies, append=added, notes=load.notes)
+    return load.lines
 
 
 def recheck_stock(books: Books, settings: Settings) -> DataFrame:
     """Release the transactions whose short lines all fit now; returns the lines checked."""
     ledger, errors = books["sales_ledger"], books["delivery_errors"]
-    rechecked = _recheck(errors, ledger, books["store_map"], _stock(books), settings)
-    unposted, settled = _save_rechecked(ledger, rechecked)
+    rechecked = _recheck(errors, ledger, books["store_map"], read_stock(books), settings)
     tables = {
-        "sales_ledger": settled.unionByName(unposted),
+        "sales_ledger": apply_changes(ledger, _saved_warehouses(rechecked)),
         "delivery_errors": except_keys(errors, rechecked.where("released"), ["txn_key"]),
     }
     finish(books, "recheck_stock", settings, [_recheck_tally(rechecked)], replace=tables)
@@ -159,7 +214,8 @@ def pending_lines(books: Books) -> DataFrame:
 
 def allocate_pending(books: Books, settings: Settings) -> DataFrame:
     """The waiting lines, each with its warehouse. Nothing is changed."""
-    return allocation.allocate(pending_lines(books), books["store_map"], _stock(books), settings)
+    pending = pending_lines(books)
+    return allocation.allocate(pending, books["store_map"], read_stock(books), settings)
 
 
 def save_warehouses(books: Books, settings: Settings) -> DataFrame:
@@ -206,21 +262,21 @@ def build_documents(books: Books, settings: Settings) -> DataFrame:
 
 
 def write_outbox(books: Books, settings: Settings) -> DataFrame:
-    """Queue a request for each ready transaction; returns the outbox's deliveries and returns."""
-    requests = _requests(_ready_lines(books, settings), settings)
-    books.commit(append={"outbox": queued(books, requests, settings)})
-    return outbox.sent_documents(books["outbox"])
+    """Queue a request for each ready transaction; returns the current one of each."""
+    ready = _ready_lines(books, settings)
+    books.commit(append={"outbox": queued_lines(books, ready, settings)})
+    return outbox.sent_documents(only_keys(books["outbox"], ready, ["txn_key"]))
 
 
-def _stock(books: Books) -> DataFrame:
+def read_stock(books: Books) -> DataFrame:
+    """The quantity `available` of each sku in each warehouse."""
     return erp.stock_availability(books["erp_stock"]).select("sku", "warehouse", "available")
 
 
-def _screen(books: Books, pos_lines: DataFrame, settings: Settings) -> DataFrame:
-    ledger = books.ledger()
-    unseen = ingest.unseen_lines(pos_lines, ledger, settings)
-    screened = ingest.screen_unseen(unseen, books["store_map"], settings)
-    return with_new_ids(screened, "ledger_id", ledger)
+def queued_lines(books: Books, ready: DataFrame, settings: Settings) -> DataFrame:
+    """The outbox rows that request the deliveries and returns of these `ready_lines`."""
+    requests = outbox.document_requests(documents.build_documents(ready, settings), settings)
+    return queued(books, requests, settings)
 
 
 def _recheck(
@@ -228,19 +284,7 @@ def _recheck(
 ) -> DataFrame:
     short_lines = quarantine.stock_error_lines(errors, ledger)
     rechecked = quarantine.recheck_lines(short_lines, store_map, stock, settings)
-    return materialize(quarantine.release_restocked(materialize(rechecked)))
-
-
-def _save_rechecked(ledger: DataFrame, rechecked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The unposted and the other ledger lines, with the warehouses that the recheck found.
-
-    A posted line has an error only after a crash. Stored apart, those few changes are small
-    enough for Spark to broadcast, so that the bulk of the ledger is not shuffled for them.
-    """
-    usual = _saved_warehouses(rechecked.where(is_unposted()))
-    rare = materialize(_saved_warehouses(rechecked.where(~is_unposted())))
-    unposted, settled = ledger.where(is_unposted()), ledger.where(~is_unposted())
-    return apply_changes(unposted, usual), apply_changes(settled, rare)
+    return materialize(quarantine.release_restocked(rechecked))
 
 
 def _verdicts(books: Books, settings: Settings) -> DataFrame:
@@ -254,18 +298,10 @@ def _ready_lines(books: Books, settings: Settings) -> DataFrame:
     return allocation.ready_lines(allocated, allocation.judge(allocated))
 
 
-def _requests(ready: DataFrame, settings: Settings) -> DataFrame:
-    return outbox.document_requests(documents.build_documents(ready, settings), settings)
-
-
 def _saved_warehouses(lines: DataFrame) -> DataFrame:
     return lines.select("ledger_id", F.col("saved_warehouse").alias("warehouse")).dropna()
 
 
-def _ingest_tally(pos_lines: DataFrame, screened: DataFrame, settings: Settings) -> DataFrame:
-    return tally("ingest", ingest.ingest_counts(pos_lines, screened, settings), "outcome", "total")
-
-
 def _recheck_tally(rechecked: DataFrame) -> DataFrame:
     outcome = first_label((F.col("released"), "released"), otherwise="blocked")
     return tally("stock_recheck", rechecked.select("txn_key", "released").distinct(), outcome)

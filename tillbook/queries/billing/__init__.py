@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import DAY_KEY
 from tillbook.operators import invoices, outbox, payments, register, tenders
 from tillbook.operators.invoices import GROUP_KEY
-from tillbook.plans import invoicing, recording
+from tillbook.plans import close, invoicing, recording
+from tillbook.plans.exchange import StoredGateway
 from tillbook.queries import QUARTER_END
 from tillbook.settings import Settings
 from tillbook.sources import erp, schemas
@@ -18,6 +19,19 @@ def invoice_days(spark: SparkSession, data_dir: str, settings: Settings = QUARTE
     return invoicing.invoice_days(Books(spark, data_dir), settings)
 
 
+def pay_new_invoices(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Queue the first payment of each invoice that the ERP has just accepted; one row for each."""
+    return invoicing.pay_new_invoices(Books(spark, data_dir), settings)
+
+
+def daily_close(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
+    """Post, invoice and pay against stored replies; each account-day's stage and obstacle."""
+    books = Books(spark, data_dir)
+    return close.daily_close(books, settings, StoredGateway(books), settings.ticking_clock())
+
+
 def load_payments(
     spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
 ) -> DataFrame:

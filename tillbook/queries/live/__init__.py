@@ -57,7 +57,8 @@ def stream_store_day_totals(
     """Stream the POS lines into live totals per store, day and type, and return the totals."""
     books = Books(spark, data_dir)
     sales.total_store_days(books, replay(books, "pos_lines"), settings).awaitTermination()
-    return books["store_day_totals"]
+    sales.STORE_DAY_TOTALS.compact(books)
+    return sales.STORE_DAY_TOTALS.read(books)
 
 
 def stream_tender_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def stream_post_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ERP's replies, and return the state of every request."""
     books = Books(spark, data_dir)
     replies.track_requests(books, replay(books, "erp_responses")).awaitTermination()
-    return books["request_states"]
+    replies.REQUEST_STATES.compact(books)
+    return replies.REQUEST_STATES.read(books)
 
 
 def stream_day_close(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import LINE_KEY
 from tillbook.functions.pos import is_fee
 from tillbook.operators import allocation, contention, documents, running_stock, transfers
-from tillbook.plans import recording, sync
+from tillbook.plans import late_lines, recording, sync
+from tillbook.plans.exchange import StoredGateway
 from tillbook.queries import QUARTER_END
 from tillbook.queries.loading import BATCH_LINES
 from tillbook.settings import Settings
@@ -19,6 +20,21 @@ def sync_sales(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_
     return sync.sync_sales(Books(spark, data_dir), settings)
 
 
+def sync_running_stock(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Run a whole sync in which each transaction sees what earlier ones left of the stock."""
+    return sync.sync_running_stock(Books(spark, data_dir), settings)
+
+
+def post_late_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Send a further document per posted transaction with new lines, against stored replies."""
+    books = Books(spark, data_dir)
+    return late_lines.post_late_lines(books, settings, StoredGateway(books))
+
+
 def run_summary(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
     """The counters of a sync, by stage and outcome."""
     return sync.preview_sync(Books(spark, data_dir), settings)

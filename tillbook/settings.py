@@ -1,10 +1,15 @@
 """The parameters of a run."""
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import count
 
 from tillbook.functions.ledger import ERROR_TAGS
 
+Clock = Callable[[], datetime]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,3 +56,13 @@ class Settings:
     def window_start(self) -> date:
         """The oldest day that is still invoiced."""
         return self.run_date - timedelta(days=self.days_back)
+
+    def running_clock(self) -> Clock:
+        """A clock that starts at `run_at` now and keeps real time, for work that lasts."""
+        started = time.monotonic()
+        return lambda: self.run_at + timedelta(seconds=time.monotonic() - started)
+
+    def ticking_clock(self) -> Clock:
+        """A clock that is a microsecond later at each reading, for runs that must be repeatable."""
+        ticks = count(1)
+        return lambda: self.run_at + timedelta(microseconds=next(ticks))

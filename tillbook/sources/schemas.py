@@ -53,6 +53,8 @@ _TENDER = {
     "business_date": "date",
 }
 
+_DOCUMENT = {"doc_entry": "bigint", "doc_kind": "string", "doc_num": "bigint", "body": "string"}
+
 # Tables that an installation brings along. Files of an older layout read their missing
 # columns as null, which is why the legacy ledger is declared with the current one.
 SOURCE_TABLES = {
@@ -125,12 +127,7 @@ SOURCE_TABLES = {
         "message": "string",
     },
     "erp_stock": {"sku": "string", "body": "string"},
-    "erp_documents": {
-        "doc_entry": "bigint",
-        "doc_kind": "string",
-        "doc_num": "bigint",
-        "body": "string",
-    },
+    "erp_documents": _DOCUMENT,
     "erp_responses": {
         "response_id": "bigint",
         "doc_kind": "string",
@@ -140,6 +137,17 @@ SOURCE_TABLES = {
         "http_status": "int",
         "body": "string",
     },
+    # What a rehearsal gets in place of the ERP: replies by attempt, and the documents behind them.
+    "erp_next_replies": {
+        "reply_id": "bigint",
+        "doc_kind": "string",
+        "txn_key": "string",
+        **_DAY_KEY,
+        "attempt": "int",
+        "http_status": "int",
+        "body": "string",
+    },
+    "erp_next_documents": _DOCUMENT,
 }
 
 # Tables that only the jobs write. Each is empty until a job does.
@@ -166,10 +174,20 @@ DERIVED_TABLES = {
         **_DAY_KEY,
         "attempt": "int",
         "queued_at": TIME,
+        "last_ledger_id": "bigint",
         "body": "string",
         "endpoint": "string",
     },
-    "planned_payments": {**_DAY_KEY, "total": TOTAL, "body": "string"},
+    "dispatched": {"request_id": "string", "attempt": "int"},
+    "recorded_replies": {
+        "response_id": "bigint",
+        "txn_key": "string",
+        "doc_kind": "string",
+        "doc_entry": "bigint",
+        "sendings": "int",
+    },
+    "planned_payments": {**_DAY_KEY, "branch_id": "bigint", "total": TOTAL, "body": "string"},
+    "under_review": {"txn_key": "string"},
     "document_worklist": {"txn_key": "string", "unposted_lines": "bigint"},
     "invoice_worklist": {**_DAY_KEY, "doc_kind": "string", "action": "string"},
     "run_log": {
@@ -188,6 +206,7 @@ DERIVED_TABLES = {
         "answered_at": TIME,
         "doc_num": "bigint",
         "error": "string",
+        "batch_id": "bigint",
     },
     "store_day_totals": {
         "store": "string",
@@ -197,7 +216,10 @@ DERIVED_TABLES = {
         "sold": TOTAL,
         "returned": TOTAL,
         "last_sold_at": TIME,
+        "batch_id": "bigint",
     },
+    "early_tenders": _TENDER,
+    "unmatched_tenders": _TENDER,
     "streamed_transactions": {"txn_key": "string"},
     "acceptances": {"txn_key": "string", "accepted_at": TIME},
     "closed_days": {**_DAY_KEY, "closed_at": TIME, "batch_id": "bigint"},

@@ -1,5 +1,7 @@
 """Streams of the ERP's replies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,16 +11,18 @@ from tillbook.functions.pos import is_fee
 from tillbook.functions.text import first_label
 from tillbook.operators import answers, tills
 from tillbook.operators.answers import DOCUMENT_KINDS, REQUEST_KEY
-from tillbook.operators.keyed import lookup, only_keys, upsert
+from tillbook.operators.keyed import lookup, only_keys
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.feeds import Feed
-from tillbook.streaming.runner import Change, commit_batches
+from tillbook.streaming.runner import Change, LiveTable, commit_batches
+
+REQUEST_STATES = LiveTable("request_states", REQUEST_KEY)
 
 
 def track_requests(books: Books, replies: Feed, every: str | None = None) -> StreamingQuery:
-    """Keep the request_states table current: one row per request, with its answer so far."""
+    """Keep `REQUEST_STATES` current: one row per request, with its answer so far."""
     states = (
         answers.request_replies(replies.read(books.spark))
         .dropDuplicates(["response_id"])
@@ -38,11 +42,7 @@ def track_requests(books: Books, replies: Feed, every: str | None = None) -> Str
             "answer.error",
         )
     )
-
-    def change(batch: DataFrame, _: int) -> Change:
-        merged = upsert(books["request_states"], materialize(batch, books.spark), REQUEST_KEY)
-        return Change(replace={"request_states": merged})
-
+    change = partial(REQUEST_STATES.change, books)
     return commit_batches(states, books, "track_requests", change, every)
 
 

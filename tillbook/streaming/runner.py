@@ -1,12 +1,15 @@
 """Starting a stream that keeps its checkpoint beside the books it changes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.sources.books import Books, Tables
+from tillbook.operators.keyed import first_per
+from tillbook.sources.books import Books, Notes, Tables
 from tillbook.sources.scratch import scratch_scope
 
 # State never expires, so it is kept on the executors' disks instead of in their heaps.
@@ -23,6 +26,39 @@ class Change(NamedTuple):
 
     replace: Tables | None = None
     append: Tables | None = None
+    notes: Notes | None = None
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table with one current row per key, which a stream keeps up to date.
+
+    A batch appends only the rows that it changed, under its batch_id. Every `compact_every`
+    batches, the versions that later ones have superseded are dropped.
+    """
+
+    name: str
+    keys: Sequence[str]
+    compact_every: int = 256
+
+    def read(self, books: Books) -> DataFrame:
+        """The current row of each key."""
+        return self._latest(books[self.name]).drop("batch_id")
+
+    def change(self, books: Books, batch: DataFrame, batch_id: int) -> Change:
+        """What a batch of new and updated rows does to the table."""
+        versions = batch.withColumn("batch_id", F.lit(batch_id))
+        if (batch_id + 1) % self.compact_every:
+            return Change(append={self.name: versions})
+        return Change(replace={self.name: self._latest(books[self.name].unionByName(versions))})
+
+    def compact(self, books: Books) -> None:
+        """Leave one stored row per key, for readers of the files. The stream must be stopped."""
+        books.commit({self.name: self._latest(books[self.name])})
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        aged = versions.withColumn("age", -F.col("batch_id"))
+        return first_per(aged, self.keys, ["age"]).drop("age")
 
 
 def start(writer: DataStreamWriter, books: Books, name: str, every: str | None) -> StreamingQuery:
