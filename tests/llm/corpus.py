@@ -22,6 +22,14 @@ def prose(dice, words, syllables=SYLLABLES):
     return " ".join("".join(dice.choices(syllables, k=dice.randint(1, 3))) for _ in range(words))
 
 
+def insulting(dice, text):
+    """The text with three forms of an invented insult."""
+    words = text.split()
+    for _ in range(3):
+        words.insert(dice.randrange(len(words)), f"grumbl{prose(dice, 1)}")
+    return " ".join(words)
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

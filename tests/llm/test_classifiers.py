@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import odd_rows, prose
+from tests.llm.corpus import insulting, odd_rows, prose
 from tests.tables import rows
 from tillbook.llm import queries
 from tillbook.llm.gru import Reading, Weights
@@ -20,14 +20,6 @@ def fold(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-def insulting(dice, text):
-    """The text with three forms of an insult that is made up for the test."""
-    words = text.split()
-    for _ in range(3):
-        words.insert(dice.randrange(len(words)), f"grumbl{prose(dice, 1)}")
-    return " ".join(words)
-
-
 def junk(dice, text):
     """The text spoilt in one of three ways."""
     spoil = dice.choice([lambda w: f"{w.upper()}!!", lambda w: f"{w} |", lambda w: f"{w} " * 4])

@@ -68,6 +68,7 @@ def test_the_article_is_found(name):
         ("<p> a &amp;lt; b&nbsp;&#x1F600;\n\t&eacute; &lt;p&gt; 1 < 2", "a &lt; b 😀 é <p> 1 < 2"),
         (f'<p>{ONE} <a href="/x">a link</a>, inside.</p>', f"{ONE} a link, inside."),
         (f"<div><p>{OTHER}</p></div><article><h1>Hi</h1><p>Tiny.</p></article>", "Hi Tiny."),
+        ('<div class="x7ad2f"><p>Kept.</p></div><div class="ad2"><p>Buy now</p></div>', "Kept."),
         ("just text", "just text"),
         (f"<ul>{LINKS}</ul>", ""),
         ("", ""),

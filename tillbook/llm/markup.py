@@ -1,6 +1,7 @@
 """Stripping a page to its lines of text, in one pass that forgives broken markup."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
@@ -36,7 +37,7 @@ _TAG = re.compile(
 )
 _RAW_TEXT_END = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in RAW_TEXT}
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # A name such as "has-sidebar" says what lies beside the content, not what the element is.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -179,7 +180,8 @@ def _is_furniture(element: Element, attributes: str) -> bool:
 
 
 def _names(element: Element) -> set[str]:
-    return {element.name, *map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", element.style)))}
+    parts = _NAME_PART.findall(_MODIFIER.sub("", element.style))
+    return {element.name, *(part.lower().rstrip(string.digits) for part in parts)}
 
 
 def _clear_wrappers(element: Element, in_content: bool) -> None:
