@@ -40,7 +40,7 @@ class QualitySettings:
     dimensions: int = 8
     sample: SampleBound = SampleBound()
     steps: int = 12_000
-    rate: float = 2.0
+    rate: float = 15.0
     seed: int = 0
 
 
