@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -26,13 +27,14 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     A component's label is one of its nodes. Each pass merges every node into the node with the
     lowest hash that it is connected to within some chunk of edges. That is at least randomised
     contraction (Bögeholz, Brand and Todor, 2020), which removes a constant share of the nodes
-    whatever the graph's shape. Chunks hold neighbouring keys, so in practice it removes most.
+    whatever the graph's shape. Chunks are full and hold neighbouring keys, so it removes most.
     """
     merges = []
     edges = _proper_edges(edges)
-    while not edges.isEmpty():
+    while size := edges.count():
         seed = F.lit(len(merges))
-        ranked = edges.repartitionByRange("a", "b").select(
+        chunked = edges.repartitionByRange("a", "b").coalesce(ceil(size / chunk_edges))
+        ranked = chunked.select(
             "a", "b", F.xxhash64("a", seed).alias("a_rank"), F.xxhash64("b", seed).alias("b_rank")
         )
         local = ranked.mapInPandas(
