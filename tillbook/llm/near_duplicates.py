@@ -20,8 +20,11 @@ from tillbook.operators.graphs import connected_components
 from tillbook.operators.keyed import first_per, lookup, only_keys
 from tillbook.sources.scratch import materialize
 
-# The exact search draws about this many centres per shingle, and that many times more each pass.
-CENTRES_PER_PASS = 16
+# The exact search first draws about this many centres per shingle, and then more in each pass.
+FIRST_CENTRES = 8
+CENTRES_GROWTH = 64
+# The number of 64-bit words in which each set keeps the parities of its shingles.
+PARITY_WORDS = 8
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,24 +82,28 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     sets = _full_sets(docs, nodes, spokes, similarity)
     comparable = 100 * F.col("centre_size") >= similarity.percent * F.col("n_shingles")
     links = _confirmed(spokes.where(comparable).select("centre", "node"), sets, similarity)
-    labels = _merged(sets.select("node", F.col("node").alias("component")), links)
+    labels = _labels(links)
 
     split = (
-        lookup(spokes.select("bucket", "node"), labels, ["node"])
+        _labelled(spokes.where("members > 2").select("bucket", "node"), labels)
         .groupBy("bucket")
         .agg((F.min("component") != F.max("component")).alias("is_split"))
         .where("is_split")
     )
     doubtful = lookup(spokes, split.select("bucket"), ["bucket"], "inner").select("node")
     entries = _rare_shingles(sets, materialize(doubtful.distinct()), similarity)
-    quota = CENTRES_PER_PASS
+    columns, quota = entries.columns, FIRST_CENTRES
     while not (entries := _open_entries(entries, labels)).where("is_outsider").isEmpty():
         draw = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("outsiders"))
-        is_centre = F.col("is_outsider") & (draw < quota)
-        links = _confirmed(_exact_stars(entries.where(is_centre), entries), sets, similarity)
-        labels = _merged(labels, links)
+        is_centre = F.col("is_outsider") & (draw < quota) | (F.col("node") == F.col("plainest"))
+        stars = _exact_stars(entries.where(is_centre), entries, similarity)
+        links = _confirmed(stars, sets, similarity)
+        if not links.isEmpty():
+            labels = _labels(links.union(labels))
         entries = entries.where(~is_centre & (F.col("outsiders") > quota))
-        quota *= CENTRES_PER_PASS
+        if entries.where("is_outsider").isEmpty():
+            break
+        entries, quota = entries.select(*columns), quota * CENTRES_GROWTH
     return labels
 
 
@@ -141,56 +148,66 @@ def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return materialize(both.where(similar).select("centre", "node"))
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels (node, component) after joining the components that `links` connect."""
-    if links.isEmpty():
-        return labels
-    ends = lookup(links, labels.toDF("centre", "a"), ["centre"])
-    ends = lookup(ends, labels.toDF("node", "b"), ["node"])
-    merges = connected_components(ends.select(*(F.col(end).cast("string") for end in "ab")))
-    merges = merges.select(*(F.col(name).cast("long") for name in ("node", "component")))
-    merged = lookup(labels, merges.toDF("component", "merged"), ["component"])
-    return materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
+def _labels(links: DataFrame) -> DataFrame:
+    """The `component` of each `node` in these pairs. A component is named by one of its nodes."""
+    edges = links.select(*(F.col(end).cast("string") for end in links.columns)).toDF("a", "b")
+    labels = connected_components(edges)
+    return labels.select(*(F.col(name).cast("long") for name in ("node", "component")))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(rows, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
 def _rare_shingles(sets: DataFrame, doubtful: DataFrame, similarity: Similarity) -> DataFrame:
     """For each doubtful `node` of some `size`: every `shingle` that can be the rarest one it shares
     with a similar set, and the `reach`, the largest size that set can then have.
 
-    Shingles that no other doubtful node has come first in that order, and need no row. For most
-    nodes they use up the whole allowance.
+    The `unshared` shingles, which no other doubtful node has, come first in that order and need no
+    row; for most nodes they use up the whole allowance. Each other one flips a bit of `parities`.
     """
-    shingles = sets.join(broadcast_if_few(doubtful), "node").select(
-        "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
+    shingles = sets.join(broadcast_if_few(doubtful), "node")
+    shingles = shingles.select("node", size.alias("size"), shingle.alias("shingle"))
     shared = shingles.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     overlap = F.row_number().over(commonest_first).cast("long")
     total = _whole_quotient((100 + similarity.percent) * overlap, similarity.percent)
-    return materialize(
-        lookup(shingles, shared, ["shingle"], "inner")
-        .select("node", "size", "shingle", (total - F.col("size")).alias("reach"))
-        .where(100 * F.col("reach") >= similarity.percent * F.col("size"))
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS)
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    parities = (F.bit_xor(F.when(word == i, bit).otherwise(0)) for i in range(PARITY_WORDS))
+    described = lookup(shingles, shared, ["shingle"], "inner").select(
+        "node",
+        "size",
+        "shingle",
+        (total - F.col("size")).alias("reach"),
+        (F.col("size") - F.count("*").over(whole)).alias("unshared"),
+        F.array(*(parity.over(whole) for parity in parities)).alias("parities"),
     )
+    return materialize(described.where(100 * F.col("reach") >= similarity.percent * F.col("size")))
 
 
 def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """The entries that may still link two components.
 
     Such a link has an end outside the largest component of its shingle, so only those outsiders
-    need to be centres. A large group of copies is thus never compared with itself.
+    need to be centres. A large group of copies is thus never compared with itself. The `plainest`
+    entry, which has least of its own, is the likeliest to link many outsiders at once.
     """
-    labelled = lookup(entries.select("node", "size", "shingle", "reach"), labels, ["node"])
+    labelled = _labelled(entries, labels)
     smallest, farthest = F.min("size").alias("size"), F.max("reach").alias("reach")
+    plainest = F.max(F.struct(F.col("reach") - F.col("size"), "node")).alias("plainest")
     shingles = (
         labelled.groupBy("shingle", "component")
-        .agg(F.count("*").alias("members"), smallest, farthest)
+        .agg(F.count("*").alias("members"), smallest, farthest, plainest)
         .groupBy("shingle")
         .agg(
             F.max(F.struct("members", "component"))["component"].alias("largest"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
-            smallest.alias("least_size"),
-            farthest.alias("most_reach"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+            F.max("plainest")["node"].alias("plainest"),
         )
         .where("outsiders > 0")
     )
@@ -201,12 +218,19 @@ def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _exact_stars(centres: DataFrame, entries: DataFrame) -> DataFrame:
-    """Edges from each centre to the entries of its shingle in other components and within reach."""
-    hubs = centres.select("shingle", F.struct("node", "component", "size", "reach").alias("hub"))
+def _exact_stars(centres: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges from each centre to those entries of its shingle that may be new links.
+
+    Two sets differ in at least their unshared shingles and one more per differing parity.
+    """
+    hubs = centres.select("shingle", F.struct("*").alias("hub"))
+    flipped = (F.expr(f"hub.parities[{i}] ^ parities[{i}]") for i in range(PARITY_WORDS))
+    differences = sum(map(F.bit_count, flipped), F.col("hub.unshared") + F.col("unshared"))
+    allowed = (100 - similarity.percent) * (F.col("hub.size") + F.col("size"))
     return (
         lookup(entries, hubs, ["shingle"], "inner")
         .where("hub.component != component AND hub.size <= reach AND size <= hub.reach")
+        .where((100 + similarity.percent) * differences <= allowed)
         .select(F.least("hub.node", "node").alias("centre"), F.greatest("hub.node", "node"))
         .toDF("centre", "node")
     )
