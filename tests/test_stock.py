@@ -130,6 +130,14 @@ def test_running_stock_equals_posting_one_at_a_time(request, spark, tables, bloc
     assert rows(found) == sorted(post_one_at_a_time(data_dir))
 
 
+def test_the_running_stock_sync_equals_its_stages_in_turn(spark, messy_dir):
+    books = Books(spark, messy_dir)
+    for stage in (sync.ingest_pos_lines, sync.recheck_stock, sync.release_posting_errors):
+        stage(books, SETTINGS)
+    staged = posting.sequential_stock_allocation(spark, books.state_dir)
+    assert rows(posting.sync_running_stock(spark, messy_dir), *staged.columns) == rows(staged)
+
+
 def test_only_lines_on_contested_shelves_are_played(make_books):
     books = make_books(
         store_map=[{"warehouse": "W1"}, {"warehouse": "W2"}],

@@ -63,15 +63,18 @@ def queued(books: Books, requests: DataFrame, settings: Settings) -> DataFrame:
     """The rows to append to the outbox so that it holds each of `requests` once."""
     if not books.folders("outbox"):
         return outbox.first_attempts(requests, books["outbox"], settings)
-    known = books["outbox"], open_replies(books), books["recorded_replies"]
+    known = books["outbox"], standing_replies(books), books["recorded_replies"]
     return outbox.next_attempts(requests, *known, settings)
 
 
 def open_replies(books: Books) -> DataFrame:
     """The rows of erp_responses that no recording has used up."""
-    if not books.folders("recorded_replies"):
-        return books["erp_responses"]
-    return materialize(answers.unrecorded(books["erp_responses"], books["recorded_replies"]))
+    return _replies_but(books, books["recorded_replies"])
+
+
+def standing_replies(books: Books) -> DataFrame:
+    """The replies that the outbox goes by. A recorded failure leaves its request open."""
+    return _replies_but(books, books["recorded_replies"].where(F.isnotnull("doc_entry")))
 
 
 def highest_ledger_id(books: Books) -> int:
@@ -92,3 +95,9 @@ def settled_lines(ledger: DataFrame, errors: DataFrame) -> tuple[DataFrame, Data
     settled, keys = ledger.where(~is_unposted()), errors.select(*LINE_KEY)
     held, finished = (lookup(settled, keys, LINE_KEY, how) for how in ("left_semi", "left_anti"))
     return held, finished
+
+
+def _replies_but(books: Books, recorded: DataFrame) -> DataFrame:
+    if not books.folders("recorded_replies"):
+        return books["erp_responses"]
+    return materialize(answers.unrecorded(books["erp_responses"], recorded))

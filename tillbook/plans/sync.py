@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import first_label
-from tillbook.operators import allocation, documents, ingest, outbox, quarantine
+from tillbook.operators import allocation, contention, documents, ingest, outbox, quarantine
 from tillbook.operators.keyed import (
     apply_changes,
     apply_changes_within,
@@ -107,12 +107,14 @@ def plan_sync(books: Books, settings: Settings, running_stock: bool = False) ->
     )
     held, finished = settled_lines(stored, errors)
     ledger = stored.unionByName(load.lines)
+    unposted = ledger.where(is_unposted())
 
-    rechecked = _recheck(errors, ledger, store_map, stock, settings)
+    free = contention.unpromised_stock(stock, unposted, books["outbox"]) if running_stock else stock
+    rechecked = _recheck(errors, ledger, store_map, free, settings)
     restocked = rechecked.where("released").select("txn_key")
     retryable = quarantine.retryable_transactions(errors, settings)
     errors = except_keys(errors, restocked.union(retryable), ["txn_key"])
-    unposted, saved = ledger.where(is_unposted()), _saved_warehouses(rechecked)
+    saved = _saved_warehouses(rechecked)
 
     pending = allocation.pending_lines(apply_changes(unposted, saved), errors).drop(*_NOT_POSTED)
     ruled = materialize(allocation.assign_rules(pending, store_map, settings))
@@ -135,7 +137,8 @@ def sync_sales(books: Books, settings: Settings, running_stock: bool = False) ->
     """Run a whole sync and return each pending transaction's outcome and totals.
 
     All transactions are judged against the same stock snapshot. With `running_stock`, each sees
-    what the earlier ones took and brought back, and the result also names its warehouses.
+    what the earlier ones took and brought back, and the result also names its warehouses. Stock
+    that queued deliveries will take then releases nothing from the quarantine either.
 
     Ledger, archive, quarantine and outbox change in one commit. Nothing is marked posted until the
     ERP's answers are recorded, and a request that is still unanswered is not queued again. Lines
