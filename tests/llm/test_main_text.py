@@ -3,6 +3,8 @@
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import prose
 from tests.tables import rows
@@ -17,6 +19,12 @@ ARTICLE = f"Title {ONE} Short. {TWO} End."
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(9))
 ROW = '<a href="/">Home</a> | <a href="/a">About us</a> | <a href="/c">Contact</a>'
 
+TAGS = "html body main article header section div form nav p h1 a b li td br script".split()
+SOUP = [
+    *(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", '<{} class="ad" href=x>')),
+    *["<", ">", '"', "<!--", "&#0;", "&#xD800;", "\n", "word ", "word ", ONE],
+]
+
 PAGES = {
     "semantic": f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style>
         <script>var end = "</p></article>";</script></head><body><header><h1>Site</h1></header>
@@ -47,6 +55,13 @@ PAGES = {
     "interrupted": f"""<div class="head"><h1>Title</h1></div>
         <div class="part"><p>{ONE}<p>Short.</div><div class="ad"><p>{OTHER}</p></div>
         <div class="part"><p>{TWO}<p>End.</div>""",
+    "in unlike parts": f"""<div class="a">{ROW}</div><div class="b"><h1>Title</h1>
+        <div class="c"><p>{ONE}<p>Short.</div><div class="d"><p>{TWO}<p>End.</div>
+        <div class="e"><div class="f"><b>Kim</b><p>{LONG}</p></div></div></div>
+        <div class="g"><p>{OTHER}</p><p>{OTHER}</p></div>""",
+    "a short last part": f"""<section><h1>Title</h1><p>{ONE}</p></section>
+        <section><p>Short.</p><p>{TWO}</p></section><section><p>End.</p></section>
+        <div class="a">{OTHER}</div>""",
     "in a form": f'<form><div class="with-sidebar"><main>{BODY}</main></div><button>Go</button>',
     "in a wrapper": f'<div class="page has-sidebar"><div>{BODY}</div><aside>{LONG}</aside></div>',
     "article with a header": f"""<article><header><h1>Title</h1><p>By Kim</p></header>
@@ -69,10 +84,12 @@ def test_the_article_is_found(name):
         (f'<p>{ONE} <a href="/x">a link</a>, inside.</p>', f"{ONE} a link, inside."),
         (f"<div><p>{OTHER}</p></div><article><h1>Hi</h1><p>Tiny.</p></article>", "Hi Tiny."),
         ('<div class="x7ad2f"><p>Kept.</p></div><div class="ad2"><p>Buy now</p></div>', "Kept."),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("just text", "just text"),
         (f"<ul>{LINKS}</ul>", ""),
         ("", ""),
     ],
+    ids=lambda value: value[:20],
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
@@ -83,6 +100,13 @@ def test_a_very_long_page_loses_nothing(piece):
     assert main_text(piece * 20_000) == " ".join(["ba de"] * 20_000)
 
 
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(SOUP), max_size=40).map("".join))
+def test_any_tag_soup_gives_single_spaced_text(html):
+    text = main_text(html)
+    assert text == " ".join(text.split())
+
+
 def test_every_page_gets_a_row(spark, make_corpus):
     pages = [(1, "u", "<p>é😀</p>"), (1, "u", "<p>é😀</p>"), (2, None, None), (None, "v", "")]
     found = rows(queries.page_articles(spark, make_corpus(pages=pages)))

@@ -7,7 +7,7 @@ article is and dives to nothing where it ends. The text between these points is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,12 +56,13 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     make it dive in mid-article, so it runs from the first to the last line that is laid out as a
     part of it, and takes in what leads up to that.
     """
-    lines = list(_spaced(text_lines(html), blocks.window_lines))
+    page = text_lines(html)
+    lines = list(_spaced(page, blocks.window_lines))
     surges = _surges(lines, blocks)
     if not surges:
         return ""
     heaviest = max(surges, key=surges.get)
-    layout = _Layout(max((lines[index] for index in heaviest), key=_length))
+    layout = _Layout(page, max((lines[index] for index in heaviest), key=_length))
     parts = [index for index, line in enumerate(lines) if _length(line) and layout.has(line)]
     kept = lines[_lead_in(lines, parts[0]) : parts[-1] + 1]
     return " ".join(line.text for line in kept if line.text)
@@ -126,21 +127,36 @@ def _heading_before(lines: list[Line], start: int) -> int:
     return earlier if lines[earlier].name in HEADINGS and not lines[earlier].linked else start
 
 
+def _repeats(box: Element) -> bool:
+    """Whether a box says enough about itself for its like to be taken as a further part."""
+    return box.name == "section" or bool(box.style)
+
+
 class _Layout:
     """Tells which lines are laid out as parts of the same text as the article's longest line."""
 
-    def __init__(self, core: Line):
+    def __init__(self, page: list[Line], core: Line):
         self._core = core
         self._boxes = {core.box: not core.box.is_page, None: False}
+        # A box around the article's own that opens with the headline and no menu frames its parts.
+        outer = core.box.box
+        earlier = takewhile(lambda line: line.box is not core.box, page)
+        opening = [line for line in earlier if outer and outer in (line.box, line.box.box)]
+        is_headed = opening and opening[0].name == "h1" and all(map(_length, opening))
+        self._frame = outer if is_headed and not outer.is_page else None
 
     def has(self, line: Line) -> bool:
         """Beside plain paragraphs, a line in a wrapper of its own kind is something else."""
-        core = self._core
-        if line.box is not core.box:
-            return not core.box.is_article and self._has_box(line.box)
-        if core.box.is_page:
-            return line.wrapper == core.wrapper
-        return not line.wrapper or core.wrapper is not None
+        core, home = self._core, self._core.box
+        if home.is_article:
+            return line.box is home
+        if line.box is home:
+            is_lenient = not home.is_page and (not line.wrapper or core.wrapper is not None)
+            return is_lenient or line.wrapper == core.wrapper
+        is_alike = (line.name, line.wrapper) == (core.name, core.wrapper)
+        is_framed = self._frame is not None and self._frame in (line.box, line.box.box)
+        is_short_part = line.box is home.box and line.wrapper == home.style and _repeats(home)
+        return is_alike and is_framed or is_short_part or self._has_box(line.box)
 
     def _has_box(self, box: Element) -> bool:
         """A box must be like the article's and beside it, or be a plain subdivision of such a one.
@@ -149,10 +165,11 @@ class _Layout:
         """
         home, path = self._core.box, []
         while box not in self._boxes:
-            is_section = box.name == "section"
             if (box.box, box.name, box.style) == (home.box, home.name, home.style):
-                self._boxes[box] = is_section or bool(box.style)
-            elif box.is_article or box.style and not is_section:
+                self._boxes[box] = _repeats(box)
+            elif (box.box, box.style) == (home, self._core.wrapper) and _repeats(box):
+                self._boxes[box] = True
+            elif box.is_article or box.style and box.name != "section":
                 self._boxes[box] = False
             else:
                 path.append(box)

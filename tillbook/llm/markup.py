@@ -22,11 +22,11 @@ WIDGETS = frozenset("button label select datalist template svg canvas object vid
 # Words by which the class, id or role of an element gives it away as page furniture.
 HEADER_NAMES = frozenset("header masthead banner topbar nav navbar navigation".split())
 FURNITURE_NAMES = HEADER_NAMES | frozenset(
-    """menu menubar breadcrumb breadcrumbs pagination pager toolbar footer contentinfo copyright
-    sidebar aside complementary widget related recommended share sharing social
+    """menu menubar breadcrumb breadcrumbs pagination pager toolbar foot footer contentinfo
+    copyright sidebar aside complementary widget related recommended share sharing social
     cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login
     search ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies""".split()
+    comment comments reply replies disqus""".split()
 )
 
 _BLOCKS = PARAGRAPHS | CONTAINERS | FURNITURE
@@ -40,6 +40,8 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # A name such as "has-sidebar" says what lies beside the content, not what the element is.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
+# Eight digits are beyond every code point, and Python refuses to read a few thousand.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Opening one of these ends an element of the same kind that is still open.
@@ -202,7 +204,7 @@ def _clear_wrappers(element: Element, in_content: bool) -> None:
 def _text(pieces: list[tuple[str, Element]]) -> tuple[str, int]:
     """The visible text of a block, and how many of its characters are links."""
     shown = [
-        (unescape(text), element.in_link)
+        (unescape(_LONG_NUMBER.sub(r"&#\1", text)), element.in_link)
         for text, element in pieces
         if not element.furniture or element.furniture.wraps_content
     ]
