@@ -12,7 +12,7 @@ from tillbook.functions.ledger import LINE_KEY
 from tillbook.functions.pos import POS_LINE_ID
 from tillbook.functions.text import first_label
 from tillbook.operators import tills
-from tillbook.operators.keyed import except_keys, flag_keys, lookup
+from tillbook.operators.keyed import except_keys, first_per, flag_keys, lookup
 from tillbook.settings import Settings
 from tillbook.sources import schemas
 
@@ -49,22 +49,26 @@ def unseen_lines(pos_lines: DataFrame, ledger: DataFrame, settings: Settings) ->
 def screen_history(
     pos_lines: DataFrame, ledger: DataFrame, store_map: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Decide on every line that the POS has ever written; see `_screen` for the result.
+    """Decide on every line that the POS has ever written.
 
-    Nearly all of them are loaded already, so this reads only the columns that decide, and folds
-    the loaded lines into one row as soon as it has counted them. `with_details` fetches the rest.
+    Each new ledger key gets a row, that of its first line; each other `disposition` gets just one.
+    A row's `total` is the number of distinct lines that it stands for.
+
+    Nearly all of them are loaded already, so this reads only the columns that decide, and keeps
+    nothing of a line that isn't new but the ids to count it by. `with_details` fetches the rest.
     """
-    deciding = [*SALE_ORDER, *LINE_KEY, "store", "drawer", "trans_type", "excluded"]
-    offered = _offered(pos_lines, settings).select(*deciding)
-    unseen = F.when(~F.col("loaded"), F.struct(*deciding)).alias("unseen")
-    lines = (
+    kept = ["sold_at", *LINE_KEY, "company_id"]
+    offered = _offered(pos_lines, store_map, settings).select(*POS_LINE_ID, *kept, "disposition")
+    disposition = F.when(F.col("loaded"), "duplicate").otherwise(F.col("disposition"))
+    screened = (
         flag_keys(offered, loaded_keys(ledger), LINE_KEY, "loaded")
-        .select(*POS_LINE_ID, unseen)
+        .withColumns({name: F.when(disposition == "new", F.col(name)) for name in kept})
+        .select(*POS_LINE_ID, *kept, disposition.alias("disposition"))
         .distinct()
-        .groupBy("unseen")
-        .agg(F.count("*").alias("total"))
+        .groupBy("disposition", *LINE_KEY)
+        .agg(F.min(F.struct(*SALE_ORDER, "company_id")).alias("first"), F.count("*").alias("total"))
+        .select("disposition", "total", *LINE_KEY, "first.*")
     )
-    screened = _screen(lines.select("unseen.*", "total"), store_map, SALE_ORDER)
     return screened if settings.batch_size is None else _limit_new(screened, settings.batch_size)
 
 
@@ -76,7 +80,7 @@ def with_details(screened: DataFrame, pos_lines: DataFrame) -> DataFrame:
     new = screened.where(F.col("disposition") == "new").select(*POS_LINE_ID, "company_id")
     lowest, highest = new.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     recent = pos_lines.where(F.col("transaction_id").between(lowest, highest))
-    return lookup(recent, new, POS_LINE_ID, "inner").dropDuplicates(POS_LINE_ID)
+    return first_per(lookup(recent, new, POS_LINE_ID, "inner"), POS_LINE_ID, ["line_no"])
 
 
 def new_arrivals(
@@ -86,10 +90,10 @@ def new_arrivals(
 
     Only those keys of the ledger that the batch has go through a shuffle.
     """
-    offered = _offered(arrivals, settings)
-    loaded = lookup(loaded_keys(ledger), offered.select(*LINE_KEY), LINE_KEY, "left_semi")
-    unseen = except_keys(offered, loaded, LINE_KEY).withColumn("total", F.lit(1))
-    return _screen(unseen, store_map, POS_LINE_ID).where(F.col("disposition") == "new")
+    offered = _offered(arrivals, store_map, settings).where(F.col("disposition") == "new")
+    keys = arrivals.withColumns(load_key()).select(*LINE_KEY)
+    loaded = lookup(loaded_keys(ledger), keys, LINE_KEY, "left_semi")
+    return first_per(except_keys(offered, loaded, LINE_KEY), LINE_KEY, POS_LINE_ID)
 
 
 def to_ledger_lines(new_lines: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def classify_lines(
     reason = first_label(
         *((~passed, failure) for failure, passed in pos.eligibility_tests(settings).items()),
         (F.col("loaded"), "duplicate"),
-        *_refusals(pos.breaks_duty_rule(settings)),
+        *_refusals(settings),
     )
     lines = (
         checked.withColumns({**load_key(), "reason": reason})
@@ -169,36 +173,18 @@ def oldest_batch(pos_lines: DataFrame, size: int, settings: Settings) -> DataFra
     )
 
 
-def _offered(pos_lines: DataFrame, settings: Settings) -> DataFrame:
-    added = {**load_key(), "excluded": pos.breaks_duty_rule(settings)}
-    return eligible_lines(pos_lines, settings).withColumns(added)
-
-
-def _screen(lines: DataFrame, store_map: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give rows that each stand for a `total` of lines a `disposition`, and add their totals up.
-
-    Each new ledger key keeps a row, its first by `order`. Excluded lines, unmapped lines and
-    duplicates, which come without a key, leave one row each.
-    """
-    disposition = first_label(
-        (F.isnull("txn_key"), "duplicate"), *_refusals(F.col("excluded")), otherwise="new"
-    )
-    mapped = _with_company(lines, store_map)
-    line = F.struct(*mapped.drop("total").columns)
-    return (
-        mapped.withColumn("disposition", disposition)
-        .groupBy("disposition", F.when(F.col("disposition") == "new", F.struct(*LINE_KEY)))
-        .agg(F.min_by(line, F.struct(*order)).alias("first"), F.sum("total").alias("total"))
-        .select("disposition", "total", "first.*")
-    )
+def _offered(pos_lines: DataFrame, store_map: DataFrame, settings: Settings) -> DataFrame:
+    """Eligible lines under their `load_key`, with the `disposition` they have unless loaded."""
+    added = {**load_key(), "disposition": first_label(*_refusals(settings), otherwise="new")}
+    return _with_company(eligible_lines(pos_lines, settings), store_map).withColumns(added)
 
 
 def _with_company(lines: DataFrame, store_map: DataFrame) -> DataFrame:
     return lookup(lines, tills.accounts(store_map, "company_id"), tills.till_key("trans_type"))
 
 
-def _refusals(is_excluded: Column) -> list[tuple[Column, str]]:
-    return [(is_excluded, "excluded"), (F.isnull("company_id"), "unmapped")]
+def _refusals(settings: Settings) -> list[tuple[Column, str]]:
+    return [(pos.breaks_duty_rule(settings), "excluded"), (F.isnull("company_id"), "unmapped")]
 
 
 def _limit_new(screened: DataFrame, size: int) -> DataFrame:

@@ -93,13 +93,17 @@ def highest_id(table: DataFrame, column: str) -> DataFrame:
     return table.select(F.coalesce(F.max(column), F.lit(0)))
 
 
-def with_new_ids(rows: DataFrame, column: str, taken: DataFrame | int) -> DataFrame:
-    """Give each row an id above `taken`, or all those in it. Ids are unique but not consecutive.
+def with_new_ids(rows: DataFrame, column: str, taken: DataFrame) -> DataFrame:
+    """Give each row an id above all those in `taken`, and store the result."""
+    return materialize(numbered_above(rows, column, highest_id(taken, column).scalar()))
 
-    Each task counts in its own lane, so numbering needs no shuffle. The result is stored,
-    because computing it again could deal the ids differently.
+
+def numbered_above(rows: DataFrame, column: str, highest: Column | int) -> DataFrame:
+    """Give each row an id above `highest`. Ids are unique but not consecutive.
+
+    Each task counts in its own lane, so numbering needs no shuffle. The result must be computed
+    only once, because another time could deal the ids differently.
     """
-    highest = F.lit(taken) if isinstance(taken, int) else highest_id(taken, column).scalar()
     row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
     new_id = row_in_task * ID_LANES + F.spark_partition_id() + highest + 1
-    return materialize(rows.coalesce(ID_LANES).withColumn(column, new_id))
+    return rows.coalesce(ID_LANES).withColumn(column, new_id)

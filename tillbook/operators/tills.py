@@ -43,7 +43,13 @@ def resolve_store_map(store_map: DataFrame) -> DataFrame:
 
 def accounts(store_map: DataFrame, *columns: str) -> DataFrame:
     """The resolved store map, cut down to its key and `columns` for a lookup."""
-    return resolve_store_map(store_map).select(*TILL_KEY, *columns)
+    resolved = store_map if _is_summary(store_map) else resolve_store_map(store_map)
+    return resolved.select(*TILL_KEY, *columns)
+
+
+def summary(store_map: DataFrame) -> DataFrame:
+    """Each till's account and warehouses. It can stand in for the store map in a job's lookups."""
+    return resolve_store_map(store_map).join(warehouse_lists(store_map), TILL_KEY)
 
 
 def warehouse_lists(store_map: DataFrame) -> DataFrame:
@@ -51,6 +57,8 @@ def warehouse_lists(store_map: DataFrame) -> DataFrame:
 
     Priority is the order of the codes as stored, before they are trimmed.
     """
+    if _is_summary(store_map):
+        return store_map.select(*TILL_KEY, "warehouses")
     spellings = F.transform(F.sort_array(F.collect_set("warehouse")), trimmed)
     first_spellings = F.transform(
         F.array_distinct("codes"),
@@ -91,5 +99,9 @@ def with_day_key(ledger: DataFrame, store_map: DataFrame, how: str = "inner") ->
     )
 
 
+def _is_summary(store_map: DataFrame) -> bool:
+    return "warehouses" in store_map.columns
+
+
 def _with_folded_key(store_map: DataFrame) -> DataFrame:
     return store_map.withColumns(till_key("duty_type", "store_no"))

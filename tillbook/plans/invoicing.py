@@ -30,15 +30,16 @@ def invoice_days(books: Books, settings: Settings, payments_only: bool = False)
     unpaid = _unpaid(books)
     owing = unpaid.unionByName(billed.select(*DAY_KEY, "branch_id"), allowMissingColumns=True)
     all_payments = books["store_payments"].unionByName(added)
-    planned, failures = side_by_side(
+    planned, requests, failures = side_by_side(
         books.spark,
         lambda: materialize(_plan_payments(books, owing, all_payments)),
+        lambda: materialize(outbox.invoice_requests(drafts.documents, settings)),
         lambda: with_new_ids(register.unbillable_results(drafts.groups), "invoice_id", stored),
     )
     is_new = F.isnull("invoice_id")
     payable = outbox.payment_requests(payments.payable(planned))
-    requests = outbox.invoice_requests(drafts.documents, settings).select(*GROUP_KEY, "body")
-    requests = requests.unionByName(payable.where(~is_new).select(*GROUP_KEY, "body"))
+    sent = [*GROUP_KEY, "body"]
+    requests = requests.select(*sent).union(payable.where(~is_new).select(*sent))
     finish(
         books,
         "invoice_days",

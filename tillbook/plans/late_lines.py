@@ -34,12 +34,13 @@ def post_late_lines(books: Books, settings: Settings, gateway: Gateway) -> DataF
 
 def _queue_further_documents(books: Books, settings: Settings) -> DataFrame:
     load = sync.plan_load(books, books["pos_lines"], settings)
-    arrived = load.lines.groupBy("txn_key").agg(F.count("*").alias("late_lines"))
-    posted = lookup(books.ledger().where(is_posted()), load.lines, ["txn_key"], "left_semi")
+    added = materialize(load.lines)
+    arrived = added.groupBy("txn_key").agg(F.count("*").alias("late_lines"))
+    posted = lookup(books.ledger().where(is_posted()), added, ["txn_key"], "left_semi")
     earlier = posted.groupBy("txn_key").agg(F.max("doc_num").alias("earlier_doc_num"))
     late = materialize(arrived.join(earlier, "txn_key"))
 
-    lines = lookup(books["sales_ledger"].unionByName(load.lines), late, ["txn_key"], "left_semi")
+    lines = lookup(books["sales_ledger"].unionByName(added), late, ["txn_key"], "left_semi")
     pending = allocation.pending_lines(lines, books["delivery_errors"])
     stock = sync.read_stock(books)
     allocated = materialize(allocation.allocate(pending, books["store_map"], stock, settings))
@@ -59,7 +60,7 @@ def _queue_further_documents(books: Books, settings: Settings) -> DataFrame:
         "post_late_lines",
         settings,
         [load.tally, tally("further_documents", report, "outcome")],
-        append={"sales_ledger": load.lines, "outbox": requests},
+        append={"sales_ledger": added, "outbox": requests},
         notes=load.notes,
     )
     return report

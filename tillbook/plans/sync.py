@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import first_label
-from tillbook.operators import allocation, contention, documents, ingest, outbox, quarantine
+from tillbook.operators import allocation, contention, documents, ingest, outbox, quarantine, tills
 from tillbook.operators.keyed import (
     apply_changes,
     apply_changes_within,
     except_keys,
+    numbered_above,
     only_keys,
-    with_new_ids,
 )
 from tillbook.operators.running_stock import running_fits
 from tillbook.plans.runs import (
@@ -46,9 +46,10 @@ _MARKS = ["ledger_id", "mark AS doc_num", "entry_mark AS doc_entry"]
 
 
 class Load(NamedTuple):
-    """New ledger lines that are not committed yet, with their counters and notes."""
+    """New ledger `lines`, to be computed only once, with ids above `highest_id`."""
 
     lines: DataFrame
+    highest_id: int
     tally: DataFrame
     notes: Notes
 
@@ -85,7 +86,8 @@ def plan_load(books: Books, pos_lines: DataFrame, settings: Settings) -> Load:
     )
     lines = ingest.to_ledger_lines(ingest.with_details(screened, pos_lines))
     return Load(
-        with_new_ids(lines, "ledger_id", highest),
+        numbered_above(lines, "ledger_id", highest),
+        highest,
         tally("ingest", ingest.ingest_counts(screened), "outcome", "total"),
         load_notes(books, highest),
     )
@@ -93,17 +95,22 @@ def plan_load(books: Books, pos_lines: DataFrame, settings: Settings) -> Load:
 
 def plan_sync(books: Books, settings: Settings, running_stock: bool = False) -> SyncPlan:
     """Load, release and allocate, in that order; see `sync_sales` for `running_stock`."""
-    store_map = books["store_map"]
     # Without a store map every pending transaction would be quarantined as unmapped.
-    idle = store_map.isEmpty()
+    idle = books["store_map"].isEmpty()
     pos_lines, stored, errors = (
         books[table].where(F.lit(not idle))
         for table in ("pos_lines", "sales_ledger", "delivery_errors")
     )
-    load, stock = side_by_side(
+
+    def stored_load() -> Load:
+        planned = plan_load(books, pos_lines, settings)
+        return planned._replace(lines=materialize(planned.lines))
+
+    load, stock, store_map = side_by_side(
         books.spark,
-        lambda: plan_load(books, pos_lines, settings),
+        stored_load,
         lambda: materialize(read_stock(books)),
+        lambda: materialize(tills.summary(books["store_map"])),
     )
     held, finished = settled_lines(stored, errors)
     ledger = stored.unionByName(load.lines)
@@ -111,25 +118,24 @@ def plan_sync(books: Books, settings: Settings, running_stock: bool = False) ->
 
     free = contention.unpromised_stock(stock, unposted, books["outbox"]) if running_stock else stock
     rechecked = _recheck(errors, ledger, store_map, free, settings)
-    restocked = rechecked.where("released").select("txn_key")
-    retryable = quarantine.retryable_transactions(errors, settings)
-    errors = except_keys(errors, restocked.union(retryable), ["txn_key"])
-    saved = _saved_warehouses(rechecked)
+    releases = quarantine.releases(errors, rechecked, settings)
+    staying, saved = releases.where("NOT released"), _saved_warehouses(rechecked)
 
-    pending = allocation.pending_lines(apply_changes(unposted, saved), errors).drop(*_NOT_POSTED)
+    pending = allocation.pending_lines(apply_changes(unposted, saved), staying).drop(*_NOT_POSTED)
     ruled = materialize(allocation.assign_rules(pending, store_map, settings))
     fits = running_fits(ruled, stock) if running_stock else allocation.snapshot_fits(ruled, stock)
     allocated = materialize(allocation.with_fits(ruled, fits))
     shown = {"warehouses": allocation.chosen_warehouses()} if running_stock else {}
-    outcomes = documents.document_totals(allocated, settings, **shown)
+    outcomes = materialize(documents.document_totals(allocated, settings, **shown))
     tallies = [
         zeros(books.spark, SYNC_COUNTERS),
         load.tally,
         _recheck_tally(rechecked),
-        tally("retry", except_keys(retryable, restocked, ["txn_key"]), F.lit("released")),
+        tally("retry", releases.where("retried AND restocked IS NOT TRUE"), F.lit("released")),
         tally("documents", outcomes, "outcome"),
     ]
     live = apply_changes(held.unionByName(unposted), saved)
+    errors = only_keys(errors, staying, ["txn_key"])
     return SyncPlan(live, finished, errors, allocated, outcomes, tallies, load.notes, idle)
 
 
@@ -181,7 +187,7 @@ def ingest_pos_lines(books: Books, settings: Settings) -> DataFrame:
     tallies = [zeros(books.spark, INGEST_COUNTERS), load.tally]
     added = {"sales_ledger": load.lines}
     finish(books, "ingest_pos_lines", settings, tallies, append=added, notes=load.notes)
-    return load.lines
+    return books.added("sales_ledger").where(F.col("ledger_id") > load.highest_id)
 
 
 def recheck_stock(books: Books, settings: Settings) -> DataFrame:

@@ -9,11 +9,15 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A backlog is small in bytes but costly to render and judge, so it is not left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job has dozens of stages, and streams and loops repeat theirs; compile each only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes the plan again after every stage, and nothing here shows that text.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

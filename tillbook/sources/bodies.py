@@ -49,7 +49,7 @@ def with_body_fields(rows: DataFrame, schema: str, body: Column | str = "body")
 
 
 def _has_wrong_types(body: Column, shape: StructType) -> Column:
-    """Whether a text stands where a number should, or the other way round. Never null.
+    """Whether a text stands where a number should, or the reverse. Never null.
 
     A pattern clears nearly all bodies. It knows no nesting, so the others are parsed once more.
     """
