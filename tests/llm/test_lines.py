@@ -53,7 +53,7 @@ def test_the_measures_equal_brute_force(make_table):
     dice = Random(1)
     pieces = ["a ", "a ", "b ", "A\n", "\n", "é😀\t", "<#>\r\n", " "]
     docs = [(n, "".join(dice.choices(pieces[: 1 + n % 8], k=n % 61))) for n in range(200)]
-    docs += [*odd_rows(), (200, f"{prose(dice, 10_000)}\n" * 3)]
+    docs += [*odd_rows(), (200, f"{prose(dice, 60_000)}\n" * 3)]
     judged = apply_quality_rules(make_table(docs), F.col("source"))
     expected = [(row[0], *measured(row[1])) for row in docs]
     assert bag(judged.select("doc_id", *MEASURES, "base_failed").collect()) == bag(

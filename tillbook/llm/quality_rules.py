@@ -124,8 +124,9 @@ def _repeated_words(words: Column) -> Column:
     """Hashes show cheaply that most texts repeat nothing. The others' windows are sorted."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        # `slice` would copy all the words for each window.
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -137,9 +138,9 @@ def _repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(spans)))
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(let(hashes, _surplus) == 0, 0)
