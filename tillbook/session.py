@@ -11,6 +11,9 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A backlog is small in bytes but costly to render and judge, so it is not left to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort and aggregation of a task clears a page first, of up to 64 MB by default. With
+    # pages of this size a task can still address 16 GB.
+    "spark.buffer.pageSize": "2m",
     # A job has dozens of stages, and streams and loops repeat theirs; compile each only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
