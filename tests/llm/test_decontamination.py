@@ -7,7 +7,13 @@ import pytest
 from tests.llm.corpus import CLASHING, odd_rows, prose
 from tests.tables import bag, rows
 from tillbook.llm import decontamination
-from tillbook.llm.decontamination import drop_contaminated, flag_contaminated
+from tillbook.llm.decontamination import (
+    MatchRules,
+    drop_contaminated,
+    find_items,
+    flag_contaminated,
+    matching_windows,
+)
 
 # Questions made up for the test. Every eight words of the first have a slot.
 QUESTION = (
@@ -61,5 +67,36 @@ def test_each_row_is_dropped_for_its_own_whole_text(make_table):
     assert bag(kept.collect()) == bag((*row, *["extra"] * len(CLASHING)) for row in clean)
 
 
+def test_a_stock_phrase_pairs_nothing_but_still_counts_towards_a_match(make_table):
+    dice, stock = Random(4), "which of the following statements is true of the given"
+    items = [(n, f"{stock} topic{n} {prose(dice, 20)}") for n in range(100)]
+    docs = [(n, f"{prose(dice, 20)} {stock} {prose(dice, 20)}") for n in range(100)]
+    docs.append((None, " ".join(items[7][1].split()[:13])))
+    tables = make_table(docs), make_table(items, "benchmark")
+    assert rows(matching_windows(*tables, MatchRules()), "doc_id", "item_id") == [(None, 7)] * 6
+    assert rows(find_items(*tables), "doc_id", "item_id", "coverage") == [(None, 7, 13 / 31)]
+
+
+def test_items_made_of_shared_phrases_are_found_as_by_brute_force(make_table):
+    dice = Random(5)
+    phrases = [prose(dice, dice.randint(4, 11)) for _ in range(9)]
+    items, docs = (
+        [(n, " ".join(dice.choices(phrases, k=dice.randint(2, 4))) + f" {end}{n}") for n in ids]
+        for end, ids in (("item", range(40)), ("text", range(60)))
+    )
+    expected = []
+    for doc_id, text in docs:
+        for item_id, item in items:
+            words = item.split()
+            runs = (" ".join(words[start : start + 8]) for start in range(len(words) - 7))
+            starts = [start for start, run in enumerate(runs) if f" {run} " in f" {text} "]
+            covered = len({start + step for start in starts for step in range(8)})
+            if covered >= 13 or covered / len(words) >= 0.6:
+                expected.append((doc_id, item_id, covered / len(words)))
+    found = find_items(make_table(docs), make_table(items, "benchmark"))
+    assert len(expected) > 50
+    assert bag(rows(found, "doc_id", "item_id", "coverage")) == bag(expected)
+
+
 def test_an_empty_benchmark_leaves_every_row(make_table):
     assert drop_contaminated(make_table([(1, PASSAGE)]), make_table([], "benchmark")).count() == 1

@@ -4,6 +4,7 @@ Windows of both sides' templates are hashed and joined. A document's windows fir
 filter of the benchmark's, so few are shuffled. The filter has a largest size; a benchmark that
 outgrows it lets more windows through to the join, and the result stays the same. Documents are
 never paired with each other, and adaptive execution splits a window that very many of them have.
+A stock phrase, which many items share but which is too short to make a match, pairs nothing either.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,10 @@ class MatchRules:
     enough_words: int = 13
     enough_share: float = 0.6
 
+    def is_enough(self, words: Column) -> Column:
+        """Whether covering this many of the row's `item_words` makes a match."""
+        return (words >= self.enough_words) | (words / F.col("item_words") >= self.enough_share)
+
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
@@ -79,21 +84,49 @@ def find_items(
     The columns are `ROW_KEY`, item_id, coverage (the share of the item's words) and
     reparameterised (some slot has another value). Items with equal texts go by their lowest id.
     """
-    items = _item_windows(benchmark, rules)
-    widths = dict(items.groupBy(F.size("kinds")).count().collect())
-    select = partial(_passing, _bloom_filter(items, sum(widths.values())))
-    probes = _windows(docs.select(*row_key(), "text"), [*widths] or [rules.window_words], select)
-    matches = lookup(probes.drop("text_words", "kinds"), items, ["window"], "inner")
     coverage = F.col("words") / F.col("item_words")
     return (
-        _covered_words(matches)
+        _covered_words(matching_windows(docs, benchmark, rules))
         .groupBy(*ROW_KEY, "item", "item_id", "item_words")
         .agg(F.count_distinct("word").alias("words"), F.max("changed").alias("reparameterised"))
-        .where((F.col("words") >= rules.enough_words) | (coverage >= rules.enough_share))
+        .where(rules.is_enough(F.col("words")))
         .select(*ROW_KEY, "item_id", coverage.alias("coverage"), "reparameterised")
     )
 
 
+def matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """A row per pair of equal windows, for each document and item that share an anchor.
+
+    Only anchors are joined by their hash alone. An item's other windows are looked for in just
+    those documents that have one of its anchors.
+    """
+    items = materialize(_with_anchors(_item_windows(benchmark, rules), rules))
+    widths = dict(items.groupBy(F.size("kinds")).count().collect())
+    select = partial(_passing, _bloom_filter(items, sum(widths.values())))
+    probes = _windows(docs.select(*row_key(), "text"), [*widths] or [rules.window_words], select)
+    row = F.struct(*ROW_KEY).alias("row")
+    probes = materialize(probes.select(row, "window", "position", "values"))
+
+    anchored = lookup(probes, items.where("is_anchor"), ["window"], "inner")
+    suspects = anchored.select("row", "item").distinct()
+    expected = lookup(suspects, items.where("NOT is_anchor"), ["item"], "inner")
+    supporting = lookup(probes, expected, ["row", "window"], "inner")
+    return anchored.unionByName(supporting).select("row.*", "*").drop("row", "is_anchor")
+
+
+def _with_anchors(items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add `is_anchor`, such that every match of an item has one of its anchors.
+
+    The exceptions are the item's commonest windows, as many as span too few words for a match.
+    """
+    shared = items.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1")
+    so_far = Window.partitionBy("item").orderBy(F.desc_nulls_last("uses"), "item_position")
+    end = F.max(F.col("item_position") + F.size("kinds")).over(so_far)
+    span = end - F.min("item_position").over(so_far)
+    is_anchor = F.isnull("uses") | rules.is_enough(span)
+    return lookup(items, shared, ["window"]).withColumn("is_anchor", is_anchor).drop("uses")
+
+
 def _covered_words(matches: DataFrame) -> DataFrame:
     """A row per occurrence of an item and `word` of the item that the occurrence covers.
 
