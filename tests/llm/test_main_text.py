@@ -15,14 +15,16 @@ from tillbook.llm.main_text import main_text
 DICE = Random(1)
 ONE, TWO, OTHER, LONG = (prose(DICE, words) for words in (40, 30, 25, 90))
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>End.</p>"
+LOWER_BODY = BODY.replace("h1>", "h2>")
+REMARKS = f"<div><b>Kim</b><p>{OTHER}</p></div><div><h4>Lee</h4><p>{LONG}</p></div>"
 ARTICLE = f"Title {ONE} Short. {TWO} End."
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(9))
 ROW = '<a href="/">Home</a> | <a href="/a">About us</a> | <a href="/c">Contact</a>'
 
-TAGS = "html body main article header section div form nav p h1 a b li td br script".split()
+TAGS = "html body main article header section div form nav p h1 h2 a b li td br script".split()
 SOUP = [
     *(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", '<{} class="ad" href=x>')),
-    *["<", ">", '"', "<!--", "&#0;", "&#xD800;", "\n", "word ", "word ", ONE],
+    *["<", ">", '"', "<!--", "&#0;", "&#xD800;", "\n", "word ", "word ", "<h3>Comments</h3>", ONE],
 ]
 
 PAGES = {
@@ -67,6 +69,20 @@ PAGES = {
     "article with a header": f"""<article><header><h1>Title</h1><p>By Kim</p></header>
         <section><p>{ONE}</p></section><section><p>Short.</p></section><aside>{OTHER}</aside>
         <div><p>{TWO}</p><p hidden>{OTHER}</p></div><p>End.</p><footer>Tags</footer></article>""",
+    "with topics": f"""<article class="post category-social tag-site-search">{LOWER_BODY}</article>
+        <div>{OTHER}</div>""",
+    "with link bars": f"""<article><div>{ROW}</div><h1>Title</h1><p>{ONE}</p>
+        <div><a href="/x">{OTHER}</a></div><p>Short.<p>{TWO}<p>End.<div>{ROW}</div></article>""",
+    "with an inline advert": f'<article>{BODY}<span class="ad">{OTHER}</span></article>',
+    "with comments inside": f"<article>{BODY}<section><h3>2 Comments</h3>{REMARKS}</article>",
+    "with comments in its column": f"<div>{ROW}</div><div>{BODY}<h3>Kommentare (2)</h3>{REMARKS}",
+    "after longer comments": f"""<div><h3>Reader comments</h3><p>{LONG}<p>{LONG}</div>
+        <div>{LOWER_BODY}</div>""",
+    "main by its role": f"""<div class="content-sidebar-wrap"><div role="main">{LOWER_BODY}</div>
+        <div class="sidebar">{OTHER}</div></div>""",
+    "main beside more text": f"<div><p>{LONG}</p><p>{LONG}</p></div><main>{LOWER_BODY}</main>",
+    "with lower headings": f"""<article><header><h2>Title</h2><p>By Kim</p></header><p>{ONE}</p>
+        <h3 id="related-work">Short.</h3><p>{TWO}</p><p>End.</p></article>""",
     "broken": f"""<ARTICLE data-x="a > b"><H1>Title</H1><p><b>{ONE}<br><p>Sh<i>or</b>t.</span>
         <!-- <p>{OTHER} --><p>{TWO}</div><p>End.<script>never closed""",
 }
@@ -85,6 +101,9 @@ def test_the_article_is_found(name):
         (f"<div><p>{OTHER}</p></div><article><h1>Hi</h1><p>Tiny.</p></article>", "Hi Tiny."),
         ('<div class="x7ad2f"><p>Kept.</p></div><div class="ad2"><p>Buy now</p></div>', "Kept."),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
+        ("<article><p>A<h2>Comments</h2><p>B<h3>Kim</h3><p>C<h2>More</h2><p>D", "A More D"),
+        ('<article><h3><a href="#c">2 comments</a></h3><p>Kept.', "2 comments Kept."),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("just text", "just text"),
         (f"<ul>{LINKS}</ul>", ""),
         ("", ""),

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from tillbook.llm.markup import HEADINGS, Element, Line, text_lines
 from tillbook.llm.tasks import map_texts
 
-# How many times its length a stretch of lines counts when it is marked as an article, or has the
-# page's headline. So a short article wins against a longer notice or comment beside it.
+# How many times its length a stretch of lines counts when it is marked as main content or as an
+# article, or has the page's headline. So a short article wins against a longer notice beside it.
+_MAIN_WEIGHT = 4
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 10
-# A line with more than this share of its text in links is part of a menu, if others like it adjoin.
+# A line with more than this share of its text in links is a menu or an advert, unless it is a
+# single paragraph among unlinked ones.
 _MENU_SHARE = 0.7
 
 _BLANK = Line("", 0, "", Element(""), None)
@@ -73,7 +75,8 @@ def _spaced(lines: list[Line], gap: int) -> Iterator[Line]:
     for _, own in groupby(lines, lambda line: (line.box, line.box.is_page and line.wrapper)):
         for is_linked, run in groupby(own, lambda line: line.linked > _MENU_SHARE * len(line.text)):
             run = list(run)
-            yield from [_BLANK] * len(run) if is_linked and len(run) > 1 else run
+            is_menu = is_linked and (len(run) > 1 or run[0].name in ("div", "section"))
+            yield from [_BLANK] * len(run) if is_menu else run
         yield from [_BLANK] * gap
 
 
@@ -103,8 +106,9 @@ def _length(line: Line) -> int:
 def _emphasis(lines: list[Line], stretch: range) -> int:
     headed = lines[_heading_before(lines, stretch.start) : stretch.stop]
     has_headline = any(line.name == "h1" and _length(line) for line in headed)
-    is_marked = lines[stretch.start].box.is_article
-    return (_HEADLINE_WEIGHT if has_headline else 1) * (_ARTICLE_WEIGHT if is_marked else 1)
+    box = lines[stretch.start].box
+    marking = (_MAIN_WEIGHT if box.in_main else 1) * (_ARTICLE_WEIGHT if box.is_article else 1)
+    return marking * (_HEADLINE_WEIGHT if has_headline else 1)
 
 
 def _lead_in(lines: list[Line], start: int) -> int:

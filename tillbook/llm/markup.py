@@ -16,17 +16,27 @@ PARAGRAPHS = HEADINGS | frozenset(
     table caption thead tbody tfoot tr""".split()
 )
 CONTAINERS = frozenset("html body main article section div center form td th".split())
-FURNITURE = frozenset("nav menu header footer aside dialog fieldset".split())
+# The element that a heading such as "3 comments" implies around what follows. No tag has this name.
+COMMENTS = "#comments"
+FURNITURE = frozenset([*"nav menu header footer aside dialog fieldset".split(), COMMENTS])
 WIDGETS = frozenset("button label select datalist template svg canvas object video audio".split())
 
 # Words by which the class, id or role of an element gives it away as page furniture.
 HEADER_NAMES = frozenset("header masthead banner topbar nav navbar navigation".split())
-FURNITURE_NAMES = HEADER_NAMES | frozenset(
+ADVERT_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo".split()
+)
+FURNITURE_NAMES = (HEADER_NAMES | ADVERT_NAMES).union(
     """menu menubar breadcrumb breadcrumbs pagination pager toolbar foot footer contentinfo
     copyright sidebar aside complementary widget related recommended share sharing social
     cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login
-    search ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies disqus""".split()
+    search comment comments reply replies disqus""".split()
+)
+# The usual headings over reader comments in English, German, French and Spanish, with any count.
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:(?:reader|user|your)\S* )?comments?|replies|leave a (?:reply|comment)"
+    r"|(?:leser)?kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
 )
 
 _BLOCKS = PARAGRAPHS | CONTAINERS | FURNITURE
@@ -36,10 +46,11 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _RAW_TEXT_END = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in RAW_TEXT}
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
-# A name such as "has-sidebar" says what lies beside the content, not what the element is.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
+# Names such as "has-sidebar" and "tag-search" describe the content, not what the element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_][\w-]+")
+_MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.IGNORECASE)
 # Eight digits are beyond every code point, and Python refuses to read a few thousand.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -64,6 +75,7 @@ class Element:
     article: "Element | None" = None
     furniture: "Element | None" = None
     in_link: bool = False
+    in_main: bool = False
     wraps_content: bool = False
     lines: int = 0
 
@@ -93,7 +105,7 @@ class Line(NamedTuple):
 
 
 def text_lines(html: str) -> list[Line]:
-    """The lines of a page without scripts, styles, forms, hidden parts and marked furniture."""
+    """The lines of a page without scripts, styles, forms, hidden parts, comments and furniture."""
     return _Stripper().strip(html)
 
 
@@ -102,6 +114,7 @@ class _Stripper:
         self.top = self.block = Element("html")
         self.blocks: list[Element] = []
         self.open = Counter()
+        self.comments_rank = ""
         self.pieces: list[tuple[str, Element]] = []
         self.lines: list[tuple[list[tuple[str, Element]], Element]] = []
 
@@ -141,17 +154,23 @@ class _Stripper:
             self._close("p")
         if name in _SELF_ENDING and name in (self.block.name, self.top.name):
             self._close(name)
+        if self.top.name == COMMENTS and name in HEADINGS and name <= self.comments_rank:
+            self._close(COMMENTS)
         parent = self.top
-        style = " ".join(_NAMING.findall(attributes)) if attributes else ""
+        style = _style(name, attributes) if attributes else ""
         box = parent if parent.name in CONTAINERS else parent.box
         element = Element(name, style, parent, box, parent.article, parent.furniture)
         element.in_link = name == "a" and "href" in attributes.lower() or parent.in_link
-        if _is_furniture(element, attributes):
+        is_main = name == "main" or "main" in style and bool(_MAIN_ROLE.search(attributes))
+        element.in_main = is_main or parent.in_main
+        if _is_furniture(element, attributes) and not is_main:
             element.furniture = element
         if name == "article" or "articleBody" in attributes:
             element.article = element
-        if name in ("main", "h1"):
-            _clear_wrappers(element, bool(element.article or self.open["main"]))
+        if is_main or name == "h1":
+            _clear_wrappers(element, bool(element.article or parent.in_main))
+        elif name == "h2" and parent.name == "header" and parent.parent.is_article:
+            element.furniture = parent.parent.furniture
         if name in _BLOCKS:
             self.blocks.append(self.block)
             self.block = element
@@ -166,19 +185,39 @@ class _Stripper:
             if closed is self.block:
                 self.block = self.blocks.pop()
             if closed.name == name:
+                if name in HEADINGS:
+                    self._follow_heading(closed)
                 return
 
+    def _follow_heading(self, heading: Element) -> None:
+        """Comments run from their heading to its parent's end, or to a heading of no lower rank."""
+        pieces, block = self.lines[-1] if self.lines else ([], None)
+        if block is not heading or heading.name == "h1":
+            return
+        text, linked = _text(pieces)
+        if not linked and COMMENTS_HEADING.fullmatch(text):
+            self.lines.pop()
+            self.comments_rank = heading.name
+            self._open(COMMENTS, "")
+
+
+def _style(name: str, attributes: str) -> str:
+    """An element's class, id and role. A heading's id only repeats its text, and is left out."""
+    ignored = "id" if name in HEADINGS else None
+    return " ".join(value for key, value in _NAMING.findall(attributes) if key.lower() != ignored)
+
 
 def _is_furniture(element: Element, attributes: str) -> bool:
     if element.name in FURNITURE or element.name in WIDGETS or element.name == "form":
         return True
-    if not attributes or element.is_page or element.name in ("main", "h1"):
+    if not attributes or element.is_page or element.name == "h1":
         return False
     if _HIDDEN_STYLE.search(attributes):
         return True
     if "hidden" in attributes and "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split():
         return True
-    return element.name in _BLOCKS and not FURNITURE_NAMES.isdisjoint(_names(element))
+    telling = FURNITURE_NAMES if element.name in _BLOCKS else ADVERT_NAMES
+    return bool(element.style) and not telling.isdisjoint(_names(element))
 
 
 def _names(element: Element) -> set[str]:
