@@ -2,8 +2,15 @@
 
 A stage is a function of (spark, docs, data_dir), where `data_dir` holds the labels and the
 benchmark. All stages but the last return the columns they were given.
+
+As a script it keeps every stage's result, and goes on where an earlier run stopped:
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +22,9 @@ from tillbook.llm.queries import TOXIC_FROM, default_tokenizer, read_table, toxi
 from tillbook.llm.rows import unused_name
 from tillbook.llm.tokenizing import round_trip
 from tillbook.llm.toxicity import score_toxicity
-from tillbook.sources.scratch import materialize
+from tillbook.session import build_session
+from tillbook.sources import files
+from tillbook.sources.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -81,3 +90,38 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Keep each stage's result under `out_dir`, and return their folders by stage.
+
+    A stage counts as done only once `out_dir/finished` names its folder, and is then not run again.
+    A stage that stopped halfway starts afresh in a new folder, so nothing is overwritten. Other
+    documents need another `out_dir`.
+    """
+    docs, folders = read_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        marker = f"{out_dir}/finished/{name}"
+        if not files.exists(spark, marker):
+            attempt = f"{name}/{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, data_dir).write.parquet(f"{out_dir}/{attempt}")
+            files.publish_text(spark, f"{out_dir}/finished", name, attempt)
+        folders[name] = f"{out_dir}/{files.read_text(spark, marker)}"
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of documents and its folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into tokens for training.")
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="receives the result of every stage")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    for name, folder in run_into(spark, given.data_dir, given.out_dir).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
