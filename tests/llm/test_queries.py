@@ -27,6 +27,8 @@ COLUMNS = {
     "n_dup_lines:bigint,n_repeat_words:bigint,base_failed:boolean,kept:boolean,"
     "n_removed_lines:bigint,n_removed_words:bigint,depleted:boolean",
     queries.quality_scores: SCORES,
+    queries.importance_ranks: "doc_id:bigint,n_features:bigint,weight:bigint,score:bigint,"
+    "rank:bigint",
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import resharding
 from tillbook.llm.boilerplate import remove_boilerplate
 from tillbook.llm.decontamination import flag_contaminated
+from tillbook.llm.importance import Features, rank_documents
 from tillbook.llm.language_model import score_corpus
 from tillbook.llm.lines import whole_text
 from tillbook.llm.main_text import extract_articles
@@ -117,6 +118,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, model), in_fold(*QUALITY_FOLD), GOOD_FROM)
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its place in a draw by that."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    ranked = rank_documents(docs, target, Features(max_words=1))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def statement(query: Callable[..., DataFrame]) -> str:
     """DuckDB SQL over the same tables that states what a query returns, for those that have one."""
     return Path(__file__).with_name(f"{query.__name__}.sql").read_text("utf-8")

@@ -88,9 +88,8 @@ def character_ngrams(
     the columns. A cell is the bucket of the n-gram that starts there, or 0 if none fits.
     """
     padded = pc.binary_join_element_wise("", spellings.cast(pa.string()), "", " ")
-    offsets = offsets_of(pc.utf8_length(padded).to_numpy())
-    text = string_bytes(padded)[0].tobytes().decode()
-    characters = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64))
+    codes, offsets = code_points(padded)
+    characters = mix(codes.astype(np.uint64))
     room = remaining(offsets)
     rows = [bucket_of(window_hashes(characters, n), buckets) * (room >= n) for n in widths]
     return np.stack(rows), offsets
@@ -101,6 +100,13 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> 32) * np.uint64(buckets - 1)) >> 32).astype(np.intp) + 1
 
 
+def code_points(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all strings end to end, and each string's offset into them."""
+    text = string_bytes(strings)[0].tobytes().decode()
+    lengths = pc.utf8_length(strings).to_numpy()
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32), offsets_of(lengths)
+
+
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and each string's offset into them."""
     _, bounds, data = (large := strings.cast(pa.large_binary())).buffers()
