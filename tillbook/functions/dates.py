@@ -1,5 +1,8 @@
 """Business days and the run's clock. All times are local, so the session's zone never matters."""
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,16 +26,23 @@ def age_in_days(day: Column | str, settings: Settings) -> Column:
 
 def dated_in_window(settings: Settings) -> Column:
     """True if business_date lies in the invoicing window, which ends the day before the run."""
-    return _in_window("business_date", "date", settings)
+    return _in_range("business_date", "date", settings.window_start, settings.run_date)
 
 
 def sold_in_window(settings: Settings) -> Column:
     """True if sold_at lies in the invoicing window."""
-    return _in_window("sold_at", "timestamp_ntz", settings)
+    return _in_range("sold_at", "timestamp_ntz", settings.window_start, settings.run_date)
+
+
+def sold_on(days: Collection[date]) -> Column:
+    """True if sold_at lies on one of the `days`."""
+    if not days:
+        return F.lit(False)
+    span = min(days), max(days) + timedelta(days=1)
+    return _in_range("sold_at", "timestamp_ntz", *span) & sale_day().isin(*days)
 
 
-def _in_window(column: str, data_type: str, settings: Settings) -> Column:
+def _in_range(column: str, data_type: str, start: date, end: date) -> Column:
     """Compare the bare column with bounds of its own type, so the test reaches the file scan."""
-    start = F.lit(settings.window_start.isoformat()).cast(data_type)
-    end = F.lit(settings.run_date.isoformat()).cast(data_type)
-    return (F.col(column) >= start) & (F.col(column) < end)
+    lowest, beyond = (F.lit(day.isoformat()).cast(data_type) for day in (start, end))
+    return (F.col(column) >= lowest) & (F.col(column) < beyond)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import dated_in_window
 from tillbook.functions.ledger import DAY_KEY
-from tillbook.operators import invoices, outbox, payments, register, tenders
+from tillbook.operators import invoices, outbox, payments, register, tenders, tills
 from tillbook.operators.invoices import GROUP_KEY, Drafts
 from tillbook.operators.keyed import except_keys, lookup, upsert, with_new_ids
 from tillbook.plans.runs import finish, queued, tally, zeros
@@ -71,7 +72,7 @@ def pay_new_invoices(books: Books, settings: Settings) -> DataFrame:
     Returns each of these invoices with its status and, if it is ready, the request's body.
     """
     stored = books["daily_invoices"]
-    lines = invoices.window_lines(books.ledger(), books["store_map"], settings)
+    lines = window_lines(books, settings)
     groups = invoices.invoice_groups(
         invoices.base_documents(invoices.candidate_lines(lines, stored))
     )
@@ -112,7 +113,7 @@ def load_payments(books: Books, settings: Settings) -> DataFrame:
 def draft_invoices(books: Books, settings: Settings) -> Drafts:
     """What could be billed now. Nothing is changed."""
     return invoices.draft_invoices(
-        invoices.window_lines(books.ledger(), books["store_map"], settings),
+        window_lines(books, settings),
         books["daily_invoices"],
         books["delivery_errors"],
         books["erp_documents"],
@@ -155,14 +156,29 @@ def settle_unpaid(books: Books, settings: Settings) -> DataFrame:
     return planned
 
 
-def _new_payments(books: Books, settings: Settings) -> DataFrame:
-    stored = books["store_payments"]
-    matched = tenders.match_tenders(
-        tenders.recent_tenders(books["pos_tenders"], settings),
-        tenders.ticket_counters(books["pos_lines"]),
-        tenders.unloaded_tickets(books.ledger(), stored, settings),
+def window_lines(books: Books, settings: Settings) -> DataFrame:
+    """The ledger lines of the invoicing window that have a day key."""
+    return tills.with_day_key(books.ledger(settings.window_days), books["store_map"])
+
+
+def unloaded_tenders(books: Books, settings: Settings) -> DataFrame:
+    """The window's tenders, matched to the transactions that have no payment yet."""
+    dated = books["pos_tenders"].where(dated_in_window(settings))
+    uploads, tickets = side_by_side(
+        books.spark,
+        lambda: tenders.uploads_of(dated, books["pos_lines"]),
+        lambda: materialize(tenders.ledger_tickets(books.ledger(settings.window_days), settings)),
     )
-    return with_new_ids(tenders.to_payments(matched, settings), "payment_id", stored)
+    return tenders.match_tenders(
+        tenders.distinct_tenders(dated),
+        tenders.ticket_counters(uploads),
+        tenders.not_loaded(tickets, books["store_payments"]),
+    )
+
+
+def _new_payments(books: Books, settings: Settings) -> DataFrame:
+    added = tenders.to_payments(unloaded_tenders(books, settings), settings)
+    return with_new_ids(added, "payment_id", books["store_payments"])
 
 
 def _unpaid(books: Books) -> DataFrame:

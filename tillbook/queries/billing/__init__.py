@@ -60,7 +60,8 @@ def invoice_candidates(
 ) -> DataFrame:
     """The ledger lines behind each invoice and credit note that is still to be made."""
     books = Books(spark, data_dir)
-    candidates = invoices.candidate_lines(_window_lines(books, settings), books["daily_invoices"])
+    lines = invoicing.window_lines(books, settings)
+    candidates = invoices.candidate_lines(lines, books["daily_invoices"])
     return candidates.select("ledger_id", "txn_key", *GROUP_KEY, "doc_entry", "amount")
 
 
@@ -69,7 +70,8 @@ def invoice_groups(
 ) -> DataFrame:
     """The invoices and credit notes that are still to be made, with their size."""
     books = Books(spark, data_dir)
-    candidates = invoices.candidate_lines(_window_lines(books, settings), books["daily_invoices"])
+    lines = invoicing.window_lines(books, settings)
+    candidates = invoices.candidate_lines(lines, books["daily_invoices"])
     return invoices.invoice_groups(invoices.base_documents(candidates))
 
 
@@ -78,7 +80,7 @@ def invoice_gates(
 ) -> DataFrame:
     """Whether each of the invoice groups is clear, or what holds it back."""
     books = Books(spark, data_dir)
-    lines = _window_lines(books, settings)
+    lines = invoicing.window_lines(books, settings)
     return invoices.gated_groups(lines, books["daily_invoices"], books["delivery_errors"])
 
 
@@ -182,7 +184,3 @@ def record_payments(
     """Record the answers to payments, and return the register."""
     recorded = recording.record_payments(Books(spark, data_dir), settings)
     return recorded.select("invoice_id", *DAY_KEY, "payment_doc_num", "outcome")
-
-
-def _window_lines(books: Books, settings: Settings) -> DataFrame:
-    return invoices.window_lines(books.ledger(), books["store_map"], settings)

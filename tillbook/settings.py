@@ -57,6 +57,11 @@ class Settings:
         """The oldest day that is still invoiced."""
         return self.run_date - timedelta(days=self.days_back)
 
+    @property
+    def window_days(self) -> list[date]:
+        """The days that are invoiced."""
+        return [self.window_start + timedelta(days=number) for number in range(self.days_back)]
+
     def running_clock(self) -> Clock:
         """A clock that starts at `run_at` now and keeps real time, for work that lasts."""
         started = time.monotonic()

@@ -1,13 +1,15 @@
 """The tables of one installation, and all-or-nothing changes to them."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import sale_day, sold_on
 from tillbook.sources import files, schemas
 from tillbook.sources.scratch import scratch_folder, side_by_side
 
@@ -18,11 +20,7 @@ Notes = Mapping[str, int | None]
 OUTBOX_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
 # Tables that only grow are written in the order of the column that routine jobs bound, so that
 # scans skip the history.
-HISTORY_ORDER = {
-    "ledger_archive": "sold_at",
-    "store_payments": "business_date",
-    "erp_documents": "doc_entry",
-}
+HISTORY_ORDER = {"store_payments": "business_date", "erp_documents": "doc_entry"}
 # So many appends become one folder, so many of those another, and so on. Streams append often.
 MERGED_APPENDS = 16
 
@@ -67,10 +65,15 @@ class Books:
         """The tables that hold ledger lines: the live one, and the archive once there is one."""
         return [table for table in ("sales_ledger", "ledger_archive") if self.folders(table)]
 
-    def ledger(self) -> DataFrame:
-        """Every ledger line, live or archived."""
-        folders = [folder for table in self.ledger_tables() for folder in self.folders(table)]
-        return self._read("sales_ledger", folders)
+    def ledger(self, days: Collection[date] | None = None) -> DataFrame:
+        """Every ledger line, live or archived, or only those sold on `days`.
+
+        The archive has a folder per day, and those of other days are not opened.
+        """
+        live = self["sales_ledger"] if days is None else self["sales_ledger"].where(sold_on(days))
+        if not self.folders("ledger_archive"):
+            return live
+        return live.unionByName(self._read_archive(self.folders("ledger_archive"), days))
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files are."""
@@ -139,6 +142,8 @@ class Books:
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
             return schemas.empty(self.spark, table)
+        if table == "ledger_archive":
+            return self._read_archive(folders)
         reader = self.spark.read.schema(schemas.ddl(table))
         if table != "outbox":
             return reader.parquet(*folders)
@@ -146,6 +151,13 @@ class Books:
         requests = reader.options(**OUTBOX_OPTIONS, recursiveFileLookup=True).json(folders)
         return requests.withColumn("endpoint", endpoint)
 
+    def _read_archive(self, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{schemas.ddl('ledger_archive')}, business_date date")
+        # Without this option Spark refuses partitions that lie under several folders.
+        lines = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        wanted = lines if days is None else lines.where(F.col("business_date").isin(*days))
+        return wanted.drop("business_date")
+
 
 def _latest_state(spark: SparkSession, folder: str) -> dict:
     versions = files.list_names(spark, f"{folder}/versions")
@@ -164,8 +176,10 @@ def _write(rows: DataFrame, table: str, folder: str) -> None:
     rows = schemas.conform(rows, table)
     if table in HISTORY_ORDER:
         rows = rows.sortWithinPartitions(HISTORY_ORDER[table])
-    writer = rows.write
     if table == "outbox":
-        writer.options(**OUTBOX_OPTIONS).partitionBy("endpoint").json(folder)
+        rows.write.options(**OUTBOX_OPTIONS).partitionBy("endpoint").json(folder)
+    elif table == "ledger_archive":
+        dated = rows.withColumn("business_date", sale_day())
+        dated.write.partitionBy("business_date").parquet(folder)
     else:
-        writer.parquet(folder)
+        rows.write.parquet(folder)

@@ -10,7 +10,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.sources import files
 
@@ -47,6 +47,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize` the rows, and take some aggregates of them in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that `materialize` created inside the block, and only those."""
