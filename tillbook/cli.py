@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import run_time
 from tillbook.functions.ledger import ERROR_TAGS
 from tillbook.plans import close, exchange, invoicing, late_lines, maintenance, recording, sync
-from tillbook.plans.runs import INHERITED_ID
+from tillbook.plans.loading import INHERITED_ID, START_AFRESH
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
 from tillbook.settings import Settings
@@ -52,6 +52,7 @@ JOBS = {
         maintenance.rekey_transactions,
         maintenance.upgrade_legacy_ledger,
         maintenance.archive_ledger,
+        maintenance.forget_screening,
     )
 }
 
@@ -138,7 +139,7 @@ def _import_table(spark: SparkSession, args: argparse.Namespace, _: Settings) ->
     source = DatabaseTable(**json.loads(Path(args.connection).read_text(encoding="utf-8")))
     rows = read_database(spark, args.table, source)
     # All lines of an imported ledger are inherited, whatever was loaded before.
-    notes = {INHERITED_ID: None} if args.table == "sales_ledger" else {}
+    notes = {INHERITED_ID: None, **START_AFRESH} if args.table == "sales_ledger" else {}
     emptied = {"ledger_archive": rows.limit(0)} if args.table == "sales_ledger" else {}
     Books(spark, args.source, args.state).commit({args.table: rows, **emptied}, notes=notes)
 

@@ -1,5 +1,7 @@
 """How codes typed by people are cleaned and compared."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ def integer_or_zero(text: Column | str) -> Column:
     return F.coalesce(as_integer(text), F.lit(0)).cast("bigint")
 
 
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Like `isin`, for thousands of whole numbers, which that would hand to Spark one by one."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
+
+
 def first_label(*cases: tuple[Column, str], otherwise: str | None = None) -> Column:
     """The label of the first (condition, label) case that holds; a null condition does not."""
     label = F.when(*cases[0])

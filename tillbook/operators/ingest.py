@@ -46,26 +46,27 @@ def unseen_lines(pos_lines: DataFrame, ledger: DataFrame, settings: Settings) ->
     return except_keys(eligible_lines(pos_lines, settings), loaded_keys(ledger), load_key())
 
 
-def screen_history(
-    pos_lines: DataFrame, ledger: DataFrame, store_map: DataFrame, settings: Settings
+def screen_lines(
+    pos_lines: DataFrame, loaded: DataFrame, store_map: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Decide on every line that the POS has ever written.
+    """Give POS lines their `disposition`, knowing those of their keys that are `loaded`.
 
-    Each new ledger key gets a row, that of its first line; each other `disposition` gets just one.
-    A row's `total` is the number of distinct lines that it stands for.
+    Each new ledger key gets a row, that of its first line, and so does each refused line. All
+    duplicates get just one. A row's `total` is the number of distinct lines that it stands for.
 
-    Nearly all of them are loaded already, so this reads only the columns that decide, and keeps
-    nothing of a line that isn't new but the ids to count it by. `with_details` fetches the rest.
+    In a table's history nearly all are loaded already, so this reads only the columns that decide,
+    and keeps nothing of a duplicate but the ids to count it by. `with_details` fetches the rest.
     """
     kept = ["sold_at", *LINE_KEY, "company_id"]
     offered = _offered(pos_lines, store_map, settings).select(*POS_LINE_ID, *kept, "disposition")
     disposition = F.when(F.col("loaded"), "duplicate").otherwise(F.col("disposition"))
+    is_refused = ~F.col("disposition").isin("new", "duplicate")
     screened = (
-        flag_keys(offered, loaded_keys(ledger), LINE_KEY, "loaded")
+        flag_keys(offered, loaded, LINE_KEY, "loaded")
         .withColumns({name: F.when(disposition == "new", F.col(name)) for name in kept})
         .select(*POS_LINE_ID, *kept, disposition.alias("disposition"))
         .distinct()
-        .groupBy("disposition", *LINE_KEY)
+        .groupBy("disposition", *LINE_KEY, *(F.when(is_refused, F.col(n)) for n in POS_LINE_ID))
         .agg(F.min(F.struct(*SALE_ORDER, "company_id")).alias("first"), F.count("*").alias("total"))
         .select("disposition", "total", *LINE_KEY, "first.*")
     )
@@ -73,38 +74,27 @@ def screen_history(
 
 
 def with_details(screened: DataFrame, pos_lines: DataFrame) -> DataFrame:
-    """The POS rows of the new lines among the stored result of `screen_history`.
-
-    Upload ids grow with time, so their range lets the scan skip the history.
-    """
-    new = screened.where(F.col("disposition") == "new").select(*POS_LINE_ID, "company_id")
-    lowest, highest = new.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    recent = pos_lines.where(F.col("transaction_id").between(lowest, highest))
-    return first_per(lookup(recent, new, POS_LINE_ID, "inner"), POS_LINE_ID, ["line_no"])
+    """The POS row of each of these stored `screen_lines`, with its company_id and disposition."""
+    wanted = screened.select(*POS_LINE_ID, "company_id", "disposition")
+    return first_per(lookup(pos_lines, wanted, POS_LINE_ID, "inner"), POS_LINE_ID, ["line_no"])
 
 
 def new_arrivals(
-    arrivals: DataFrame, ledger: DataFrame, store_map: DataFrame, settings: Settings
+    arrivals: DataFrame, loaded: DataFrame, store_map: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The new lines of one batch of a stream; of several uploads, the first to arrive.
-
-    Only those keys of the ledger that the batch has go through a shuffle.
-    """
+    """The lines of a stream's batch whose key isn't `loaded`; of several, the first to arrive."""
     offered = _offered(arrivals, store_map, settings).where(F.col("disposition") == "new")
-    keys = arrivals.withColumns(load_key()).select(*LINE_KEY)
-    loaded = lookup(loaded_keys(ledger), keys, LINE_KEY, "left_semi")
     return first_per(except_keys(offered, loaded, LINE_KEY), LINE_KEY, POS_LINE_ID)
 
 
 def to_ledger_lines(new_lines: DataFrame) -> DataFrame:
-    """POS lines with their company_id in the layout of the ledger, still without a ledger_id."""
+    """POS lines with their company_id and a ledger_id, in the layout of the ledger."""
 
     def original(column: str, default: str) -> Column:
         return F.coalesce(F.when(pos.is_refund(), F.col(column)), F.lit(default))
 
     lines = new_lines.withColumns(
         {
-            "ledger_id": F.lit(None),
             "txn_key": pos.pos_key(),
             "void_flag": F.lit(0),
             "is_return": pos.is_refund(),

@@ -8,6 +8,7 @@ from tillbook.operators import allocation, documents
 from tillbook.operators.keyed import lookup, only_keys
 from tillbook.plans import recording, sync
 from tillbook.plans.exchange import Gateway, dispatch, undispatched
+from tillbook.plans.loading import plan_load
 from tillbook.plans.runs import finish, tally
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
@@ -33,8 +34,7 @@ def post_late_lines(books: Books, settings: Settings, gateway: Gateway) -> DataF
 
 
 def _queue_further_documents(books: Books, settings: Settings) -> DataFrame:
-    load = sync.plan_load(books, books["pos_lines"], settings)
-    added = materialize(load.lines)
+    added, load_tallies, memory = plan_load(books, settings)
     arrived = added.groupBy("txn_key").agg(F.count("*").alias("late_lines"))
     posted = lookup(books.ledger().where(is_posted()), added, ["txn_key"], "left_semi")
     earlier = posted.groupBy("txn_key").agg(F.max("doc_num").alias("earlier_doc_num"))
@@ -59,8 +59,8 @@ def _queue_further_documents(books: Books, settings: Settings) -> DataFrame:
         books,
         "post_late_lines",
         settings,
-        [load.tally, tally("further_documents", report, "outcome")],
+        [*load_tallies, tally("further_documents", report, "outcome")],
         append={"sales_ledger": added, "outbox": requests},
-        notes=load.notes,
+        along=memory,
     )
     return report

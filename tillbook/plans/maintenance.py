@@ -9,10 +9,11 @@ from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import or_empty
 from tillbook.operators import repairs
 from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, only_keys
+from tillbook.plans.loading import START_AFRESH
 from tillbook.plans.runs import finish, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources import schemas
-from tillbook.sources.books import Books, Tables
+from tillbook.sources.books import Books, Change, Tables
 from tillbook.sources.scratch import materialize, side_by_side
 
 LEDGERS = ("legacy_ledger", "sales_ledger")
@@ -93,7 +94,7 @@ def rekey_transactions(books: Books, settings: Settings) -> DataFrame:
         tally("rows_changed", report, "table_name", "row_count"),
         tally("sample", repairs.key_sample(repairs.rekey_ledger(ledger)), F.to_json(F.struct("*"))),
     ]
-    finish(books, "rekey_transactions", settings, tallies, replace=tables)
+    finish(books, "rekey_transactions", settings, tallies, tables, along=Change(notes=START_AFRESH))
     return report
 
 
@@ -143,6 +144,11 @@ def archive_ledger(books: Books, settings: Settings) -> DataFrame:
     return finished
 
 
+def forget_screening(books: Books, _: Settings) -> None:
+    """Have the next load screen the whole POS again, as it must after ledger lines were deleted."""
+    books.commit(notes=START_AFRESH)
+
+
 def _fill_column(
     books: Books, job: str, settings: Settings, lines: DataFrame, column: str
 ) -> DataFrame:

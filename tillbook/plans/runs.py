@@ -10,15 +10,11 @@ from tillbook.functions.dates import run_time
 from tillbook.functions.ledger import LINE_KEY, is_unposted
 from tillbook.functions.text import as_column
 from tillbook.operators import answers, outbox
-from tillbook.operators.keyed import highest_id, lookup
+from tillbook.operators.keyed import lookup
 from tillbook.settings import Settings
-from tillbook.sources.books import Books, Notes, Tables
+from tillbook.sources.books import Books, Change, Tables
 from tillbook.sources.scratch import materialize
 
-# Notes in the books: the highest ledger_id now, and the highest before the first load.
-HIGHEST_ID = "sales_ledger.highest_id"
-INHERITED_ID = "inherited_ledger_id"
-
 
 def tally(
     stage: str, rows: DataFrame, outcome: Column | str, weight: str | None = None
@@ -39,6 +35,14 @@ def zeros(spark: SparkSession, outcomes: Mapping[str, Sequence[str]]) -> DataFra
     )
 
 
+def counted(spark: SparkSession, stage: str, totals: Mapping[str, int]) -> DataFrame:
+    """A tally of totals that are already known."""
+    pairs = [F.struct(F.lit(name), F.lit(total).cast("bigint")) for name, total in totals.items()]
+    return spark.range(1, numPartitions=1).select(
+        F.lit(stage).alias("stage"), F.inline(F.array(*pairs)).alias("outcome", "total")
+    )
+
+
 def counters(tallies: Sequence[DataFrame]) -> DataFrame:
     """Add tallies up to one total per stage and outcome."""
     increments = reduce(DataFrame.unionByName, tallies)
@@ -52,11 +56,11 @@ def finish(
     tallies: Sequence[DataFrame],
     replace: Tables | None = None,
     append: Tables | None = None,
-    notes: Notes | None = None,
+    along: Change = Change(),
 ) -> None:
-    """Commit a job's changes together with its counters, which go to the run_log table."""
+    """Commit a job's changes, those that must go `along`, and its counters for the run_log."""
     log = counters(tallies).withColumns({"job": F.lit(job), "run_at": run_time(settings)})
-    books.commit(replace, {**(append or {}), "run_log": log}, notes)
+    books.commit(*along.plus(Change(replace, {**(append or {}), "run_log": log})))
 
 
 def queued(books: Books, requests: DataFrame, settings: Settings) -> DataFrame:
@@ -77,16 +81,6 @@ def standing_replies(books: Books) -> DataFrame:
     return _replies_but(books, books["recorded_replies"].where(F.isnotnull("doc_entry")))
 
 
-def highest_ledger_id(books: Books) -> int:
-    """The highest id in the ledger. It is scanned only if the last load left no note of it."""
-    return books.note(HIGHEST_ID) or highest_id(books.ledger(), "ledger_id").first()[0]
-
-
-def load_notes(books: Books, highest_before: int) -> Notes:
-    """What a commit that loads ledger lines must note."""
-    return {INHERITED_ID: highest_before} if books.note(INHERITED_ID) is None else {}
-
-
 def settled_lines(ledger: DataFrame, errors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that aren't unposted: those that a stale error keeps live, and the finished ones.
 

@@ -8,27 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import first_label
 from tillbook.operators import allocation, contention, documents, ingest, outbox, quarantine, tills
-from tillbook.operators.keyed import (
-    apply_changes,
-    apply_changes_within,
-    except_keys,
-    numbered_above,
-    only_keys,
-)
+from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, only_keys
 from tillbook.operators.running_stock import running_fits
-from tillbook.plans.runs import (
-    counters,
-    finish,
-    highest_ledger_id,
-    load_notes,
-    queued,
-    settled_lines,
-    tally,
-    zeros,
-)
+from tillbook.plans.loading import no_load, plan_load
+from tillbook.plans.runs import counters, finish, queued, settled_lines, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources import erp
-from tillbook.sources.books import Books, Notes
+from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialize, side_by_side
 
 INGEST_COUNTERS = {"ingest": ("new", "duplicate", "excluded", "unmapped")}
@@ -45,15 +31,6 @@ _NOT_POSTED = ["doc_num", "seq", "return_ticket", "return_drawer", "tax_code"]
 _MARKS = ["ledger_id", "mark AS doc_num", "entry_mark AS doc_entry"]
 
 
-class Load(NamedTuple):
-    """New ledger `lines`, to be computed only once, with ids above `highest_id`."""
-
-    lines: DataFrame
-    highest_id: int
-    tally: DataFrame
-    notes: Notes
-
-
 class SyncPlan(NamedTuple):
     """A sync run that has been worked out but not committed.
 
@@ -64,7 +41,7 @@ class SyncPlan(NamedTuple):
         allocated: The pending lines of that state, each with its warehouse.
         outcomes: Their transactions, each with its outcome and totals.
         tallies: The run's counter increments.
-        notes: What the commit must note.
+        memory: What the load must remember.
         idle: True if there is no store map, in which case all tables above are empty.
     """
 
@@ -74,41 +51,18 @@ class SyncPlan(NamedTuple):
     allocated: DataFrame
     outcomes: DataFrame
     tallies: list[DataFrame]
-    notes: Notes
+    memory: Change
     idle: bool
 
 
-def plan_load(books: Books, pos_lines: DataFrame, settings: Settings) -> Load:
-    """Find the new ones among `pos_lines` and give them ledger ids."""
-    screening = ingest.screen_history(pos_lines, books.ledger(), books["store_map"], settings)
-    screened, highest = side_by_side(
-        books.spark, lambda: materialize(screening), lambda: highest_ledger_id(books)
-    )
-    lines = ingest.to_ledger_lines(ingest.with_details(screened, pos_lines))
-    return Load(
-        numbered_above(lines, "ledger_id", highest),
-        highest,
-        tally("ingest", ingest.ingest_counts(screened), "outcome", "total"),
-        load_notes(books, highest),
-    )
-
-
 def plan_sync(books: Books, settings: Settings, running_stock: bool = False) -> SyncPlan:
     """Load, release and allocate, in that order; see `sync_sales` for `running_stock`."""
     # Without a store map every pending transaction would be quarantined as unmapped.
     idle = books["store_map"].isEmpty()
-    pos_lines, stored, errors = (
-        books[table].where(F.lit(not idle))
-        for table in ("pos_lines", "sales_ledger", "delivery_errors")
-    )
-
-    def stored_load() -> Load:
-        planned = plan_load(books, pos_lines, settings)
-        return planned._replace(lines=materialize(planned.lines))
-
+    stored, errors = (books[t].where(F.lit(not idle)) for t in ("sales_ledger", "delivery_errors"))
     load, stock, store_map = side_by_side(
         books.spark,
-        stored_load,
+        lambda: no_load(books) if idle else plan_load(books, settings),
         lambda: materialize(read_stock(books)),
         lambda: materialize(tills.summary(books["store_map"])),
     )
@@ -129,14 +83,14 @@ def plan_sync(books: Books, settings: Settings, running_stock: bool = False) ->
     outcomes = materialize(documents.document_totals(allocated, settings, **shown))
     tallies = [
         zeros(books.spark, SYNC_COUNTERS),
-        load.tally,
+        *load.tallies,
         _recheck_tally(rechecked),
         tally("retry", releases.where("retried AND restocked IS NOT TRUE"), F.lit("released")),
         tally("documents", outcomes, "outcome"),
     ]
     live = apply_changes(held.unionByName(unposted), saved)
     errors = only_keys(errors, staying, ["txn_key"])
-    return SyncPlan(live, finished, errors, allocated, outcomes, tallies, load.notes, idle)
+    return SyncPlan(live, finished, errors, allocated, outcomes, tallies, load.memory, idle)
 
 
 def sync_sales(books: Books, settings: Settings, running_stock: bool = False) -> DataFrame:
@@ -166,7 +120,7 @@ def sync_sales(books: Books, settings: Settings, running_stock: bool = False) ->
             plan.tallies,
             replace={"sales_ledger": ledger, "delivery_errors": errors},
             append={"ledger_archive": plan.finished, "outbox": requests},
-            notes=plan.notes,
+            along=plan.memory,
         )
     return plan.outcomes.drop("gap")
 
@@ -183,11 +137,11 @@ def preview_sync(books: Books, settings: Settings) -> DataFrame:
 
 def ingest_pos_lines(books: Books, settings: Settings) -> DataFrame:
     """Append the new POS lines to the ledger and return them. Needs nothing from the ERP."""
-    load = plan_load(books, books["pos_lines"], settings)
-    tallies = [zeros(books.spark, INGEST_COUNTERS), load.tally]
+    load = plan_load(books, settings)
+    tallies = [zeros(books.spark, INGEST_COUNTERS), *load.tallies]
     added = {"sales_ledger": load.lines}
-    finish(books, "ingest_pos_lines", settings, tallies, append=added, notes=load.notes)
-    return books.added("sales_ledger").where(F.col("ledger_id") > load.highest_id)
+    finish(books, "ingest_pos_lines", settings, tallies, append=added, along=load.memory)
+    return load.lines
 
 
 def recheck_stock(books: Books, settings: Settings) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillbook.sources import files, schemas
 from tillbook.sources.scratch import scratch_folder, side_by_side
 
 Tables = Mapping[str, DataFrame]
-Notes = Mapping[str, int | None]
+Notes = Mapping[str, int | str | None]
 
 # The outbox is JSON, so that a sender needs no Spark. A busy day's invoice is one long string.
 OUTBOX_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
@@ -23,6 +24,20 @@ OUTBOX_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStri
 HISTORY_ORDER = {"store_payments": "business_date", "erp_documents": "doc_entry"}
 # So many appends become one folder, so many of those another, and so on. Streams append often.
 MERGED_APPENDS = 16
+# Tables that are searched for a few keys have row groups of so many rows, as a hit reads a group.
+SEARCHED_GROUP_ROWS = {"ledger_keys": 50_000, "recorded_replies": 50_000}
+
+
+class Change(NamedTuple):
+    """What one step does to the books, in the form that `Books.commit` takes."""
+
+    replace: Tables | None = None
+    append: Tables | None = None
+    notes: Notes | None = None
+
+    def plus(self, other: Self) -> Self:
+        """Both changes as one. They must concern different tables."""
+        return Change(*({**(own or {}), **(added or {})} for own, added in zip(self, other)))
 
 
 class Books:
@@ -88,8 +103,8 @@ class Books:
         """The number of the stream's last committed batch, -1 before the first."""
         return self._state["batches"].get(stream, -1)
 
-    def note(self, name: str) -> int | None:
-        """A number that an earlier commit noted, if it still stands."""
+    def note(self, name: str) -> int | str | None:
+        """A value that an earlier commit noted, if it still stands."""
         return self._state["notes"].get(name)
 
     def commit(
@@ -181,5 +196,8 @@ def _write(rows: DataFrame, table: str, folder: str) -> None:
     elif table == "ledger_archive":
         dated = rows.withColumn("business_date", sale_day())
         dated.write.partitionBy("business_date").parquet(folder)
+    elif table in SEARCHED_GROUP_ROWS:
+        limited = rows.write.option("parquet.block.row.count.limit", SEARCHED_GROUP_ROWS[table])
+        limited.parquet(folder)
     else:
         rows.write.parquet(folder)

@@ -55,6 +55,8 @@ _TENDER = {
 
 _DOCUMENT = {"doc_entry": "bigint", "doc_kind": "string", "doc_num": "bigint", "body": "string"}
 
+_FILE = {"path": "string", "size": "bigint", "modified_at": "timestamp"}
+
 # Tables that an installation brings along. Files of an older layout read their missing
 # columns as null, which is why the legacy ledger is declared with the current one.
 SOURCE_TABLES = {
@@ -153,6 +155,11 @@ SOURCE_TABLES = {
 # Tables that only the jobs write. Each is empty until a job does.
 DERIVED_TABLES = {
     "ledger_archive": _LEDGER,
+    # What loads remember: the ledger's keys, the POS files and lines seen, and the lines refused.
+    "ledger_keys": {"stem": "bigint", "txn_key": "string", "line_no": "int", "ledger_id": "bigint"},
+    "screened_files": _FILE,
+    "screened_lines": {"transaction_id": "bigint", "item_line_id": "bigint"},
+    "carried_lines": SOURCE_TABLES["pos_lines"],
     "sales_documents": {
         "txn_key": "string",
         "doc_kind": "string",

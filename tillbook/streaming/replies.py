@@ -13,10 +13,10 @@ from tillbook.operators import answers, tills
 from tillbook.operators.answers import DOCUMENT_KINDS, REQUEST_KEY
 from tillbook.operators.keyed import lookup, only_keys
 from tillbook.settings import Settings
-from tillbook.sources.books import Books
+from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.feeds import Feed
-from tillbook.streaming.runner import Change, LiveTable, commit_batches
+from tillbook.streaming.runner import LiveTable, commit_batches
 
 REQUEST_STATES = LiveTable("request_states", REQUEST_KEY)
 

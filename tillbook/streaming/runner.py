@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.operators.keyed import first_per
-from tillbook.sources.books import Books, Notes, Tables
+from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import scratch_scope
 
 # State never expires, so it is kept on the executors' disks instead of in their heaps.
@@ -21,14 +20,6 @@ STATE_STORE_CONFIG = {
 }
 
 
-class Change(NamedTuple):
-    """What one batch does to the books."""
-
-    replace: Tables | None = None
-    append: Tables | None = None
-    notes: Notes | None = None
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A table with one current row per key, which a stream keeps up to date.
