@@ -16,6 +16,8 @@ from tillbook.functions.dates import run_time
 from tillbook.functions.ledger import ERROR_TAGS
 from tillbook.plans import close, exchange, invoicing, late_lines, maintenance, recording, sync
 from tillbook.plans.loading import INHERITED_ID, START_AFRESH
+from tillbook.plans.posting import post_against_stock
+from tillbook.plans.stock import held_stock
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
 from tillbook.settings import Settings
@@ -26,6 +28,9 @@ from tillbook.sources.scratch import scratch_scope
 from tillbook.streaming import replies, sales
 from tillbook.streaming.feeds import Feed
 
+# How many rounds in a row may get nothing accepted before a close leaves the refused requests.
+PATIENCE = 8
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -121,10 +126,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 def _close(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     books = Books(spark, args.source, args.state)
     gateway, clock = _gateway(books, args), settings.running_clock()
-    days = close.daily_close(books, settings, gateway, clock, args.patience)
+    patience = args.patience or None
+    days = close.daily_close(books, settings, gateway, clock, patience, args.running_stock)
     days.groupBy("stage", "waits_for").count().orderBy("stage", "waits_for").show(200)
 
 
+def _post(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    books = Books(spark, args.source, args.state)
+    gateway, clock = _gateway(books, args), settings.running_clock()
+    sent = post_against_stock(books, settings, gateway, clock, args.backlog_only)
+    sent.groupBy("doc_kind", "reply").agg(F.sum("qty").alias("units")).show()
+
+
+def _held(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    held = held_stock(Books(spark, args.source, args.state), settings)
+    held.orderBy(F.desc("units"), "sku", "warehouse").show(200)
+
+
 def _late_lines(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     books = Books(spark, args.source, args.state)
     sent = late_lines.post_late_lines(books, settings, _gateway(books, args))
@@ -195,10 +213,14 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("txn_keys", nargs="+", metavar="TXN_KEY")
 
     closing = command("close", _close, "post, invoice and pay through a gateway to the ERP")
-    about = "how many sendings in a row may get nothing accepted"
-    closing.add_argument("--patience", type=int, default=close.PATIENCE, help=about)
+    about = "how many rounds in a row may get nothing accepted; 0 for no limit"
+    closing.add_argument("--patience", type=int, default=PATIENCE, help=about)
+    closing.add_argument("--running-stock", action="store_true", help="never promise a unit twice")
+    post = command("post", _post, "sync against running stock, send once and record the replies")
+    post.add_argument("--backlog-only", action="store_true", help="load no POS lines")
+    command("held", _held, "show the shelves with the most units held for open deliveries")
     late = command("late-lines", _late_lines, "post lines that came after their transaction")
-    for sub in (closing, late):
+    for sub in (closing, post, late):
         about = "called with the books, it gives the gateway"
         sub.add_argument("--gateway", required=True, metavar="MODULE:NAME", help=about)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.ledger import DAY_KEY, FAILED, error_message, is_posted, is_unposted
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import first_label
-from tillbook.operators.keyed import except_keys, first_per, flag_keys, lookup, only_keys
+from tillbook.operators.keyed import first_per, flag_keys, lookup
+from tillbook.operators.stems import key_stem
 from tillbook.sources.erp import read_replies
 
 # Kinds that are requested per transaction, and kinds that are requested per day key.
@@ -27,10 +28,27 @@ def request_key() -> dict[str, Column]:
     }
 
 
-def request_replies(erp_responses: DataFrame, *kinds: str) -> DataFrame:
-    """The read replies of `kinds`, by default of all, that name their request in full."""
+def request_stem() -> Column:
+    """What a request is looked up by among all earlier ones: its key's stem, or else its day."""
+    per_transaction = F.col("doc_kind").isin(*DOCUMENT_KINDS)
+    return F.when(per_transaction, key_stem()).otherwise(F.xxhash64("business_date"))
+
+
+def under_current_keys(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Replace each txn_key that is an old_key by its new_key, once for each that it has."""
+    renamed = lookup(rows, aliases, {"old_key": F.col("txn_key")})
+    return renamed.withColumn("txn_key", F.coalesce("new_key", "txn_key")).drop("new_key")
+
+
+def naming_a_request(erp_responses: DataFrame, *kinds: str) -> DataFrame:
+    """The replies of `kinds`, by default of all, that have a whole `request_key`, with that key."""
     wanted = erp_responses.where(F.col("doc_kind").isin(*(kinds or DOCUMENT_KINDS + DAY_KINDS)))
-    return read_replies(wanted.withColumns(request_key()).where(F.isnotnull("request_key")))
+    return wanted.withColumns(request_key()).where(F.isnotnull("request_key"))
+
+
+def request_replies(erp_responses: DataFrame, *kinds: str) -> DataFrame:
+    """The replies `naming_a_request`, read."""
+    return read_replies(naming_a_request(erp_responses, *kinds))
 
 
 def answer() -> Column:
@@ -56,20 +74,29 @@ def day_answers(erp_responses: DataFrame, *kinds: str) -> DataFrame:
 
 
 def unrecorded(erp_responses: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The replies that are not `used_up`, less those that only report such a document again."""
-    fresh = except_keys(erp_responses, recorded, ["response_id"])
-    document = ["txn_key", "doc_kind", "doc_entry"]
-    echoes = only_keys(request_replies(fresh, *DOCUMENT_KINDS), recorded, document)
-    return except_keys(fresh, echoes, ["response_id"])
+    """The replies that are neither `used_up` nor an echo of one that is.
+
+    An echo reports the same delivery or return again, or is about an accepted day's request.
+    """
+    reply, document = [*REQUEST_KEY, "response_id"], [*REQUEST_KEY, "doc_kind", "doc_entry"]
+    known = recorded.withColumns(request_key())
+    settled_days = known.where(F.col("doc_kind").isin(*DAY_KINDS) & F.isnotnull("doc_entry"))
+    news = request_replies(erp_responses)
+    for earlier, key in ((known, reply), (known, document), (settled_days, REQUEST_KEY)):
+        news = lookup(news, earlier.select(*key), key, "left_anti")
+    keyed = erp_responses.withColumns(request_key())
+    return lookup(keyed, news.select(*reply), reply, "left_semi").drop(*REQUEST_KEY)
 
 
 def used_up(erp_responses: DataFrame, outbox: DataFrame) -> DataFrame:
-    """The replies to deliveries and returns, with their transaction's number of `sendings` so far.
+    """The read replies, each with its `stem` and its request's number of `sendings` so far.
 
-    A transaction may get further documents, so once recorded such a reply must answer nothing else.
+    A transaction may get further documents, so once recorded a reply must answer nothing else.
     """
-    sendings = outbox.groupBy("txn_key").agg(F.max("attempt").alias("sendings"))
-    return lookup(request_replies(erp_responses, *DOCUMENT_KINDS), sendings, ["txn_key"])
+    sent = outbox.withColumns(request_key()).groupBy(*REQUEST_KEY)
+    sendings = sent.agg(F.max("attempt").alias("sendings"))
+    replies = request_replies(erp_responses).withColumn("stem", request_stem())
+    return lookup(replies, sendings, REQUEST_KEY)
 
 
 def answered_lines(

@@ -176,32 +176,58 @@ def next_attempts(
 ) -> DataFrame:
     """The outbox rows to append for `requests`, so that none is ever in flight twice.
 
-    A request that the `replies`, which are not yet `recorded`, accept is not queued. One that is in
-    the outbox is queued again only if it has failed since. After a refusal that is a new request.
-    After a timeout it is the old one, id and all, because the ERP may have booked it.
+    A request that the standing `replies` accept is not queued, nor is a day's request that a
+    `recorded` one did. One that is in the outbox is queued again only if it has failed since.
+    After a refusal that is a new request. After a timeout it is the old one, id and all, because
+    the ERP may have booked it.
     """
-    sent = ["request_id", "doc_kind", "last_ledger_id", "body"]
+    sent = ["request_id", "doc_kind", "series", "last_ledger_id", "snapshot", "body"]
     last = _latest(outbox).select(*REQUEST_KEY, F.struct(*outbox.columns).alias("last"))
-    earlier = recorded.groupBy("txn_key").agg(F.max("sendings").alias("sendings"))
-    rows = lookup(_as_outbox_rows(requests, outbox), earlier, ["txn_key"])
+    is_settled = F.bool_or(F.col("doc_kind").isin(*answers.DAY_KINDS) & F.isnotnull("doc_entry"))
+    earlier = (
+        recorded.withColumns(answers.request_key())
+        .groupBy(*REQUEST_KEY)
+        .agg(F.max("sendings").alias("sendings"), is_settled.alias("settled"))
+    )
+    rows = lookup(_as_outbox_rows(requests, outbox), earlier, REQUEST_KEY)
     rows = lookup(lookup(rows, last, REQUEST_KEY), answers.request_answers(replies), REQUEST_KEY)
     answered_at = F.col("answer.received_at")
     failed = (answered_at >= F.col("last.queued_at")) & (answered_at < run_time(settings))
     repeated = F.when(F.col("answer.timed_out"), F.col("last"))
-    due = rows.where(~F.col("answer.succeeded").eqNullSafe(True) & (F.isnull("last") | failed))
+    accepted = (F.col("answer.succeeded") | F.col("settled")).eqNullSafe(True)
+    due = rows.where(~accepted & (F.isnull("last") | failed))
     attempt = or_zero(F.greatest("last.attempt", "sendings")) + 1
-    due = due.withColumns({"attempt": attempt} | {n: F.coalesce(repeated[n], n) for n in sent})
+    as_sent = {name: F.nvl2(repeated, repeated[name], name) for name in sent}
+    due = due.withColumns({"attempt": attempt, **as_sent})
     return _stamped(due, settings).select(*outbox.columns)
 
 
+def request_states(outbox: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each request's latest row with its `answer`, and the `reply` that this is to that attempt.
+
+    That is accepted, refused or unanswered.
+    """
+    reply = first_label(
+        (F.col("answer.succeeded"), "accepted"),
+        (F.col("answer.received_at") >= F.col("queued_at"), "refused"),
+        otherwise="unanswered",
+    )
+    answered = lookup(_latest(outbox), answers.request_answers(replies), REQUEST_KEY)
+    return answered.select(*outbox.columns, "answer", reply.alias("reply"))
+
+
 def open_requests(outbox: DataFrame, replies: DataFrame) -> DataFrame:
     """The latest row of each request that isn't accepted, and whether that attempt has `failed`."""
-    failed = (F.col("answer.received_at") >= F.col("queued_at")).eqNullSafe(True)
-    return (
-        lookup(_latest(outbox), answers.request_answers(replies), REQUEST_KEY)
-        .where(~F.col("answer.succeeded").eqNullSafe(True))
-        .select(*outbox.columns, failed.alias("failed"))
-    )
+    states = request_states(outbox, replies).where(F.col("reply") != "accepted")
+    return states.select(*outbox.columns, (F.col("reply") == "refused").alias("failed"))
+
+
+def retries(states: DataFrame, settings: Settings) -> DataFrame:
+    """The outbox rows that send the refused ones among `request_states` once more, as they were."""
+    is_due = (F.col("reply") == "refused") & (F.col("answer.received_at") < run_time(settings))
+    kept_id = F.when(F.col("answer.timed_out"), F.col("request_id"))
+    again = {"attempt": F.col("attempt") + 1, "request_id": kept_id}
+    return _stamped(states.where(is_due).withColumns(again), settings).drop("answer", "reply")
 
 
 def without_accepted(outbox: DataFrame, replies: DataFrame) -> DataFrame:
@@ -231,8 +257,8 @@ def _as_outbox_rows(requests: DataFrame, outbox: DataFrame) -> DataFrame:
 
 
 def _stamped(rows: DataFrame, settings: Settings) -> DataFrame:
-    """A new request's id depends on nothing but its key and the attempt's number."""
-    new_id = F.sha2(F.concat_ws("|", *REQUEST_KEY, F.col("attempt").cast("string")), 256)
+    """A new request's id depends on nothing but its series, its key and the attempt's number."""
+    new_id = F.sha2(F.concat_ws("|", "series", *REQUEST_KEY, F.col("attempt").cast("string")), 256)
     return rows.withColumns(
         {
             "request_id": F.coalesce("request_id", new_id),

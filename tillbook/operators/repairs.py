@@ -14,7 +14,7 @@ from tillbook.functions import pos
 from tillbook.functions.ledger import document_kind, is_posted, line_type
 from tillbook.functions.money import AMOUNT
 from tillbook.functions.text import first_label, folded, or_empty
-from tillbook.operators.keyed import lookup, only_keys
+from tillbook.operators.keyed import except_keys, flag_keys, lookup, only_keys
 
 
 def doc_entry_index(erp_documents: DataFrame) -> DataFrame:
@@ -104,9 +104,34 @@ def key_changes(ledger: DataFrame) -> DataFrame:
     )
 
 
-def rekey_ledger(ledger: DataFrame) -> DataFrame:
-    """Rebuild every txn_key from the line's own store, drawer and counter."""
-    return ledger.withColumn("txn_key", pos.pos_key())
+def entangled_keys(open_changes: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Each txn_key whose re-keying would merge or split a transaction that has a request open.
+
+    `open_changes` are the `key_changes` of the unposted lines. The reply to such a request could no
+    longer be told to belong to exactly the lines that were sent.
+    """
+
+    def shared(key: str) -> DataFrame:
+        return only_keys(open_changes, open_changes.groupBy(key).count().where("count > 1"), [key])
+
+    tangled = shared("old_key").unionByName(shared("new_key"))
+    requested = only_keys(tangled, outbox, {"txn_key": F.col("old_key")})
+    return only_keys(tangled, requested, ["new_key"]).selectExpr("old_key AS txn_key").distinct()
+
+
+def rekey_ledger(ledger: DataFrame, except_for: DataFrame | None = None) -> DataFrame:
+    """Rebuild every txn_key from the line's own store, drawer and counter, `except_for` some."""
+    if except_for is None:
+        return ledger.withColumn("txn_key", pos.pos_key())
+    key = F.when(F.col("waits"), F.col("txn_key")).otherwise(pos.pos_key())
+    flagged = flag_keys(ledger, except_for, ["txn_key"], "waits")
+    return flagged.withColumn("txn_key", key).drop("waits")
+
+
+def key_aliases(open_changes: DataFrame) -> DataFrame:
+    """The pairs (old_key, new_key) among `key_changes` whose old key goes out of use."""
+    retired = except_keys(open_changes, open_changes, {"new_key": F.col("old_key")})
+    return retired.select("old_key", "new_key")
 
 
 def rekey_dependent(table: DataFrame, changes: DataFrame) -> DataFrame:

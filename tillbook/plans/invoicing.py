@@ -27,15 +27,18 @@ def invoice_days(books: Books, settings: Settings, payments_only: bool = False)
     added, drafts = side_by_side(
         books.spark, lambda: _new_payments(books, settings), lambda: draft_invoices(books, settings)
     )
-    billed = drafts.groups.where((F.col("status") == "ready") & (F.col("doc_kind") == "invoice"))
-    unpaid = _unpaid(books)
+    groups, unpaid, is_invoice = drafts.groups, _unpaid(books), F.col("doc_kind") == "invoice"
+    if books.folders("closing_days"):
+        unpaid = register.with_planned_branch(unpaid, groups.where(is_invoice))
+        groups = except_keys(groups, books["closing_days"], DAY_KEY)
+    billed = groups.where((F.col("status") == "ready") & is_invoice)
     owing = unpaid.unionByName(billed.select(*DAY_KEY, "branch_id"), allowMissingColumns=True)
     all_payments = books["store_payments"].unionByName(added)
     planned, requests, failures = side_by_side(
         books.spark,
         lambda: materialize(_plan_payments(books, owing, all_payments)),
         lambda: materialize(outbox.invoice_requests(drafts.documents, settings)),
-        lambda: with_new_ids(register.unbillable_results(drafts.groups), "invoice_id", stored),
+        lambda: with_new_ids(register.unbillable_results(groups), "invoice_id", stored),
     )
     is_new = F.isnull("invoice_id")
     payable = outbox.payment_requests(payments.payable(planned))
@@ -76,7 +79,8 @@ def pay_new_invoices(books: Books, settings: Settings) -> DataFrame:
     groups = invoices.invoice_groups(
         invoices.base_documents(invoices.candidate_lines(lines, stored))
     )
-    answered = register.accepted_invoices(groups, stored, books["erp_responses"])
+    replies = books["erp_responses"].where(dated_in_window(settings))
+    answered = register.accepted_invoices(groups, stored, replies)
     added, accepted = side_by_side(
         books.spark,
         lambda: _new_payments(books, settings),
@@ -111,12 +115,12 @@ def load_payments(books: Books, settings: Settings) -> DataFrame:
 
 
 def draft_invoices(books: Books, settings: Settings) -> Drafts:
-    """What could be billed now. Nothing is changed."""
+    """What could be billed now, the days that a running close has just posted included."""
+    stored = books["daily_invoices"]
+    if books.folders("closing_days"):
+        stored = except_keys(stored, books["closing_days"], DAY_KEY)
     return invoices.draft_invoices(
-        window_lines(books, settings),
-        books["daily_invoices"],
-        books["delivery_errors"],
-        books["erp_documents"],
+        window_lines(books, settings), stored, books["delivery_errors"], books["erp_documents"]
     )
 
 

@@ -10,6 +10,7 @@ from tillbook.plans import recording, sync
 from tillbook.plans.exchange import Gateway, dispatch, undispatched
 from tillbook.plans.loading import plan_load
 from tillbook.plans.runs import finish, tally
+from tillbook.plans.stock import read_stock
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
 from tillbook.sources.scratch import materialize
@@ -27,8 +28,8 @@ def post_late_lines(books: Books, settings: Settings, gateway: Gateway) -> DataF
     recording.record_document_results(books, settings)
     report = _queue_further_documents(books, settings)
     further = only_keys(undispatched(books), books.ledger().where(is_posted()), ["txn_key"])
-    replies = dispatch(books, gateway, materialize(further))
-    stamped = only_keys(recording.record_document_results(books, settings), replies, ["txn_key"])
+    sent, _ = dispatch(books, gateway, materialize(further), settings, settings.running_clock())
+    stamped = only_keys(recording.record_document_results(books, settings), sent, ["txn_key"])
     numbers = stamped.groupBy("txn_key").agg(F.max("doc_num").alias("doc_num"))
     return lookup(report, numbers, ["txn_key"])
 
@@ -42,7 +43,7 @@ def _queue_further_documents(books: Books, settings: Settings) -> DataFrame:
 
     lines = lookup(books["sales_ledger"].unionByName(added), late, ["txn_key"], "left_semi")
     pending = allocation.pending_lines(lines, books["delivery_errors"])
-    stock = sync.read_stock(books)
+    stock = read_stock(books)
     allocated = materialize(allocation.allocate(pending, books["store_map"], stock, settings))
     outcomes = documents.document_totals(allocated, settings)
     report = lookup(late, outcomes, ["txn_key"]).select(

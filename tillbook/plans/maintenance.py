@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ledger import is_unposted
 from tillbook.functions.text import or_empty
-from tillbook.operators import repairs
-from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, only_keys
+from tillbook.operators import answers, repairs
+from tillbook.operators.keyed import (
+    apply_changes,
+    apply_changes_within,
+    except_keys,
+    only_keys,
+    upsert,
+)
 from tillbook.plans.loading import START_AFRESH
 from tillbook.plans.runs import finish, tally, zeros
 from tillbook.settings import Settings
@@ -19,6 +25,16 @@ from tillbook.sources.scratch import materialize, side_by_side
 LEDGERS = ("legacy_ledger", "sales_ledger")
 # The tables that a new installation starts without.
 STATE_TABLES = ("sales_ledger", "delivery_errors", "store_payments", "tender_map", "daily_invoices")
+# The jobs' own tables that name transactions, other than those of replies.
+KEYED_STATE = (
+    "outbox",
+    "dispatched",
+    "under_review",
+    "document_worklist",
+    "sales_documents",
+    "streamed_transactions",
+    "acceptances",
+)
 
 
 def evolve_tables(books: Books, settings: Settings) -> DataFrame:
@@ -80,19 +96,44 @@ def repair_duty_type(books: Books, settings: Settings) -> DataFrame:
 
 
 def rekey_transactions(books: Books, settings: Settings) -> DataFrame:
-    """Drop the site prefix from transaction keys in ledger, quarantine and payments together.
+    """Drop the site prefix from transaction keys, in all tables together.
 
-    Logs the rows changed per table and the first few keys. Returns the changes per key.
+    An open request keeps its id and goes on under the new key. Its old key is stored as an alias,
+    so the reply stamps its lines whichever key it names. Transactions that would merge or split
+    while a request is open are postponed: run this again once the reply is recorded.
+
+    Logs the rows changed per table and the first few keys. Returns the changes per key to ledger,
+    quarantine and payments.
     """
-    ledger = books.ledger()
-    changes = materialize(repairs.key_changes(ledger))
-    dependents = {table: books[table] for table in ("delivery_errors", "store_payments")}
-    report = repairs.rekey_report(changes, dependents)
-    tables = {table: repairs.rekey_ledger(books[table]) for table in books.ledger_tables()}
+    ledger, waiting = books.ledger(), None
+    changes = repairs.key_changes(ledger)
+    open_changes = repairs.key_changes(books["sales_ledger"].where(is_unposted()))
+    tallies = []
+    if books.folders("outbox"):
+        waiting = materialize(repairs.entangled_keys(materialize(open_changes), books["outbox"]))
+        old_key = {"txn_key": F.col("old_key")}
+        changes, open_changes = (except_keys(c, waiting, old_key) for c in (changes, open_changes))
+        tallies.append(tally("transactions", waiting, F.lit("postponed")))
+    changes, aliases = side_by_side(
+        books.spark,
+        partial(materialize, changes),
+        partial(materialize, repairs.key_aliases(open_changes)),
+    )
+
+    reported = {table: books[table] for table in ("delivery_errors", "store_payments")}
+    report = repairs.rekey_report(changes, reported)
+    dependents = reported | {table: books[table] for table in KEYED_STATE if books.folders(table)}
+    tables = {table: repairs.rekey_ledger(books[table], waiting) for table in books.ledger_tables()}
     tables |= {table: repairs.rekey_dependent(rows, changes) for table, rows in dependents.items()}
-    tallies = [
+    tables["key_aliases"] = upsert(books["key_aliases"], aliases, ["old_key", "new_key"])
+    if books.folders("recorded_replies"):
+        recorded = repairs.rekey_dependent(books["recorded_replies"], changes)
+        tables["recorded_replies"] = recorded.withColumn("stem", answers.request_stem())
+        tables["reply_inbox"] = answers.under_current_keys(books["reply_inbox"], aliases)
+    sample = repairs.key_sample(repairs.rekey_ledger(ledger, waiting))
+    tallies += [
         tally("rows_changed", report, "table_name", "row_count"),
-        tally("sample", repairs.key_sample(repairs.rekey_ledger(ledger)), F.to_json(F.struct("*"))),
+        tally("sample", sample, F.to_json(F.struct("*"))),
     ]
     finish(books, "rekey_transactions", settings, tallies, tables, along=Change(notes=START_AFRESH))
     return report

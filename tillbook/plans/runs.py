@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import run_time
 from tillbook.functions.ledger import LINE_KEY, is_unposted
 from tillbook.functions.text import as_column
-from tillbook.operators import answers, outbox
+from tillbook.operators import outbox
 from tillbook.operators.keyed import lookup
+from tillbook.plans.inbox import Inbox, read_inbox, recorded_about
 from tillbook.settings import Settings
 from tillbook.sources.books import Books, Change, Tables
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import side_by_side
 
 
 def tally(
@@ -63,22 +64,18 @@ def finish(
     books.commit(*along.plus(Change(replace, {**(append or {}), "run_log": log})))
 
 
-def queued(books: Books, requests: DataFrame, settings: Settings) -> DataFrame:
+def queued(
+    books: Books, requests: DataFrame, settings: Settings, inbox: Inbox | None = None
+) -> DataFrame:
     """The rows to append to the outbox so that it holds each of `requests` once."""
-    if not books.folders("outbox"):
+    if not books.folders("outbox") and not books.folders("recorded_replies"):
         return outbox.first_attempts(requests, books["outbox"], settings)
-    known = books["outbox"], standing_replies(books), books["recorded_replies"]
-    return outbox.next_attempts(requests, *known, settings)
-
-
-def open_replies(books: Books) -> DataFrame:
-    """The rows of erp_responses that no recording has used up."""
-    return _replies_but(books, books["recorded_replies"])
-
-
-def standing_replies(books: Books) -> DataFrame:
-    """The replies that the outbox goes by. A recorded failure leaves its request open."""
-    return _replies_but(books, books["recorded_replies"].where(F.isnotnull("doc_entry")))
+    replies, recorded = side_by_side(
+        books.spark,
+        lambda: (inbox or read_inbox(books)).standing,
+        lambda: recorded_about(books, requests),
+    )
+    return outbox.next_attempts(requests, books["outbox"], replies, recorded, settings)
 
 
 def settled_lines(ledger: DataFrame, errors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,9 +86,3 @@ def settled_lines(ledger: DataFrame, errors: DataFrame) -> tuple[DataFrame, Data
     settled, keys = ledger.where(~is_unposted()), errors.select(*LINE_KEY)
     held, finished = (lookup(settled, keys, LINE_KEY, how) for how in ("left_semi", "left_anti"))
     return held, finished
-
-
-def _replies_but(books: Books, recorded: DataFrame) -> DataFrame:
-    if not books.folders("recorded_replies"):
-        return books["erp_responses"]
-    return materialize(answers.unrecorded(books["erp_responses"], recorded))

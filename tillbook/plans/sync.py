@@ -5,15 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.ledger import is_unposted
+from tillbook.functions.ledger import LINE_KEY, is_unposted
 from tillbook.functions.text import first_label
-from tillbook.operators import allocation, contention, documents, ingest, outbox, quarantine, tills
+from tillbook.operators import allocation, documents, outbox, quarantine, tills
 from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, only_keys
 from tillbook.operators.running_stock import running_fits
 from tillbook.plans.loading import no_load, plan_load
 from tillbook.plans.runs import counters, finish, queued, settled_lines, tally, zeros
+from tillbook.plans.stock import Supply, carried_supply, read_stock, snapshot_supply
 from tillbook.settings import Settings
-from tillbook.sources import erp
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialize, side_by_side
 
@@ -38,44 +38,54 @@ class SyncPlan(NamedTuple):
         ledger: The live ledger, new lines included, after the stock recheck.
         finished: The lines that leave the live ledger for the archive.
         errors: The quarantine without the released transactions.
+        supply: The stock that the run started from.
         allocated: The pending lines of that state, each with its warehouse.
         outcomes: Their transactions, each with its outcome and totals.
         tallies: The run's counter increments.
         memory: What the load must remember.
-        idle: True if there is no store map, in which case all tables above are empty.
+        idle: True if there is no store map, in which case there are no lines at all.
     """
 
     ledger: DataFrame
     finished: DataFrame
     errors: DataFrame
+    supply: Supply
     allocated: DataFrame
     outcomes: DataFrame
     tallies: list[DataFrame]
     memory: Change
     idle: bool
 
+    def ready_lines(self) -> DataFrame:
+        """The allocated lines of the transactions that get a document."""
+        return allocation.ready_lines(self.allocated, self.outcomes)
 
-def plan_sync(books: Books, settings: Settings, running_stock: bool = False) -> SyncPlan:
-    """Load, release and allocate, in that order; see `sync_sales` for `running_stock`."""
+
+def plan_sync(
+    books: Books, settings: Settings, running_stock: bool = False, backlog_only: bool = False
+) -> SyncPlan:
+    """Load, release and allocate, in that order; see `sync_sales` for `running_stock`.
+
+    With `backlog_only`, nothing is loaded.
+    """
     # Without a store map every pending transaction would be quarantined as unmapped.
     idle = books["store_map"].isEmpty()
     stored, errors = (books[t].where(F.lit(not idle)) for t in ("sales_ledger", "delivery_errors"))
-    load, stock, store_map = side_by_side(
+    load, supply, store_map = side_by_side(
         books.spark,
-        lambda: no_load(books) if idle else plan_load(books, settings),
-        lambda: materialize(read_stock(books)),
+        lambda: no_load(books) if idle or backlog_only else plan_load(books, settings),
+        lambda: carried_supply(books, settings) if running_stock else snapshot_supply(books),
         lambda: materialize(tills.summary(books["store_map"])),
     )
-    held, finished = settled_lines(stored, errors)
-    ledger = stored.unionByName(load.lines)
+    ledger, stock = stored.unionByName(load.lines), supply.stock
     unposted = ledger.where(is_unposted())
 
-    free = contention.unpromised_stock(stock, unposted, books["outbox"]) if running_stock else stock
-    rechecked = _recheck(errors, ledger, store_map, free, settings)
+    rechecked = _recheck(errors, ledger, store_map, stock, settings)
     releases = quarantine.releases(errors, rechecked, settings)
     staying, saved = releases.where("NOT released"), _saved_warehouses(rechecked)
 
-    pending = allocation.pending_lines(apply_changes(unposted, saved), staying).drop(*_NOT_POSTED)
+    skipped = staying.select("txn_key").union(supply.in_flight.select("txn_key"))
+    pending = allocation.pending_lines(apply_changes(unposted, saved), skipped).drop(*_NOT_POSTED)
     ruled = materialize(allocation.assign_rules(pending, store_map, settings))
     fits = running_fits(ruled, stock) if running_stock else allocation.snapshot_fits(ruled, stock)
     allocated = materialize(allocation.with_fits(ruled, fits))
@@ -88,17 +98,43 @@ def plan_sync(books: Books, settings: Settings, running_stock: bool = False) ->
         tally("retry", releases.where("retried AND restocked IS NOT TRUE"), F.lit("released")),
         tally("documents", outcomes, "outcome"),
     ]
+    short = allocated.where(F.col("rule") == "no_stock").select(*LINE_KEY)
+    held, finished = settled_lines(stored, errors.select(*LINE_KEY).union(short))
     live = apply_changes(held.unionByName(unposted), saved)
     errors = only_keys(errors, staying, ["txn_key"])
-    return SyncPlan(live, finished, errors, allocated, outcomes, tallies, load.memory, idle)
+    return SyncPlan(live, finished, errors, supply, allocated, outcomes, tallies, load.memory, idle)
+
+
+def commit_sync(books: Books, plan: SyncPlan, job: str, settings: Settings) -> None:
+    """Store a plan's lines, choices, errors and requests together, under the name `job`."""
+    if plan.idle:
+        return
+    verdicts = allocation.line_verdicts(plan.allocated, plan.outcomes, settings)
+    changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
+    errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
+    requests = _requests(plan.ready_lines(), settings)
+    requests = requests.withColumn("snapshot", F.lit(plan.supply.snapshot).cast("bigint"))
+    finish(
+        books,
+        job,
+        settings,
+        plan.tallies,
+        replace={"sales_ledger": apply_changes(plan.ledger, changes), "delivery_errors": errors},
+        append={
+            "ledger_archive": plan.finished,
+            "outbox": queued(books, requests, settings, plan.supply.inbox),
+        },
+        along=plan.memory,
+    )
 
 
 def sync_sales(books: Books, settings: Settings, running_stock: bool = False) -> DataFrame:
     """Run a whole sync and return each pending transaction's outcome and totals.
 
     All transactions are judged against the same stock snapshot. With `running_stock`, each sees
-    what the earlier ones took and brought back, and the result also names its warehouses. Stock
-    that queued deliveries will take then releases nothing from the quarantine either.
+    what the earlier ones took and brought back, and the result also names its warehouses. What
+    earlier runs have sent then comes first: it is taken off the stock, and not judged again while
+    it awaits its reply. So a ticket that is uploaded late never gets a unit that is promised.
 
     Ledger, archive, quarantine and outbox change in one commit. Nothing is marked posted until the
     ERP's answers are recorded, and a request that is still unanswered is not queued again. Lines
@@ -106,22 +142,7 @@ def sync_sales(books: Books, settings: Settings, running_stock: bool = False) ->
     whole sales tax.
     """
     plan = plan_sync(books, settings, running_stock)
-    if not plan.idle:
-        verdicts = allocation.line_verdicts(plan.allocated, plan.outcomes, settings)
-        changes = verdicts.selectExpr(*_MARKS, "saved_warehouse AS warehouse")
-        errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
-        ledger = apply_changes(plan.ledger, changes)
-        ready = allocation.ready_lines(plan.allocated, plan.outcomes)
-        requests = queued_lines(books, ready, settings)
-        finish(
-            books,
-            "sync_running_stock" if running_stock else "sync_sales",
-            settings,
-            plan.tallies,
-            replace={"sales_ledger": ledger, "delivery_errors": errors},
-            append={"ledger_archive": plan.finished, "outbox": requests},
-            along=plan.memory,
-        )
+    commit_sync(books, plan, "sync_running_stock" if running_stock else "sync_sales", settings)
     return plan.outcomes.drop("gap")
 
 
@@ -231,15 +252,13 @@ def write_outbox(books: Books, settings: Settings) -> DataFrame:
     return outbox.sent_documents(only_keys(books["outbox"], ready, ["txn_key"]))
 
 
-def read_stock(books: Books) -> DataFrame:
-    """The quantity `available` of each sku in each warehouse."""
-    return erp.stock_availability(books["erp_stock"]).select("sku", "warehouse", "available")
-
-
 def queued_lines(books: Books, ready: DataFrame, settings: Settings) -> DataFrame:
     """The outbox rows that request the deliveries and returns of these `ready_lines`."""
-    requests = outbox.document_requests(documents.build_documents(ready, settings), settings)
-    return queued(books, requests, settings)
+    return queued(books, _requests(ready, settings), settings)
+
+
+def _requests(ready: DataFrame, settings: Settings) -> DataFrame:
+    return outbox.document_requests(documents.build_documents(ready, settings), settings)
 
 
 def _recheck(

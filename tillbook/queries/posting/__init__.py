@@ -1,5 +1,7 @@
 """From pending ledger lines to deliveries and returns, and back from the ERP's answers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from tillbook.functions.pos import is_fee
 from tillbook.operators import allocation, contention, documents, running_stock, transfers
 from tillbook.plans import late_lines, recording, sync
 from tillbook.plans.exchange import StoredGateway
+from tillbook.plans.posting import post_against_stock
 from tillbook.queries import QUARTER_END
 from tillbook.queries.loading import BATCH_LINES
 from tillbook.settings import Settings
-from tillbook.sources import erp
+from tillbook.sources import erp, schemas
 from tillbook.sources.books import Books
 
 
@@ -27,6 +30,21 @@ def sync_running_stock(
     return sync.sync_running_stock(Books(spark, data_dir), settings)
 
 
+def stock_reservations(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Post the backlog, and in a second `run` the POS lines, against stored replies.
+
+    One row per run, sent transaction and shelf, with the stock that it saw. The second run sees
+    what the first one used. Only the replies to these sendings count, not any earlier ones.
+    """
+    books, clock = Books(spark, data_dir), settings.ticking_clock()
+    books.commit({"erp_responses": schemas.empty(spark, "erp_responses")})
+    post = partial(post_against_stock, books, settings, StoredGateway(books), clock)
+    first = post(backlog_only=True).select(F.lit(1).alias("run"), "*")
+    return first.union(post().select(F.lit(2), "*"))
+
+
 def post_late_lines(
     spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
 ) -> DataFrame:

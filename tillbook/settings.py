@@ -1,15 +1,13 @@
 """The parameters of a run."""
 
-import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from itertools import count
+from typing import Self
 
+from tillbook.clocks import Clock, RunningClock, TickingClock
 from tillbook.functions.ledger import ERROR_TAGS
 
-Clock = Callable[[], datetime]
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -64,10 +62,12 @@ class Settings:
 
     def running_clock(self) -> Clock:
         """A clock that starts at `run_at` now and keeps real time, for work that lasts."""
-        started = time.monotonic()
-        return lambda: self.run_at + timedelta(seconds=time.monotonic() - started)
+        return RunningClock(self.run_at)
 
     def ticking_clock(self) -> Clock:
-        """A clock that is a microsecond later at each reading, for runs that must be repeatable."""
-        ticks = count(1)
-        return lambda: self.run_at + timedelta(microseconds=next(ticks))
+        """A clock that starts at `run_at` and never really waits, for rehearsals."""
+        return TickingClock(self.run_at)
+
+    def at(self, clock: Callable[[], datetime]) -> Self:
+        """These settings for a job that starts now."""
+        return replace(self, run_at=clock())

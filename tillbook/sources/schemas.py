@@ -179,21 +179,39 @@ DERIVED_TABLES = {
         "doc_kind": "string",
         "txn_key": "string",
         **_DAY_KEY,
+        "series": "string",
         "attempt": "int",
         "queued_at": TIME,
         "last_ledger_id": "bigint",
+        "snapshot": "bigint",
         "body": "string",
         "endpoint": "string",
     },
-    "dispatched": {"request_id": "string", "attempt": "int"},
+    "dispatched": {
+        "request_id": "string",
+        "doc_kind": "string",
+        "txn_key": "string",
+        **_DAY_KEY,
+        "attempt": "int",
+        "sent_at": TIME,
+    },
+    "booked_stock": {"sku": "string", "warehouse": "string", "moved": TOTAL, "snapshot": "bigint"},
+    "held_stock": {"sku": "string", "warehouse": "string", "units": TOTAL, "requests": "bigint"},
+    # What recordings remember: the files seen, the replies that still count, and those used up.
+    "reply_files": _FILE,
+    "reply_inbox": {**SOURCE_TABLES["erp_responses"], "recorded": "boolean"},
     "recorded_replies": {
+        "stem": "bigint",
         "response_id": "bigint",
-        "txn_key": "string",
         "doc_kind": "string",
+        "txn_key": "string",
+        **_DAY_KEY,
         "doc_entry": "bigint",
         "sendings": "int",
     },
+    "key_aliases": {"old_key": "string", "new_key": "string"},
     "planned_payments": {**_DAY_KEY, "branch_id": "bigint", "total": TOTAL, "body": "string"},
+    "closing_days": _DAY_KEY,
     "under_review": {"txn_key": "string"},
     "document_worklist": {"txn_key": "string", "unposted_lines": "bigint"},
     "invoice_worklist": {**_DAY_KEY, "doc_kind": "string", "action": "string"},

@@ -12,6 +12,7 @@ from tillbook.functions.text import first_label
 from tillbook.operators import answers, tills
 from tillbook.operators.answers import DOCUMENT_KINDS, REQUEST_KEY
 from tillbook.operators.keyed import lookup, only_keys
+from tillbook.plans.inbox import with_current_keys
 from tillbook.settings import Settings
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialize
@@ -57,7 +58,8 @@ def announce_closed_days(
     awaited = materialize(awaited_transactions(books, settings))
 
     def change(batch: DataFrame, batch_id: int) -> Change:
-        known = only_keys(books["acceptances"].unionByName(batch), awaited, ["txn_key"])
+        arrived = with_current_keys(books, batch)
+        known = only_keys(books["acceptances"].unionByName(arrived), awaited, ["txn_key"])
         earliest = F.min("accepted_at").alias("accepted_at")
         accepted = materialize(known.groupBy("txn_key").agg(earliest))
         complete = day_progress(awaited, accepted).where("complete")
