@@ -42,6 +42,7 @@ JOBS = {
         recording.record_document_results,
         recording.resume_sync,
         invoicing.invoice_days,
+        invoicing.bill_stranded_documents,
         invoicing.load_payments,
         invoicing.pay_new_invoices,
         invoicing.settle_unpaid,
@@ -199,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         "--backfill-tickets": "backfill_ticket_no",
     }
     modes(command("sync", _run, "queue deliveries and returns"), "sync_sales", sync_modes)
-    invoice_modes = {"--payments-only": "load_payments"}
+    invoice_modes = {"--payments-only": "load_payments", "--catch-up": "bill_stranded_documents"}
     modes(command("invoice", _run, "queue invoices and payments"), "invoice_days", invoice_modes)
 
     run = command("run", _run, "run jobs by name, one after another")

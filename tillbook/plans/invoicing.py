@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import dated_in_window
 from tillbook.functions.ledger import DAY_KEY
-from tillbook.operators import invoices, outbox, payments, register, tenders, tills
+from tillbook.operators import catch_up, invoices, outbox, payments, register, tenders, tills
 from tillbook.operators.invoices import GROUP_KEY, Drafts
 from tillbook.operators.keyed import except_keys, lookup, upsert, with_new_ids
 from tillbook.plans.runs import finish, queued, tally, zeros
@@ -107,6 +107,43 @@ def pay_new_invoices(books: Books, settings: Settings) -> DataFrame:
     return requests.select(*DAY_KEY, *figures, "status", body)
 
 
+def bill_stranded_documents(books: Books, settings: Settings) -> DataFrame:
+    """Bill the open deliveries and returns whose day is invoiced already or has left the window.
+
+    Each such day gets a catch-up invoice and credit note, once it is complete. The table
+    catch_up_documents says which documents each request bills, and the register is not touched.
+    A group whose request is open or accepted gets no other, so no document is billed twice.
+
+    Returns each group with its status and, if it is ready, the request's body.
+    """
+    still_open, store_map = side_by_side(
+        books.spark,
+        lambda: materialize(catch_up.open_documents(books["erp_documents"])),
+        lambda: materialize(tills.summary(books["store_map"])),
+    )
+    documents = materialize(
+        catch_up.stranded(still_open, books.ledger(), store_map, books["daily_invoices"], settings)
+    )
+    live = tills.with_day_key(books["sales_ledger"], store_map)
+    groups = materialize(
+        catch_up.catch_up_groups(documents, live, books["delivery_errors"], books["erp_responses"])
+    )
+    billed = lookup(documents, groups.where(F.col("status") == "ready"), GROUP_KEY, "left_semi")
+    requests = materialize(outbox.invoice_requests(billed, settings).select(*GROUP_KEY, "body"))
+    in_series = requests.withColumn("series", F.lit(catch_up.SERIES))
+    rows = materialize(queued(books, in_series, settings))
+    ids = rows.where(F.isnotnull("series")).select(*GROUP_KEY, "request_id")
+    new_ids = except_keys(ids, books["catch_up_documents"], ["request_id"])
+    finish(
+        books,
+        "bill_stranded_documents",
+        settings,
+        [tally("catch_up", groups, "status")],
+        append={"outbox": rows, "catch_up_documents": lookup(billed, new_ids, GROUP_KEY, "inner")},
+    )
+    return lookup(groups, requests, GROUP_KEY)
+
+
 def load_payments(books: Books, settings: Settings) -> DataFrame:
     """Append the window's tenders of transactions that have no payment yet, and return them."""
     added = _new_payments(books, settings)

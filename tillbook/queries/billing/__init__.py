@@ -26,6 +26,13 @@ def pay_new_invoices(
     return invoicing.pay_new_invoices(Books(spark, data_dir), settings)
 
 
+def bill_stranded_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Bill the open documents that no daily run will; one row per invoice or credit note."""
+    return invoicing.bill_stranded_documents(Books(spark, data_dir), settings)
+
+
 def daily_close(spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END) -> DataFrame:
     """Post, invoice and pay against stored replies; each account-day's stage and obstacle."""
     books = Books(spark, data_dir)

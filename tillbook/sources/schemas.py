@@ -212,6 +212,13 @@ DERIVED_TABLES = {
     "key_aliases": {"old_key": "string", "new_key": "string"},
     "planned_payments": {**_DAY_KEY, "branch_id": "bigint", "total": TOTAL, "body": "string"},
     "closing_days": _DAY_KEY,
+    "catch_up_documents": {
+        "request_id": "string",
+        "doc_kind": "string",
+        **_DAY_KEY,
+        "base_kind": "string",
+        "doc_entry": "bigint",
+    },
     "under_review": {"txn_key": "string"},
     "document_worklist": {"txn_key": "string", "unposted_lines": "bigint"},
     "invoice_worklist": {**_DAY_KEY, "doc_kind": "string", "action": "string"},
