@@ -41,6 +41,7 @@ JOBS = {
         sync.release_posting_errors,
         recording.record_document_results,
         recording.resume_sync,
+        recording.recover_half_posted,
         invoicing.invoice_days,
         invoicing.bill_stranded_documents,
         invoicing.load_payments,

@@ -83,6 +83,16 @@ def apply_changes_within(
     return table.where(~part).unionByName(apply_changes(table.where(part), changes, keys))
 
 
+def overwrite_within(
+    table: DataFrame, part: Column, values: DataFrame, keys: Sequence[str] = ("ledger_id",)
+) -> DataFrame:
+    """Like `apply_changes_within`, but a null among the `values` is stored too."""
+    names = [name for name in values.columns if name not in keys]
+    found = lookup(table.where(part), values.select(*keys, F.struct(*names).alias("_new")), keys)
+    changed = found.withColumns({name: F.nvl2("_new", f"_new.{name}", name) for name in names})
+    return table.where(~part).unionByName(changed.drop("_new"))
+
+
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`table` with `rows`, which are unique per key, in place of those with the same key."""
     return table.join(rows, list(keys), "left_anti").unionByName(rows)

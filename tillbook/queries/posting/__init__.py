@@ -199,6 +199,13 @@ def resume_sync(spark: SparkSession, data_dir: str, settings: Settings = QUARTER
     return recording.resume_sync(Books(spark, data_dir), settings)
 
 
+def recover_half_posted(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
+) -> DataFrame:
+    """Stamp the lines that a crash left out; one row per unposted line of such a transaction."""
+    return recording.recover_half_posted(Books(spark, data_dir), settings)
+
+
 def backlog_batches(
     spark: SparkSession, data_dir: str, settings: Settings = QUARTER_END
 ) -> DataFrame:
