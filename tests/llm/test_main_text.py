@@ -1,5 +1,6 @@
 """The article comes out whole and alone, from well-marked, unmarked and broken pages."""
 
+import re
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import prose
 from tests.tables import rows
 from tillbook.llm import queries
-from tillbook.llm.main_text import main_text
+from tillbook.llm.main_text import LineBlocks, extract_articles, main_text
 
 # All pages here are made up for the test.
 DICE = Random(1)
@@ -83,6 +84,16 @@ PAGES = {
     "main beside more text": f"<div><p>{LONG}</p><p>{LONG}</p></div><main>{LOWER_BODY}</main>",
     "with lower headings": f"""<article><header><h2>Title</h2><p>By Kim</p></header><p>{ONE}</p>
         <h3 id="related-work">Short.</h3><p>{TWO}</p><p>End.</p></article>""",
+    "with topics like furniture": f"""<article><h1>Title</h1><section id="related-work">{ONE}
+        </section><table><tr class="header"><td>Short.</table><div id="binary-search">{TWO}</div>
+        <section class="social-impact">End.</section><div class="share-buttons">{OTHER}</div>""",
+    "with a lead and sources": f"""<article><header><h1>Title</h1><p>By Kim</p><p>{ONE}</p></header>
+        <p>Short.</p><ul><li><a href="/a">{TWO}</a><li><a href="/b">End.</a></ul></article>""",
+    "with inserts": f"""<div>{OTHER}</div><div class="a"><h1>Title</h1><p>{ONE}</p>
+        <div class="b"><p>Short.</p></div><p>{TWO}</p><div class="highlight"><pre>End.</pre></div>
+        <div class="c">{OTHER}</div></div>""",
+    "around an unmarked advert": f"""<div class="a"><h1>Title</h1><p>{ONE}<p>Short.</div>
+        <div class="b"><p>{OTHER}</p></div><div class="a"><p>{TWO}<p>End.</div><div>{OTHER}</div>""",
     "broken": f"""<ARTICLE data-x="a > b"><H1>Title</H1><p><b>{ONE}<br><p>Sh<i>or</b>t.</span>
         <!-- <p>{OTHER} --><p>{TWO}</div><p>End.<script>never closed""",
 }
@@ -93,6 +104,35 @@ def test_the_article_is_found(name):
     assert main_text(PAGES[name]) == ARTICLE
 
 
+def by_plain_line_blocks(html, width, surge):
+    """For pages of boxes of paragraphs: try every window for a surge, and then for a dive."""
+    lines = re.sub("<.*?>", "", html.replace("</p>", "\n\n").replace("</div>", "\n" * 7)).split("\n")
+    sums = [sum(map(len, lines[start : start + width])) for start in range(len(lines))]
+    surges = [start for start, total in enumerate(sums) if total >= min(surge, max(sums) / 2)]
+    stretches = (list(filter(None, lines[start : sums.index(0, start)])) for start in surges)
+    return " ".join(max(stretches, key=lambda stretch: sum(map(len, stretch))))
+
+
+def test_window_and_surge_decide_the_text_as_in_the_plain_method():
+    def box():
+        sizes = dice.choices([1, 2, 4, 30], k=dice.randint(2, 9))
+        return f"<div>{''.join(f'<p>{prose(dice, size)}</p>' for size in sizes)}</div>"
+
+    dice, results = Random(2), set()
+    pages = ["".join(box() for _ in range(dice.randint(1, 5))) for _ in range(200)]
+    choices = [(5, 80), (1, 80), (3, 80), (50, 80), (5, 1), (5, 20)]
+    for width, surge in choices:
+        texts = tuple(main_text(page, LineBlocks(width, surge)) for page in pages)
+        assert texts == tuple(by_plain_line_blocks(page, width, surge) for page in pages)
+        results.add(texts)
+    assert len(results) == len(choices)
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_without_the_window_no_article_holds_together(name):
+    assert main_text(PAGES[name], LineBlocks(window_lines=1)) != ARTICLE
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -130,3 +170,8 @@ def test_every_page_gets_a_row(spark, make_corpus):
     pages = [(1, "u", "<p>é😀</p>"), (1, "u", "<p>é😀</p>"), (2, None, None), (None, "v", "")]
     found = rows(queries.page_articles(spark, make_corpus(pages=pages)))
     assert found == [(None, "v", "", 0), (1, "u", "é😀", 2), (1, "u", "é😀", 2), (2, None, "", 0)]
+
+
+def test_a_column_named_text_is_replaced(make_table):
+    pages = make_table([(1, "u", "<p>new</p>")], "pages")
+    assert rows(extract_articles(pages.withColumn("text", pages.url)), "text") == [("new",)]

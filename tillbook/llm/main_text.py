@@ -1,30 +1,28 @@
 """Extracting a web page's article by the distribution of its text over lines.
 
-Stripping the markup leaves a line per block, and blank lines where the layout passes from one box
-to another. Summed over a sliding window of lines, the amount of unlinked text surges where an
-article is and dives to nothing where it ends. The text between these points is kept.
+Stripping the markup leaves a line per block and blank lines for the tags in between. Summed over a
+sliding window of lines, the amount of unlinked text surges where an article starts and dives to
+nothing where it ends. The text between these points is kept.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, takewhile
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.llm.markup import HEADINGS, Element, Line, text_lines
+from tillbook.llm.markup import HEADINGS, Line, text_lines
+from tillbook.llm.spacing import Spacing
 from tillbook.llm.tasks import map_texts
 
+# A heading, or a line that is marked as article, counts as no shorter than this.
+MARKED_LENGTH = 80
 # How many times its length a stretch of lines counts when it is marked as main content or as an
 # article, or has the page's headline. So a short article wins against a longer notice beside it.
 _MAIN_WEIGHT = 4
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 10
-# A line with more than this share of its text in links is a menu or an advert, unless it is a
-# single paragraph among unlinked ones.
-_MENU_SHARE = 0.7
-
-_BLANK = Line("", 0, "", Element(""), None)
 
 
 @dataclass(frozen=True)
@@ -33,13 +31,13 @@ class LineBlocks:
     little text at `surge_share` of the highest sum.
     """
 
-    window_lines: int = 3
+    window_lines: int = 5
     surge_characters: int = 80
     surge_share: float = 0.5
 
 
 def extract_articles(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
-    """Add or replace the column `text`: the `main_text` of the whole `html`.
+    """Add or replace the column `text`: the `main_text` of the whole `html`, however long.
 
     It is empty where the html is null or has no article. Rows are independent, so null or repeated
     ids don't matter, and an empty table stays empty.
@@ -54,129 +52,52 @@ def extract_articles(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Dat
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article's blocks in page order, with all white space as single spaces.
 
-    If the text surges several times, the heaviest surge is the article. A picture or an advert can
-    make it dive in mid-article, so it runs from the first to the last line that is laid out as a
-    part of it, and takes in what leads up to that.
+    If the text surges several times, the heaviest stretch is the article; of equals, the first. An
+    advert can make it dive in mid-article, so another stretch is kept too if there would be no
+    dive between the two without what lies there.
     """
-    page = text_lines(html)
-    lines = list(_spaced(page, blocks.window_lines))
-    surges = _surges(lines, blocks)
-    if not surges:
+    spacing = Spacing(text_lines(html))
+    lines = spacing.spaced_lines()
+    points = surges_and_dives([_length(line) if line else 0 for line in lines], blocks)
+    stretches = [list(filter(None, lines[surge:dive])) for surge, dive in points]
+    if not stretches:
         return ""
-    heaviest = max(surges, key=surges.get)
-    layout = _Layout(page, max((lines[index] for index in heaviest), key=_length))
-    parts = [index for index, line in enumerate(lines) if _length(line) and layout.has(line)]
-    kept = lines[_lead_in(lines, parts[0]) : parts[-1] + 1]
-    return " ".join(line.text for line in kept if line.text)
-
-
-def _spaced(lines: list[Line], gap: int) -> Iterator[Line]:
-    """Blank the menus, and put `gap` blank lines between the page's boxes."""
-    for _, own in groupby(lines, lambda line: (line.box, line.box.is_page and line.wrapper)):
-        for is_linked, run in groupby(own, lambda line: line.linked > _MENU_SHARE * len(line.text)):
-            run = list(run)
-            is_menu = is_linked and (len(run) > 1 or run[0].name in ("div", "section"))
-            yield from [_BLANK] * len(run) if is_menu else run
-        yield from [_BLANK] * gap
-
-
-def _surges(lines: list[Line], blocks: LineBlocks) -> dict[range, int]:
-    """The weight of each stretch of lines, from dive to dive, in which the window's sum surges."""
-    before, width = [0, *accumulate(map(_length, lines))], blocks.window_lines
-    sums = [total - before[max(end - width, 0)] for end, total in enumerate(before)][1:]
-    peaks, weights = {}, {}
-    for has_text, run in groupby(range(len(lines)), lambda index: sums[index] > 0):
-        if has_text:
-            indices = list(run)
-            stretch = range(indices[0], indices[-1] + 1)
-            emphasis = _emphasis(lines, stretch)
-            peaks[stretch] = emphasis * max(sums[index] for index in stretch)
-            weights[stretch] = emphasis * (before[stretch.stop] - before[stretch.start])
-    level = min(blocks.surge_characters, blocks.surge_share * max(peaks.values(), default=0))
-    return {stretch: weight for stretch, weight in weights.items() if peaks[stretch] >= level}
+    heaviest = max(range(len(stretches)), key=lambda index: _weight(stretches[index]))
+    kept = [stretches[heaviest]]
+    for earlier in reversed(stretches[:heaviest]):
+        if spacing.between(earlier[-1], kept[-1][0]) < blocks.window_lines:
+            kept.append(earlier)
+    kept.reverse()
+    for later in stretches[heaviest + 1 :]:
+        if spacing.between(kept[-1][-1], later[0]) < blocks.window_lines:
+            kept.append(later)
+    return " ".join(line.text for stretch in kept for line in stretch)
+
+
+def surges_and_dives(lengths: list[int], blocks: LineBlocks) -> Iterator[tuple[int, int]]:
+    """The first line of each window whose sum surges, and that of the next whose sum is 0."""
+    width = blocks.window_lines
+    before = [0, *accumulate(lengths + [0] * width)]
+    sums = [before[start + width] - before[start] for start in range(len(lengths) + 1)]
+    level = max(min(blocks.surge_characters, blocks.surge_share * max(sums)), 1)
+    surge = None
+    for start, total in enumerate(sums):
+        if surge is None and total >= level:
+            surge = start
+        elif surge is not None and total == 0:
+            yield surge, start
+            surge = None
 
 
 def _length(line: Line) -> int:
-    """What a line adds to the distribution. Outside an article, links add nothing."""
-    if line.box.is_article:
-        return len(line.text)
-    return 0 if line.linked > _MENU_SHARE * len(line.text) else len(line.text) - line.linked
+    """What a line adds to the distribution. Its links add nothing, but it is never blank."""
+    is_marked = line.box.is_article or line.name in HEADINGS
+    return max(len(line.text) - line.linked, MARKED_LENGTH if is_marked else 1)
 
 
-def _emphasis(lines: list[Line], stretch: range) -> int:
-    headed = lines[_heading_before(lines, stretch.start) : stretch.stop]
-    has_headline = any(line.name == "h1" and _length(line) for line in headed)
-    box = lines[stretch.start].box
+def _weight(stretch: list[Line]) -> int:
+    box = stretch[-1].box
+    has_headline = any(line.name == "h1" and not line.is_link for line in stretch)
     marking = (_MAIN_WEIGHT if box.in_main else 1) * (_ARTICLE_WEIGHT if box.is_article else 1)
-    return marking * (_HEADLINE_WEIGHT if has_headline else 1)
-
-
-def _lead_in(lines: list[Line], start: int) -> int:
-    """Go back from `start` over the paragraphs of the boxes around it, as far as a heading."""
-    for index in reversed(range(start)):
-        line, first = lines[index], lines[start]
-        if first.name == "h1" or first.box.is_article:
-            return start
-        if line.text:
-            surrounds = line.box in (first.box, first.box.box) and not line.box.is_page
-            if not (surrounds and line.name == "p" and line.wrapper is None and _length(line)):
-                break
-            start = index
-    return _heading_before(lines, start)
-
-
-def _heading_before(lines: list[Line], start: int) -> int:
-    """The index of the last text before `start` if that is a heading, or else `start`."""
-    earlier = next((index for index in reversed(range(start)) if lines[index].text), start)
-    return earlier if lines[earlier].name in HEADINGS and not lines[earlier].linked else start
-
-
-def _repeats(box: Element) -> bool:
-    """Whether a box says enough about itself for its like to be taken as a further part."""
-    return box.name == "section" or bool(box.style)
-
-
-class _Layout:
-    """Tells which lines are laid out as parts of the same text as the article's longest line."""
-
-    def __init__(self, page: list[Line], core: Line):
-        self._core = core
-        self._boxes = {core.box: not core.box.is_page, None: False}
-        # A box around the article's own that opens with the headline and no menu frames its parts.
-        outer = core.box.box
-        earlier = takewhile(lambda line: line.box is not core.box, page)
-        opening = [line for line in earlier if outer and outer in (line.box, line.box.box)]
-        is_headed = opening and opening[0].name == "h1" and all(map(_length, opening))
-        self._frame = outer if is_headed and not outer.is_page else None
-
-    def has(self, line: Line) -> bool:
-        """Beside plain paragraphs, a line in a wrapper of its own kind is something else."""
-        core, home = self._core, self._core.box
-        if home.is_article:
-            return line.box is home
-        if line.box is home:
-            is_lenient = not home.is_page and (not line.wrapper or core.wrapper is not None)
-            return is_lenient or line.wrapper == core.wrapper
-        is_alike = (line.name, line.wrapper) == (core.name, core.wrapper)
-        is_framed = self._frame is not None and self._frame in (line.box, line.box.box)
-        is_short_part = line.box is home.box and line.wrapper == home.style and _repeats(home)
-        return is_alike and is_framed or is_short_part or self._has_box(line.box)
-
-    def _has_box(self, box: Element) -> bool:
-        """A box must be like the article's and beside it, or be a plain subdivision of such a one.
-
-        Answers are remembered, which keeps deeply nested pages linear.
-        """
-        home, path = self._core.box, []
-        while box not in self._boxes:
-            if (box.box, box.name, box.style) == (home.box, home.name, home.style):
-                self._boxes[box] = _repeats(box)
-            elif (box.box, box.style) == (home, self._core.wrapper) and _repeats(box):
-                self._boxes[box] = True
-            elif box.is_article or box.style and box.name != "section":
-                self._boxes[box] = False
-            else:
-                path.append(box)
-                box = box.box
-        self._boxes.update(dict.fromkeys(path, self._boxes[box]))
-        return self._boxes[box]
+    unlinked = sum(len(line.text) - line.linked for line in stretch)
+    return unlinked * marking * (_HEADLINE_WEIGHT if has_headline else 1)

@@ -32,6 +32,15 @@ FURNITURE_NAMES = (HEADER_NAMES | ADVERT_NAMES).union(
     cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login
     search comment comments reply replies disqus""".split()
 )
+# Words that say where an element is or what shape it has, but nothing about its topic.
+LAYOUT_NAMES = frozenset(
+    """top bottom left right main site page inline inner bar box block area panel section slot unit
+    wrap wrapper container list item links buttons tools form posts articles""".split()
+)
+# A line of this many characters is running text.
+PROSE_CHARACTERS = 80
+# A line with more than this share of its text in links is one itself.
+LINK_SHARE = 0.7
 # The usual headings over reader comments in English, German, French and Spanish, with any count.
 COMMENTS_HEADING = re.compile(
     r"(?:\d+ )?(?:(?:(?:reader|user|your)\S* )?comments?|replies|leave a (?:reply|comment)"
@@ -57,6 +66,8 @@ _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Opening one of these ends an element of the same kind that is still open.
 _SELF_ENDING = frozenset("p li dt dd td th a".split())
+# Their names describe a part of the table, not of the page.
+_TABLE_PARTS = frozenset("thead tfoot tr th".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -65,7 +76,8 @@ class Element:
 
     `style` is its class, id and role. `box` is the nearest container around it, `article` the
     nearest article and `furniture` the nearest element that is marked as no part of the content;
-    the last two may be the element itself. `lines` counts the lines in it, up to two.
+    the last two may be the element itself. A header within the content is that content's own.
+    `lines` counts the lines in it, up to two.
     """
 
     name: str
@@ -76,6 +88,7 @@ class Element:
     furniture: "Element | None" = None
     in_link: bool = False
     in_main: bool = False
+    in_own_header: bool = False
     wraps_content: bool = False
     lines: int = 0
 
@@ -94,14 +107,29 @@ class Line(NamedTuple):
     """The text of one block, how many of its characters are links, and the block's name.
 
     `box` is the article that it is in, or else the nearest container that holds other lines too.
-    `wrapper` is the style of the outermost container that holds only this line, if there is one.
+    `wrapper` is the outermost container that holds only this line, if there is one.
     """
 
     text: str
     linked: int
     name: str
     box: Element
-    wrapper: str | None
+    wrapper: Element | None
+
+    @property
+    def home(self) -> Element:
+        """The wrapper, or else the box."""
+        return self.wrapper or self.box
+
+    @property
+    def is_link(self) -> bool:
+        """Whether the line is mostly links."""
+        return self.linked > LINK_SHARE * len(self.text)
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether the line is long enough to be running text."""
+        return len(self.text) - self.linked >= PROSE_CHARACTERS
 
 
 def text_lines(html: str) -> list[Line]:
@@ -137,12 +165,13 @@ class _Stripper:
                 self._open(name, attributes)
         self.pieces.append((html[position:], self.top))
         self._end_line()
-        texts = [(*_text(pieces), block) for pieces, block in self.lines]
-        for text, _, block in texts:
-            while text and block and block.lines < 2:
+        read = ((*_text(pieces), block) for pieces, block in self.lines)
+        texts = [(text, n, block) for text, n, block in read if _is_content(text, block)]
+        for *_, block in texts:
+            while block and block.lines < 2:
                 block.lines += 1
                 block = block.box
-        return [Line(text, n, block.name, *_placement(block)) for text, n, block in texts if text]
+        return [Line(text, n, block.name, *_placement(block)) for text, n, block in texts]
 
     def _end_line(self) -> None:
         if self.pieces:
@@ -163,14 +192,15 @@ class _Stripper:
         element.in_link = name == "a" and "href" in attributes.lower() or parent.in_link
         is_main = name == "main" or "main" in style and bool(_MAIN_ROLE.search(attributes))
         element.in_main = is_main or parent.in_main
-        if _is_furniture(element, attributes) and not is_main:
+        in_content = bool(parent.article or parent.in_main)
+        is_own_header = in_content and "header" in (name, style.strip("\"'"))
+        element.in_own_header = is_own_header or parent.in_own_header
+        if _is_furniture(element, attributes) and not is_main and not is_own_header:
             element.furniture = element
         if name == "article" or "articleBody" in attributes:
             element.article = element
         if is_main or name == "h1":
-            _clear_wrappers(element, bool(element.article or parent.in_main))
-        elif name == "h2" and parent.name == "header" and parent.parent.is_article:
-            element.furniture = parent.parent.furniture
+            _clear_wrappers(element, in_content)
         if name in _BLOCKS:
             self.blocks.append(self.block)
             self.block = element
@@ -216,13 +246,30 @@ def _is_furniture(element: Element, attributes: str) -> bool:
         return True
     if "hidden" in attributes and "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split():
         return True
+    if not element.style or element.name in _TABLE_PARTS:
+        return False
     telling = FURNITURE_NAMES if element.name in _BLOCKS else ADVERT_NAMES
-    return bool(element.style) and not telling.isdisjoint(_names(element))
+    if not element.article and element.name != "section":
+        return not telling.isdisjoint(_names(element))
+    # Here a name such as "binary-search" is likely a topic, so one must say nothing else to tell.
+    names = (_words(name) - LAYOUT_NAMES for name in element.style.split())
+    return any(words and words <= telling for words in names)
 
 
 def _names(element: Element) -> set[str]:
-    parts = _NAME_PART.findall(_MODIFIER.sub("", element.style))
-    return {element.name, *(part.lower().rstrip(string.digits) for part in parts)}
+    return {element.name, *_words(element.style)}
+
+
+def _words(style: str) -> set[str]:
+    parts = _NAME_PART.findall(_MODIFIER.sub("", style))
+    return {part.lower().rstrip(string.digits) for part in parts} - {""}
+
+
+def _is_content(text: str, block: Element) -> bool:
+    """Of the content's own header, headings and sentences are content; a byline or date is not."""
+    if not block.in_own_header or block.name in HEADINGS:
+        return bool(text)
+    return len(text) >= PROSE_CHARACTERS or text.endswith((".", "!", "?", "…", "。"))
 
 
 def _clear_wrappers(element: Element, in_content: bool) -> None:
@@ -251,11 +298,11 @@ def _text(pieces: list[tuple[str, Element]]) -> tuple[str, int]:
     return " ".join("".join(text for text, _ in shown).split()), linked
 
 
-def _placement(block: Element) -> tuple[Element, str | None]:
+def _placement(block: Element) -> tuple[Element, Element | None]:
     """The `box` and the `wrapper` of a block's line."""
     if block.article:
         return block.article, None
     box, wrapper = block if block.name in CONTAINERS else block.box, None
     while box.lines < 2 and not box.is_page:
-        box, wrapper = box.box, box.style
+        box, wrapper = box.box, box
     return box, wrapper
