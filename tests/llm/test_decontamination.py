@@ -1,5 +1,7 @@
 """Benchmark items are found word for word and with other values, and nothing else is."""
 
+from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -98,5 +100,81 @@ def test_items_made_of_shared_phrases_are_found_as_by_brute_force(make_table):
     assert bag(rows(found, "doc_id", "item_id", "coverage")) == bag(expected)
 
 
+def test_unspaced_slot_dense_and_very_short_items_are_found(make_table):
+    runners = "{} ran {} km, {} ran {} km and {} ran {} km in {} hours. Who ran farthest?"
+    train = "A train travels at {} for {} hours. How far does it go for {}?"
+    apples = "小明有{}个苹果，吃了{}个，还剩几个？"
+    figures = " ".join(map(str, range(100, 120)))
+    items = [
+        (1, runners.format("Tom", 5, "Ann", 3, "Bob", 4, 2)),
+        (2, train.format("60 km/h", 3, "$ 9")),
+        (3, apples.format(5, 2)),
+        (4, "Define entropy."),
+        (5, f"find the mean: {figures}"),
+    ]
+    planted = [
+        (runners.format("Eve", 9, "Raj", 7, "Ida", 8, 6), 1),
+        (train.format("80km/h", 4, "€12"), 2),
+        (f"今天的作业：{apples.format(5, 2)}请回答。", 3),
+        (f"今天的作业：{apples.format(12, 7)}请回答。", 3),
+        ("Exercises\n define ENTROPY \nAnswers", 4),
+        ("We define entropy below.", None),
+        (" ".join(map(str, range(200, 700))), None),
+        (f"so {figures}", 5),
+    ]
+    docs = make_table(list(enumerate(text for text, _ in planted)))
+    flagged = flag_contaminated(docs, make_table(items, "benchmark"))
+    assert rows(flagged, "doc_id", "item_id") == list(enumerate(item for _, item in planted))
+
+
+def test_templates_and_slots_are_matched_as_by_brute_force(make_table):
+    slots = {"number": "1 2 3 4".split(), "name": "Tom Ann Bob".split(), "unit": ["km", "kg"]}
+    kind = {value: name for name, values in slots.items() for value in values}
+
+    def coverage(item, text):
+        occurrences, covered = defaultdict(list), set()
+        for i, j in product(range(len(item) - 7), range(len(text) - 7)):
+            pairs = list(zip(item[i : i + 8], text[j : j + 8]))
+            if all(kind.get(a, a) == kind.get(b, b) for a, b in pairs):
+                occurrences[j - i].append(dict(enumerate(pairs, i)))
+        for found in occurrences.values():
+            words = {place: pair for window in found for place, pair in window.items()}
+            bound = {(a, b) for a, b in words.values() if a in kind}
+            names = [b for a, b in bound if kind[a] == "name"]
+            holds = len(dict(bound)) == len(bound) and len(set(names)) == len(names)
+            holds &= sum(a not in kind for a, _ in words.values()) >= 3
+            covered.update(*(w for w in found if holds or all(a == b for a, b in w.values())))
+        return len(covered)
+
+    def variant(item):
+        swap = {a: b for values in slots.values() for a, b in zip(values, dice.sample(values, 2))}
+        words = [swap.get(word, word) for word in item] if dice.random() < 0.8 else list(item)
+        place = dice.randrange(len(words))
+        words[place] = dice.choice(slots.get(kind.get(words[place]), [words[place], "other"]))
+        return prose(dice, dice.randint(1, 4)).split() + words[dice.randrange(4) :]
+
+    dice = Random(6)
+    pools = [["ba", "de", "ki"] * 5 + [*kind], ["ba", "de", *kind], ["ba", *slots["number"] * 2]]
+    items = [dice.choices(dice.choice(pools), k=dice.randint(9, 24)) for _ in range(24)]
+    docs = [variant(dice.choice(items)) + variant(dice.choice(items)) for _ in range(80)]
+    expected = [
+        (doc_id, item_id, covered / len(item))
+        for (doc_id, text), (item_id, item) in product(enumerate(docs), enumerate(items))
+        if (covered := coverage(item, text)) >= 13 or covered / len(item) >= 0.6
+    ]
+    docs, items = (list(enumerate(map(" ".join, texts))) for texts in (docs, items))
+    found = find_items(make_table(docs), make_table(items, "benchmark"))
+    assert 30 < len(expected) < 130
+    assert bag(rows(found, "doc_id", "item_id", "coverage")) == bag(expected)
+
+
+def test_the_lower_item_wins_a_tie_and_replaces_columns_of_the_same_names(make_table):
+    other = prose(Random(7), 40)
+    docs = make_table([(1, f"{PASSAGE} {other}")])
+    docs = docs.withColumns({"item_id": docs.line, "coverage": docs.line})
+    flagged = flag_contaminated(docs, make_table([(8, PASSAGE), (7, other)], "benchmark"))
+    assert rows(flagged, "n_items", "item_id", "coverage") == [(2, 7, 1.0)]
+
+
 def test_an_empty_benchmark_leaves_every_row(make_table):
     assert drop_contaminated(make_table([(1, PASSAGE)]), make_table([], "benchmark")).count() == 1

@@ -31,14 +31,17 @@ class MatchRules:
     """A document holds an item if matching windows cover `enough_words` of the item's words, or
     `enough_share` of them.
 
-    Windows have `window_words` words. A shorter item is one window, and one of fewer than
-    `min_item_words` can't be told from ordinary prose and matches nothing.
+    Windows have `window_words` words, and a shorter item is one window. One of fewer than
+    `phrase_words` would turn up in any prose, so it matches only a whole line. Words with other
+    values count where `enough_literals` of the covered words, or half the item's, are no slots;
+    rows of figures or names would otherwise all look alike.
     """
 
     window_words: int = 8
-    min_item_words: int = 4
+    phrase_words: int = 4
     enough_words: int = 13
     enough_share: float = 0.6
+    enough_literals: int = 3
 
     def is_enough(self, words: Column) -> Column:
         """Whether covering this many of the row's `item_words` makes a match."""
@@ -51,8 +54,9 @@ def flag_contaminated(
     """Add to each row `contaminated`, `n_items` and, of the item that it covers best, `item_id`,
     `coverage` and `reparameterised`. The lowest item_id wins a tie.
 
-    These replace columns of the same names. A null or empty text is clean. Each row is judged by
-    its own text, also if its id is null or repeats. An empty benchmark leaves all rows clean.
+    These replace columns of the same names. A null or empty text is clean, and a very long one is
+    searched to its end. Each row is judged by its own text, also if its id is null or repeats. An
+    empty benchmark leaves all rows clean, and an empty table stays empty.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
     verdicts = (
@@ -86,7 +90,7 @@ def find_items(
     """
     coverage = F.col("words") / F.col("item_words")
     return (
-        _covered_words(matching_windows(docs, benchmark, rules))
+        _covered_words(matching_windows(docs, benchmark, rules), rules)
         .groupBy(*ROW_KEY, "item", "item_id", "item_words")
         .agg(F.count_distinct("word").alias("words"), F.max("changed").alias("reparameterised"))
         .where(rules.is_enough(F.col("words")))
@@ -103,7 +107,8 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -
     items = materialize(_with_anchors(_item_windows(benchmark, rules), rules))
     widths = dict(items.groupBy(F.size("kinds")).count().collect())
     select = partial(_passing, _bloom_filter(items, sum(widths.values())))
-    probes = _windows(docs.select(*row_key(), "text"), [*widths] or [rules.window_words], select)
+    keyed = docs.select(*row_key(), "text")
+    probes = _windows(keyed, [*widths] or [rules.window_words], rules.phrase_words, select)
     row = F.struct(*ROW_KEY).alias("row")
     probes = materialize(probes.select(row, "window", "position", "values"))
 
@@ -117,22 +122,26 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -
 def _with_anchors(items: DataFrame, rules: MatchRules) -> DataFrame:
     """Add `is_anchor`, such that every match of an item has one of its anchors.
 
-    The exceptions are the item's commonest windows, as many as span too few words for a match.
+    The exceptions are the item's bare windows, which make no match alone, and then its commonest
+    ones, as many as together span too few words for a match.
     """
     shared = items.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1")
-    so_far = Window.partitionBy("item").orderBy(F.desc_nulls_last("uses"), "item_position")
+    order = F.desc("is_bare"), F.desc_nulls_last("uses"), "item_position"
+    so_far = Window.partitionBy("item").orderBy(*order)
     end = F.max(F.col("item_position") + F.size("kinds")).over(so_far)
     span = end - F.min("item_position").over(so_far)
-    is_anchor = F.isnull("uses") | rules.is_enough(span)
-    return lookup(items, shared, ["window"]).withColumn("is_anchor", is_anchor).drop("uses")
+    is_anchor = ~F.col("is_bare") & (F.isnull("uses") | rules.is_enough(span))
+    flagged = lookup(items, shared, ["window"]).withColumn("is_anchor", is_anchor)
+    return flagged.drop("uses", "is_bare")
 
 
-def _covered_words(matches: DataFrame) -> DataFrame:
+def _covered_words(matches: DataFrame, rules: MatchRules) -> DataFrame:
     """A row per occurrence of an item and `word` of the item that the occurrence covers.
 
     An occurrence is the matches at one distance between the two texts, so the item's length bounds
     it. Its slots are consistent if each value of the item always becomes the same value, and
-    different names stay different. If they aren't, only its word-for-word windows count.
+    different names stay different. If they aren't, or if it has too few literal words, only its
+    word-for-word windows count.
     """
 
     def union(values: Column) -> Column:
@@ -146,10 +155,12 @@ def _covered_words(matches: DataFrame) -> DataFrame:
     keeps_names = F.size(union(names["item_values"])) == F.size(union(names["values"]))
     verbatim = F.col("item_values") == F.col("values")
     span = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
+    literals = F.filter(span, lambda _, index: F.col("kinds")[index] == Kind.LITERAL.value)
+    needed = F.least(F.lit(rules.enough_literals), F.col("item_words") / 2)
     distance = (F.col("position") - F.col("item_position")).alias("distance")
     pair = [*ROW_KEY, "item", "item_id", "item_words"]
     occurrences = matches.groupBy(*pair, distance).agg(
-        (is_function & keeps_names).alias("consistent"),
+        (is_function & keeps_names & (F.size(union(literals)) >= needed)).alias("consistent"),
         F.max(~verbatim).alias("differs"),
         union(span).alias("matched"),
         union(F.when(verbatim, span)).alias("quoted"),
@@ -161,7 +172,7 @@ def _covered_words(matches: DataFrame) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    widths = range(min(rules.min_item_words, rules.window_words), rules.window_words + 1)
+    widths = range(1, rules.window_words + 1)
     renamed = {"position": "item_position", "text_words": "item_words", "values": "item_values"}
     return materialize(
         _windows(items.withColumn("item", F.xxhash64("text")), widths)

@@ -45,12 +45,26 @@ SENTENCE_OPENERS = """
     find calculate compute solve let given suppose
 """.split()
 
+# Scripts that put no spaces between words. Each of their characters counts as one.
+UNSPACED_SCRIPTS = "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split()
+# Their punctuation, which takes the place of a space.
+WIDE_PUNCTUATION = "\u3000、。，．！？：；（）「」『』《》〈〉【】"
+
 WINDOW_SCHEMA = (
-    "window long, position long, text_words long, kinds array<tinyint>, values array<long>"
+    "window long, position long, text_words long, is_bare boolean,"
+    " kinds array<tinyint>, values array<long>"
 )
 
-_UNIT = f"({'|'.join(map(re.escape, UNITS))})s?"
-_NUMBER = rf"^(\p{{Sc}}?\+?\d[\d.,:/]*({_UNIT}|st|nd|rd|th)?|{'|'.join(NUMBER_WORDS)})$"
+_UNIT = f"(?:{'|'.join(map(re.escape, UNITS))})s?"
+_NUMBER = rf"^(\+?\d[\d.,:/]*(st|nd|rd|th)?|{'|'.join(NUMBER_WORDS)})$"
+_UNSPACED = "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS)
+# Where a spelling is cut into several words: between a number and its unit, and in such scripts.
+_CUTS = {
+    f"[{WIDE_PUNCTUATION}]": " ",
+    f"([{_UNSPACED}])": r" \1 ",
+    r"(\p{Sc})(\d)": r"\1 \2",
+    rf"(?i)(\d)-?({_UNIT}(?:\PL|$))": r"\1 \2",
+}
 
 
 class Kind(IntEnum):
@@ -63,8 +77,16 @@ class Kind(IntEnum):
 
 
 def canonical_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
-    """Words in lower case, without outer punctuation or a possessive s, and the kind of each."""
+    """Words in lower case, without outer punctuation or a possessive s, and the kind of each.
+
+    A number and its unit are two words, with or without a space between them.
+    """
     words = Words.split(texts)
+    may_be_cut = pc.match_substring_regex(words.spellings, rf"[\d{_UNSPACED}{WIDE_PUNCTUATION}]")
+    cut = words.spellings.filter(may_be_cut)
+    for pattern, spaced in _CUTS.items():
+        cut = pc.replace_substring_regex(cut, pattern, spaced)
+    words = words.resplit(pc.replace_with_mask(words.spellings, may_be_cut, cut))
     bare = pc.replace_substring_regex(pc.utf8_trim(words.spellings, PUNCTUATION), "['’][sS]$", "")
     lower = pc.utf8_lower(bare)
     capitalised = pc.match_substring_regex(bare, r"^\p{Lu}\p{Ll}")
@@ -81,15 +103,18 @@ def canonical_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
 def windows(
     texts: pa.StringArray,
     widths: Sequence[int],
+    whole_line_below: int = 0,
     select: Callable[[np.ndarray], np.ndarray] = lambda hashes: np.arange(len(hashes)),
 ) -> tuple[np.ndarray, Columns]:
     """The index of the text, and the columns `WINDOW_SCHEMA`, of the windows that `select` picks.
 
-    Every run of words of one of the `widths` gives a window of its literal words. If it has slots
-    but at least half its words are literal, it also gives one of its template; rows of figures or
-    names would otherwise all look alike. `kinds` and `values` describe the window's words.
+    Every run of words of one of the `widths` gives a window of its words as they are and, if it has
+    slots, one of its template. That one `is_bare` if it has nothing else. A run of fewer words than
+    `whole_line_below` must be a whole line. `kinds` and `values` describe the window's words.
     """
-    words, kinds = canonical_words(texts)
+    lines = pc.split_pattern(texts, "\n")
+    words, kinds = canonical_words(lines.flatten())
+    text_offsets = words.offsets[lines.offsets.to_numpy()]
     values = words.hashes()
     is_slot = kinds != Kind.LITERAL
     template = np.where(is_slot, mix(np.arange(len(Kind), dtype=np.uint64))[kinds], values)
@@ -99,20 +124,24 @@ def windows(
         for view in (values, template):
             hashes = window_hashes(view, width)
             starts = select(hashes)
-            ends = words.offsets[np.searchsorted(words.offsets, starts, side="right")]
+            ends = text_offsets[np.searchsorted(text_offsets, starts, side="right")]
             starts = starts[starts + width <= ends]
+            if width < whole_line_below:
+                starts = np.intersect1d(starts, words.offsets[:-1][words.lengths == width])
             if view is template:
-                slots = slots_before[starts + width] - slots_before[starts]
-                starts = starts[(slots > 0) & (2 * slots <= width)]
-            found.append((hashes[starts], starts, np.full(len(starts), width)))
-    hashes, starts, lengths = map(np.concatenate, zip(*found))
-    text = np.searchsorted(words.offsets, starts, side="right") - 1
+                starts = starts[slots_before[starts + width] > slots_before[starts]]
+            is_bare = slots_before[starts + width] - slots_before[starts] == width
+            is_bare &= view is template
+            found.append((hashes[starts], starts, np.full(len(starts), width), is_bare))
+    hashes, starts, lengths, is_bare = map(np.concatenate, zip(*found))
+    text = np.searchsorted(text_offsets, starts, side="right") - 1
     offsets = offsets_of(lengths)
     covered = np.repeat(starts, lengths) + ranks_within(offsets)
     return text, (
         hashes.view(np.int64),
-        starts - words.offsets[text],
-        words.lengths[text],
+        starts - text_offsets[text],
+        np.diff(text_offsets)[text],
+        is_bare,
         list_array(kinds[covered], offsets),
         list_array(values[covered].view(np.int64), offsets),
     )

@@ -47,6 +47,14 @@ class Words:
         offsets = self.offsets - np.searchsorted(gone, self.offsets)
         return type(self)(spellings, np.delete(self.codes, gone), offsets)
 
+    def resplit(self, spellings: pa.StringArray) -> Self:
+        """The words that result if each is respelled as any number of words, parted by spaces."""
+        pieces = self.split(spellings)
+        counts = pieces.lengths[self.codes]
+        ends = offsets_of(counts)
+        taken = np.repeat(pieces.offsets[self.codes] - ends[:-1], counts) + np.arange(ends[-1])
+        return type(self)(pieces.spellings, pieces.codes[taken], ends[self.offsets])
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of words in each text."""
