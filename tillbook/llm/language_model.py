@@ -36,8 +36,9 @@ _SYMBOL_BYTES_PER_SLICE = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """`common_words` have a symbol each. The counts of at most `held_words` are sent to tasks,
-    which keeps frequent words out of the join that finds the counts of all others.
+    """`common_words` have a symbol each. Tasks are sent their counts, or those of up to
+    `held_words`. That keeps frequent words out of the join that finds the counts of all others, and
+    changes no score.
     """
 
     states: int = 8
@@ -106,6 +107,9 @@ def count_words(docs: DataFrame, settings: LanguageModelSettings) -> Vocabulary:
     at_or_above = totals.groupby("level")["words"].sum()[::-1].cumsum()
     too_many = max([1, *at_or_above.index[at_or_above > settings.held_words]])
     held = counts.where(level > too_many).toArrow()
+    if len(held) < settings.common_words and too_many > 1:
+        by_frequency = counts.where("count > 1").orderBy(F.desc("count"), "word")
+        held = by_frequency.limit(settings.common_words).toArrow()
     held = held.sort_by([("count", "descending"), ("word", "ascending")]).to_pandas()
 
     texts = docs.count()
