@@ -76,7 +76,7 @@ def test_quality_is_told_on_held_out_texts(spark, make_corpus):
     found = scored.collect()
     assert len(found) == len(docs + odd_rows(1)) and all(0 <= row.score <= 1 for row in found)
     rejected = {row.doc_id for row in found if not row.predicted}
-    assert rejected - {9000, 9001, 9002} == {*range(0, 200, 4), 1000}
+    assert rejected == {*range(0, 200, 4), 1000, 9000, 9001, 9002}
 
 
 def test_a_quality_score_does_not_depend_on_neighbouring_texts(make_table):

@@ -56,8 +56,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add or replace the column `name`: from 0 to 1, how likely the whole text has label 1.
 
-    A text that is null or has no word averages to the zero vector and scores by the bias alone.
-    Only the text is read, so null or repeated ids don't matter, and an empty table stays empty.
+    A text that is null or has no word has nothing to average and scores 0. Only the text is read,
+    so null or repeated ids don't matter, and an empty table stays empty.
     """
     # Averaging and the output layer are both linear, so tasks need only their product.
     bucket_logits, bias = model.embeddings @ model.output, model.bias
@@ -76,7 +76,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit a model by stochastic gradient descent, drawing each label equally often.
 
-    Without any text, the model scores everything 0.5.
+    Without any text, the model scores all words 0.5.
     """
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
@@ -135,7 +135,7 @@ def _scores(bucket_logits: np.ndarray, bias: np.ndarray, texts: pa.StringArray)
     features = _Features(texts, len(bucket_logits))
     weight = np.maximum(features.totals(np.arange(len(bucket_logits)) > 0), 1)
     logits = np.column_stack([features.totals(values) / weight for values in bucket_logits.T])
-    return _softmax(logits + bias)[:, 1].copy()
+    return _softmax(logits + bias)[:, 1] * (features.words.lengths > 0)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
