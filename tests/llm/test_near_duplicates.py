@@ -58,11 +58,42 @@ def hard_corpus():
 )
 def test_groups_equal_those_from_all_pairs(make_table, monkeypatch, similarity, first_centres):
     monkeypatch.setattr(near_duplicates, "FIRST_CENTRES", first_centres)
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 4 * first_centres)
     docs = hard_corpus()
     found = group_near_duplicates(make_table(docs), similarity).drop("text_hash")
     assert bag(found.collect()) == bag(by_all_pairs(docs, similarity.shingle_words))
 
 
+def filled_forms(count, fields):
+    """Texts from one template of 300 words with fields of four values, and each one's group.
+
+    A field is in four shingles, so two texts are similar enough if at most eight fields differ.
+    """
+    values = np.random.default_rng(4).integers(4, size=(count, fields), dtype=np.int8)
+    template = [f"w{place}" for place in range(300)]
+    template[10 : 10 + 14 * fields : 14] = ["{}"] * fields
+    groups = np.full(count, -1)
+    for lowest in range(count):
+        reached = [lowest] if groups[lowest] < 0 else []
+        for text in reached:
+            similar = np.flatnonzero(((values != values[text]).sum(axis=1) <= 8) & (groups < 0))
+            groups[similar] = lowest
+            reached += similar.tolist()
+    return [" ".join(template).format(*row) for row in values], groups.tolist()
+
+
+@pytest.mark.parametrize(("count", "fields", "share_of_pairs"), [(500, 20, 4), (5000, 17, 0.1)])
+def test_filled_forms_are_grouped_exactly_with_bounded_work(
+    make_table, monkeypatch, count, fields, share_of_pairs
+):
+    met, meetings = [], near_duplicates.meetings
+    monkeypatch.setattr(near_duplicates, "meetings", lambda e: met.append(meetings(e)) or met[-1])
+    texts, groups = filled_forms(count, fields)
+    found = group_near_duplicates(make_table(list(enumerate(texts))), Similarity(4))
+    assert rows(found, "doc_id", "component_id") == list(enumerate(groups))
+    assert 0 < sum(pairs.count() for pairs in met) < share_of_pairs * count * (count - 1) / 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(make_table):
     dice = Random(2)
     text = prose(dice, 200)

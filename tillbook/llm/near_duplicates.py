@@ -6,6 +6,8 @@
 4. A star misses a link between two members that are both unlike its centre. So wherever a bucket's
    members are still in different components, they are searched exactly: similar sets must share
    one of their rarest shingles (Xiao et al., 2008), and stars are drawn around those as well.
+5. That goes in passes, with components merged in between. Members of a shingle's largest component
+   never meet each other, so once most of a group is linked, each further member costs the same.
 """
 
 from functools import partial
@@ -20,9 +22,13 @@ from tillbook.operators.graphs import connected_components
 from tillbook.operators.keyed import first_per, lookup, only_keys
 from tillbook.sources.scratch import materialize
 
-# The exact search first draws about this many centres per shingle, and then more in each pass.
+# The exact search first draws about this many centres per shingle. Each pass draws so many times
+# more: a few after one that found links, since merging spares work, and many after one that didn't.
 FIRST_CENTRES = 8
-CENTRES_GROWTH = 64
+GROWTH_AFTER_LINKS = 4
+GROWTH_WITHOUT_LINKS = 64
+# Centres and members of a shingle meet in tiles of about this many on either side.
+TILE_ROWS = 1024
 # The number of 64-bit words in which each set keeps the parities of its shingles.
 PARITY_WORDS = 8
 
@@ -31,9 +37,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row: `ROW_KEY`, n_shingles, component_id and kept (its doc_id is that id).
 
     The component's id is the lowest doc_id that links lead to. A text that is null or has no word
-    is linked with nothing. Each row is linked by its own text, also if its id is null or repeats; a
-    null id is kept only where its component has no other. Other columns are ignored, and an empty
-    table gives no rows.
+    is linked with nothing, and a very long one by all its shingles. Each row is linked by its own
+    text, also if its id is null or repeats; a null id is kept only where its component has no
+    other. Other columns are ignored, and an empty table gives no rows.
     """
     sketches = map_texts(
         docs.select(*row_key(), "text"),
@@ -94,16 +100,16 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     entries = _rare_shingles(sets, materialize(doubtful.distinct()), similarity)
     columns, quota = entries.columns, FIRST_CENTRES
     while not (entries := _open_entries(entries, labels)).where("is_outsider").isEmpty():
-        draw = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("outsiders"))
-        is_centre = F.col("is_outsider") & (draw < quota) | (F.col("node") == F.col("plainest"))
-        stars = _exact_stars(entries.where(is_centre), entries, similarity)
-        links = _confirmed(stars, sets, similarity)
-        if not links.isEmpty():
-            labels = _labels(links.union(labels))
-        entries = entries.where(~is_centre & (F.col("outsiders") > quota))
+        entries = _with_centres(entries, quota)
+        links = _confirmed(_possible_links(meetings(entries), similarity), sets, similarity)
+        if links.isEmpty():
+            quota *= GROWTH_WITHOUT_LINKS
+        else:
+            labels, quota = _labels(links.union(labels)), quota * GROWTH_AFTER_LINKS
+        entries = entries.where("NOT is_centre AND share < 1")
         if entries.where("is_outsider").isEmpty():
             break
-        entries, quota = entries.select(*columns), quota * CENTRES_GROWTH
+        entries = entries.select(*columns)
     return labels
 
 
@@ -165,12 +171,15 @@ def _rare_shingles(sets: DataFrame, doubtful: DataFrame, similarity: Similarity)
 
     The `unshared` shingles, which no other doubtful node has, come first in that order and need no
     row; for most nodes they use up the whole allowance. Each other one flips a bit of `parities`.
+    Shingles that the very same nodes have, as those of a passage or a form's field do, would pair
+    them again and again. They go by one name, and only the last of them gets a row.
     """
     size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
     shingles = sets.join(broadcast_if_few(doubtful), "node")
     shingles = shingles.select("node", size.alias("size"), shingle.alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    holders = F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("holders")
+    shared = shingles.groupBy("shingle").agg(*holders).where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "holders", "shingle")
     overlap = F.row_number().over(commonest_first).cast("long")
     total = _whole_quotient((100 + similarity.percent) * overlap, similarity.percent)
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -180,20 +189,22 @@ def _rare_shingles(sets: DataFrame, doubtful: DataFrame, similarity: Similarity)
     described = lookup(shingles, shared, ["shingle"], "inner").select(
         "node",
         "size",
-        "shingle",
+        F.col("holders").alias("shingle"),
+        F.lead("holders").over(commonest_first).alias("next"),
         (total - F.col("size")).alias("reach"),
         (F.col("size") - F.count("*").over(whole)).alias("unshared"),
         F.array(*(parity.over(whole) for parity in parities)).alias("parities"),
     )
-    return materialize(described.where(100 * F.col("reach") >= similarity.percent * F.col("size")))
+    reaching = described.where(100 * F.col("reach") >= similarity.percent * F.col("size"))
+    return materialize(reaching.where("NOT shingle <=> next").drop("next"))
 
 
 def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """The entries that may still link two components.
 
-    Such a link has an end outside the largest component of its shingle, so only those outsiders
-    need to be centres. A large group of copies is thus never compared with itself. The `plainest`
-    entry, which has least of its own, is the likeliest to link many outsiders at once.
+    Such a link has an end outside the largest component of its shingle, an outsider. A large group
+    of copies is thus never compared with itself. The `plainest` entry, which has least of its own,
+    is the likeliest to link many outsiders at once.
     """
     labelled = _labelled(entries, labels)
     smallest, farthest = F.min("size").alias("size"), F.max("reach").alias("reach")
@@ -204,6 +215,7 @@ def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("shingle")
         .agg(
             F.max(F.struct("members", "component"))["component"].alias("largest"),
+            F.sum("members").alias("members"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
@@ -218,18 +230,52 @@ def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _exact_stars(centres: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from each centre to those entries of its shingle that may be new links.
+def _with_centres(entries: DataFrame, quota: int) -> DataFrame:
+    """Draw a `share` of each shingle's entries as centres: `quota`, or more if few are outsiders.
+
+    At a share of 1 all outsiders are centres, which finishes the shingle without any other.
+    """
+    share = F.greatest(float(quota) / F.col("members"), FIRST_CENTRES / F.col("outsiders"))
+    draw = F.pmod(F.xxhash64("node", "shingle", F.lit(quota)), 1 << 30) / (1 << 30)
+    is_drawn = (draw < F.col("share")) | (F.col("node") == F.col("plainest"))
+    is_centre = F.when(F.col("share") < 1, is_drawn).otherwise(F.col("is_outsider"))
+    shared_out = entries.withColumn("share", F.least(share, F.lit(1.0)))
+    return shared_out.withColumn("is_centre", is_centre)
+
+
+def meetings(entries: DataFrame) -> DataFrame:
+    """Each entry with every centre of its shingle as its `hub`, unless neither is an outsider.
+
+    The join is on tiles, so a shingle with very many of both is spread over tasks.
+    """
+    from_outside, members, outsiders = F.col("from_outside"), F.col("members"), F.col("outsiders")
+    hub_rows = F.col("share") * F.when(from_outside, outsiders).otherwise(members - outsiders)
+    sizes = {"hub_tile": hub_rows, "spoke_tile": F.when(from_outside, members).otherwise(outsiders)}
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(sizes[side] / TILE_ROWS) for side in (own, other))
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("node"), own_tiles))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+
+    tile = ["shingle", "from_outside", *sizes]
+    centres = entries.where("is_centre").withColumn("from_outside", F.col("is_outsider"))
+    hub = F.struct("node", "component", "size", "reach", "unshared", "parities").alias("hub")
+    sides = F.expr("IF(is_outsider AND NOT is_centre, array(true, false), array(true))")
+    spokes = tiled(entries.withColumn("from_outside", F.explode(sides)), "spoke_tile", "hub_tile")
+    hubs = tiled(centres, "hub_tile", "spoke_tile").select(*tile, hub)
+    return lookup(spokes, hubs, tile, "inner")
+
+
+def _possible_links(met: DataFrame, similarity: Similarity) -> DataFrame:
+    """The edges (centre, node) among `meetings` that may be new links.
 
     Two sets differ in at least their unshared shingles and one more per differing parity.
     """
-    hubs = centres.select("shingle", F.struct("*").alias("hub"))
     flipped = (F.expr(f"hub.parities[{i}] ^ parities[{i}]") for i in range(PARITY_WORDS))
     differences = sum(map(F.bit_count, flipped), F.col("hub.unshared") + F.col("unshared"))
     allowed = (100 - similarity.percent) * (F.col("hub.size") + F.col("size"))
     return (
-        lookup(entries, hubs, ["shingle"], "inner")
-        .where("hub.component != component AND hub.size <= reach AND size <= hub.reach")
+        met.where("hub.component != component AND hub.size <= reach AND size <= hub.reach")
         .where((100 + similarity.percent) * differences <= allowed)
         .select(F.least("hub.node", "node").alias("centre"), F.greatest("hub.node", "node"))
         .toDF("centre", "node")
