@@ -26,9 +26,16 @@ from tillbook.session import build_session
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, scratch_scope
 
+# A document that line dedup leaves with less than this share of its characters is a copy's scrap.
+MIN_SHARE_LEFT = 1 / 3
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model rejects. Null and empty texts stay."""
+    """Drop the documents that the toxicity model rejects, wherever in a long text the cause is.
+
+    Null and empty texts stay. Repeated rows stay or go together, extra columns are passed on
+    whatever their names, and an empty table stays empty.
+    """
     score = unused_name(docs, "score")
     scored = score_toxicity(docs, toxicity_model(spark, data_dir), score)
     return scored.where(F.col(score) < TOXIC_FROM).drop(score)
@@ -37,31 +44,45 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave each line that many sources share only in its first document, and update `n_chars`.
 
-    A document that loses all its words goes. One that had none stays as it is.
+    A document goes if it loses all its words, or keeps less than `MIN_SHARE_LEFT`: such scraps of a
+    mirrored article would no longer look like copies. One that had no word stays as it is. Long
+    texts are cleaned in full and repeated rows alike. Extra columns are passed on whatever their
+    names, and an empty table stays empty.
     """
-    removed = unused_name(docs, "n_removed_lines")
-    cleaned = remove_boilerplate(docs, F.col("source"), Spread(keep_first=True), removed)
+    removed, before = (unused_name(docs, name) for name in ("n_removed_lines", "chars_before"))
+    measured = docs.withColumn(before, F.length("text"))
+    cleaned = remove_boilerplate(measured, F.col("source"), Spread(keep_first=True), removed)
     untouched = F.col(removed) == 0
     if "n_chars" in docs.columns:
         n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("n_chars", n_chars)
-    return cleaned.where(untouched | (trimmed(F.col("text")) != "")).drop(removed)
+    is_substantial = F.length(trimmed(F.col("text"))) >= MIN_SHARE_LEFT * F.col(before)
+    return cleaned.where(untouched | is_substantial).drop(removed, before)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of near copies. Texts without words all stay."""
+    """Keep the lowest doc_id of each group of texts that share 80 % of their five-word shingles.
+
+    Texts without words all stay; any other repeated row stays once. Long texts count in full. Extra
+    columns are passed on whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item, wherever in a long text it is.
+
+    Null and empty texts stay. Repeated rows stay or go together, extra columns are passed on
+    whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's doc_id, token_ids and n_tokens, and whether they decode to its text.
 
-    A null text is empty and has no tokens.
+    A null text is empty and has no tokens, and a long one is not truncated. Every row gets its own,
+    repeated or not. Extra columns are dropped, and an empty table gives no rows.
     """
     return round_trip(docs.select("doc_id", "text"), default_tokenizer()).select(
         "doc_id",
