@@ -69,6 +69,13 @@ LEDGER_DEFAULTS = {"return_ticket": "-1", "return_drawer": "0"}
 NUMBERED = ("ledger_id", "item_line_id", "payment_id", "invoice_id", "response_id", "reply_id")
 
 
+class Unreachable:
+    """A gateway that stops the job before anything is sent."""
+
+    def send(self, _):
+        raise OSError("stopped")
+
+
 def hours_later(hours):
     """The settings of a run that many hours after the usual one."""
     return replace(SETTINGS, run_at=SETTINGS.run_at + timedelta(hours=hours))
@@ -133,6 +140,11 @@ def bag(found):
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in found)
 
 
+def plan_of(frame, capsys):
+    frame.explain("formatted")
+    return capsys.readouterr().out
+
+
 def logged(books, stage):
     """The counters of one stage in the run log."""
     return dict(rows(books["run_log"].where(f"stage = '{stage}'"), "outcome", "total"))
@@ -151,9 +163,9 @@ def connect(data_dir):
     return connection
 
 
-def stated(data_dir, name):
-    """The rows of a SQL statement, as dictionaries."""
-    result = connect(data_dir).execute(statement(name))
+def stated(tables, name):
+    """The rows of a SQL statement over a data folder or a connection, as dictionaries."""
+    result = (connect(tables) if isinstance(tables, str) else tables).execute(statement(name))
     columns = [column[0] for column in result.description]
     return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 

@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.tables import SETTINGS, document, rows
+from tests.tables import SETTINGS, document, plan_of, rows
 from tillbook.operators import graphs, invoices, keyed, ordered, outbox, payments
 from tillbook.plans import invoicing
 from tillbook.queries import billing, posting
@@ -21,11 +21,6 @@ LARGE_TABLES = {
 }
 
 
-def plan_of(frame, capsys):
-    frame.explain("formatted")
-    return capsys.readouterr().out
-
-
 def skewed(dice, size):
     """Rows of (key, time, number), a third of them with key 0."""
     keys = [dice.choice([0, *dice.sample(range(40), 2)]) for _ in range(size)]

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from tests.rehearsal import backlog, levels
 from tests.tables import NOON, SETTINGS, rows, stated, stock, write_tables
 from tillbook import Books
 from tillbook.operators import allocation, running_stock
@@ -70,25 +71,6 @@ def hot_depot_dir(tmp_path_factory):
     )
 
 
-def backlog(data_dir):
-    """The pending transactions in posting order, each line with the warehouses it may use."""
-    lists = defaultdict(list)
-    for row in sorted(stated(data_dir, "warehouse_lists"), key=itemgetter("priority")):
-        lists[row["drawer"], row["store_no"], row["duty_type"]].append(row["warehouse"])
-    transactions = defaultdict(list)
-    for line in sorted(stated(data_dir, "pending"), key=itemgetter("place")):
-        transactions[line["txn_key"]].append(line)
-        store_no = transactions[line["txn_key"]][0]["store_no"]
-        listed = lists[line["drawer"].upper(), store_no, line["duty_type"].upper()]
-        line["options"] = [line["assigned"]] if line["assigned"] else listed
-    return transactions
-
-
-def levels(data_dir):
-    shelves = stated(data_dir, "stock_availability")
-    return Counter({(row["sku"], row["warehouse"]): row["available"] for row in shelves})
-
-
 def post_one_at_a_time(data_dir):
     verdicts = {row["txn_key"]: row for row in stated(data_dir, "transaction_outcomes")}
     level = levels(data_dir)

@@ -171,7 +171,8 @@ def test_a_sale_is_short_then_restocked_then_refused_then_posted(make_books):
 
 def test_a_second_sync_writes_no_finished_line_again(spark, make_books):
     def last_written(table):
-        return rows(spark.read.parquet(books.folders(table)[-1]), "txn_key")
+        written = spark.read.schema("txn_key string").parquet(books.folders(table)[-1])
+        return rows(written, "txn_key")
 
     books = make_books(
         store_map=TILL,

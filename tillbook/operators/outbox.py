@@ -163,7 +163,7 @@ def payment_requests(payable: DataFrame) -> DataFrame:
 
 def first_attempts(requests: DataFrame, outbox: DataFrame, settings: Settings) -> DataFrame:
     """The outbox rows for `requests` while nothing has ever been queued."""
-    rows = _as_outbox_rows(requests, outbox).withColumn("attempt", F.lit(1))
+    rows = as_outbox_rows(requests, outbox).withColumn("attempt", F.lit(1))
     return _stamped(rows, settings).select(*outbox.columns)
 
 
@@ -189,7 +189,7 @@ def next_attempts(
         .groupBy(*REQUEST_KEY)
         .agg(F.max("sendings").alias("sendings"), is_settled.alias("settled"))
     )
-    rows = lookup(_as_outbox_rows(requests, outbox), earlier, REQUEST_KEY)
+    rows = lookup(as_outbox_rows(requests, outbox), earlier, REQUEST_KEY)
     rows = lookup(lookup(rows, last, REQUEST_KEY), answers.request_answers(replies), REQUEST_KEY)
     answered_at = F.col("answer.received_at")
     failed = (answered_at >= F.col("last.queued_at")) & (answered_at < run_time(settings))
@@ -251,7 +251,8 @@ def sent_documents(outbox: DataFrame) -> DataFrame:
     )
 
 
-def _as_outbox_rows(requests: DataFrame, outbox: DataFrame) -> DataFrame:
+def as_outbox_rows(requests: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Requests with their `request_key` and the outbox's columns, null where they have none."""
     rows = requests.drop("request_id").unionByName(outbox.limit(0), allowMissingColumns=True)
     return rows.select(*outbox.columns).withColumns(answers.request_key())
 

@@ -73,7 +73,7 @@ def queued(
     replies, recorded = side_by_side(
         books.spark,
         lambda: (inbox or read_inbox(books)).standing,
-        lambda: recorded_about(books, requests),
+        lambda: recorded_about(books, outbox.as_outbox_rows(requests, books["outbox"])),
     )
     return outbox.next_attempts(requests, books["outbox"], replies, recorded, settings)
 
