@@ -11,6 +11,7 @@ from tillbook.queries.statements import statement
 from tillbook.sources.schemas import SOURCE_TABLES
 
 DAY = itemgetter("card_code", "business_date", "trans_type")
+STATES = {True: "accepted", False: "refused", None: "unanswered"}
 SAME_DAY = "(card_code, business_date, trans_type) = ($1, $2, $3)"
 
 
@@ -55,7 +56,8 @@ class Rehearsal:
 
     def stamp(self, column, values):
         given = [{"id": line["ledger_id"], "value": value} for line, value in values]
-        self.change(f"UPDATE sales_ledger SET {column} = value FROM given WHERE ledger_id = id", given)
+        update = f"UPDATE sales_ledger SET {column} = value FROM given WHERE ledger_id = id"
+        self.change(update, given)
 
     def quarantine(self, messages):
         """Give each line's key its last message, or no error at all if that is None."""
@@ -77,10 +79,10 @@ class Rehearsal:
     def sync(self, running):
         """Release and judge. Gives each ready transaction's kind, and its use of each shelf."""
         rechecked = stated(self.db, "recheck_stock")
-        released = [r for r in rechecked + stated(self.db, "release_posting_errors") if r["released"]]
+        retried = stated(self.db, "release_posting_errors")
         found = [(line, line["saved_warehouse"]) for line in rechecked]
         self.stamp("warehouse", [pair for pair in found if pair[1] is not None])
-        keys = [{"txn_key": row["txn_key"]} for row in released]
+        keys = [{"txn_key": row["txn_key"]} for row in rechecked + retried if row["released"]]
         self.change("DELETE FROM delivery_errors WHERE txn_key IN (FROM given)", keys)
 
         verdicts = {row["txn_key"]: row for row in stated(self.db, "transaction_outcomes")}
@@ -128,11 +130,15 @@ class Rehearsal:
 
     def record(self, answers):
         documents = {a["txn_key"]: a for a in answers if a["request_kind"] == "document"}
-        lines = sorted(stated(self.db, "ledger_lines") if documents else [], key=itemgetter("place"))
-        answered = [(l, a) for l in lines if l["unposted"] and (a := documents.get(l["txn_key"]))]
-        self.stamp("doc_num", [(l, a["doc_num"] if a["succeeded"] else -1) for l, a in answered])
-        self.stamp("doc_entry", [(l, a["doc_entry"]) for l, a in answered if a["succeeded"]])
-        self.quarantine((l, None if a["succeeded"] else f"[ERP Error] {a['error']}") for l, a in answered)
+        lines = stated(self.db, "ledger_lines") if documents else []
+        answered = [
+            (line, documents[line["txn_key"]])
+            for line in sorted(lines, key=itemgetter("place"))
+            if line["unposted"] and line["txn_key"] in documents
+        ]
+        self.stamp("doc_num", [(line, a["doc_num"] or -1) for line, a in answered])
+        self.stamp("doc_entry", [(line, a["doc_entry"]) for line, a in answered if a["succeeded"]])
+        self.quarantine((line, None if a["succeeded"] else "[ERP Error]") for line, a in answered)
         for answer in sorted(answers, key=lambda answer: answer["doc_kind"] == "payment"):
             kind, number = answer["request_kind"], answer["doc_num"]
             if kind != "document" and answer["succeeded"]:
@@ -146,14 +152,16 @@ class Rehearsal:
                 self.register(DAY(answer), number or -1, answer["doc_entry"])
 
     def register(self, day, number, entry):
-        found = self.db.execute(f"SELECT doc_num FROM daily_invoices WHERE {SAME_DAY}", day).fetchone()
+        found = self.db.execute(f"FROM daily_invoices WHERE {SAME_DAY}", day).fetchone()
         if not found:
             columns = "card_code, business_date, trans_type, invoice_id"
             new_row = "SELECT $1, $2, $3, max(invoice_id) + 1 FROM daily_invoices"
             self.db.execute(f"INSERT INTO daily_invoices ({columns}) {new_row}", day)
-        if number > 0 or not found or (found[0] or 0) <= 0:
-            changes = "doc_num = $4, doc_entry = coalesce($5, doc_entry)"
-            self.db.execute(f"UPDATE daily_invoices SET {changes} WHERE {SAME_DAY}", [*day, number, entry])
+        self.db.execute(
+            "UPDATE daily_invoices SET doc_num = $4, doc_entry = coalesce($5, doc_entry)"
+            f" WHERE {SAME_DAY} AND ($4 > 0 OR coalesce(doc_num, 0) <= 0)",
+            [*day, number, entry],
+        )
 
     def post_twice(self):
         """The backlog and then the POS lines, against the stock that the first run left."""
@@ -161,10 +169,13 @@ class Rehearsal:
             carried, ready = levels(self.db), self.sync(running=True)
             for key, reply in self.send("document", ready).items():
                 kind, uses = ready[key]
-                state = "unanswered" if not reply else "accepted" if reply["succeeded"] else "refused"
+                state = STATES[reply and reply["succeeded"]]
                 for shelf, (qty, before) in uses.items():
                     yield run, key, *shelf, kind, qty, before, state
-                    carried[shelf] += qty * (state == "accepted" if kind == "return" else -(state != "refused"))
+                    if kind == "delivery" and state != "refused":
+                        carried[shelf] -= qty
+                    elif kind == "return" and state == "accepted":
+                        carried[shelf] += qty
             shelves = defaultdict(dict)
             for (sku, warehouse), units in carried.items():
                 shelves[sku][warehouse] = float(units)

@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -252,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("settings", "described in tillbook.Settings")
     group.add_argument("--run-at", type=datetime.fromisoformat, default=datetime.now())
+    group.add_argument("--as-of", type=date.fromisoformat)
     group.add_argument("--view-type")
     group.add_argument("--fee-sku")
     group.add_argument("--service-skus", nargs="*")

@@ -226,8 +226,9 @@ def retries(states: DataFrame, settings: Settings) -> DataFrame:
     """The outbox rows that send the refused ones among `request_states` once more, as they were."""
     is_due = (F.col("reply") == "refused") & (F.col("answer.received_at") < run_time(settings))
     kept_id = F.when(F.col("answer.timed_out"), F.col("request_id"))
-    again = {"attempt": F.col("attempt") + 1, "request_id": kept_id}
-    return _stamped(states.where(is_due).withColumns(again), settings).drop("answer", "reply")
+    again = {**answers.request_key(), "attempt": F.col("attempt") + 1, "request_id": kept_id}
+    stamped = _stamped(states.where(is_due).withColumns(again), settings)
+    return stamped.drop(*REQUEST_KEY, "answer", "reply")
 
 
 def without_accepted(outbox: DataFrame, replies: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import dated_in_window
-from tillbook.functions.ledger import DAY_KEY
+from tillbook.functions.ledger import DAY_KEY, document_kind
 from tillbook.operators import catch_up, invoices, outbox, payments, register, tenders, tills
 from tillbook.operators.invoices import GROUP_KEY, Drafts
 from tillbook.operators.keyed import except_keys, lookup, upsert, with_new_ids
@@ -152,13 +152,15 @@ def load_payments(books: Books, settings: Settings) -> DataFrame:
 
 
 def draft_invoices(books: Books, settings: Settings) -> Drafts:
-    """What could be billed now, the days that a running close has just posted included."""
-    stored = books["daily_invoices"]
-    if books.folders("closing_days"):
-        stored = except_keys(stored, books["closing_days"], DAY_KEY)
-    return invoices.draft_invoices(
-        window_lines(books, settings), stored, books["delivery_errors"], books["erp_documents"]
-    )
+    """What could be billed now. Nothing is changed."""
+    lines, errors = window_lines(books, settings), books["delivery_errors"]
+    return invoices.draft_invoices(lines, _settled_days(books), errors, books["erp_documents"])
+
+
+def needed_documents(books: Books, settings: Settings) -> DataFrame:
+    """The doc_kind and doc_entry of the base document of each line that is still to be billed."""
+    candidates = invoices.candidate_lines(window_lines(books, settings), _settled_days(books))
+    return candidates.select(document_kind().alias("doc_kind"), "doc_entry")
 
 
 def build_invoices(books: Books, settings: Settings) -> DataFrame:
@@ -222,6 +224,13 @@ def _new_payments(books: Books, settings: Settings) -> DataFrame:
     return with_new_ids(added, "payment_id", books["store_payments"])
 
 
+def _settled_days(books: Books) -> DataFrame:
+    """The register less the days that a running close has just posted, which may need crediting."""
+    if not books.folders("closing_days"):
+        return books["daily_invoices"]
+    return except_keys(books["daily_invoices"], books["closing_days"], DAY_KEY)
+
+
 def _unpaid(books: Books) -> DataFrame:
     unpaid = register.unpaid_invoices(books["daily_invoices"])
     return register.with_planned_branch(unpaid, books["planned_payments"])

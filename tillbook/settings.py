@@ -23,6 +23,7 @@ class Settings:
         fee_expense_code: The ERP's expense code for the levy.
         retry_classes: Error classes whose transactions get another try on every sync.
         batch_size: About how many new lines one ingest loads, oldest first; None loads all.
+        as_of: The run date, if it is not the day of `run_at`, as in work that lasts past midnight.
     """
 
     run_at: datetime
@@ -34,6 +35,7 @@ class Settings:
     fee_expense_code: int = 2
     retry_classes: tuple[str, ...] = ("rejected",)
     batch_size: int | None = None
+    as_of: date | None = None
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is not None:
@@ -48,7 +50,7 @@ class Settings:
     @property
     def run_date(self) -> date:
         """The day of the run. It is still trading, so it is never invoiced."""
-        return self.run_at.date()
+        return self.as_of or self.run_at.date()
 
     @property
     def window_start(self) -> date:
