@@ -1,10 +1,12 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import re
+from functools import reduce
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 
 SYLLABLES = "ba de ki lo mu na pe ri so tu va ze".split()
 # Names that the operators use themselves, and one that needs quoting.
@@ -76,3 +78,28 @@ def write_corpus(folder, **tables):
         for start in range(0, max(len(table), 1), size):
             pq.write_table(table.slice(start, size), folder / f"{name}.parquet/{start:06}.parquet")
     return str(folder)
+
+
+def scrambled(value):
+    """The output function of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def word_hash(word):
+    return xxhash.xxh3_64_intdigest(word.encode())
+
+
+def run_hash(hashes):
+    return scrambled(reduce(lambda a, b: (a * 0x9E3779B97F4A7C15 + b) % 2**64, hashes))
+
+
+def ngram_hashes(word, widths):
+    """A hash for each n-gram of the word between two spaces."""
+    letters = [scrambled(ord(letter)) for letter in f" {word} "]
+    return [run_hash(letters[i : i + n]) for n in widths for i in range(len(letters) - n + 1)]
+
+
+def vector_of(embeddings, hashed):
+    return embeddings[((hashed >> 32) * (len(embeddings) - 1) >> 32) + 1].astype(float)

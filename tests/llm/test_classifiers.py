@@ -1,19 +1,29 @@
 """The toxicity and quality models learn from their training fold alone, and read whole texts."""
 
 import zlib
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import insulting, odd_rows, prose
+from tests.llm.corpus import (
+    insulting,
+    ngram_hashes,
+    odd_rows,
+    prose,
+    run_hash,
+    vector_of,
+    word_hash,
+    words_of,
+)
 from tests.tables import rows
 from tillbook.llm import queries
 from tillbook.llm.gru import Reading, Weights
 from tillbook.llm.labelled import SampleBound, sample_labelled
-from tillbook.llm.quality_model import QualitySettings, fit_quality, score_quality
-from tillbook.llm.toxicity import fit_toxicity
+from tillbook.llm.quality_model import QualityModel, QualitySettings, fit_quality, score_quality
+from tillbook.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity
 
 
 def fold(doc_id, folds):
@@ -41,6 +51,46 @@ def test_the_networks_gradients_equal_finite_differences():
             assert gradient[index] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def test_toxicity_equals_reading_every_window_word_by_word(make_table):
+    dice, settings = np.random.default_rng(4), ToxicitySettings(window_words=5, stride_words=3)
+    embeddings = np.vstack([np.zeros(3), dice.normal(size=(499, 3))])
+    weights = Weights(*(dice.normal(0, 0.7, part.shape) for part in Weights.initial(6, 2, dice)))
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def described(word):
+        spelt = sum((vector_of(embeddings, h) for h in ngram_hashes(word, (4, 5, 6))), np.zeros(3))
+        scale = 0.25 / max((len(word) + 2) / 20, 1)
+        return np.concatenate([vector_of(embeddings, word_hash(word)), scale * spelt])
+
+    def states(inputs, way):
+        state = np.zeros(2)
+        for seen in inputs:
+            fed = np.split(weights.input[way] @ seen + weights.gate_bias[way, :, 0], 3)
+            recalled = np.split(weights.recurrent[way] @ state, 3)
+            reset, update = logistic(fed[0] + recalled[0]), logistic(fed[1] + recalled[1])
+            state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    def window_score(window):
+        inputs = [*map(described, window), *[np.zeros(6)] * (5 - len(window))]
+        both = np.hstack([list(states(inputs, 0)), list(states(inputs[::-1], 1))[::-1]])
+        attention = np.exp(both @ weights.attention)
+        pooled = attention / attention.sum() @ both
+        return logistic(pooled @ weights.output + weights.output_bias[0])
+
+    def text_score(text):
+        words = [word.strip("!,").lower() for word in words_of(text)]
+        starts = {*range(0, len(words) - 5, 3), max(len(words) - 5, 0)}
+        return max(window_score(words[start : start + 5]) for start in starts) if words else 0
+
+    texts = [prose(Random(n), n) for n in (*range(14), 1700)] + [f"A, Ünï! {'long' * 9}", None]
+    model = ToxicityModel(settings, embeddings, weights)
+    scored = rows(score_toxicity(make_table([*enumerate(texts)]), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx([*map(text_score, texts)])
+
+
 def test_toxicity_is_found_in_held_out_texts_even_at_the_end_of_a_long_one(spark, make_corpus):
     dice = Random(2)
     texts = [prose(dice, 80) for _ in range(240)]
@@ -79,6 +129,30 @@ def test_quality_is_told_on_held_out_texts(spark, make_corpus):
     assert rejected == {*range(0, 200, 4), 1000, 9000, 9001, 9002}
 
 
+def test_quality_equals_averaging_feature_by_feature(make_table):
+    dice = np.random.default_rng(5)
+    embeddings = np.vstack([np.zeros(4), dice.normal(size=(499, 4))])
+    model = QualityModel(embeddings, dice.normal(size=(4, 2)), dice.normal(size=2))
+
+    def text_score(text):
+        words, features = words_of(text), []
+        for word in words:
+            features.append((1, vector_of(embeddings, word_hash(word))))
+            features += [(0.25, vector_of(embeddings, h)) for h in ngram_hashes(word, (2, 3, 4))]
+        for a, b in pairwise(words):
+            pair = vector_of(embeddings, run_hash([word_hash(a), word_hash(b)]))
+            features.append((1, embeddings[1] if a == b else pair))
+        if not features:
+            return 0
+        shares, vectors = zip(*features)
+        odds = np.exp(np.average(vectors, axis=0, weights=shares) @ model.output + model.bias)
+        return odds[1] / odds.sum()
+
+    texts = ["ba ba ba de", "a", *(row[1] for row in odd_rows(500))]
+    scored = rows(score_quality(make_table([*enumerate(texts)]), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx([*map(text_score, texts)])
+
+
 def test_a_quality_score_does_not_depend_on_neighbouring_texts(make_table):
     texts, labels = pa.array(["ba de ki", "ba ba ba"]), np.array([1, 0])
     model = fit_quality(texts, labels, QualitySettings(steps=9))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ascii_lower, odd_rows, prose, words_of
+from tests.llm.corpus import ascii_lower, odd_rows, prose, word_hash, words_of
 from tests.tables import rows
 from tillbook.llm import hmm, language_model
 from tillbook.llm.language_model import LanguageModelSettings, score_corpus
@@ -79,6 +79,39 @@ def test_counts_and_base_scores_equal_brute_force_when_few_words_are_held(make_t
     assert all(-math.inf < row[-1] < 0 for row in found)
 
 
+def test_scores_equal_a_plain_forward_pass_however_many_words_are_held(make_table):
+    dice = Random(6)
+    texts = [prose(dice, n) for n in range(60)]
+    counts = Counter(word for n, text in enumerate(texts) if n % 5 for word in text.split())
+    common = sorted(counts, key=lambda word: (-counts[word], word))[:64]
+    counts[None] = 48
+    model = random_model(3, language_model.END + 1 + len(common))
+
+    def symbol(token):
+        if token is None or token in common:
+            return language_model.END + [None, *common].index(token)
+        return word_hash(token[-3:]) % language_model.ENDINGS
+
+    # An ending also stands for the words that training never saw.
+    masses = 0.1 * (np.arange(model.emissions.shape[1]) < language_model.ENDINGS)
+    np.add.at(masses, list(map(symbol, counts)), np.add(list(counts.values()), 0.1))
+
+    def text_score(text):
+        belief = model.start
+        for token in [*text.split(), None]:
+            share = (counts[token] + 0.1) / masses[symbol(token)]
+            belief = belief * model.emissions[:, symbol(token)] * share @ model.transitions
+        return math.log10(belief.sum())
+
+    docs = make_table([*enumerate(texts)]).select("doc_id", "text")
+    for held_words in (1, 64, 10**6):
+        settings = LanguageModelSettings(common_words=64, held_words=held_words)
+        vocabulary = language_model.count_words(docs.where(f"NOT {HELD_OUT}"), settings)
+        scored = language_model.score(language_model.encode(docs, vocabulary), vocabulary, model)
+        found = [score for _, score in rows(scored, "doc_id", "score")]
+        assert found == pytest.approx([*map(text_score, texts)])
+
+
 def test_training_finds_the_languages_whatever_the_partitioning(make_table):
     dice, languages = Random(5), (["ba", "de", "ki"], ["xo", "yu", "wi"])
     docs = make_table([(n, prose(dice, 300, languages[n % 2])) for n in range(200)])

@@ -1,6 +1,7 @@
 """Boilerplate removal and the quality rules, against counting line by line and word by word."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -22,6 +23,57 @@ def measured(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def pages_of_stock_lines(dice):
+    """Documents on a dozen sites, from lines that are common, rare or their own, and odd rows."""
+    stock = [prose(dice, dice.choice([1, 2, 6, 12])) for _ in range(150)]
+    weights = [1 / rank for rank in range(1, 151)]
+    forms = ["{}", "{}", " {}\r", "{} 7", "{}\t 42", "{} A", "{} a", ""]
+
+    def text():
+        lines = [dice.choice(forms).format(line) for line in dice.choices(stock, weights, k=5)]
+        return "\n".join([*lines, prose(dice, dice.randrange(12))])
+
+    docs = [(n, text(), dice.choice([*"aaaaaabcdefghijk", None])) for n in range(400)]
+    return docs + docs[:20] + odd_rows(300)
+
+
+def test_boilerplate_equals_keeping_a_set_of_sites_per_line(make_table):
+    docs, sites = pages_of_stock_lines(Random(3)), defaultdict(set)
+    for _, text, site in docs:
+        for line in filter(words_of, (text or "").split("\n")):
+            sites[line.strip()].add(site)
+
+    def cleaned(text):
+        return text and "\n".join(line for line in text.split("\n") if len(sites[line.strip()]) < 5)
+
+    assert {4, 5, 12} <= set(map(len, sites.values()))
+    found = remove_boilerplate(make_table(docs), F.col("source"))
+    assert bag(rows(found, "doc_id", "text")) == bag((row[0], cleaned(row[1])) for row in docs)
+
+
+def test_kept_equals_keeping_a_set_of_documents_per_host_and_line(make_table):
+    def lines(row):
+        plain = re.sub("[0-9]+", "0", (row[1] or "").lower())
+        return [(row[2], *words) for words in map(words_of, plain.split("\n")) if words]
+
+    docs, holders = pages_of_stock_lines(Random(4)), defaultdict(set)
+    for row in docs:
+        for line in lines(row):
+            holders[line].add(row)
+
+    def verdict(row):
+        words, *_, repeats = measured(row[1])
+        sizes = ((len(line) - 1, len(holders[line])) for line in lines(row))
+        left = words - sum(size for size, uses in sizes if uses > (10 if size < 3 else 3))
+        failed = words < 10 or 100 * repeats > 20 * words
+        return row[0], failed, not failed and left >= 10 and 100 * left >= 30 * words
+
+    expected = bag(map(verdict, docs))
+    assert len({row[1:] for row in expected}) == 3
+    judged = apply_quality_rules(make_table(docs), F.col("source"))
+    assert bag(rows(judged, "doc_id", "base_failed", "kept")) == expected
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_only_lines_of_enough_sites_go(make_table, keep_first):
     cases = [

@@ -93,7 +93,7 @@ PAGES = {
         <div class="b"><p>Short.</p></div><p>{TWO}</p><div class="highlight"><pre>End.</pre></div>
         <div class="c">{OTHER}</div></div>""",
     "around an unmarked advert": f"""<div class="a"><h1>Title</h1><p>{ONE}<p>Short.</div>
-        <div class="b"><p>{OTHER}</p></div><div class="a"><p>{TWO}<p>End.</div><div>{OTHER}</div>""",
+        <div class="b"><p>{OTHER}</p></div><div class="a"><p>{TWO}<p>End.</div><div>{OTHER}""",
     "broken": f"""<ARTICLE data-x="a > b"><H1>Title</H1><p><b>{ONE}<br><p>Sh<i>or</b>t.</span>
         <!-- <p>{OTHER} --><p>{TWO}</div><p>End.<script>never closed""",
 }
@@ -106,7 +106,8 @@ def test_the_article_is_found(name):
 
 def by_plain_line_blocks(html, width, surge):
     """For pages of boxes of paragraphs: try every window for a surge, and then for a dive."""
-    lines = re.sub("<.*?>", "", html.replace("</p>", "\n\n").replace("</div>", "\n" * 7)).split("\n")
+    spaced = html.replace("</p>", "\n\n").replace("</div>", "\n" * 7)
+    lines = re.sub("<.*?>", "", spaced).split("\n")
     sums = [sum(map(len, lines[start : start + width])) for start in range(len(lines))]
     surges = [start for start, total in enumerate(sums) if total >= min(surge, max(sums) / 2)]
     stretches = (list(filter(None, lines[start : sums.index(0, start)])) for start in surges)

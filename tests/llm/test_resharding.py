@@ -1,6 +1,7 @@
 """Resharding moves the fewest bytes, touches only the files it must, and loses nothing."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import arrow_table, odd_rows, prose
-from tests.tables import bag
+from tests.tables import bag, rows
 from tillbook.llm import queries, resharding
 from tillbook.llm.flow import plan_transfers
 
@@ -76,3 +77,23 @@ def test_shards_are_even_and_gapless_although_a_third_is_one_text(spark, make_co
     for own in shards.values():
         assert sorted(row.slot for row in own) == list(range(len(own)))
         assert abs(sum(row.size for row in own) - sum(sizes) / 8) <= max(sizes)
+
+
+@pytest.mark.parametrize("longest", [40, 9000])
+def test_each_row_goes_where_the_plan_sends_its_middle_byte(spark, make_corpus, longest):
+    """The longer text outweighs several shards."""
+    dice = Random(2)
+    docs = [(n, "x" * (longest if n == 70 else dice.randrange(40))) for n in range(200)]
+    data_dir = make_corpus(documents=docs)
+    old = [pq.read_table(path).to_pylist() for path in sorted(Path(data_dir).glob("doc*/*"))]
+    sizes = {shard: sum(len(row["text"]) + 1 for row in own) for shard, own in enumerate(old)}
+    capacities = [len(range(shard, sum(sizes.values()), 8)) for shard in range(8)]
+    staying_first = sorted(plan_transfers(sizes, capacities), key=lambda t: (t[0] != t[1], t[1]))
+    expected = []
+    for shard, own in enumerate(old):
+        targets = [b for a, b, size in staying_first if a == shard for _ in range(size)]
+        for row in own:
+            size = len(row["text"]) + 1
+            expected.append((row["doc_id"], targets[size // 2]))
+            del targets[:size]
+    assert rows(queries.balanced_shards(spark, data_dir), "doc_id", "shard") == expected

@@ -112,3 +112,11 @@ def test_stored_tokens_decode_in_a_job_of_their_own(spark, make_table, tokenizer
     odd = spark.sql("VALUES (3, NULL), (4, array(NULL, 64, -5, 99999))")
     decoded = decode_tokens(encoded.select("doc_id", "token_ids").union(odd), tokenizer)
     assert rows(decoded, "doc_id", "decoded") == [(1, "naïve 😀"), (2, ""), (3, ""), (4, "a")]
+
+
+def test_columns_named_like_the_results_are_replaced(make_table, tokenizer, library):
+    docs = make_table([(1, "ba de")])
+    clashing = docs.withColumns({"token_ids": docs.line, "decoded": docs.line})
+    encoded = encode_texts(clashing, tokenizer)
+    found = rows(decode_tokens(encoded, tokenizer), "token_ids", "decoded")
+    assert found == [(library.encode("ba de", add_special_tokens=False).ids, "ba de")]

@@ -45,7 +45,7 @@ def remove_boilerplate(
 
     Every row stays, with an empty text if nothing else was in it. Null texts and lines without a
     word are left alone, and all null sites are one site. Repeated rows add no site, and each row
-    is cleaned by its own text whatever its id. An empty table stays empty.
+    is cleaned by its own text, however long and whatever its id. An empty table stays empty.
     """
     lines = materialize(numbered_lines(docs, site).withColumn("line", F.xxhash64("line")))
     removed = lookup(lines, widespread_lines(lines, spread), ["line"], "inner")

@@ -44,8 +44,8 @@ def apply_quality_rules(
 
     These replace columns of the same names. Texts are shuffled only if they are selected
     afterwards. A null text has no words, so it fails, and its clean text is null. All null hosts
-    are one host. A repeated row is one document, and rows that share only their id are several. An
-    empty table stays empty.
+    are one host. A repeated row is one document, and rows that share only their id are several. A
+    very long text is measured in full, and an empty table stays empty.
     """
     measures, loss = unused_name(docs, "measures"), unused_name(docs, "loss")
     losses = frequent_lines(docs, host, rules).groupBy(*ROW_KEY)
