@@ -21,9 +21,7 @@ from tillbook.sources import erp
 from tillbook.sources.scratch import materialize
 
 
-def half_posted_lines(
-    live_ledger: DataFrame, ledger: DataFrame, erp_documents: DataFrame, settings: Settings
-) -> DataFrame:
+def half_posted_lines(ledger: DataFrame, erp_documents: DataFrame, settings: Settings) -> DataFrame:
     """Each unposted line of a transaction that has a posted one, its `action` and its ids after it.
 
     The first posted line is the anchor, and names the document. Each line of that document covers
@@ -34,10 +32,8 @@ def half_posted_lines(
     review: the document is missing, unreadable or without lines, so nothing can be said.
     """
     columns = [*LINE_ORDER, "is_return", "doc_num", "doc_entry", folded("sku").alias("sku")]
-    unposted = live_ledger.where(is_unposted()).select(*columns)
-    waiting = materialize(unposted.select("txn_key").distinct())
-    posted = ledger.where(is_posted()).select(*columns)
-    posted = materialize(lookup(posted, waiting, ["txn_key"], "left_semi"))
+    narrow = materialize(ledger.select(*columns))
+    posted, unposted = narrow.where(is_posted()), narrow.where(is_unposted())
     documents = materialize(_anchor_documents(posted, erp_documents, settings))
 
     lines = lookup(unposted, documents.drop("skus"), ["txn_key"], "inner")

@@ -8,6 +8,7 @@ from tillbook.functions.ledger import DAY_KEY, document_kind
 from tillbook.operators import catch_up, invoices, outbox, payments, register, tenders, tills
 from tillbook.operators.invoices import GROUP_KEY, Drafts
 from tillbook.operators.keyed import except_keys, lookup, upsert, with_new_ids
+from tillbook.plans.loading import lines_of
 from tillbook.plans.runs import finish, queued, tally, zeros
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
@@ -246,8 +247,7 @@ def _with_plans(books: Books, payable: DataFrame) -> DataFrame:
 def _plan_payments(books: Books, owing: DataFrame, all_payments: DataFrame) -> DataFrame:
     """Only the payments of the owing days are read, and only their transactions looked up."""
     dated = materialize(payments.taken_on_days_of(all_payments, owing))
-    paid_lines = lookup(books.ledger(), dated.select("txn_key"), ["txn_key"], "left_semi")
-    takings = payments.takings(dated, paid_lines, books["store_map"])
+    takings = payments.takings(dated, lines_of(books, dated), books["store_map"])
     return payments.plan_payments(owing, takings, books["tender_map"])
 
 

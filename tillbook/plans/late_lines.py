@@ -7,8 +7,8 @@ from tillbook.functions.ledger import is_posted
 from tillbook.operators import allocation, documents
 from tillbook.operators.keyed import lookup, only_keys
 from tillbook.plans import recording, sync
-from tillbook.plans.exchange import Gateway, dispatch, undispatched
-from tillbook.plans.loading import plan_load
+from tillbook.plans.exchange import Gateway, dispatch, due_requests
+from tillbook.plans.loading import lines_of, plan_load
 from tillbook.plans.runs import finish, tally
 from tillbook.plans.stock import read_stock
 from tillbook.settings import Settings
@@ -27,8 +27,10 @@ def post_late_lines(books: Books, settings: Settings, gateway: Gateway) -> DataF
     """
     recording.record_document_results(books, settings)
     report = _queue_further_documents(books, settings)
-    further = only_keys(undispatched(books), books.ledger().where(is_posted()), ["txn_key"])
-    sent, _ = dispatch(books, gateway, materialize(further), settings, settings.running_clock())
+    clock = settings.running_clock()
+    due = due_requests(books, clock)
+    further = only_keys(due, lines_of(books, due).where(is_posted()), ["txn_key"])
+    sent = dispatch(books, gateway, materialize(further), settings, clock).states
     stamped = only_keys(recording.record_document_results(books, settings), sent, ["txn_key"])
     numbers = stamped.groupBy("txn_key").agg(F.max("doc_num").alias("doc_num"))
     return lookup(report, numbers, ["txn_key"])
@@ -37,7 +39,7 @@ def post_late_lines(books: Books, settings: Settings, gateway: Gateway) -> DataF
 def _queue_further_documents(books: Books, settings: Settings) -> DataFrame:
     added, load_tallies, memory = plan_load(books, settings)
     arrived = added.groupBy("txn_key").agg(F.count("*").alias("late_lines"))
-    posted = lookup(books.ledger().where(is_posted()), added, ["txn_key"], "left_semi")
+    posted = lines_of(books, added).where(is_posted())
     earlier = posted.groupBy("txn_key").agg(F.max("doc_num").alias("earlier_doc_num"))
     late = materialize(arrived.join(earlier, "txn_key"))
 

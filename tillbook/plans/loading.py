@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import sale_day
 from tillbook.functions.ledger import LINE_KEY
 from tillbook.functions.pos import POS_LINE_ID
 from tillbook.operators import ingest
@@ -23,7 +24,7 @@ from tillbook.sources.arrivals import arrivals
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialize_measured, side_by_side
 
-# Notes on ledger ids: the highest now, before the first load, and in the table ledger_keys.
+# Notes on the highest ledger id: so far, before the first load, and in the table ledger_keys.
 HIGHEST_ID = "sales_ledger.highest_id"
 INHERITED_ID = "inherited_ledger_id"
 INDEXED_ID = "indexed_ledger_id"
@@ -101,7 +102,7 @@ def no_load(books: Books) -> Load:
 
 
 def highest_ledger_id(books: Books) -> int:
-    """The highest id in the ledger. It is scanned only if the last load left no note of it."""
+    """No ledger id is above this. The ledger is scanned only where the last load left no note."""
     if books.note(HIGHEST_ID) is not None:
         return books.note(HIGHEST_ID)
     return max(books.note(INDEXED_ID) or 0, highest_id(_unindexed(books), "ledger_id").first()[0])
@@ -116,17 +117,23 @@ def numbered(lines: DataFrame, highest: int) -> tuple[DataFrame, int]:
 
 def keys_in_ledger(books: Books, keys: DataFrame) -> DataFrame:
     """Those of a few stored load keys that the ledger has. Only their part of it is read."""
-    known = ingest.loaded_keys(_unindexed(books))
-    if books.note(INDEXED_ID) is not None:
-        indexed = sharing_stems(books["ledger_keys"], keys.select(key_stem().alias("stem")))
-        known = known.unionByName(indexed.select(*LINE_KEY))
+    known = _keys_around(books, keys).select(*LINE_KEY)
     return lookup(known, keys.select(*LINE_KEY), LINE_KEY, "left_semi")
 
 
+def lines_of(books: Books, transactions: DataFrame) -> DataFrame:
+    """All ledger lines of some stored txn_keys. Of the archive, only their days are read."""
+    wanted, days = transactions.select("txn_key"), None
+    if books.note(INDEXED_ID) is not None and books.folders("ledger_archive"):
+        folded = wanted.select(F.upper("txn_key").alias("txn_key"))
+        found = lookup(_keys_around(books, wanted), folded, ["txn_key"], "left_semi")
+        days = [day for (day,) in found.select("business_date").distinct().collect()]
+    return lookup(books.ledger(days), wanted, ["txn_key"], "left_semi")
+
+
 def indexing(books: Books, added: DataFrame, highest_before: int, highest_after: int) -> Change:
     """What a commit that loads the `added` lines must also store, for their keys to be found."""
-    lines = _unindexed(books).unionByName(added)
-    keys = {"ledger_keys": lines.withColumns({"txn_key": F.upper("txn_key"), "stem": key_stem()})}
+    keys = {"ledger_keys": _as_keys(_unindexed(books).unionByName(added))}
     notes = {HIGHEST_ID: highest_after, INDEXED_ID: highest_after}
     if books.note(INHERITED_ID) is None:
         notes[INHERITED_ID] = highest_before
@@ -134,6 +141,19 @@ def indexing(books: Books, added: DataFrame, highest_before: int, highest_after:
     return Change(replace=keys, notes=notes) if is_first else Change(append=keys, notes=notes)
 
 
+def _keys_around(books: Books, sought: DataFrame) -> DataFrame:
+    """Rows of ledger_keys for at least all the lines of the `sought` txn_keys."""
+    keys = _as_keys(_unindexed(books))
+    if books.note(INDEXED_ID) is None:
+        return keys
+    return keys.union(sharing_stems(books["ledger_keys"], sought.select(key_stem().alias("stem"))))
+
+
+def _as_keys(lines: DataFrame) -> DataFrame:
+    key = {"stem": key_stem(), "txn_key": F.upper("txn_key"), "business_date": sale_day()}
+    return schemas.conform(lines.withColumns(key), "ledger_keys")
+
+
 def _unindexed(books: Books) -> DataFrame:
     """The ledger lines that ledger_keys lacks: all at first, and later any that no load added."""
     indexed = books.note(INDEXED_ID)
@@ -162,9 +182,8 @@ def _since_last_load(books: Books, fresh: DataFrame) -> _Offer:
         lambda: keys_in_ledger(books, keys),
         lambda: materialize_measured(unmet, lines=F.count("*")),
     )
-    since = books["ledger_keys"].select("ledger_id", *LINE_KEY)
-    since = since.union(_unindexed(books).select(*since.columns))
-    loaded_since = ingest.loaded_keys(since.where(F.col("ledger_id") > books.note(SCREENED_ID)))
+    all_keys = books["ledger_keys"].union(_as_keys(_unindexed(books)))
+    loaded_since = all_keys.where(F.col("ledger_id") > books.note(SCREENED_ID)).select(*LINE_KEY)
     return _Offer(
         fresh.unionByName(lookup(books["carried_lines"], keys, POS_LINE_ID, "left_anti")),
         loaded.unionByName(loaded_since),

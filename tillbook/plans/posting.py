@@ -7,11 +7,10 @@ from tillbook.clocks import Clock
 from tillbook.operators import reservations
 from tillbook.operators.keyed import lookup
 from tillbook.plans import recording, sync
-from tillbook.plans.exchange import Gateway, dispatch, undispatched
+from tillbook.plans.exchange import Gateway, dispatch, due_requests
 from tillbook.plans.stock import held_stock
 from tillbook.settings import Settings
 from tillbook.sources.books import Books
-from tillbook.sources.scratch import materialize
 
 
 def post_against_stock(
@@ -29,8 +28,8 @@ def post_against_stock(
     started = settings.at(clock)
     plan = sync.plan_sync(books, started, running_stock=True, backlog_only=backlog_only)
     sync.commit_sync(books, plan, "post_against_stock", started)
-    requests = materialize(undispatched(books).where(F.isnotnull("txn_key")))
-    sent, _ = dispatch(books, gateway, requests, settings, clock)
+    requests = due_requests(books, clock).where(F.isnotnull("txn_key"))
+    sent = dispatch(books, gateway, requests, settings, clock).states
     recording.record_document_results(books, settings.at(clock))
     books.commit({"held_stock": held_stock(books, settings)})
     seen = reservations.stock_seen(plan.ready_lines(), plan.supply.stock, settings)

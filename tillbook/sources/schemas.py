@@ -156,7 +156,13 @@ SOURCE_TABLES = {
 DERIVED_TABLES = {
     "ledger_archive": _LEDGER,
     # What loads remember: the ledger's keys, the POS files and lines seen, and the lines refused.
-    "ledger_keys": {"stem": "bigint", "txn_key": "string", "line_no": "int", "ledger_id": "bigint"},
+    "ledger_keys": {
+        "stem": "bigint",
+        "txn_key": "string",
+        "line_no": "int",
+        "ledger_id": "bigint",
+        "business_date": "date",
+    },
     "screened_files": _FILE,
     "screened_lines": {"transaction_id": "bigint", "item_line_id": "bigint"},
     "carried_lines": SOURCE_TABLES["pos_lines"],
@@ -193,6 +199,7 @@ DERIVED_TABLES = {
         "txn_key": "string",
         **_DAY_KEY,
         "attempt": "int",
+        "queued_at": TIME,
         "sent_at": TIME,
     },
     "booked_stock": {"sku": "string", "warehouse": "string", "moved": TOTAL, "snapshot": "bigint"},
