@@ -145,9 +145,14 @@ def _full_sets(
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct edges (centre, node) whose full sets are similar enough."""
-    with_node = lookup(edges.distinct(), sets, ["node"], "inner")
-    both = lookup(with_node, sets.toDF("centre", "centre_shingles"), ["centre"], "inner")
+    """The distinct edges (centre, node) whose full sets are similar enough.
+
+    Only the sets that some edge names are shuffled.
+    """
+    edges = materialize(edges.distinct())
+    named = broadcast_if_few(edges.select("centre").distinct())
+    centres = sets.toDF("centre", "centre_shingles").join(named, "centre")
+    both = lookup(sets.join(broadcast_if_few(edges), "node"), centres, ["centre"], "inner")
     shared = F.size(F.array_intersect("shingles", "centre_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("centre_shingles")
     similar = (100 + similarity.percent) * shared >= similarity.percent * total
