@@ -1,8 +1,11 @@
 """The session and the tables that the tests share."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
+from tempfile import mkdtemp
 
 import pytest
 
@@ -11,6 +14,41 @@ from tests.tables import write_tables
 from tillbook import Books
 from tillbook.session import build_session
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+def is_independent(item):
+    """Whether a test uses Spark, but no fixture of its own through which to patch or configure."""
+    marks = (mark.args[0] for mark in item.iter_markers("parametrize"))
+    given = {name for names in marks for name in ([names] if isinstance(names, str) else names)}
+    known = item._fixtureinfo.name2fixturedefs
+    fixtures = [known[name][-1] for name in known.keys() - given]
+    are_shared = all(fixture.scope != "function" and not fixture.params for fixture in fixtures)
+    return "spark" in known and are_shared and "request" not in signature(item.function).parameters
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request):
+    """Run a module's independent Spark tests first and together, as each alone mostly waits."""
+    calls = {}
+    for item in request.session.items:
+        if item.module is request.module and is_independent(item):
+            given = item.callspec.params if hasattr(item, "callspec") else {}
+            fixtures = signature(item.function).parameters.keys() - given.keys()
+            calls[item] = given | {name: request.getfixturevalue(name) for name in fixtures}
+    with ThreadPoolExecutor(4) as pool:
+        for item, arguments in calls.items():
+            item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has run already."""
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
+        return True
+    return None
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -50,18 +88,24 @@ def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
-@pytest.fixture
-def make_books(spark, tmp_path_factory):
+@pytest.fixture(scope="session")
+def new_folder(tmp_path_factory):
+    """Make an empty folder, from any thread."""
+    root = tmp_path_factory.mktemp("tables")
+    return lambda: Path(mkdtemp(prefix="t", dir=root))
+
+
+@pytest.fixture(scope="session")
+def make_books(spark, new_folder):
     """Books over the given rows, with a state folder. Tables that are not named are empty."""
 
     def make(**tables):
-        source = write_tables(tmp_path_factory.mktemp("source"), **tables)
-        return Books(spark, source, str(tmp_path_factory.mktemp("state")))
+        return Books(spark, write_tables(new_folder(), **tables), str(new_folder()))
 
     return make
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def add_rows(make_books):
     """Append rows to source tables of some books, as the tills and the ERP would."""
 

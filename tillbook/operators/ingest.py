@@ -1,6 +1,5 @@
 """Deciding which POS lines enter the sales ledger."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
