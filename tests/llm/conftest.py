@@ -6,13 +6,13 @@ from tests.llm.corpus import write_corpus
 from tillbook.llm.queries import read_table
 
 
-@pytest.fixture
-def make_corpus(tmp_path_factory):
+@pytest.fixture(scope="session")
+def make_corpus(new_folder):
     """A data folder with the given rows."""
-    return lambda **tables: write_corpus(tmp_path_factory.mktemp("corpus"), **tables)
+    return lambda **tables: write_corpus(new_folder(), **tables)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_table(spark, make_corpus):
     """One table with the given rows, read from several files."""
     return lambda rows, name="documents": read_table(spark, make_corpus(**{name: rows}), name)

@@ -1,11 +1,8 @@
 """Every entry point has its columns, takes empty tables, and equals its SQL where it has one."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import duckdb
 import pytest
 
-from tests.llm.corpus import write_corpus
 from tests.tables import bag
 from tillbook.llm import queries
 
@@ -32,22 +29,10 @@ COLUMNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def on_empty_tables(spark, tmp_path_factory):
-    """Each query's columns and rows. They run side by side, as each alone is mostly planning."""
-    data_dir = write_corpus(tmp_path_factory.mktemp("empty"))
-
-    def run(query):
-        frame = query(spark, data_dir)
-        return frame.schema.simpleString(), frame.collect()
-
-    with ThreadPoolExecutor(4) as pool:
-        yield {query: pool.submit(run, query) for query in COLUMNS}
-
-
 @pytest.mark.parametrize("query", COLUMNS)
-def test_empty_tables_give_the_columns_and_no_rows(on_empty_tables, query):
-    assert on_empty_tables[query].result() == (f"struct<{COLUMNS[query]}>", [])
+def test_empty_tables_give_the_columns_and_no_rows(spark, make_corpus, query):
+    frame = query(spark, make_corpus())
+    assert (frame.schema.simpleString(), frame.collect()) == (f"struct<{COLUMNS[query]}>", [])
 
 
 @pytest.mark.parametrize("query", [queries.texts_without_boilerplate, queries.quality_verdicts])
