@@ -94,6 +94,13 @@ PAGES = {
         <div class="c">{OTHER}</div></div>""",
     "around an unmarked advert": f"""<div class="a"><h1>Title</h1><p>{ONE}<p>Short.</div>
         <div class="b"><p>{OTHER}</p></div><div class="a"><p>{TWO}<p>End.</div><div>{OTHER}""",
+    "in nested sections": f"""<section id="a"><h2>Title</h2><section><section><p>{ONE}<p>Short.
+        </section></section></section><section id="binary-search"><p>{TWO}<p>End.</section>
+        <div>{OTHER}</div>""",
+    "flat with a table": f"<h1>Title</h1><p>{ONE}<table><tr><td>Short.</table><p>{TWO}<p>End.",
+    "with its own furniture": f"""<article><div class="post-header"><h1>Title</h1>By Kim<p>{ONE}
+        </div><p>Short.<div class="article-ad">{OTHER}</div><p>{TWO}<p>End.
+        <div id="post-comments">{OTHER}</div>""",
     "broken": f"""<ARTICLE data-x="a > b"><H1>Title</H1><p><b>{ONE}<br><p>Sh<i>or</b>t.</span>
         <!-- <p>{OTHER} --><p>{TWO}</div><p>End.<script>never closed""",
 }

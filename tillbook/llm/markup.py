@@ -35,7 +35,8 @@ FURNITURE_NAMES = (HEADER_NAMES | ADVERT_NAMES).union(
 # Words that say where an element is or what shape it has, but nothing about its topic.
 LAYOUT_NAMES = frozenset(
     """top bottom left right main site page inline inner bar box block area panel section slot unit
-    wrap wrapper container list item links buttons tools form posts articles""".split()
+    wrap wrapper container list item links buttons tools form content entry story post posts article
+    articles user reader""".split()
 )
 # A line of this many characters is running text.
 PROSE_CHARACTERS = 80
@@ -74,10 +75,11 @@ _TABLE_PARTS = frozenset("thead tfoot tr th".split())
 class Element:
     """An element, with what the elements around it mean for its text.
 
-    `style` is its class, id and role. `box` is the nearest container around it, `article` the
-    nearest article and `furniture` the nearest element that is marked as no part of the content;
-    the last two may be the element itself. A header within the content is that content's own.
-    `lines` counts the lines in it, up to two.
+    `style` is its class, id and role, and `look` the same without the id. `box` is the nearest
+    container around it. `article` is the nearest article, `section` the outermost of several nested
+    sections and `furniture` the nearest element that is marked as no part of the content; each may
+    be the element itself. A header within the content is that content's own. `lines` counts the
+    lines in it, up to two.
     """
 
     name: str
@@ -86,6 +88,8 @@ class Element:
     box: "Element | None" = None
     article: "Element | None" = None
     furniture: "Element | None" = None
+    section: "Element | None" = None
+    look: str = ""
     in_link: bool = False
     in_main: bool = False
     in_own_header: bool = False
@@ -186,14 +190,17 @@ class _Stripper:
         if self.top.name == COMMENTS and name in HEADINGS and name <= self.comments_rank:
             self._close(COMMENTS)
         parent = self.top
-        style = _style(name, attributes) if attributes else ""
+        style, look = _styles(name, attributes) if attributes else ("", "")
         box = parent if parent.name in CONTAINERS else parent.box
         element = Element(name, style, parent, box, parent.article, parent.furniture)
+        element.look = look
+        if name == "section":
+            element.section = box.section or element
         element.in_link = name == "a" and "href" in attributes.lower() or parent.in_link
         is_main = name == "main" or "main" in style and bool(_MAIN_ROLE.search(attributes))
         element.in_main = is_main or parent.in_main
         in_content = bool(parent.article or parent.in_main)
-        is_own_header = in_content and "header" in (name, style.strip("\"'"))
+        is_own_header = in_content and (name == "header" or {"header"} in _topics(style))
         element.in_own_header = is_own_header or parent.in_own_header
         if _is_furniture(element, attributes) and not is_main and not is_own_header:
             element.furniture = element
@@ -231,10 +238,11 @@ class _Stripper:
             self._open(COMMENTS, "")
 
 
-def _style(name: str, attributes: str) -> str:
-    """An element's class, id and role. A heading's id only repeats its text, and is left out."""
-    ignored = "id" if name in HEADINGS else None
-    return " ".join(value for key, value in _NAMING.findall(attributes) if key.lower() != ignored)
+def _styles(name: str, attributes: str) -> tuple[str, str]:
+    """An element's `style` and `look`. A heading's id only repeats its text, and is left out."""
+    naming = _NAMING.findall(attributes)
+    look = " ".join(value for key, value in naming if key.lower() != "id")
+    return look if name in HEADINGS else " ".join(value for _, value in naming), look
 
 
 def _is_furniture(element: Element, attributes: str) -> bool:
@@ -252,14 +260,18 @@ def _is_furniture(element: Element, attributes: str) -> bool:
     if not element.article and element.name != "section":
         return not telling.isdisjoint(_names(element))
     # Here a name such as "binary-search" is likely a topic, so one must say nothing else to tell.
-    names = (_words(name) - LAYOUT_NAMES for name in element.style.split())
-    return any(words and words <= telling for words in names)
+    return any(words and words <= telling for words in _topics(element.style))
 
 
 def _names(element: Element) -> set[str]:
     return {element.name, *_words(element.style)}
 
 
+def _topics(style: str) -> list[set[str]]:
+    """For each of an element's names, its words other than those of layout."""
+    return [_words(name) - LAYOUT_NAMES for name in style.split()]
+
+
 def _words(style: str) -> set[str]:
     parts = _NAME_PART.findall(_MODIFIER.sub("", style))
     return {part.lower().rstrip(string.digits) for part in parts} - {""}
@@ -305,4 +317,4 @@ def _placement(block: Element) -> tuple[Element, Element | None]:
     box, wrapper = block if block.name in CONTAINERS else block.box, None
     while box.lines < 2 and not box.is_page:
         box, wrapper = box.box, box
-    return box, wrapper
+    return box.section or box, wrapper

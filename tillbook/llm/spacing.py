@@ -72,10 +72,10 @@ class Spacing:
     def _are_peers(self, a: Line, b: Line) -> bool:
         """Whether two lines are in like parts of a box, or in one that wraps every paragraph."""
         this, that = a.home, b.home
-        is_alike = (this.box, this.name, this.style) == (that.box, that.name, that.style)
+        is_alike = (this.box, this.name, this.look) == (that.box, that.name, that.look)
         if a.wrapper and b.wrapper and a.box is b.box:
             return is_alike or not (a.box.is_page or self._paragraphs[a.box])
-        return is_alike and (this.name == "section" or bool(this.style))
+        return is_alike and (this.name == "section" or bool(this.look))
 
     def _unlinked(self) -> list[int]:
         """The indices of the lines that are no menu.
@@ -98,8 +98,8 @@ class Spacing:
 
 def _subdivides(inner: Line, outer: Line) -> bool:
     """Whether a line lies in a plain subdivision of another's box, or is an insert in that box."""
-    if outer.box.is_page:
-        return False
-    if inner.name in _INSERTS and (outer.home is inner.box or outer.box is inner.box.box):
+    if inner.name in _INSERTS and outer.home is inner.box:
         return True
-    return inner.home.box is outer.box and (inner.home.name == "section" or not inner.home.style)
+    is_plain = inner.name in _INSERTS or inner.home.name == "section" or not inner.home.style
+    around = inner.box.box if inner.name in _INSERTS else inner.home.box
+    return is_plain and around is outer.box and not outer.box.is_page
