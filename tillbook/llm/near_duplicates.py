@@ -20,7 +20,7 @@ from tillbook.llm.rows import ROW_KEY, broadcast_if_few, join_rows, row_key
 from tillbook.llm.tasks import map_texts
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.keyed import first_per, lookup, only_keys
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_measured
 
 # The exact search first draws about this many centres per shingle. Each pass draws so many times
 # more: a few after one that found links, since merging spares work, and many after one that didn't.
@@ -29,6 +29,8 @@ GROWTH_AFTER_LINKS = 4
 GROWTH_WITHOUT_LINKS = 64
 # Centres and members of a shingle meet in tiles of about this many on either side.
 TILE_ROWS = 1024
+# Up to this many candidate edges are sent to the sets, which spares the sets a shuffle.
+BROADCAST_EDGES = 100_000
 # The number of 64-bit words in which each set keeps the parities of its shingles.
 PARITY_WORDS = 8
 
@@ -99,7 +101,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     doubtful = lookup(spokes, split.select("bucket"), ["bucket"], "inner").select("node")
     entries = _rare_shingles(sets, materialize(doubtful.distinct()), similarity)
     columns, quota = entries.columns, FIRST_CENTRES
-    while not (entries := _open_entries(entries, labels)).where("is_outsider").isEmpty():
+    while (entries := _open_entries(entries, labels)) is not None:
         entries = _with_centres(entries, quota)
         links = _confirmed(_possible_links(meetings(entries), similarity), sets, similarity)
         if links.isEmpty():
@@ -145,14 +147,15 @@ def _full_sets(
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct edges (centre, node) whose full sets are similar enough.
-
-    Only the sets that some edge names are shuffled.
-    """
-    edges = materialize(edges.distinct())
-    named = broadcast_if_few(edges.select("centre").distinct())
-    centres = sets.toDF("centre", "centre_shingles").join(named, "centre")
-    both = lookup(sets.join(broadcast_if_few(edges), "node"), centres, ["centre"], "inner")
+    """The distinct edges (centre, node) whose full sets are similar enough."""
+    edges, found = materialize_measured(edges.distinct(), count=F.count("*"))
+    if not found["count"]:
+        return edges.limit(0)
+    if found["count"] <= BROADCAST_EDGES:
+        edges = F.broadcast(edges)
+    centres = sets.toDF("centre", "centre_shingles")
+    centres = lookup(centres, edges.select("centre"), ["centre"], "left_semi")
+    both = lookup(sets.join(edges, "node"), centres, ["centre"], "inner")
     shared = F.size(F.array_intersect("shingles", "centre_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("centre_shingles")
     similar = (100 + similarity.percent) * shared >= similarity.percent * total
@@ -204,8 +207,8 @@ def _rare_shingles(sets: DataFrame, doubtful: DataFrame, similarity: Similarity)
     return materialize(reaching.where("NOT shingle <=> next").drop("next"))
 
 
-def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """The entries that may still link two components.
+def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame | None:
+    """The entries that may still link two components, or None if no link is left to find.
 
     Such a link has an end outside the largest component of its shingle, an outsider. A large group
     of copies is thus never compared with itself. The `plainest` entry, which has least of its own,
@@ -228,11 +231,13 @@ def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .where("outsiders > 0")
     )
-    return materialize(
+    described, found = materialize_measured(
         lookup(labelled, shingles, ["shingle"], "inner")
         .where("least_size <= reach AND size <= most_reach")
-        .withColumn("is_outsider", F.col("component") != F.col("largest"))
+        .withColumn("is_outsider", F.col("component") != F.col("largest")),
+        outsiders=F.count_if("is_outsider"),
     )
+    return described if found["outsiders"] else None
 
 
 def _with_centres(entries: DataFrame, quota: int) -> DataFrame:
