@@ -2,10 +2,11 @@
 
 The first load screens the whole POS against the whole ledger. In the commit that stores its lines,
 it remembers the files it read, the lines it refused and the ledger's keys. A later load screens
-only the new files and those carried lines, and looks up only their keys. Its lines and counters are
-the same as if it had screened everything again.
+only the new files and the few carried lines that they touch, and looks up only their keys. Its
+lines and counters are the same as if it had screened everything again.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tillbook.functions.pos import POS_LINE_ID
 from tillbook.operators import ingest
 from tillbook.operators.keyed import except_keys, highest_id, lookup, numbered_above
 from tillbook.operators.stems import key_stem, sharing_stems
+from tillbook.plans import carrying
 from tillbook.plans.runs import counted, tally
 from tillbook.settings import Settings
 from tillbook.sources import schemas
@@ -47,13 +49,15 @@ class Load(NamedTuple):
 class _Offer(NamedTuple):
     """The POS `lines` to screen, the keys of theirs that are `loaded`, and the ids not met before.
 
-    `line_count` is the number of distinct lines ever met, or None if these are all of them.
+    `line_count` is the number of distinct lines ever met, or None if these are all of them. `rest`
+    is None unless some carried lines are left out.
     """
 
     lines: DataFrame
     loaded: DataFrame
     unmet: DataFrame
-    line_count: int | None
+    line_count: int | None = None
+    rest: carrying.Rest | None = None
 
 
 def plan_load(books: Books, settings: Settings) -> Load:
@@ -62,38 +66,45 @@ def plan_load(books: Books, settings: Settings) -> Load:
     rows, files = arrivals(books, "pos_lines", books["screened_files"] if resumed else None)
     fresh = schemas.empty(books.spark, "pos_lines") if rows is None else rows
     fresh = ingest.eligible_lines(fresh, settings)
+    store_map = books["store_map"]
+    rules = cache(lambda: carrying.refusal_rules(store_map, settings))
     if resumed:
-        offer = _since_last_load(books, fresh)
+        offer = _since_last_load(books, fresh, rules())
     else:
-        offer = _Offer(fresh, ingest.loaded_keys(books.ledger()), fresh, None)
+        offer = _Offer(fresh, ingest.loaded_keys(books.ledger()), fresh)
 
     is_open, is_new = F.col("disposition") != "duplicate", F.col("disposition") == "new"
     upload = F.col("transaction_id")
-    (screened, found), highest = side_by_side(
+    (screened, found), highest, refused_under = side_by_side(
         books.spark,
         lambda: materialize_measured(
-            ingest.screen_lines(offer.lines, offer.loaded, books["store_map"], settings),
+            ingest.screen_lines(offer.lines, offer.loaded, store_map, settings),
             first=F.min(F.when(is_open, upload)),
             last=F.max(F.when(is_open, upload)),
             lines=F.coalesce(F.sum("total"), F.lit(0)),
+            **carrying.refusal_counts(),
         ),
         lambda: highest_ledger_id(books),
+        rules,
     )
     in_range = offer.lines.where(upload.between(found["first"], found["last"]))
     detailed, last_id = numbered(ingest.with_details(screened.where(is_open), in_range), highest)
     lines = ingest.to_ledger_lines(detailed.where(is_new))
 
     line_count = offer.line_count if resumed else found["lines"]
+    resting = offer.rest.counts if offer.rest else {}
+    passed_over = {"duplicate": line_count - found["lines"] - sum(resting.values()), **resting}
     tallies = [
         tally("ingest", ingest.ingest_counts(screened), "outcome", "total"),
-        counted(books.spark, "ingest", {"duplicate": line_count - found["lines"]}),
+        counted(books.spark, "ingest", passed_over),
     ]
     met = {"screened_lines": offer.unmet}
     memory = Change(
-        replace={"screened_files": files, "carried_lines": detailed.where(~is_new)},
+        replace={"screened_files": files},
         notes={SCREENED_VIEW: settings.view_type, SCREENED_ID: highest, SCREENED_LINES: line_count},
     ).plus(Change(append=met) if resumed else Change(replace=met))
-    return Load(lines, tallies, memory.plus(indexing(books, lines, highest, last_id)))
+    carried = carrying.carrying_over(detailed.where(~is_new), found, refused_under, offer.rest)
+    return Load(lines, tallies, memory.plus(carried).plus(indexing(books, lines, highest, last_id)))
 
 
 def no_load(books: Books) -> Load:
@@ -164,29 +175,39 @@ def _unindexed(books: Books) -> DataFrame:
     return books["sales_ledger"].where(F.col("ledger_id") > indexed)
 
 
-def _since_last_load(books: Books, fresh: DataFrame) -> _Offer:
-    """The `fresh` lines, and the carried ones that didn't come again.
-
-    A carried line's key was not in the ledger then, so only the keys loaded since can match it.
-    """
+def _since_last_load(books: Books, fresh: DataFrame, rules: str | None) -> _Offer:
+    """The `fresh` lines, and the carried ones that didn't come again but may fare differently."""
+    described = fresh.withColumn("checksum", carrying.line_checksum())
     keys, span = materialize_measured(
-        fresh.withColumns(ingest.load_key()).select(*POS_LINE_ID, *LINE_KEY),
+        described.withColumns(ingest.load_key()).select(*POS_LINE_ID, *LINE_KEY, "checksum"),
         first=F.min("transaction_id"),
         last=F.max("transaction_id"),
     )
     in_span = F.col("transaction_id").between(span["first"], span["last"])
     met = lookup(books["screened_lines"].where(in_span), keys, POS_LINE_ID, "left_semi")
     unmet = except_keys(keys.select(*POS_LINE_ID), met, POS_LINE_ID).distinct()
-    loaded, (unmet, found) = side_by_side(
+    (carried, loaded, rest), (unmet, found) = side_by_side(
         books.spark,
-        lambda: keys_in_ledger(books, keys),
+        lambda: _carried_again(books, keys, carrying.may_rest(books, rules, keys, in_span)),
         lambda: materialize_measured(unmet, lines=F.count("*")),
     )
+    lines = fresh.union(lookup(carried, keys, POS_LINE_ID, "left_anti").select(*fresh.columns))
+    return _Offer(lines, loaded, unmet, books.note(SCREENED_LINES) + found["lines"], rest)
+
+
+def _carried_again(
+    books: Books, keys: DataFrame, may_rest: bool
+) -> tuple[DataFrame, DataFrame, carrying.Rest | None]:
+    """The carried lines to screen with the fresh `keys`, the loaded keys of both, and the rest."""
+    carried, sought = books["carried_lines"], keys.select(*LINE_KEY)
+    if not may_rest:
+        sought = sought.union(carried.withColumns(ingest.load_key()).select(*LINE_KEY))
+        return carried, keys_in_ledger(books, sought), None
+
+    is_recent = F.col("ledger_id") > books.note(SCREENED_ID)
     all_keys = books["ledger_keys"].union(_as_keys(_unindexed(books)))
-    loaded_since = all_keys.where(F.col("ledger_id") > books.note(SCREENED_ID)).select(*LINE_KEY)
-    return _Offer(
-        fresh.unionByName(lookup(books["carried_lines"], keys, POS_LINE_ID, "left_anti")),
-        loaded.unionByName(loaded_since),
-        unmet,
-        books.note(SCREENED_LINES) + found["lines"],
-    )
+    sought = sought.union(all_keys.where(is_recent).select(*LINE_KEY))
+    loaded = lookup(_keys_around(books, sought), sought, LINE_KEY, "left_semi")
+    touched = carrying.carried_under(books, sought)
+    rest = carrying.waking(books, except_keys(touched, loaded.where(~is_recent), ingest.load_key()))
+    return rest.woken, loaded, rest

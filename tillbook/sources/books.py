@@ -21,11 +21,15 @@ Notes = Mapping[str, int | str | None]
 OUTBOX_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
 # Tables that only grow are written in the order of the column that routine jobs bound, so that
 # scans skip the history.
-HISTORY_ORDER = {"store_payments": "business_date", "erp_documents": "doc_entry"}
+HISTORY_ORDER = {
+    "store_payments": "business_date",
+    "erp_documents": "doc_entry",
+    "carried_lines": "transaction_id",
+}
 # So many appends become one folder, so many of those another, and so on. Streams append often.
 MERGED_APPENDS = 16
 # Tables that are searched for a few keys have row groups of so many rows, as a hit reads a group.
-SEARCHED_GROUP_ROWS = {"ledger_keys": 50_000, "recorded_replies": 50_000}
+SEARCHED_GROUP_ROWS = {"ledger_keys": 50_000, "recorded_replies": 50_000, "carried_lines": 50_000}
 
 
 class Change(NamedTuple):

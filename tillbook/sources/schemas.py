@@ -165,7 +165,7 @@ DERIVED_TABLES = {
     },
     "screened_files": _FILE,
     "screened_lines": {"transaction_id": "bigint", "item_line_id": "bigint"},
-    "carried_lines": SOURCE_TABLES["pos_lines"],
+    "carried_lines": {"stem": "bigint", "disposition": "string", **SOURCE_TABLES["pos_lines"]},
     "sales_documents": {
         "txn_key": "string",
         "doc_kind": "string",
