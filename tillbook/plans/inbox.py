@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import answers, outbox
-from tillbook.operators.keyed import except_keys, flag_keys
+from tillbook.operators.keyed import except_keys, flag_keys, only_keys
 from tillbook.operators.stems import sharing_stems
 from tillbook.sources.arrivals import arrivals
 from tillbook.sources.books import Books, Change
@@ -49,16 +49,18 @@ def read_inbox(books: Books) -> Inbox:
     arrived, files = arrivals(books, "erp_responses", seen)
     if arrived is None:
         return Inbox(books["reply_inbox"], files)
-    arrived = with_current_keys(books, arrived)
+    stored, arrived = books["reply_inbox"], with_current_keys(books, arrived)
     if books.folders("recorded_replies"):
-        arrived = materialize(answers.unrecorded(arrived, recorded_about(books, arrived)))
-    standing = books["reply_inbox"].unionByName(arrived.withColumn("recorded", F.lit(False)))
-    return Inbox(standing, files)
+        recorded = recorded_about(books, arrived)
+        if seen is None:
+            stored = _standing_failures(arrived, recorded, books["outbox"])
+        arrived = materialize(answers.unrecorded(arrived, recorded))
+    return Inbox(stored.unionByName(arrived.withColumn("recorded", F.lit(False))), files)
 
 
 def recorded_about(books: Books, rows: DataFrame) -> DataFrame:
     """A small part of the recorded replies that has all to the requests which `rows` name."""
-    if not books.folders("recorded_replies"):
+    if not books.folders("recorded_replies") or "recorded_replies" in books.plain_tables():
         return books["recorded_replies"]
     stems = rows.select(answers.request_stem().alias("stem"))
     return sharing_stems(books["recorded_replies"], stems)
@@ -74,3 +76,9 @@ def with_current_keys(books: Books, replies: DataFrame) -> DataFrame:
     in_use = books["outbox"].selectExpr("txn_key AS old_key")
     aliases = except_keys(books["key_aliases"], in_use, ["old_key"])
     return answers.under_current_keys(replies, aliases)
+
+
+def _standing_failures(replies: DataFrame, recorded: DataFrame, requests: DataFrame) -> DataFrame:
+    """What the inbox would hold, for books that recorded replies before they had one."""
+    failures = only_keys(recorded.where(F.isnull("doc_entry")), requests, ["txn_key"])
+    return only_keys(replies, failures, ["response_id"]).withColumn("recorded", F.lit(True))

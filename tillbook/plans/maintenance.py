@@ -40,13 +40,17 @@ KEYED_STATE = (
 def evolve_tables(books: Books, settings: Settings) -> DataFrame:
     """Store the ledgers in the current layout and create missing state tables empty.
 
-    Returns the ledgers as read back, as one table with each row's `source`.
+    The history in an early state folder is laid out anew, so that routine runs can skip it. Returns
+    the ledgers as read back, as one table with each row's `source`.
     """
     ledgers = {table: books[table] for table in LEDGERS if books.has(table)}
     created = {
         table: schemas.empty(books.spark, table) for table in STATE_TABLES if not books.has(table)
     }
-    tables = {**ledgers, **created}
+    history = {table: books[table] for table in books.plain_tables()}
+    if (recorded := history.get("recorded_replies")) is not None:
+        history["recorded_replies"] = recorded.withColumn("stem", answers.request_stem())
+    tables = {**ledgers, **created, **history}
     tallies = [tally("rows", rows, F.lit(table)) for table, rows in tables.items()]
     finish(books, "evolve_tables", settings, tallies, replace=tables)
     current = books.ledger().withColumn("source", F.lit("sales_ledger"))

@@ -30,6 +30,8 @@ HISTORY_ORDER = {
 MERGED_APPENDS = 16
 # Tables that are searched for a few keys have row groups of so many rows, as a hit reads a group.
 SEARCHED_GROUP_ROWS = {"ledger_keys": 50_000, "recorded_replies": 50_000, "carried_lines": 50_000}
+# Early state folders hold these tables plain: without a folder per day, and without stems.
+ONCE_PLAIN = ("ledger_archive", "recorded_replies")
 
 
 class Change(NamedTuple):
@@ -63,6 +65,7 @@ class Books:
         self.source_dir = start.get("source") or files.qualified(spark, source_dir)
         blank = {"tables": {}, "appends": {}, "notes": {}}
         self._state = blank | (own or start | {"version": 0, "batches": {}})
+        self._state.setdefault("plain", [t for t in ONCE_PLAIN if t in self._state["tables"]])
 
     @property
     def state_dir(self) -> str:
@@ -99,6 +102,10 @@ class Books:
         source = [self._source(table)] if table in schemas.SOURCE_TABLES else []
         return self._state["tables"].get(table, source)
 
+    def plain_tables(self) -> list[str]:
+        """The tables that are stored in an early layout, and so must be read whole."""
+        return self._state["plain"]
+
     def has(self, table: str) -> bool:
         """Whether the table was ever created."""
         return any(files.exists(self.spark, folder) for folder in self.folders(table))
@@ -148,6 +155,7 @@ class Books:
             "source": self.source_dir,
             "tables": self._state["tables"] | {t: [*kept[t], written[t]] for t in changed},
             "appends": appends,
+            "plain": [table for table in self.plain_tables() if table not in replace],
             "notes": {**standing, **(notes or {})},
             "batches": {**self._state["batches"], **(batches or {})},
         }
@@ -171,6 +179,10 @@ class Books:
         return requests.withColumn("endpoint", endpoint)
 
     def _read_archive(self, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
+        if "ledger_archive" in self.plain_tables():
+            reader = self.spark.read.schema(schemas.ddl("ledger_archive"))
+            lines = reader.option("recursiveFileLookup", True).parquet(*folders)
+            return lines if days is None else lines.where(sold_on(days))
         reader = self.spark.read.schema(f"{schemas.ddl('ledger_archive')}, business_date date")
         # Without this option Spark refuses partitions that lie under several folders.
         lines = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
