@@ -25,14 +25,13 @@ from tillbook.sources.scratch import materialize, side_by_side
 LEDGERS = ("legacy_ledger", "sales_ledger")
 # The tables that a new installation starts without.
 STATE_TABLES = ("sales_ledger", "delivery_errors", "store_payments", "tender_map", "daily_invoices")
-# The jobs' own tables that name transactions, other than those of replies.
-KEYED_STATE = (
+# The jobs' own tables that name a transaction for its unposted lines, other than those of replies.
+REQUEST_STATE = (
     "outbox",
     "dispatched",
     "under_review",
     "document_worklist",
     "sales_documents",
-    "streamed_transactions",
     "acceptances",
 )
 
@@ -102,9 +101,10 @@ def repair_duty_type(books: Books, settings: Settings) -> DataFrame:
 def rekey_transactions(books: Books, settings: Settings) -> DataFrame:
     """Drop the site prefix from transaction keys, in all tables together.
 
-    An open request keeps its id and goes on under the new key. Its old key is stored as an alias,
-    so the reply stamps its lines whichever key it names. Transactions that would merge or split
-    while a request is open are postponed: run this again once the reply is recorded.
+    An open request keeps its id and goes on under the new key of its own lines, even if posted
+    lines of its old key get another. The old key is stored as an alias, so the reply stamps those
+    lines whichever key it names. Transactions that would merge or split while a request is open are
+    postponed: run this again once the reply is recorded.
 
     Logs the rows changed per table and the first few keys. Returns the changes per key to ledger,
     quarantine and payments.
@@ -126,12 +126,16 @@ def rekey_transactions(books: Books, settings: Settings) -> DataFrame:
 
     reported = {table: books[table] for table in ("delivery_errors", "store_payments")}
     report = repairs.rekey_report(changes, reported)
-    dependents = reported | {table: books[table] for table in KEYED_STATE if books.folders(table)}
+    # Posted lines can share an old key with unposted ones and still get another new key.
+    requested = except_keys(changes, open_changes, ["old_key"]).unionByName(open_changes)
+    followed = dict.fromkeys([*reported, "streamed_transactions"], changes)
+    followed |= dict.fromkeys(REQUEST_STATE, requested)
     tables = {table: repairs.rekey_ledger(books[table], waiting) for table in books.ledger_tables()}
-    tables |= {table: repairs.rekey_dependent(rows, changes) for table, rows in dependents.items()}
+    for table in filter(books.folders, followed):
+        tables[table] = repairs.rekey_dependent(books[table], followed[table])
     tables["key_aliases"] = upsert(books["key_aliases"], aliases, ["old_key", "new_key"])
     if books.folders("recorded_replies"):
-        recorded = repairs.rekey_dependent(books["recorded_replies"], changes)
+        recorded = repairs.rekey_dependent(books["recorded_replies"], requested)
         tables["recorded_replies"] = recorded.withColumn("stem", answers.request_stem())
         tables["reply_inbox"] = answers.under_current_keys(books["reply_inbox"], aliases)
     sample = repairs.key_sample(repairs.rekey_ledger(ledger, waiting))
