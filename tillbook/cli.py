@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     closing = command("close", _close, "post, invoice and pay through a gateway to the ERP")
     about = "how many rounds in a row may get nothing accepted; 0 for no limit"
     closing.add_argument("--patience", type=int, default=PATIENCE, help=about)
-    closing.add_argument("--running-stock", action="store_true", help="never promise a unit twice")
+    closing.add_argument("--running-stock", action="store_true", help="count the units promised")
     post = command("post", _post, "sync against running stock, send once and record the replies")
     post.add_argument("--backlog-only", action="store_true", help="load no POS lines")
     command("held", _held, "show the shelves with the most units held for open deliveries")
@@ -261,3 +261,4 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--fee-expense-code", type=int)
     group.add_argument("--retry-classes", nargs="*", choices=ERROR_TAGS)
     group.add_argument("--batch-size", type=int)
+    group.add_argument("--strict-stock", action="store_true")

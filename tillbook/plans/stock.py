@@ -17,13 +17,15 @@ from tillbook.sources.scratch import materialize
 class Supply(NamedTuple):
     """The stored `stock` that a sync starts from, and the requests `in_flight` that it counts.
 
-    Carried stock also names the `snapshot` and the `inbox` that it was worked out from.
+    Carried stock also names the `snapshot` and the `inbox` that it was worked out from. Strict
+    stock also has the provisional `choices` of earlier syncs.
     """
 
     stock: DataFrame
     in_flight: DataFrame
     snapshot: int | None = None
     inbox: Inbox | None = None
+    choices: DataFrame | None = None
 
 
 def read_stock(books: Books) -> DataFrame:
@@ -49,7 +51,12 @@ def carried_supply(books: Books, settings: Settings) -> Supply:
     booked = books["booked_stock"].where(F.col("snapshot") == snapshot)
     held = reservations.held_units(states, settings)
     stock = materialize(reservations.carried_stock(read_stock(books), booked, held))
-    return Supply(stock, states.where(F.col("reply") != "refused"), snapshot, inbox)
+    supply = Supply(stock, states.where(reservations.is_in_flight(settings)), snapshot, inbox)
+    if not settings.strict_stock:
+        return supply
+    ledger, noted = books["sales_ledger"], books["provisional_warehouses"]
+    choices = reservations.provisional_choices(ledger, noted, supply.in_flight)
+    return supply._replace(choices=materialize(choices))
 
 
 def held_stock(books: Books, settings: Settings) -> DataFrame:

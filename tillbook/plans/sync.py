@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ledger import LINE_KEY, is_unposted
 from tillbook.functions.text import first_label
-from tillbook.operators import allocation, documents, outbox, quarantine, tills
+from tillbook.operators import allocation, documents, outbox, quarantine, reservations, tills
 from tillbook.operators.keyed import apply_changes, apply_changes_within, except_keys, only_keys
 from tillbook.operators.running_stock import running_fits
 from tillbook.plans.loading import no_load, plan_load
@@ -77,12 +77,16 @@ def plan_sync(
         lambda: carried_supply(books, settings) if running_stock else snapshot_supply(books),
         lambda: materialize(tills.summary(books["store_map"])),
     )
+    if strict := supply.choices is not None:
+        stored = reservations.without_lapsed(stored, supply.choices)
     ledger, stock = stored.unionByName(load.lines), supply.stock
     unposted = ledger.where(is_unposted())
 
     rechecked = _recheck(errors, ledger, store_map, stock, settings)
     releases = quarantine.releases(errors, rechecked, settings)
-    staying, saved = releases.where("NOT released"), _saved_warehouses(rechecked)
+    staying = releases.where("NOT released")
+    # The recheck shows every line the same stock, so under strict stock it only releases.
+    saved = _saved_warehouses(rechecked.limit(0) if strict else rechecked)
 
     skipped = staying.select("txn_key").union(supply.in_flight.select("txn_key"))
     pending = allocation.pending_lines(apply_changes(unposted, saved), skipped).drop(*_NOT_POSTED)
@@ -114,18 +118,15 @@ def commit_sync(books: Books, plan: SyncPlan, job: str, settings: Settings) -> N
     errors = quarantine.upsert_errors(plan.errors, verdicts.where("quarantined"), settings)
     requests = _requests(plan.ready_lines(), settings)
     requests = requests.withColumn("snapshot", F.lit(plan.supply.snapshot).cast("bigint"))
-    finish(
-        books,
-        job,
-        settings,
-        plan.tallies,
-        replace={"sales_ledger": apply_changes(plan.ledger, changes), "delivery_errors": errors},
-        append={
-            "ledger_archive": plan.finished,
-            "outbox": queued(books, requests, settings, plan.supply.inbox),
-        },
-        along=plan.memory,
-    )
+    requests = queued(books, requests, settings, plan.supply.inbox)
+    tables = {"sales_ledger": apply_changes(plan.ledger, changes), "delivery_errors": errors}
+    if plan.supply.choices is not None:
+        tables["provisional_warehouses"] = reservations.choices_after(plan.supply.choices, verdicts)
+        # A request that timed out was not judged again, and goes out as it was.
+        not_quarantined = except_keys(plan.supply.in_flight, plan.errors, ["txn_key"])
+        requests = requests.unionByName(outbox.retries(not_quarantined, settings))
+    added = {"ledger_archive": plan.finished, "outbox": requests}
+    finish(books, job, settings, plan.tallies, tables, added, along=plan.memory)
 
 
 def sync_sales(books: Books, settings: Settings, running_stock: bool = False) -> DataFrame:
@@ -136,11 +137,15 @@ def sync_sales(books: Books, settings: Settings, running_stock: bool = False) ->
     earlier runs have sent then comes first: it is taken off the stock, and not judged again while
     it awaits its reply. So a ticket that is uploaded late never gets a unit that is promised.
 
+    A warehouse that an earlier try or the stock recheck saved is not checked again, unless the
+    settings ask for `strict_stock`. That implies running stock.
+
     Ledger, archive, quarantine and outbox change in one commit. Nothing is marked posted until the
     ERP's answers are recorded, and a request that is still unanswered is not queued again. Lines
     that come after their transaction was sent get a further document, which repeats the ticket's
     whole sales tax.
     """
+    running_stock = running_stock or settings.strict_stock
     plan = plan_sync(books, settings, running_stock)
     commit_sync(books, plan, "sync_running_stock" if running_stock else "sync_sales", settings)
     return plan.outcomes.drop("gap")

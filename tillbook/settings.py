@@ -24,6 +24,8 @@ class Settings:
         retry_classes: Error classes whose transactions get another try on every sync.
         batch_size: About how many new lines one ingest loads, oldest first; None loads all.
         as_of: The run date, if it is not the day of `run_at`, as in work that lasts past midnight.
+        strict_stock: Whether syncs go by running stock and check again every warehouse that they
+            chose themselves, so that not even a retried delivery takes a unit that is promised.
     """
 
     run_at: datetime
@@ -36,6 +38,7 @@ class Settings:
     retry_classes: tuple[str, ...] = ("rejected",)
     batch_size: int | None = None
     as_of: date | None = None
+    strict_stock: bool = False
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is not None:

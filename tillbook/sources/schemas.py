@@ -204,6 +204,7 @@ DERIVED_TABLES = {
     },
     "booked_stock": {"sku": "string", "warehouse": "string", "moved": TOTAL, "snapshot": "bigint"},
     "held_stock": {"sku": "string", "warehouse": "string", "units": TOTAL, "requests": "bigint"},
+    "provisional_warehouses": {"ledger_id": "bigint", "warehouse": "string"},
     # What recordings remember: the files seen, the replies that still count, and those used up.
     "reply_files": _FILE,
     "reply_inbox": {**SOURCE_TABLES["erp_responses"], "recorded": "boolean"},
