@@ -1,12 +1,10 @@
 """Allowing or blocking web pages by their address alone.
 
-Hand-written rules decide first. All other addresses go to a logistic regression on the hashed
+Allow and block rules decide first. All other addresses go to a logistic regression on the hashed
 character n-grams of host and path, which also knows a blocked word inside a name it never saw.
-Each row is judged where it lies, so a host with most of the pages costs no more than any other.
+Each row is scored where it lies, so a host with most of the pages costs no more than any other.
 """
 
-import string
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,33 +17,14 @@ from pyspark.sql import functions as F
 from tillbook.llm.labelled import SampleBound, sample_labelled
 from tillbook.llm.rows import unused_name
 from tillbook.llm.tasks import map_texts, slices
+from tillbook.llm.url_rules import ALLOW, BLOCK, Rules, lowered_host, with_best_rule
 from tillbook.llm.words import character_ngrams
 
-ALLOW, BLOCK = "allow", "block"
-
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # An address has several n-grams per byte, so a task takes this many bytes of them at once.
 _ADDRESS_BYTES_PER_SLICE = 1 << 18
 
 
-@dataclass(frozen=True)
-class Rule:
-    """The `verdict` for a `host` and all its subdomains, wherever the path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str = ""
-
-    def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
-
-    @property
-    def name(self) -> str:
-        """How results refer to this rule."""
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class UrlSettings:
     """Host and path each have `buckets` for their n-grams of these `widths`.
@@ -76,37 +55,35 @@ class UrlModel:
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), block_above: float = 0.5
+    pages: DataFrame, model: UrlModel, rules: Rules = (), block_above: float = 0.5
 ) -> DataFrame:
     """Add or replace host, path, the model's `score`, the `rule` that fits and the `verdict`.
 
-    Of several rules the longest wins, and of equally long ones a block. Without a rule, a score
-    over `block_above` blocks. A url that is null or lacks :// has an empty host and path, and is
-    scored by the bias alone; a very long one is read in full. Rows are independent, so null or
-    repeated ids don't matter, and an empty table stays empty.
+    `rules` are a short list or a table of any size; see `with_best_rule`. Of several the longest
+    wins, and of equally long ones a block. Without a rule, a score over `block_above` blocks. A url
+    that is null or lacks :// has an empty host and path, and is scored by the bias alone; a very
+    long one is read in full. Rows are independent, so null or repeated ids don't matter, and an
+    empty table stays empty.
     """
     address, fitting = unused_name(pages, "address"), unused_name(pages, "fitting")
-    located = pages.withColumns(url_parts(F.col("url")))
+    ruled = with_best_rule(pages.withColumns(url_parts(F.col("url"))), rules, fitting)
     scored = map_texts(
-        located.withColumn(address, F.concat("host", "path")),
+        ruled.withColumn(address, F.concat("host", "path")),
         lambda addresses: [model.scores(addresses)],
         "score double",
         column=address,
     )
     predicted = F.when(F.col("score") > block_above, BLOCK).otherwise(ALLOW)
     rule = F.col(fitting)
-    return (
-        scored.withColumn(fitting, _best_rule(rules))
-        .withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], predicted)})
-        .drop(address, fitting)
-    )
+    verdict = F.coalesce(rule["verdict"], predicted)
+    return scored.withColumns({"rule": rule["name"], "verdict": verdict}).drop(address, fitting)
 
 
 def url_parts(url: Column) -> dict[str, Column]:
     """The `host`, with A-Z in lower case, and the `path` up to any query or fragment."""
     text = F.make_valid_utf8(F.coalesce(url.cast("string"), F.lit("")))
     host, path = (F.regexp_extract(text, _HOST_AND_PATH, group) for group in (1, 2))
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    return {"host": lowered_host(host), "path": path}
 
 
 def train_url_model(labelled: DataFrame, settings: UrlSettings = UrlSettings()) -> UrlModel:
@@ -171,19 +148,5 @@ def _features(addresses: pa.StringArray, settings: UrlSettings) -> _Features:
     return _Features(*map(np.concatenate, zip(*cells)))
 
 
-def _best_rule(rules: Sequence[Rule]) -> Column:
-    """The name and verdict of the longest rule that fits a row's host and path, or null."""
-    dotted = F.concat(F.lit("."), "host")
-    ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    fitting = (
-        F.when(
-            dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in ordered
-    )
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
