@@ -24,7 +24,7 @@ from tillbook.settings import Settings
 from tillbook.sources import schemas
 from tillbook.sources.arrivals import arrivals
 from tillbook.sources.books import Books, Change
-from tillbook.sources.scratch import materialize_measured, side_by_side
+from tillbook.sources.scratch import materialize, materialize_measured, side_by_side
 
 # Notes on the highest ledger id: so far, before the first load, and in the table ledger_keys.
 HIGHEST_ID = "sales_ledger.highest_id"
@@ -205,9 +205,10 @@ def _carried_again(
         return carried, keys_in_ledger(books, sought), None
 
     is_recent = F.col("ledger_id") > books.note(SCREENED_ID)
-    all_keys = books["ledger_keys"].union(_as_keys(_unindexed(books)))
-    sought = sought.union(all_keys.where(is_recent).select(*LINE_KEY))
+    recent = books["ledger_keys"].union(_as_keys(_unindexed(books))).where(is_recent)
+    touched = materialize(carrying.carried_under(books, sought.union(recent.select(*LINE_KEY))))
+    # The last load's keys may lie all over the index, so only those of carried lines are sought.
+    sought = sought.union(touched.withColumns(ingest.load_key()).select(*LINE_KEY))
     loaded = lookup(_keys_around(books, sought), sought, LINE_KEY, "left_semi")
-    touched = carrying.carried_under(books, sought)
     rest = carrying.waking(books, except_keys(touched, loaded.where(~is_recent), ingest.load_key()))
     return rest.woken, loaded, rest
