@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.tables import accepted, rows, write_table, write_tables
+from tests.tables import accepted, rows, stock, write_table, write_tables
 from tillbook import Books
 from tillbook.cli import main
 from tillbook.sources import extracts
@@ -36,6 +36,27 @@ def test_a_sender_is_not_handed_what_the_erp_has_accepted(spark, tmp_path):
     assert rows(to_send, "endpoint", "txn_key") == [("DeliveryNotes", "waiting")]
 
 
+def test_strict_stock_holds_a_unit_through_a_recorded_timeout(spark, tmp_path, capsys):
+    source = write_tables(
+        tmp_path,
+        store_map=[{"warehouse": "W1"}],
+        erp_stock=[stock(W1=1)],
+        sales_ledger=[{}],
+        pos_lines=[{"seq": 0}],
+        erp_next_replies=[{"http_status": 0}, accepted(70, attempt=2)],
+    )
+    books = ["--strict-stock", "--source", source, "--state", f"{tmp_path}/state"]
+    post = ["post", "--gateway", "tillbook.plans.exchange:StoredGateway", *books]
+    main([*post, "--backlog-only"])
+    main(["held", *books])
+    assert "|A|W1|1.0000|1|" in capsys.readouterr().out.replace(" ", "")
+    main(post)
+    state = Books(spark, books[-1])
+    assert rows(state.ledger(), "txn_key", "doc_num") == [("1T0", -1), ("1T1", 70)]
+    first, second = rows(state["dispatched"], "request_id")
+    assert first == second
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, folders):
     (tmp_path / "feeds/pos_lines").mkdir(parents=True)
     write_table(tmp_path / "feeds/pos_lines/0.parquet", "pos_lines", [{"seq": 5}])
