@@ -81,3 +81,20 @@ def test_sending_and_recording_move_no_history_and_each_request_once(make_books,
     assert rows(books["booked_stock"], "moved") == [(2 - MANY,)]
     assert shuffled(written, "description", "seq") <= MANY
     assert shuffled(written, "body", "last_ledger_id") <= MANY + 2
+
+
+def test_running_stock_moves_only_the_lines_that_miss_their_first_warehouse(make_books, written):
+    books = make_books(
+        store_map=TILL,
+        erp_stock=[stock(W1=MANY), stock("scarce", W1=1, W2=1)],
+        sales_ledger=[{"txn_key": n, "sku": "scarce" if n < 3 else "A"} for n in range(MANY)],
+    )
+    ruled = allocation.assign_rules(sync.pending_lines(books), books["store_map"], SETTINGS)
+    ruled = books.spark.createDataFrame(ruled.collect(), ruled.schema)
+    fits = running_stock.running_fits(ruled, sync.read_stock(books))
+    allocated = allocation.with_fits(ruled, fits)
+
+    chosen = [warehouse for _, warehouse in rows(allocated, "ledger_id", "chosen")]
+    assert chosen == ["W1", "w2", None] + ["W1"] * (MANY - 3)
+    assert shuffled([allocated], "description") == 2
+    assert shuffled(written, "ledger_id", "priority") < 4 * MANY
