@@ -98,3 +98,14 @@ def test_running_stock_moves_only_the_lines_that_miss_their_first_warehouse(make
     assert chosen == ["W1", "w2", None] + ["W1"] * (MANY - 3)
     assert shuffled([allocated], "description") == 2
     assert shuffled(written, "ledger_id", "priority") < 4 * MANY
+
+
+def test_only_the_wanted_documents_are_moved_with_their_bodies(spark, make_books, written):
+    documents = [document(n) for n in range(MANY + 1)]
+    books = make_books(erp_documents=documents, erp_next_documents=documents)
+    ends = spark.createDataFrame([("delivery", 0), ("delivery", MANY)], ["doc_kind", "doc_entry"])
+    needed = ends.withColumnRenamed("doc_kind", "base_kind")
+    read_back = exchange.StoredGateway(books).read_back(ends)
+    for found in (read_back, invoices.with_bodies(needed, books["erp_documents"])):
+        assert rows(found, "doc_entry") == [(0,), (MANY,)]
+        assert shuffled([found], "body") == 2
