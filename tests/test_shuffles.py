@@ -109,3 +109,24 @@ def test_only_the_wanted_documents_are_moved_with_their_bodies(spark, make_books
     for found in (read_back, invoices.with_bodies(needed, books["erp_documents"])):
         assert rows(found, "doc_entry") == [(0,), (MANY,)]
         assert shuffled([found], "body") == 2
+
+
+def test_a_sync_stores_its_lines_with_their_gaps_without_joining_them_back(make_books, written):
+    gaps = {"trans_type": None, "duty_type": None}
+    lines = [{"txn_key": n, "description": n, **(gaps if n % 2 else {})} for n in range(MANY)]
+    lines[1]["sku"], lines[3]["drawer"] = "sold out", "unmapped"
+    books = make_books(
+        store_map=TILL,
+        erp_stock=[stock(W1=1)],
+        sales_ledger=lines,
+        delivery_errors=[{"txn_key": 0, "message": "unknown"}],
+    )
+    before = rows(books.ledger().drop("doc_num", "warehouse"))
+    sync.sync_sales(books, SETTINGS)
+
+    assert rows(books.ledger().drop("doc_num", "warehouse")) == before
+    marks = [row[1:] for row in rows(books.ledger(), "ledger_id", "doc_num", "warehouse")]
+    ready, failed = (None, "W1"), (-1, None)
+    assert marks == [(None, None), failed, ready, failed] + [ready] * (MANY - 4)
+    # Each line is moved to meet its header and its till; only the three odd ones more often.
+    assert shuffled(written, "description") < 2.1 * MANY
