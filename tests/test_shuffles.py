@@ -130,3 +130,17 @@ def test_a_sync_stores_its_lines_with_their_gaps_without_joining_them_back(make_
     assert marks == [(None, None), failed, ready, failed] + [ready] * (MANY - 4)
     # Each line is moved to meet its header and its till; only the three odd ones more often.
     assert shuffled(written, "description") < 2.1 * MANY
+
+
+def test_a_load_moves_only_the_uploads_with_new_lines_whole(make_books, written):
+    numbers = [-1, 0, 63, 64, 127]
+    uploads = range(MANY)
+    keys = [(f"1T{n}", line) for n in uploads for line in numbers]
+    new = [("1T0", -1), ("1T0", 64), (f"1T{MANY - 1}", 63)]
+    books = make_books(
+        store_map=TILL,
+        pos_lines=[dict(transaction_id=n, seq=n, line_no=k) for n in uploads for k in numbers],
+        sales_ledger=[dict(txn_key=key, line_no=k) for key, k in keys if (key, k) not in new],
+    )
+    assert rows(loading.plan_load(books, SETTINGS).lines, "txn_key", "line_no") == new
+    assert shuffled(written, "description") <= 2 * len(numbers)
